@@ -1,0 +1,147 @@
+"""Output tables: Parquet folders that change in one step and are never deleted from.
+
+Spark's own save modes are unsafe for jobs that can stop at any time: overwrite deletes the old rows
+before the new ones exist, and append can leave half a batch visible. So each write goes to a folder
+of its own, and counts only once a small version file names it::
+
+    <table>/write=<id>/[<partition column>=<date>/]part-....parquet
+    <table>/_versions/0000000001.json
+
+A table has one writer at a time. Readers keep a consistent view while it writes.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyline.sources import files
+from tallyline.sources.files import child
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Version:
+    """The content of a version file: what a table consists of at one moment."""
+
+    number: int
+    schema: dict
+    partition_by: str | None
+    folders: list[str]
+    last_batch: int | None
+
+
+@dataclass(frozen=True)
+class Folders:
+    """Some of a table's Parquet folders, named relative to it."""
+
+    table: "VersionedTable"
+    schema: StructType
+    partition_by: str | None
+    names: list[str]
+
+    def read(self) -> DataFrame:
+        """The rows in these folders."""
+        spark, root = self.table.spark, self.table.path
+        if not self.names:
+            return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
+        reader = spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*[child(root, name) for name in self.names]).select(*self.schema.fieldNames())
+
+
+class VersionedTable:
+    """A Parquet table at ``path``, optionally partitioned by one date column.
+
+    The writing methods take rows, or a ``draft`` of them that the caller has inspected. ``batch`` is a
+    rising number such as a stream's batch id: a write whose number the table has seen is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, compression: str | None = None):
+        self.spark = spark
+        self.path = path
+        self.partition_by = partition_by
+        self.compression = compression
+
+    def current(self) -> Version | None:
+        """The newest version, or None before the first write."""
+        name = files.last_name(self.spark, child(self.path, "_versions"), "*.json")
+        return name and Version(**json.loads(files.read_text(self.spark, child(self.path, "_versions", name))))
+
+    def exists(self) -> bool:
+        """Whether the table has been written at least once."""
+        return self.current() is not None
+
+    def read(self, dates: Collection[str | None] | None = None) -> DataFrame:
+        """The table's rows. With ``dates`` (ISO text or None) other partitions are not even listed."""
+        version = self._required_version()
+        wanted = [folder for folder in version.folders if dates is None or _date_of(folder) in dates]
+        return Folders(self, StructType.fromJson(version.schema), version.partition_by, wanted).read()
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now, for readers outside this library."""
+        return [child(self.path, folder) for folder in self._required_version().folders]
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned writes, which the owner may expire while no job uses the table."""
+        used = {folder.partition("/")[0] for folder in self._required_version().folders}
+        writes = files.list_names(self.spark, self.path, "write=*")
+        return [child(self.path, name) for name in writes if name not in used]
+
+    def draft(self, rows: DataFrame) -> Folders:
+        """Write ``rows`` into the table's folder without making them part of the table yet."""
+        stored = self.current()
+        partition_by = self.partition_by or (stored and stored.partition_by)
+        folder = f"write={uuid.uuid4()}"
+        rows.write.parquet(child(self.path, folder), partitionBy=partition_by, compression=self.compression)
+        if partition_by is None:
+            return Folders(self, rows.schema, None, [folder])
+        dates = files.list_names(self.spark, child(self.path, folder), f"{partition_by}=*")
+        return Folders(self, rows.schema, partition_by, [child(folder, date) for date in dates])
+
+    def replace(self, rows: DataFrame | Folders, batch: int | None = None) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._commit(rows, batch, keep=lambda old, new: [])
+
+    def append(self, rows: DataFrame | Folders, batch: int | None = None) -> None:
+        """Add ``rows``, all or none of them, and leave every stored file as it is."""
+        self._commit(rows, batch, keep=lambda old, new: old)
+
+    def replace_partitions(self, rows: DataFrame | Folders, batch: int | None = None) -> None:
+        """Replace the dates that occur in ``rows`` and keep the others."""
+        self._commit(rows, batch, keep=_of_other_dates)
+
+    def _required_version(self) -> Version:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return version
+
+    def _commit(self, rows: DataFrame | Folders, batch: int | None, keep: Callable) -> None:
+        old = self.current() or Version(number=0, schema={}, partition_by=None, folders=[], last_batch=None)
+        if None not in (batch, old.last_batch) and batch <= old.last_batch:
+            return
+        draft = rows if isinstance(rows, Folders) else self.draft(rows)
+        kept = keep(old.folders, draft.names)
+        if kept:
+            stored_layout = (StructType.fromJson(old.schema).simpleString(), old.partition_by)
+            if stored_layout != (draft.schema.simpleString(), draft.partition_by):
+                raise ValueError(f"the new rows lack the columns or partitioning of {self.path}: {stored_layout}")
+        last_batch = old.last_batch if batch is None else batch
+        new = Version(old.number + 1, draft.schema.jsonValue(), draft.partition_by, kept + draft.names, last_batch)
+        version_file = child(self.path, "_versions", f"{new.number:010d}.json")
+        files.publish_text(self.spark, version_file, json.dumps(asdict(new)))
+
+
+def _date_of(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else value
+
+
+def _of_other_dates(old: list[str], new: list[str]) -> list[str]:
+    replaced = set(map(_date_of, new))
+    return [folder for folder in old if _date_of(folder) not in replaced]
