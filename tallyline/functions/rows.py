@@ -15,7 +15,7 @@ def named(name: str) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The OR of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def any_present(columns: Sequence[str]) -> Column:

@@ -16,15 +16,20 @@ def floor_divide(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
+def epoch_micros(instant: Column | str) -> Column:
+    """Microseconds since 1970. A column whose type has drifted is converted, so that checks can report it."""
+    return F.unix_micros((F.col(instant) if isinstance(instant, str) else instant).try_cast("timestamp_ltz"))
+
+
 def truncate(instant: Column | str, micros: int) -> Column:
     """The start of the UTC second, hour or day (given as its length) that holds ``instant``."""
-    since_epoch = F.unix_micros(instant)
+    since_epoch = epoch_micros(instant)
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros)))
 
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant, by arithmetic, which is far cheaper than a zone conversion."""
-    return F.date_from_unix_date(floor_divide(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_divide(epoch_micros(instant), MICROS_PER_DAY).cast("int"))
 
 
 def utc_month(instant: Column | str) -> Column:
@@ -50,7 +55,7 @@ def on_utc_dates(instant: Column, first_date: date, last_date: date) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds; negative if ``end`` comes first."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def first_week_of_month(moment: Column | str, days: int = FIRST_WEEK_DAYS) -> Column:

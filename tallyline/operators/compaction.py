@@ -1,12 +1,14 @@
 """Rewriting the small files of a date-partitioned table as few large ones."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import content_fingerprint
 from tallyline.operators.copies import count_on_both_sides
-from tallyline.sources.tables import data_files
-from tallyline.sources.versioned import NULL_PARTITION, VersionedTable
+from tallyline.sources.tables import data_files, literal_rows
+from tallyline.sources.versioned import NULL_PARTITION, Dates, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Neighbouring rows of a small file stay together in runs of 2 ** 10, which keeps them compressible.
@@ -17,44 +19,46 @@ class ContentChanged(Exception):
     """Rewritten files do not hold the rows of the files that they were made from."""
 
 
-def files_per_date(table: VersionedTable) -> DataFrame:
+def files_per_date(table: VersionedTable, dates: Dates | None = None) -> DataFrame:
     """The number of ``files`` and their ``bytes`` for each ``date`` (as text) of a partitioned table."""
     date = F.nullif(F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1), F.lit(NULL_PARTITION))
-    listing = data_files(table.spark, table.folders())
+    listing = data_files(table.spark, table.folders(dates))
     return listing.groupBy(date.alias("date")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the dates that have more files than their size calls for, all in one Spark job.
+def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES, dates: Dates | None = None) -> None:
+    """Rewrite the dates that have at least twice the files that their size calls for, all in one Spark job.
 
     The new files replace the old in one step, and only after their row counts and content are found
     equal. A run that stops before that leaves the table as it was.
     """
     if target_file_bytes <= 0:
         raise ValueError(f"target_file_bytes must be positive, not {target_file_bytes}")
-    sizes = files_per_date(table).withColumn("wanted", F.ceil(F.col("bytes") / target_file_bytes))
-    date_column = table.current().partition_by
-    if date_column is None:
+    if table.partition_by is None:
         raise ValueError(f"{table.path} is not partitioned")
+    sizes = files_per_date(table, dates).withColumn("wanted", F.ceil(F.col("bytes") / target_file_bytes))
     # One row per calendar date.
-    wanted_files = dict(sizes.where(F.col("files") > F.col("wanted")).select("date", "wanted").collect())
+    wanted_files = dict(sizes.where(F.col("files") >= 2 * F.col("wanted")).select("date", "wanted").collect())
     if wanted_files:
         old_rows = table.read(wanted_files)
-        draft = table.draft(_one_task_per_file(old_rows, date_column, wanted_files))
-        _confirm_same_content(old_rows, draft.read(), date_column)
+        draft = table.draft(_one_task_per_file(old_rows, table.partition_by, wanted_files))
+        _confirm_same_content(old_rows, draft.read(), table.partition_by)
         table.replace_partitions(draft)
 
 
 def _one_task_per_file(rows: DataFrame, date_column: str, wanted_files: dict[str | None, int]) -> DataFrame:
-    """Give each date as many tasks as it gets files, so a large date is written in parallel."""
-    plan, tasks = [], 0
-    for date, files in wanted_files.items():
-        plan += [F.lit(date or NULL_PARTITION), F.lit([tasks, files])]
-        tasks += files
-    own = F.create_map(*plan)[F.coalesce(F.col(date_column).cast("string"), F.lit(NULL_PARTITION))]
-    located = rows.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    task = own[0] + F.pmod(F.xxhash64("_file", F.shiftright("_row", RUN_BITS)), own[1]).cast("int")
-    return located.repartitionById(tasks, task).sortWithinPartitions(date_column, "_file", "_row").drop("_file", "_row")
+    """Give each date as many tasks as it gets files, and keep the rows in the order they were written in."""
+    *first_tasks, tasks = accumulate(wanted_files.values(), initial=0)
+    plan = literal_rows(
+        rows.sparkSession,
+        zip(wanted_files, wanted_files.values(), first_tasks, strict=True),
+        "_date string, _files int, _first_task int",
+    )
+    origin = {name: F.col(f"_metadata.{name}") for name in ("file_modification_time", "file_size", "row_index")}
+    planned = rows.withColumns(origin).join(F.broadcast(plan), F.col(date_column).eqNullSafe(F.to_date("_date")))
+    run = F.xxhash64("file_modification_time", "file_size", F.shiftright("row_index", RUN_BITS))
+    task = (F.col("_first_task") + F.pmod(run, "_files")).cast("int")
+    return planned.repartitionById(tasks, task).sortWithinPartitions(date_column, *origin).select(*rows.columns)
 
 
 def _confirm_same_content(old_rows: DataFrame, new_rows: DataFrame, date_column: str) -> None:

@@ -1,26 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node picks the lowest-hashed of itself and its neighbours, and nodes with the same
-pick merge. The graph shrinks by a constant factor per step in expectation, so even a chain of any
-length takes a logarithmic number of ever cheaper steps, and no component is ever held in one task.
+In each step every node picks the lowest-hashed node that it is known to be connected to, and nodes with
+the same pick merge. The graph shrinks by a constant factor per step in expectation, so even a chain of
+any length takes a logarithmic number of ever cheaper steps, and no component has to fit into one task.
+A task also follows the chains among the edges that it happens to hold, which saves most of those steps.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import look_up
 from tallyline.sources.workspace import materialize
 
+# A task works through its edges in chunks of about this many, which take some 200 MB of memory.
+EDGES_PER_CHUNK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges (node, neighbour) as (node, component).
+
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Label the whole-number nodes of the undirected edges (node, neighbour) as (node, component).
 
     A component's label is one of its nodes. A node that is linked only to itself gets no row.
     """
     edges = _simplify(edges)
     steps = []
     while not edges.isEmpty():
-        steps.append(materialize(_pick_leaders(edges, seed=len(steps))))
+        steps.append(materialize(_pick_leaders(edges, len(steps), edges_per_chunk)))
         edges = _simplify(_relabel(_relabel(edges, "node", steps[-1]), "neighbour", steps[-1]))
     if not steps:
         return edges.withColumnRenamed("neighbour", "component")
@@ -38,13 +44,39 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct())
 
 
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
+def _pick_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """(node, component) for every node with an edge. The helpers are nested so that they travel with the task."""
+
+    def lowest_connected(left, right, size):
+        root = np.arange(size)
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        return root
+
+    def offers_in(chunk):
+        node, neighbour, *hashes = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+        nodes, first_seen, ends = np.unique(np.concatenate([node, neighbour]), return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.concatenate(hashes)[first_seen])
+        left, right = np.argsort(by_hash)[ends].reshape(2, -1)
+        nodes = nodes[by_hash]
+        return pa.record_batch({"node": nodes, "offer": nodes[lowest_connected(left, right, len(nodes))]})
+
+    def offers(batches):
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield offers_in(chunk)
+                chunk = []
+        if chunk:
+            yield offers_in(chunk)
 
-    better_end = F.when(priority("node") <= priority("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    hashed = edges.select("*", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in edges.columns])
+    offered = hashed.mapInArrow(offers, edges.toDF("node", "offer").schema)
+    return offered.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.versioned import Dates, VersionedTable
 
 MAX_PARTS = 16
 
@@ -13,8 +13,8 @@ class RunningTotals:
     """A table with one row per key, whose measures combine by sum, min, max, or, and the like.
 
     A merge writes only its own rows, and reading combines them with the stored ones, so a batch costs
-    its own size rather than the table's. Once ``max_parts`` writes have piled up, the next merge
-    rewrites them as one.
+    its own size rather than the table's. Once ``max_parts`` writes have piled up, in the table or in one
+    of its dates, they are rewritten as one.
     """
 
     def __init__(
@@ -29,18 +29,23 @@ class RunningTotals:
         self.combine = combine
         self.max_parts = max_parts
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Null is a key like any other."""
-        return self._combined(self.table.read())
-
-    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Update the known keys and insert the new ones, in one step. A repeated ``batch`` number is skipped."""
-        changes = changes.select(*self.keys, *self.combine)
-        version = self.table.current()
-        if version and len(version.folders) >= self.max_parts:
-            self.table.replace(self._combined(self.table.read().unionByName(changes)), batch)
-        else:
-            self.table.append(changes, batch)
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The current row of every key, or of those on some dates. Null is a key like any other."""
+        return self._combined(self.table.read(dates))
+
+    def merge(self, changes: DataFrame, batch: int | None = None) -> Dates:
+        """Update the known keys and insert the new ones in one step, and tell which dates that touches.
+
+        A ``batch`` number that was merged before changes nothing.
+        """
+        draft = self.table.draft(self._clustered(changes.select(*self.keys, *self.combine)))
+        self.table.append(draft, batch)
+        if piled_up := self.table.fragmented_dates(self.max_parts):
+            self.table.replace_partitions(self._clustered(self.read(piled_up)))
+        return draft.dates
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.table.partition_by) if self.table.partition_by else rows
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[combine(name).alias(name) for name, combine in self.combine.items()])

@@ -1,6 +1,6 @@
 """Predicting from a company's first week whether its trial becomes a paid plan."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +12,7 @@ from tallyline.functions.time import MICROS_PER_DAY, floor_divide
 from tallyline.operators.grouping import group_counts, top_n_groups
 from tallyline.plans.insights.adoption import trial_week_events
 from tallyline.sources.tables import read_table
-from tallyline.sources.workspace import materialize
+from tallyline.sources.workspace import materialize, side_by_side
 
 FOLDS = 5
 # The commonest areas and industries get a feature each; rarer areas still count in a company's total.
@@ -63,8 +63,7 @@ def out_of_fold_scores(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
             return F.lit((converted + 1) / (seen + 2))
         return _fit_logistic(labelled.where(F.col("fold") != fold))
 
-    with ThreadPoolExecutor(folds) as pool:
-        scores = list(pool.map(score_for, range(folds)))
+    scores = side_by_side(examples.sparkSession, *[partial(score_for, fold) for fold in range(folds)])
     score = F.coalesce(*[F.when(F.col("fold") == fold, fold_score) for fold, fold_score in enumerate(scores)])
     return examples.withColumn("score", score).drop("fold", "features")
 

@@ -17,12 +17,12 @@ from tallyline.sources.workspace import materialize
 def top_locations_per_company(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Find each company's busiest locations and their share of its events at known locations."""
     counts = group_counts(_located_events(spark, data_dir), ["company_id", "location_id"], "total_count")
-    totals = counts.groupBy(F.col("company_id").alias("company")).agg(F.sum("total_count").alias("company_count"))
-    top = top_places(counts, ["company_id"], _busiest_first("total_count"), n)
+    # As a struct the null company joins like any other, and both sides stay where they were aggregated.
+    counts = counts.select(F.struct("company_id").alias("company"), "location_id", "total_count")
+    totals = counts.groupBy("company").agg(F.sum("total_count").alias("company_count"))
+    top = top_places(counts, ["company"], _busiest_first("total_count"), n).join(totals, "company")
     share = F.col("total_count") / F.col("company_count")
-    return top.join(totals, F.col("company_id").eqNullSafe(F.col("company"))).select(
-        "company_id", "place", "location_id", "total_count", share.alias("company_share")
-    )
+    return top.select("company.company_id", "place", "location_id", "total_count", share.alias("company_share"))
 
 
 def monthly_top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyline.sources.files import child
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
 from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir
+from tallyline.sources.workspace import job_dir, side_by_side
 
 
 def good_rows(feed: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = job_dir(spark, output_dir, "quarantine")
     feed = read_table(spark, data_dir, "usage_feed")
+    accepted = VersionedTable(spark, child(output_dir, "accepted"))
     quarantine = VersionedTable(spark, child(output_dir, "quarantine"))
-    quarantine.replace(bad_rows(feed))
-    VersionedTable(spark, child(output_dir, "accepted")).replace(good_rows(feed))
+    side_by_side(spark, lambda: accepted.replace(good_rows(feed)), lambda: quarantine.replace(bad_rows(feed)))
     return quarantine.read().select("record_id", "delivery_id", *EVENT_COLUMNS, "reasons")
 
 

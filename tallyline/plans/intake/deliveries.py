@@ -13,7 +13,7 @@ from tallyline.operators.joins import look_up, unmatched
 from tallyline.sources.files import child
 from tallyline.sources.tables import read_table
 from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir, materialize
+from tallyline.sources.workspace import job_dir, materialize, side_by_side
 
 
 def judge_deliveries(feed: DataFrame, notes: DataFrame) -> DataFrame:
@@ -47,12 +47,12 @@ def publish_deliveries(feed: DataFrame, notes: DataFrame, published: VersionedTa
     if published.exists():
         published_before = published.read().select("delivery_id").distinct()
         to_publish = to_publish.join(published_before, "delivery_id", "left_anti")
-    published.append(rows_of(to_publish).drop("outcome"))
-
     to_hold = rows_of(verdicts.where(~passed))
     if held.exists():
         to_hold = to_hold.unionByName(unmatched(held.read(), verdicts.select("delivery_id")))
-    held.replace(to_hold)
+    side_by_side(
+        feed.sparkSession, lambda: published.append(rows_of(to_publish).drop("outcome")), lambda: held.replace(to_hold)
+    )
     return verdicts
 
 

@@ -12,7 +12,7 @@ from tallyline.sources.files import child
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
 from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir
+from tallyline.sources.workspace import job_dir, side_by_side
 
 
 def accepted_lines(export: DataFrame) -> DataFrame:
@@ -37,10 +37,13 @@ def conform_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = job_dir(spark, output_dir, "export")
     export = read_table(spark, data_dir, "usage_export")
     accepted = VersionedTable(spark, child(output_dir, "accepted"))
-    draft = accepted.draft(accepted_lines(export))
-    announce(validate(draft.read(), report_suites()[INPUT_TASK]), [INPUT_TASK], raise_on_failure=True)
-    accepted.replace(draft)
-    VersionedTable(spark, child(output_dir, "rejected")).replace(rejected_lines(export))
+    rejected = VersionedTable(spark, child(output_dir, "rejected"))
+    accepted_draft, rejected_draft = side_by_side(
+        spark, lambda: accepted.draft(accepted_lines(export)), lambda: rejected.draft(rejected_lines(export))
+    )
+    announce(validate(accepted_draft.read(), report_suites()[INPUT_TASK]), [INPUT_TASK], raise_on_failure=True)
+    rejected.replace(rejected_draft)
+    accepted.replace(accepted_draft)
     return accepted.read()
 
 

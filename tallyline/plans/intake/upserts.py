@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.usage import is_first_week_timesheets
 from tallyline.operators.grouping import ever
-from tallyline.operators.joins import unmatched
+from tallyline.operators.joins import look_up
 from tallyline.operators.totals import RunningTotals
 from tallyline.plans.report.questions import FIRST_WEEK_FLAG
 from tallyline.sources.tables import read_table
 from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir
+from tallyline.sources.workspace import job_dir, materialize
 
 BATCHES = 3
 
@@ -37,31 +37,29 @@ class DeliveryTotals:
             figures = history.groupBy(*self.keys).agg(self.measure.alias("initial"), self.measure.alias("current"))
             self._totals.merge(figures.withColumn("delivery_id", F.lit(None).cast("bigint")))
 
-    def apply(self, batch: DataFrame) -> None:
-        """Merge in feed rows that make up whole deliveries. Deliveries applied before are passed over."""
-        pending = unmatched(batch, self._receipts())
-        figures_and_receipts = pending.groupingSets([self.keys, ["delivery_id"]], *self.keys, "delivery_id")
-        changes = figures_and_receipts.agg(self.measure.alias("current"))
-        self._totals.merge(changes.withColumn("initial", F.lit(None).cast(changes.schema["current"].dataType)))
-
-    def catch_up(self, feed: DataFrame, batches: int = BATCHES) -> None:
-        """Apply all deliveries of ``feed`` that are still pending, in about equal batches.
+    def merge(self, feed: DataFrame, batches: int = 1) -> None:
+        """Merge in the whole deliveries of ``feed`` that have no receipt yet, in about equal batches.
 
-        A batch is a range of delivery ids, which lets its scan skip the rest of the feed.
+        Each batch is committed by itself, so a stopped run goes on with the remaining ones. A batch is a
+        range of delivery ids, which lets its scan skip the rest of the feed.
         """
-        pending = unmatched(feed.select("delivery_id").distinct(), self._receipts())
+        offered = feed.select("delivery_id").distinct()
+        pending = materialize(offered.join(self.table.read(), "delivery_id", "left_anti"))
         ends = F.percentile_approx("delivery_id", [(at + 1) / batches for at in range(batches)])
         first_id, last_ids = pending.agg(F.min("delivery_id"), F.array_distinct(ends)).first()
         for last_id in last_ids or ():
-            self.apply(feed.where(F.col("delivery_id").between(first_id, last_id)))
+            in_batch = F.col("delivery_id").between(first_id, last_id)
+            self._apply(look_up(feed.where(in_batch), pending.where(in_batch), ["delivery_id"]))
             first_id = last_id + 1
 
     def read(self) -> DataFrame:
         """The keys with their ``current`` figure and their ``initial`` one, null if the history lacked them."""
         return self._totals.read().where(F.col("delivery_id").isNull()).drop("delivery_id")
 
-    def _receipts(self) -> DataFrame:
-        return self.table.read().select("delivery_id").where(F.col("delivery_id").isNotNull())
+    def _apply(self, batch: DataFrame) -> None:
+        figures_and_receipts = batch.groupingSets([self.keys, ["delivery_id"]], *self.keys, "delivery_id")
+        changes = figures_and_receipts.agg(self.measure.alias("current"))
+        self._totals.merge(changes.withColumn("initial", F.lit(None).cast(changes.schema["current"].dataType)))
 
 
 def stored_counts(spark: SparkSession, path: str) -> DeliveryTotals:
@@ -80,7 +78,7 @@ def upsert_location_device_counts(
     """Merge the feed's new deliveries into the stored location and device counts."""
     counts = stored_counts(spark, job_dir(spark, output_dir, "location-device-counts"))
     counts.start(read_table(spark, data_dir, "usage_events"))
-    counts.catch_up(read_table(spark, data_dir, "usage_feed"), batches)
+    counts.merge(read_table(spark, data_dir, "usage_feed"), batches)
     return counts.read().fillna({"initial": 0}).toDF(*counts.keys, "initial_events", "total_events")
 
 
@@ -90,7 +88,7 @@ def upsert_first_week_flags(
     """Merge the feed's new deliveries into the stored Timesheets flags, and tell which companies changed."""
     flags = stored_flags(spark, job_dir(spark, output_dir, "first-week-flags"))
     flags.start(read_table(spark, data_dir, "usage_events"))
-    flags.catch_up(read_table(spark, data_dir, "usage_feed"), batches)
+    flags.merge(read_table(spark, data_dir, "usage_feed"), batches)
     initial, current = F.col("initial"), F.col("current")
     change_kind = F.when(initial.isNull(), "new").when(current & ~initial, "turned_on").otherwise("unchanged")
     return flags.read().select("company_id", current.alias(FIRST_WEEK_FLAG), change_kind.alias("change_kind"))

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.report.questions import TOP_N, Answers, answer_all
-from tallyline.plans.report.suites import report_suites
-from tallyline.plans.report.validation import validate_report
+from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, report_suites
+from tallyline.plans.report.validation import validate_tasks
 from tallyline.quality.documents import save_suite
 from tallyline.quality.verdicts import summarize
 from tallyline.session import DEFAULT_APP_NAME, open_session
@@ -63,8 +63,10 @@ def run_report(
         for suite in suites.values():
             print(f"saved {save_suite(spark, suite, suite_dir)}")
 
+    outcomes = validate_tasks({INPUT_TASK: events}, suites) if validate else None
     answers = Answers(*[result.toDF(*map(spell, result.columns)) for result in answer_all(events, n)])
-    outcomes = validate_report(events, answers, suites) if validate else None
+    if validate:
+        outcomes = outcomes.unionByName(validate_tasks(dict(zip(RESULT_TASKS, answers, strict=True)), suites))
     for (heading, shown_rows), result in zip(PRINTOUTS, answers, strict=True):
         print(heading)
         result.show(shown_rows, truncate=False)

@@ -10,7 +10,7 @@ from tallyline.functions.time import first_week_of_month
 from tallyline.functions.usage import is_first_week_timesheets, is_timesheets
 from tallyline.operators.grouping import group_counts, group_flag, stack, top_n_groups
 from tallyline.sources.tables import ask, read_table, register_events, table_path
-from tallyline.sources.workspace import checkpoint, materialize
+from tallyline.sources.workspace import checkpoint, materialize, side_by_side
 
 TOP_N = 20
 FIRST_WEEK_FLAG = "timesheets_active_first_week"
@@ -64,9 +64,12 @@ def location_device_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def answer_all(events: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> Answers:
     """Compute the three answers now, reading each column of the events once, and keep them for reuse."""
-    counts = materialize(location_device_counts(events, by))
-    top = checkpoint(busiest_locations_from_counts(counts, n, by))
-    return Answers(top, materialize(first_week_flags(events, by)), counts)
+    flags, counts = side_by_side(
+        events.sparkSession,
+        lambda: materialize(first_week_flags(events, by)),
+        lambda: materialize(location_device_counts(events, by)),
+    )
+    return Answers(checkpoint(busiest_locations_from_counts(counts, n, by)), flags, counts)
 
 
 def load_usage_events(spark: SparkSession, data_dir: str) -> DataFrame:

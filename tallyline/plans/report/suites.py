@@ -10,7 +10,8 @@ INPUT_TASK = "task_a_init_dataframe"
 TOP_LOCATIONS_TASK = "task_b_find_top_n_locations"
 FIRST_WEEK_TASK = "task_c_find_timesheets_active_first_week"
 LOCATION_DEVICE_TASK = "task_d_find_events_grouped_by_location_device"
-TASKS = (INPUT_TASK, TOP_LOCATIONS_TASK, FIRST_WEEK_TASK, LOCATION_DEVICE_TASK)
+RESULT_TASKS = (TOP_LOCATIONS_TASK, FIRST_WEEK_TASK, LOCATION_DEVICE_TASK)
+TASKS = (INPUT_TASK, *RESULT_TASKS)
 
 
 def report_suites(n: int = TOP_N) -> dict[str, Suite]:

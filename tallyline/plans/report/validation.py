@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.functions.usage import arrival_date
 from tallyline.operators.grouping import stack
 from tallyline.plans.report import questions
-from tallyline.plans.report.questions import TOP_N, Answers
+from tallyline.plans.report.questions import TOP_N
 from tallyline.plans.report.suites import (
     FIRST_WEEK_TASK,
     INPUT_TASK,
@@ -25,16 +25,14 @@ from tallyline.sources.tables import read_table
 from tallyline.sources.workspace import checkpoint, job_dir, materialize
 
 
-def validate_report(
-    events: DataFrame, answers: Answers, suites: Mapping[str, Suite], by: Sequence[str] = ()
-) -> DataFrame:
-    """Evaluate all four suites side by side, print each task's verdict and return the outcomes."""
+def validate_tasks(datasets: Mapping[str, DataFrame], suites: Mapping[str, Suite], by: Sequence[str] = ()) -> DataFrame:
+    """Evaluate each task's suite on its dataset, all in one job; print the verdicts and return the outcomes."""
     per_task = [
         validate(dataset, suites[task], by=by, ordered=task == TOP_LOCATIONS_TASK, with_row_count=True)
-        for task, dataset in zip(TASKS, (events, *answers), strict=True)
+        for task, dataset in datasets.items()
     ]
     outcomes = checkpoint(stack(per_task))
-    announce(outcomes, TASKS, by)
+    announce(outcomes, datasets, by)
     return outcomes
 
 
@@ -73,5 +71,5 @@ def revalidate_new_data(spark: SparkSession, data_dir: str, suite_dir: str | Non
             save_suite(spark, suite, suite_dir)
     by_day = ["arrival_date"]
     arrivals = read_table(spark, data_dir, "usage_feed").select("*", arrival_date())
-    answers = questions.answer_all(arrivals, by=by_day)
-    return summarize(validate_report(arrivals, answers, load_suites(spark, suite_dir, TASKS), by_day), by_day)
+    datasets = dict(zip(TASKS, (arrivals, *questions.answer_all(arrivals, by=by_day)), strict=True))
+    return summarize(validate_tasks(datasets, load_suites(spark, suite_dir, TASKS), by_day), by_day)

@@ -1,6 +1,8 @@
 """The history: all events in one table with a folder per UTC date. Events without a time have a null date."""
 
+from bisect import bisect_right
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from tallyline.functions.usage import event_date
 from tallyline.operators.copies import count_on_both_sides, rows_missing_from
 from tallyline.plans.report.questions import location_device_counts
 from tallyline.sources.schemas import EVENT_COLUMNS
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import literal_rows, read_table
 from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir
 
@@ -31,20 +33,11 @@ def store_events(history: VersionedTable, events: DataFrame) -> None:
 def add_new_events(history: VersionedTable, events: DataFrame) -> None:
     """Add once each distinct event that the history lacks; adding the same events again changes nothing.
 
-    Only the dates that ``events`` touch are read, and no stored file is rewritten. For a small batch,
-    stored rows are first sifted by the batch's hashes, so that the history is scanned but not shuffled.
+    Only the dates that ``events`` touch are read, and no stored file is rewritten.
     """
     incoming = events.select(*EVENT_COLUMNS, event_date())
-    if not history.exists():
-        history.append(_clustered(incoming.distinct()))
-        return
-    # One row per calendar date.
-    rows_by_date = dict(incoming.groupBy("event_date").count().selectExpr("string(event_date)", "count").collect())
-    stored = history.read(rows_by_date)
-    if sum(rows_by_date.values()) <= MAX_BROADCAST_EVENTS:
-        hashes = F.broadcast(incoming.select(row_hash(EVENT_COLUMNS).alias("incoming_hash")))
-        stored = stored.join(hashes, row_hash(EVENT_COLUMNS) == F.col("incoming_hash"), "left_semi")
-    history.append(_clustered(rows_missing_from(stored, incoming)))
+    new = rows_missing_from(_possible_copies(history, incoming), incoming) if history.exists() else incoming.distinct()
+    history.append(_clustered(new))
 
 
 def read_period(history: VersionedTable, first_date: date, last_date: date) -> DataFrame:
@@ -97,6 +90,25 @@ def _open_history(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return history
 
 
+def _possible_copies(history: VersionedTable, incoming: DataFrame) -> DataFrame:
+    """The stored rows that may equal an incoming one.
+
+    A few late events must not cause their whole, large dates to be shuffled. So the dates with fewest
+    incoming events, as many as fit a broadcast, are first sifted by the hashes of those events.
+    """
+    # One row per calendar date.
+    sizes = dict(incoming.groupBy("event_date").count().selectExpr("string(event_date)", "count").collect())
+    dates = sorted(sizes, key=sizes.get)
+    fitting = bisect_right(list(accumulate(sizes[day] for day in dates)), MAX_BROADCAST_EVENTS)
+    sparse_dates = literal_rows(history.spark, [(day,) for day in dates[:fitting]], "sparse_date string")
+    on_sparse_date = F.col("event_date").eqNullSafe(F.col("sparse_date").cast("date"))
+    stragglers = incoming.join(F.broadcast(sparse_dates), on_sparse_date, "left_semi")
+    content = row_hash(EVENT_COLUMNS)
+    hashes = F.broadcast(stragglers.select(content.alias("incoming_hash")))
+    sifted = history.read(set(dates[:fitting])).join(hashes, content == F.col("incoming_hash"), "left_semi")
+    return sifted.unionByName(history.read(set(dates[fitting:])))
+
+
 def _clustered(dated_events: DataFrame) -> DataFrame:
     """Few files per date. Unlike a repartition, a rebalance spreads a very large date over many tasks."""
     return dated_events.hint("rebalance", "event_date")

@@ -12,18 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.functions.rows import any_of, any_present, named
+from tallyline.functions.rows import any_of, named
 from tallyline.operators.grouping import count_key_sets, stack
 from tallyline.quality import checks as kinds
 from tallyline.quality.checks import Check, Suite
 from tallyline.quality.ordering import count_rises
+from tallyline.sources.tables import literal_structs
 
-OUTCOME_TYPE = (
-    "struct<task: string, seq: int, expectation_type: string, target: string, "
-    "element_count: bigint, unexpected_count: bigint>"
-)
+# A check's element count and unexpected count, each a constant or the name of a computed figure.
+Counts = tuple[int | str, int | str]
 
-Counts = tuple[Column, Column]
+CANNOT_RUN: Counts = (0, 1)
 
 
 @dataclass
@@ -48,9 +47,9 @@ def validate(
     row_checks, key_checks, order_checks = [], [], []
     for check in dict.fromkeys(check for suite in suites for check in suite.checks):
         if not check.can_run(df.schema, ordered):
-            counts[check] = _cannot_run()
+            counts[check] = CANNOT_RUN
         elif check.expectation_type in (kinds.COLUMN_EXISTS, kinds.OF_TYPE):
-            counts[check] = F.lit(1), F.lit(0 if _schema_satisfies(df.schema, check) else 1)
+            counts[check] = (1, 0) if _schema_satisfies(df.schema, check) else (1, 1)
         elif check.expectation_type in (kinds.UNIQUE, kinds.COMPOUND_UNIQUE):
             key_checks.append(check)
         elif check.expectation_type == kinds.DECREASING:
@@ -65,13 +64,13 @@ def validate(
         passes.append(_row_pass(df, row_checks, by))
     for one_pass in passes:
         counts.update(one_pass.counts)
-    figures = _side_by_side([one.figures for one in passes], by) if passes else _single_row(df.sparkSession)
+    figures = _merge_figures([one.figures for one in passes], by) if passes else _single_row(df.sparkSession)
     return _outcomes(figures, suites, counts, [*by, "row_count"] if with_row_count else by)
 
 
 def fail_unrun(spark: SparkSession, *suites: Suite) -> DataFrame:
     """The outcomes of suites that have no table to run on: none of their checks can run."""
-    counts = {check: _cannot_run() for suite in suites for check in suite.checks}
+    counts = {check: CANNOT_RUN for suite in suites for check in suite.checks}
     return _outcomes(_single_row(spark), suites, counts, ())
 
 
@@ -85,10 +84,6 @@ def out_of_range(check: Check) -> Column:
     return any_of(breaches)
 
 
-def _cannot_run() -> Counts:
-    return F.lit(0), F.lit(1)
-
-
 def _single_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
@@ -122,14 +117,14 @@ def _key_pass(df: DataFrame, checks: list[Check], by: Sequence[str]) -> _Pass:
     key_sets = list(dict.fromkeys(keys_of.values()))
     keyed = df.select(*by, *[named(column).alias(alias) for column, alias in aliases.items()])
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("key_rows"))), F.lit(0))
+    def rows_where(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(key_rows) FILTER (WHERE {condition}), 0)")
 
-    aggregates = [rows_where(F.col("key_set") == 0).alias("row_count")]
+    aggregates = [rows_where("key_set = 0").alias("row_count")]
     for at, keys in enumerate(key_sets):
-        judged = (F.col("key_set") == at) & any_present(keys)
-        aggregates.append(rows_where(judged).alias(f"key{at}_elements"))
-        aggregates.append(rows_where(judged & (F.col("key_rows") > 1)).alias(f"key{at}_unexpected"))
+        has_key = " OR ".join(f"{key} IS NOT NULL" for key in keys)
+        aggregates.append(rows_where(f"key_set = {at} AND ({has_key})").alias(f"key{at}_elements"))
+        aggregates.append(rows_where(f"key_set = {at} AND ({has_key}) AND key_rows > 1").alias(f"key{at}_unexpected"))
     figures = count_key_sets(keyed, key_sets, by).groupBy(*by).agg(*aggregates)
     return _Pass(figures, {check: _counts_named(f"key{key_sets.index(keys)}") for check, keys in keys_of.items()})
 
@@ -141,23 +136,39 @@ def _order_pass(df: DataFrame, check: Check, name: str, by: Sequence[str]) -> _P
 
 
 def _counts_named(name: str) -> Counts:
-    return F.col(f"{name}_elements"), F.col(f"{name}_unexpected")
+    return f"{name}_elements", f"{name}_unexpected"
 
 
-def _side_by_side(parts: list[DataFrame], by: Sequence[str]) -> DataFrame:
+def _merge_figures(parts: list[DataFrame], by: Sequence[str]) -> DataFrame:
     """Merge the passes' figures into one row per slice; a pass that saw nothing of a slice gives zeros."""
     if len(parts) == 1:
         return parts[0]
     stacked = stack(parts)
     figures = [name for name in stacked.columns if name not in by]
-    return stacked.groupBy(*by).agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures])
+    return stacked.groupBy(*by).agg(*[F.expr(f"coalesce(max({name}), 0) AS {name}") for name in figures])
 
 
-def _outcomes(figures: DataFrame, suites: Sequence[Suite], counts: dict[Check, Counts], keep: Sequence[str]) -> DataFrame:
-    entries = [
-        F.struct(F.lit(suite.task), F.lit(seq), F.lit(check.expectation_type), F.lit(check.target), *counts[check])
-        for suite in suites
-        for seq, check in enumerate(suite.checks)
-    ]
-    outcomes = F.array(*[entry.cast(OUTCOME_TYPE) for entry in entries]).cast(f"array<{OUTCOME_TYPE}>")
-    return figures.select(*keep, F.inline(outcomes)).withColumn("success", F.col("unexpected_count") == 0)
+def _outcomes(
+    figures: DataFrame, suites: Sequence[Suite], counts: dict[Check, Counts], keep: Sequence[str]
+) -> DataFrame:
+    """Turn each slice's row of figures into a row per check."""
+    entries = [(suite.task, seq, check) for suite in suites for seq, check in enumerate(suite.checks)]
+    labels = literal_structs(
+        [(at, task, seq, check.expectation_type, check.target) for at, (task, seq, check) in enumerate(entries)],
+        "_entry int, task string, seq int, expectation_type string, target string",
+    )
+
+    def of_entry(side: int) -> Column:
+        per_entry = ", ".join(str(counts[check][side]) for _, _, check in entries)
+        return F.expr(f"CAST(array({per_entry})[_entry] AS BIGINT)")
+
+    labelled = figures.select("*", F.inline(labels))
+    return labelled.select(
+        *keep,
+        "task",
+        "seq",
+        "expectation_type",
+        "target",
+        of_entry(0).alias("element_count"),
+        of_entry(1).alias("unexpected_count"),
+    ).withColumn("success", F.col("unexpected_count") == 0)

@@ -1,9 +1,11 @@
 """Input tables. A data folder holds one ``<name>.parquet``, a file or a folder of files, per table."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyline.sources.files import child
 
@@ -42,7 +44,13 @@ def data_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     return listing.select("path", "length")
 
 
+def literal_structs(rows: Iterable[tuple], schema: str) -> Column:
+    """A few rows of text and numbers as one array constant, which is far quicker to build than a literal each."""
+    struct = StructType.fromDDL(schema)
+    objects = [dict(zip(struct.fieldNames(), row, strict=True)) for row in rows]
+    return F.from_json(F.lit(json.dumps(objects)), ArrayType(struct), {"mode": "FAILFAST"})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame that, unlike ``createDataFrame``, starts no Python workers."""
-    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, schema)))

@@ -12,6 +12,7 @@ A table has one writer at a time. Readers keep a consistent view while it writes
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
@@ -24,6 +25,9 @@ from tallyline.sources.files import child
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Partitions are named by their date in ISO text. None names the null date, or all of an unpartitioned table.
+Dates = Collection[str | None]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -35,6 +39,10 @@ class Version:
     folders: list[str]
     last_batch: int | None
 
+    def folders_of(self, dates: Dates | None) -> list[str]:
+        """The folders of these dates, or all."""
+        return [folder for folder in self.folders if dates is None or _date_of(folder) in dates]
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -42,9 +50,13 @@ class Folders:
 
     table: "VersionedTable"
     schema: StructType
-    partition_by: str | None
     names: list[str]
 
+    @property
+    def dates(self) -> Dates:
+        """The dates that these folders hold."""
+        return set(map(_date_of, self.names))
+
     def read(self) -> DataFrame:
         """The rows in these folders."""
         spark, root = self.table.spark, self.table.path
@@ -76,15 +88,19 @@ class VersionedTable:
         """Whether the table has been written at least once."""
         return self.current() is not None
 
-    def read(self, dates: Collection[str | None] | None = None) -> DataFrame:
-        """The table's rows. With ``dates`` (ISO text or None) other partitions are not even listed."""
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The table's rows. With ``dates``, other partitions are not even listed."""
         version = self._required_version()
-        wanted = [folder for folder in version.folders if dates is None or _date_of(folder) in dates]
-        return Folders(self, StructType.fromJson(version.schema), version.partition_by, wanted).read()
+        return Folders(self, StructType.fromJson(version.schema), version.folders_of(dates)).read()
+
+    def folders(self, dates: Dates | None = None) -> list[str]:
+        """The plain Parquet folders that make up the table now, which any other tool can read too."""
+        return [child(self.path, folder) for folder in self._required_version().folders_of(dates)]
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for readers outside this library."""
-        return [child(self.path, folder) for folder in self._required_version().folders]
+    def fragmented_dates(self, writes: int) -> Dates:
+        """The dates whose rows are spread over at least this many writes."""
+        spread = Counter(map(_date_of, self._required_version().folders))
+        return {date for date, count in spread.items() if count >= writes}
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which the owner may expire while no job uses the table."""
@@ -94,14 +110,12 @@ class VersionedTable:
 
     def draft(self, rows: DataFrame) -> Folders:
         """Write ``rows`` into the table's folder without making them part of the table yet."""
-        stored = self.current()
-        partition_by = self.partition_by or (stored and stored.partition_by)
         folder = f"write={uuid.uuid4()}"
-        rows.write.parquet(child(self.path, folder), partitionBy=partition_by, compression=self.compression)
-        if partition_by is None:
-            return Folders(self, rows.schema, None, [folder])
-        dates = files.list_names(self.spark, child(self.path, folder), f"{partition_by}=*")
-        return Folders(self, rows.schema, partition_by, [child(folder, date) for date in dates])
+        rows.write.parquet(child(self.path, folder), partitionBy=self.partition_by, compression=self.compression)
+        if self.partition_by is None:
+            return Folders(self, rows.schema, [folder])
+        dates = files.list_names(self.spark, child(self.path, folder), f"{self.partition_by}=*")
+        return Folders(self, rows.schema, [child(folder, date) for date in dates])
 
     def replace(self, rows: DataFrame | Folders, batch: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -129,17 +143,17 @@ class VersionedTable:
         kept = keep(old.folders, draft.names)
         if kept:
             stored_layout = (StructType.fromJson(old.schema).simpleString(), old.partition_by)
-            if stored_layout != (draft.schema.simpleString(), draft.partition_by):
+            if stored_layout != (draft.schema.simpleString(), self.partition_by):
                 raise ValueError(f"the new rows lack the columns or partitioning of {self.path}: {stored_layout}")
         last_batch = old.last_batch if batch is None else batch
-        new = Version(old.number + 1, draft.schema.jsonValue(), draft.partition_by, kept + draft.names, last_batch)
+        new = Version(old.number + 1, draft.schema.jsonValue(), self.partition_by, kept + draft.names, last_batch)
         version_file = child(self.path, "_versions", f"{new.number:010d}.json")
         files.publish_text(self.spark, version_file, json.dumps(asdict(new)))
 
 
 def _date_of(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else value
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", NULL_PARTITION) else value
 
 
 def _of_other_dates(old: list[str], new: list[str]) -> list[str]:

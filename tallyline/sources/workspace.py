@@ -6,7 +6,10 @@ Whatever is kept there outlives any executor, so a lost executor never costs a f
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.sources.files import child
@@ -43,3 +46,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent Spark actions at once, so that one's last tasks leave no cores idle; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -25,7 +25,7 @@ class RunningAggregate:
     """A streaming aggregation with a table of its current rows. A batch writes only the rows it changed.
 
     Every figure only ever moves one way, so ``latest`` can name the aggregate, such as max for a count,
-    that picks the newest of a key's written values. That also makes writing a batch twice harmless.
+    that picks the newest of a key's written values.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
@@ -35,8 +35,7 @@ class RunningAggregate:
     def start(self, feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         totals = self._totals(feed.sparkSession, output_dir)
-        # A repeated batch must not be skipped: the state store commits only when the batch is read.
-        return start_batches(self.aggregate(feed), output_dir, lambda changed, _: totals.merge(changed), interval)
+        return start_batches(self.aggregate(feed), output_dir, totals.merge, interval)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The figures as of the last finished batch; the stream may be running."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.usage import event_date, is_late
 from tallyline.operators.grouping import group_counts
 from tallyline.operators.ranking import top_places
+from tallyline.operators.totals import RunningTotals
 from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.files import child
 from tallyline.sources.tables import table_path
@@ -25,9 +26,10 @@ class DailyTopLocations:
     def __init__(self, spark: SparkSession, output_dir: str, n: int = TOP_N):
         self.output_dir = output_dir
         self.n = n
-        self.lists = VersionedTable(spark, child(output_dir, "lists"), partition_by="event_date")
-        self.counts = VersionedTable(spark, child(output_dir, "counts"), partition_by="event_date")
+        self.lists = VersionedTable(spark, child(output_dir, "lists"))
         self.late_rows = VersionedTable(spark, child(output_dir, "late_rows"))
+        counts = VersionedTable(spark, child(output_dir, "counts"), partition_by="event_date")
+        self.counts = RunningTotals(counts, ["event_date", "location_id"], {"total_count": F.sum})
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
@@ -37,13 +39,13 @@ class DailyTopLocations:
         """Apply one batch. If it comes again, each table that has it already skips it."""
         self.late_rows.append(rows.where(is_late()), batch)
         timely = rows.where(F.col("location_id").isNotNull() & ~is_late()).select(event_date(), "location_id")
-        self.counts.append(group_counts(timely, timely.columns, "events").hint("rebalance", "event_date"), batch)
+        dates = self.counts.merge(group_counts(timely, timely.columns, "total_count"), batch)
 
-        # One row per calendar date.
-        dates = {row[0] for row in timely.select("event_date").distinct().selectExpr("string(event_date)").collect()}
-        totals = self.counts.read(dates).groupBy(*timely.columns).agg(F.sum("events").alias("total_count"))
-        lists = top_places(totals, ["event_date"], [F.desc("total_count"), F.asc("location_id")], self.n)
-        self.lists.replace_partitions(lists.select("event_date", "place", "location_id", "total_count"), batch)
+        order = [F.desc("total_count"), F.asc("location_id")]
+        lists = top_places(self.counts.read(dates), ["event_date"], order, self.n)
+        if self.lists.exists():
+            lists = lists.unionByName(self.lists.read().where(~F.col("event_date").cast("string").isin(list(dates))))
+        self.lists.replace(lists.select("event_date", "place", "location_id", "total_count").hint("rebalance"), batch)
 
 
 def stream_daily_top_locations(

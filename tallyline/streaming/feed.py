@@ -1,6 +1,7 @@
 """Reading the feed as a stream, and running a step on each of its batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,14 @@ from tallyline.sources.schemas import FEED_SCHEMA
 # A backlog is worked off in batches of this size, so that a stop never costs more than one of them.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# Keep state on the executors' disks rather than their heaps, and checkpoint only what a batch changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed_stream(spark: SparkSession, location: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet file at ``location``, or those that arrive in that folder, with the feed's declared schema."""
@@ -36,4 +45,19 @@ def start_batches(
         raise ValueError(f"{output_dir} is not empty but has no checkpoint, so the stream cannot tell where to resume")
     writer = stream.writeStream.outputMode("update").foreachBatch(step)
     writer = writer.option("checkpointLocation", files.child(output_dir, "checkpoint"))
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with _defaults(stream.sparkSession, STATE_SETTINGS):
+        return writer.start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open for a moment; a query copies them as it starts."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

@@ -7,6 +7,7 @@ All copies share a date, though, so each batch is held against the clean table's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.operators.compaction import compact
 from tallyline.plans.intake.cleaning import bad_rows, good_rows
 from tallyline.plans.storage.history import add_new_events, history_table
 from tallyline.sources.files import child
@@ -17,10 +18,14 @@ from tallyline.streaming.feed import read_feed_stream, start_batches
 
 
 class ValidatedIngest:
-    """The stream and its tables: ``clean`` events, and a ``quarantine`` of bad records with their reasons."""
+    """The stream and its tables: ``clean`` events, and a ``quarantine`` of bad records with their reasons.
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    A date of the clean table is compacted once ``compact_after`` batches have each added files to it.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, compact_after: int = 32):
         self.output_dir = output_dir
+        self.compact_after = compact_after
         self.clean = history_table(spark, child(output_dir, "clean"))
         self.quarantine = VersionedTable(spark, child(output_dir, "quarantine"))
 
@@ -32,6 +37,8 @@ class ValidatedIngest:
         """Apply one batch. If it comes again, the quarantine skips it and none of its events is new."""
         self.quarantine.append(bad_rows(rows), batch)
         add_new_events(self.clean, good_rows(rows))
+        if fragmented := self.clean.fragmented_dates(self.compact_after):
+            compact(self.clean, dates=fragmented)
 
 
 def stream_validated_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
