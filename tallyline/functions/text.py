@@ -1,9 +1,12 @@
-"""Folding and strict parsing of text."""
+"""Folding, showing and strictly parsing text."""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
+
+from tallyline.functions.time import utc_text
 
 # Anchored with \z, since $ would let a trailing line break through.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -15,6 +18,11 @@ def fold_spelling(text: Column | str) -> Column:
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
+def as_text(value: Column, data_type: DataType) -> Column:
+    """A value as text; instants are shown in UTC, to the microsecond."""
+    return F.when(value.isNotNull(), utc_text(value)) if isinstance(data_type, TimestampType) else value.cast("string")
+
+
 def blank_to_null(text: Column | str) -> Column:
     """The text without outer spaces, or null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))

@@ -1,4 +1,4 @@
-"""Standing checks on the raw tables. Each job returns one outcome row per check."""
+"""Standing checks on the raw tables. Each check_ job returns one outcome row per check."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -9,6 +9,7 @@ from tallyline.functions.usage import event_date
 from tallyline.operators.grouping import stack
 from tallyline.quality import checks
 from tallyline.quality.checks import Check, SortKey, Suite
+from tallyline.quality.offenders import top_offenders
 from tallyline.quality.runner import validate
 from tallyline.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tallyline.sources.tables import read_table
@@ -90,6 +91,12 @@ def check_decreasing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_offending_values(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Show which values break the events' range and repeat checks most often, to point at the cause."""
+    suite = Suite("usage_events", [*EVENT_RANGES, checks.compound_unique("user_id", "created_at")])
+    return top_offenders(read_table(spark, data_dir, "usage_events"), suite, n)
+
+
 def daily_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one suite on each UTC day of the events separately, to see when their quality changed."""
     suite = Suite(

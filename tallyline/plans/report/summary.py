@@ -36,8 +36,21 @@ def daily_usage_summary(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes the tables ``summary`` and ``answers`` and returns the first.
     """
     output_dir = job_dir(spark, output_dir, "daily-summary")
-    table = VersionedTable(spark, child(output_dir, "summary"))
-    table.replace(summarize_by_day(read_table(spark, data_dir, "usage_events")))
-    summary = table.read()
+    summary = _stored_summary(spark, data_dir, output_dir, refresh=True)
     VersionedTable(spark, child(output_dir, "answers")).replace(answer_from_summary(summary).stacked())
     return summary
+
+
+def report_from_daily_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = TOP_N
+) -> DataFrame:
+    """Give the report's three results from the stored summary; the events are read only if there is none yet."""
+    summary = _stored_summary(spark, data_dir, job_dir(spark, output_dir, "daily-summary"), refresh=False)
+    return answer_from_summary(summary, n).stacked()
+
+
+def _stored_summary(spark: SparkSession, data_dir: str, output_dir: str, refresh: bool) -> DataFrame:
+    table = VersionedTable(spark, child(output_dir, "summary"))
+    if refresh or not table.exists():
+        table.replace(summarize_by_day(read_table(spark, data_dir, "usage_events")))
+    return table.read()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import IntegralType, StringType
 
-from tallyline.functions.time import utc_text
+from tallyline.functions.text import as_text
 from tallyline.operators.grouping import count_key_sets
 from tallyline.quality import checks
 from tallyline.quality.checks import Check, Suite
@@ -38,11 +38,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def as_text(value: Column, data_type: DataType) -> Column:
-    """A value as text; instants are shown in UTC, to the microsecond."""
-    return F.when(value.isNotNull(), utc_text(value)) if isinstance(data_type, TimestampType) else value.cast("string")
-
-
 def suggest_checks(df: DataFrame) -> DataFrame:
     """One row per check that ``df`` passes: each column's type, and completeness, uniqueness and range."""
     values = F.col("total_rows") - F.col("null_count")

@@ -3,6 +3,7 @@
 import re
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +19,10 @@ def escape_glob(path: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # Local files are used without Hadoop's hidden checksum files, which would reject any edit made by hand.
+    has_checksum_files = is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.LocalFileSystem")
+    return file_system.getRaw() if has_checksum_files else file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -26,7 +26,8 @@ def read_feed_stream(spark: SparkSession, location: str, max_files_per_batch: in
     # The file source insists on a folder unless it is given a pattern, which "{name}" is.
     parent, slash, name = location.rstrip("/").rpartition("/")
     pattern = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    # By default Spark silently passes over a file that is stamped a week older than the newest one.
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_batch is None:
         return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
     return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
