@@ -1,8 +1,8 @@
 """All jobs that take ``(spark, data_dir)``, by the name under which the command line runs them."""
 
-from tallyline.plans.audits import profiles, stored_suites, table_checks, volumes
+from tallyline.plans.audits import drift, profiles, references, stored_suites, table_checks, volumes
 from tallyline.plans.insights import adoption, conversion, linked, locations, segments
-from tallyline.plans.intake import cleaning, deliveries, export, upserts
+from tallyline.plans.intake import cleaning, deliveries, export, monitoring, upserts
 from tallyline.plans.report import gated, job, questions, requests, summary, validation, variations
 from tallyline.plans.storage import history, layout
 from tallyline.streaming import aggregates, daily_top, ingest
@@ -32,10 +32,12 @@ JOBS = {
         variations.report_on_order_tables,
         profiles.profile_event_columns,
         profiles.suggest_check_suite,
-        profiles.check_feed_against_history,
         profiles.approx_unique_check,
         profiles.spelling_variants,
         profiles.location_company_conflicts,
+        references.check_references,
+        drift.check_feed_against_history,
+        drift.feed_value_drift,
         stored_suites.load_stored_suites,
         stored_suites.run_stored_suites,
         stored_suites.report_suite_failures,
@@ -53,7 +55,9 @@ JOBS = {
         cleaning.deduplicate_events,
         deliveries.publish_valid_deliveries,
         deliveries.check_row_counts,
-        deliveries.feed_arrival_metrics,
+        deliveries.resent_deliveries,
+        monitoring.feed_arrival_metrics,
+        monitoring.collector_silences,
         export.conform_export,
         upserts.upsert_location_device_counts,
         upserts.upsert_first_week_flags,
@@ -71,6 +75,7 @@ JOBS = {
         locations.top_locations_per_company,
         locations.monthly_top_locations,
         locations.top_locations_device_mix,
+        locations.top_locations_after_cleaning,
         locations.approx_top_locations,
         segments.cluster_locations_by_device,
         aggregates.stream_location_device_counts,

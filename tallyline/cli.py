@@ -1,4 +1,4 @@
-"""The command line: run the report, validate a table, compact a table, or run any job by name."""
+"""The command line: run the report, validate a table, look after an output table, or run any job by name."""
 
 import argparse
 import inspect
@@ -48,11 +48,18 @@ def _validate(options: argparse.Namespace) -> int:
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files of a date-partitioned table that a job has written."""
-    table = VersionedTable(open_session(**_session_options(options)), options.table, options.partition_by)
+    table = VersionedTable.open(open_session(**_session_options(options)), options.table)
     compact(table, options.target_bytes)
     files_per_date(table).orderBy("date", ascending=False).show(SHOWN_ROWS)
 
 
+def _folders(options: argparse.Namespace) -> None:
+    """Print the Parquet folders that make up a table that a job has written, or those that it no longer uses."""
+    table = VersionedTable.open(open_session(**_session_options(options)), options.table)
+    for folder in table.unused_folders() if options.unused else table.folders():
+        print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a job on the tables in a data folder, and show or store its result."""
     job = JOBS[options.job]
@@ -103,9 +110,12 @@ def _parser() -> argparse.ArgumentParser:
 
     compaction = add_command("compact", _compact)
     compaction.add_argument("table")
-    compaction.add_argument("--partition-by", default="event_date", metavar="COLUMN")
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
+    folders = add_command("folders", _folders)
+    folders.add_argument("table")
+    folders.add_argument("--unused", action="store_true", help="superseded and abandoned writes, which may be expired")
+
     run = add_command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("data_dir", help="the folder that holds usage_events.parquet and the other tables")

@@ -46,6 +46,12 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES, d
         table.replace_partitions(draft)
 
 
+def compact_fragmented(table: VersionedTable, writes: int) -> None:
+    """Compact those dates of the last write whose rows are now spread over at least this many writes."""
+    if dates := table.fragmented_dates(writes) & table.last_written_dates():
+        compact(table, dates=dates)
+
+
 def _one_task_per_file(rows: DataFrame, date_column: str, wanted_files: dict[str | None, int]) -> DataFrame:
     """Give each date as many tasks as it gets files, and keep the rows in the order they were written in."""
     *first_tasks, tasks = accumulate(wanted_files.values(), initial=0)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str) -> DataFrame:
-    """One row per key: the first along ``order_by``, with the number of rows that share its key."""
+    """One row per key: the first along ``order_by``, with the number of rows that share its key.
+
+    Spark sorts for this aggregate, which is quickest if the first of the ``keys`` is the most varied.
+    """
     others = [column for column in df.columns if column not in (*keys, *order_by)]
     grouped = df.groupBy(*keys).agg(F.min(F.struct(*order_by, *others)).alias("_first"), F.count("*").alias(count_as))
-    return grouped.select(*[name if name in keys else F.col("_first")[name].alias(name) for name in df.columns], count_as)
+    return grouped.select(*keys, "_first.*", count_as).select(*df.columns, count_as)
 
 
 def count_on_both_sides(left: DataFrame, right: DataFrame) -> DataFrame:

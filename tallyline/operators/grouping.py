@@ -41,24 +41,27 @@ def top_n_groups(
     return top_rows(counts, [F.desc(count_as), F.asc(key)], n, by)
 
 
-def count_key_sets(df: DataFrame, key_sets: Sequence[Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
+def count_key_sets(
+    df: DataFrame, key_sets: Sequence[Sequence[str]], by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """Count the rows per key for several different sets of key columns, in one scan and one shuffle.
 
     Returns ``by``, all key columns (null outside a row's own set), ``key_set`` (the position in
-    ``key_sets``) and ``key_rows``.
+    ``key_sets``), ``key_rows`` and the further aggregates in ``also``.
     """
     columns = list(dict.fromkeys(column for keys in key_sets for column in keys))
     if len(set(map(frozenset, key_sets))) < len(key_sets):
         raise ValueError(f"the key sets must differ: {key_sets}")
+    aggregates = [F.count("*").alias("key_rows"), *also]
     if len(key_sets) == 1:
-        return df.groupBy(*by, *columns).agg(F.lit(0).alias("key_set"), F.count("*").alias("key_rows"))
+        return df.groupBy(*by, *columns).agg(F.lit(0).alias("key_set"), *aggregates)
 
     def grouping_id(keys: Sequence[str]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in keys)
 
     position = F.coalesce(*[F.when(F.grouping_id() == grouping_id(keys), at) for at, keys in enumerate(key_sets)])
     grouped = df.groupingSets([[*by, *keys] for keys in key_sets], *by, *columns)
-    return grouped.agg(position.alias("key_set"), F.count("*").alias("key_rows"))
+    return grouped.agg(position.alias("key_set"), *aggregates)
 
 
 def key_set_name(names: Sequence[str]) -> Column:

@@ -5,46 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 1_000_000
-# Any key outside this many hottest ones holds under a ten-thousandth of the rows, and is joined whole.
-MAX_HOT_KEYS = 10_000
+from tallyline.operators.skew import SLICE, HotKeys
+
+SHORT_LIST_ROWS = 500
+MIN_SLICE_ROWS = 100_000
+JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether a limit proves that ``df`` is short, or its size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if plan.maxRows().isDefined() and plan.maxRows().get() <= SHORT_LIST_ROWS:
+        return True
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(plan.stats().sizeInBytes())) <= threshold
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:
-    """An inner or left join of ``rows``, where one key may be very frequent, to ``lookup``, where none is.
+    """Join ``rows``, where one key may be very frequent, to ``lookup``, where none is.
 
     A small ``lookup`` is broadcast. Otherwise the keys of ``rows`` are counted first, and each hot key
     is cut into slices that each meet a copy of its lookup rows. Adaptive skew handling cannot be
     relied on for this: it does not apply next to an aggregation on the join key.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if how not in JOIN_TYPES:
+        raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-
-    hot_keys = F.broadcast(_hot_keys(rows, on, rows_per_slice))
-    is_hot = F.struct(*on) == F.col("_hot_key")
-    slices = F.coalesce("_slices", F.lit(1))
-    # The source partition separates even identical rows, and unlike rand() is the same when a task is retried.
-    sliced = rows.withColumn("_task", F.spark_partition_id()).join(hot_keys, is_hot, "left")
-    sliced = sliced.select(*rows.columns, F.pmod("_task", slices).alias("_slice"))
-    copies = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    copied = lookup.join(hot_keys, is_hot, "left").select(*lookup.columns, copies)
-    return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
-
-
-def unmatched(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match none of the distinct ``keys``: an anti join with the skew handling of ``look_up``."""
-    marked = look_up(rows, keys.withColumn("_matched", F.lit(True)), keys.columns, "left")
-    return marked.where(F.col("_matched").isNull()).select(*rows.columns)
+    hot_keys = HotKeys(rows, on, min_slice_rows)
+    return hot_keys.sliced_rows().join(hot_keys.copy_per_slice(lookup), [*on, SLICE], how).drop(SLICE)
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -53,10 +44,3 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     This only saves work: the caller must get the same result if all rows come back.
     """
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int) -> DataFrame:
-    slices = F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices")
-    oversized = rows.groupBy(*on).agg(slices).where(F.col("_slices") > 1)
-    hottest = oversized.orderBy(F.desc("_slices"), *on).limit(MAX_HOT_KEYS)
-    return hottest.select(F.struct(*on).alias("_hot_key"), "_slices")

@@ -1,104 +1,119 @@
 """Exact top-n items for many requests at once, each with its own owner, period and n.
 
-Joining requests to counts by owner would pair every request of a large owner with every one of its
-items. Instead, an owner's items are sorted into tiers by the power of two of their overall total:
-
-1. Requests for the same owner and period are answered together.
-2. A period is first counted in the owner's top tiers only. Its n-th best count there is the bar.
-3. A lower tier is counted only if its ceiling, the most that any of its items can have in the
-   period, reaches the bar. No other item can enter the list, so the result is exact.
-
-Tiers are split into shards, so an owner whose items are all alike still spreads over many tasks.
+Requests for the same owner and period are answered together. Most owners ask about few periods, and a
+join counts those. For a busy owner that join would pair every period with every row, so its daily counts
+are cut into tiles of bounded size instead, and each tile passes on only its best items per period. An
+item's days all lie in the same tiles, so those shortlists hold the exact answer.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyline.operators.joins import look_up
+from tallyline.operators.grouping import group_counts
+from tallyline.operators.joins import fits_broadcast, look_up, narrow_to
 from tallyline.operators.ranking import top_places
+from tallyline.operators.skew import each_below
 from tallyline.sources.workspace import materialize
 
 PERIOD = ["owner", "first_day", "last_day"]
-SHARDS = 1024
-MIN_FIRST_ITEMS = 64
 OPEN_END = 2**31 - 1
+# An owner with more periods than this is busy. In the join, no row therefore meets more periods.
+MAX_JOINED_PERIODS = 32
+# A tile holds about this many daily counts and periods of one owner.
+COUNTS_PER_TILE = 250_000
+PERIODS_PER_TILE = 5_000
 
 
-def top_items_per_request(daily: DataFrame, requests: DataFrame, min_first_items: int = MIN_FIRST_ITEMS) -> DataFrame:
-    """Answer each request with its ``n`` items of most events; ties go to the smaller item.
+def top_items_per_request(visits: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each request with its ``n`` items of most visits; ties go to the smaller item.
 
-    ``daily`` has one row per (owner, item, date) with its ``events``. ``requests`` has (request, owner,
-    first_date, last_date, n); both dates are included, and a null one leaves that end open. Returns
-    (request, place, item, events). At least ``min_first_items`` of an owner's items are counted in step 2.
+    ``visits`` has one (owner, item, date) row per event and no nulls. ``requests`` has (request, owner,
+    first_date, last_date, n) with n above 0; both dates are included, and a null one leaves that end
+    open. Returns (request, place, item, events).
     """
+    visits = visits.select("owner", "item", F.unix_date("date").alias("day"))
     requests = requests.select(
         "request",
         "owner",
         F.coalesce(F.unix_date("first_date"), F.lit(-OPEN_END)).alias("first_day"),
         F.coalesce(F.unix_date("last_date"), F.lit(OPEN_END)).alias("last_day"),
-        F.col("n").cast("bigint"),
+        "n",
     )
-    timelines = materialize(_timelines(daily))
-    periods = requests.groupBy(*PERIOD).agg(F.max("n").alias("depth"))
-    probes = materialize(_probes(periods, _tiers(timelines), min_first_items))
-
-    ranking = _rank(_count(probes.where("is_top_tier").withColumn("bar", F.lit(1)), timelines))
-    lower_tiers = probes.where(~F.col("is_top_tier"))
-    if not lower_tiers.isEmpty():
-        bars = ranking.where(F.col("place") == F.col("depth")).select(*PERIOD, F.col("events").alias("bar"))
-        contenders = lower_tiers.join(bars, PERIOD, "left").fillna({"bar": 1}).where(F.col("ceiling") >= F.col("bar"))
-        ranking = _rank(ranking.drop("place").unionByName(_count(contenders, timelines)))
+    periods = materialize(requests.groupBy(*PERIOD).agg(F.max("n").alias("depth")))
+    busy_owners = materialize(group_counts(periods, ["owner"], "periods", min_count=MAX_JOINED_PERIODS + 1))
 
+    counts = _count_by_join(visits, look_up(periods, busy_owners, ["owner"], "left_anti"))
+    if not busy_owners.isEmpty():
+        counts = counts.unionByName(_shortlist_by_tile(visits, periods, busy_owners))
+    ranking = top_places(counts, PERIOD, [F.desc("events"), F.asc("item")], F.col("depth"))
     answers = look_up(requests, ranking, PERIOD).where(F.col("place") <= F.col("n"))
     return answers.select("request", "place", "item", "events")
 
 
-def _timelines(daily: DataFrame) -> DataFrame:
-    """One row per item with its daily counts: at most one element per calendar date."""
-    days = F.collect_list(F.struct(F.unix_date("date").alias("day"), "events"))
-    items = daily.groupBy("owner", "item").agg(days.alias("days"), F.sum("events").alias("total"))
-    return items.withColumns({"tier": F.floor(F.log2("total")), "shard": F.pmod(F.xxhash64("item"), F.lit(SHARDS))})
+def _daily_counts(visits: DataFrame) -> DataFrame:
+    return group_counts(visits, ["owner", "item", "day"], "events")
 
 
-def _tiers(timelines: DataFrame) -> DataFrame:
-    """At most 63 rows per owner, with how many of its items lie in higher tiers."""
-    tiers = timelines.groupBy("owner", "tier").agg(
-        F.count("*").alias("items"),
-        F.collect_set("shard").alias("shards"),
-        F.max("total").alias("best_total"),
-        F.max(F.array_max("days.events")).alias("best_day"),
-        F.min(F.array_min("days.day")).alias("earliest_day"),
-        F.max(F.array_max("days.day")).alias("latest_day"),
-    )
-    from_the_top = Window.partitionBy("owner").orderBy(F.desc("tier"))
-    return tiers.withColumn("items_above", F.sum("items").over(from_the_top) - F.col("items"))
-
-
-def _probes(periods: DataFrame, tiers: DataFrame, min_first_items: int) -> DataFrame:
-    """Each period with those of its owner's tiers that can have events in it."""
-    shared_days = F.least("last_day", "latest_day").cast("bigint") - F.greatest("first_day", "earliest_day") + 1
-    probes = periods.join(tiers, "owner").select(
-        *PERIOD,
-        "depth",
-        "tier",
-        "shards",
-        F.least("best_total", F.try_multiply("best_day", shared_days)).alias("ceiling"),
-        (F.col("items_above") < F.greatest(F.col("depth") * 2, F.lit(min_first_items))).alias("is_top_tier"),
-    )
-    return probes.where(F.col("ceiling") > 0)
-
+def _count_by_join(visits: DataFrame, periods: DataFrame) -> DataFrame:
+    """The events of every item in every period. Visits that have to be shuffled are counted by day first."""
+    counts = visits.withColumn("events", F.lit(1)) if fits_broadcast(periods) else _daily_counts(visits)
+    in_period = look_up(counts, periods, ["owner"]).where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+    return in_period.groupBy(*PERIOD, "depth", "item").agg(F.sum("events").alias("events"))
 
-def _count(probes: DataFrame, timelines: DataFrame) -> DataFrame:
-    """The items of the probed tiers that reach the probe's ``bar`` within its period."""
-    items = probes.withColumn("shard", F.explode("shards")).drop("shards").join(timelines, ["owner", "tier", "shard"])
-    counted = items.withColumn("events", _events_in_period(F.col("days")))
-    return counted.where(F.col("events") >= F.col("bar")).select(*PERIOD, "depth", "item", "events")
-
-
-def _events_in_period(days: Column) -> Column:
-    inside = F.filter(days, lambda entry: entry["day"].between(F.col("first_day"), F.col("last_day")))
-    return F.aggregate(inside, F.lit(0).cast("bigint"), lambda total, entry: total + entry["events"])
 
+def _shortlist_by_tile(visits: DataFrame, periods: DataFrame, busy_owners: DataFrame) -> DataFrame:
+    """The best ``depth`` items per period of each tile. A tile is a share of an owner's items and periods."""
+    daily = materialize(_daily_counts(narrow_to(visits, busy_owners.select("owner"))))
+    sizes = group_counts(daily, ["owner"], "counts").join(busy_owners, "owner")
+    grids = materialize(
+        sizes.select(
+            "owner",
+            F.ceil(F.col("counts") / COUNTS_PER_TILE).alias("item_shares"),
+            F.ceil(F.col("periods") / PERIODS_PER_TILE).alias("period_shares"),
+        )
+    )
+    count_tiles = look_up(daily, grids, ["owner"]).select(
+        *daily.columns,
+        F.pmod(F.xxhash64("item"), "item_shares").alias("item_share"),
+        each_below("period_shares").alias("period_share"),
+    )
+    period_tiles = look_up(periods, grids, ["owner"]).select(
+        *periods.columns,
+        each_below("item_shares").alias("item_share"),
+        F.pmod(F.xxhash64(*PERIOD), "period_shares").alias("period_share"),
+    )
 
-def _rank(counts: DataFrame) -> DataFrame:
-    return materialize(top_places(counts, PERIOD, [F.desc("events"), F.asc("item")], F.col("depth")))
+    # Nested, so that it travels with the task and executors need not have this package.
+    def shortlist(counts: pa.Table, asked: pa.Table) -> pa.Table:
+        """Slide one window of per-item totals from period to period, adding and removing days at its ends."""
+        counts = counts.sort_by("day")
+        asked = asked.select([*PERIOD, "depth"]).sort_by([("first_day", "ascending"), ("last_day", "ascending")])
+        days, events = counts["day"].to_numpy(), counts["events"].to_numpy()
+        _, row_of_item, item_of_row = np.unique(counts["item"].to_numpy(), return_index=True, return_inverse=True)
+        starts = days.searchsorted(asked["first_day"].to_numpy())
+        ends = days.searchsorted(asked["last_day"].to_numpy(), side="right")
+        totals = np.zeros(len(row_of_item), np.int64)
+
+        def move(old: int, new: int) -> None:
+            rows = slice(min(old, new), max(old, new))
+            np.add.at(totals, item_of_row[rows], events[rows] if new > old else -events[rows])
+
+        found, old_start, old_end = [np.empty((3, 0), np.int64)], 0, 0
+        for at, (start, end, depth) in enumerate(zip(starts, ends, asked["depth"].to_pylist(), strict=True)):
+            move(old_end, end)
+            move(start, old_start)
+            old_start, old_end = start, end
+            bar = np.partition(totals, -depth)[-depth] if depth < len(totals) else 0
+            contenders = np.flatnonzero(totals >= max(bar, 1))
+            best = contenders[np.argsort(-totals[contenders], kind="stable")[:depth]]
+            found.append(np.stack([np.full(len(best), at), row_of_item[best], totals[best]]))
+        period_rows, item_rows, best_totals = np.hstack(found)
+        listed = asked.take(period_rows).append_column("item", counts["item"].take(item_rows))
+        return listed.append_column("events", pa.array(best_totals))
+
+    tile = ["owner", "item_share", "period_share"]
+    schema = StructType([*periods.schema, daily.schema["item"], daily.schema["events"]])
+    return count_tiles.groupBy(*tile).cogroup(period_tiles.groupBy(*tile)).applyInArrow(shortlist, schema)

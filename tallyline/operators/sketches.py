@@ -48,14 +48,16 @@ def estimate_distinct_keys(df: DataFrame, keys: Mapping[str, Sequence[str]]) ->
     Returns (target, element_count, approx_distinct). Rows that are null in all of a key's columns are
     ignored. The tasks' sketches are merged in two levels, so that no one task has to merge them all.
     """
-    partials, estimates = [], []
+    hashes, partials, estimates = [], [], []
     for at, (name, columns) in enumerate(keys.items()):
-        present = any_present(columns)
-        partials.append(F.count_if(present).alias(f"rows{at}"))
-        partials.append(F.hll_sketch_agg(F.when(present, row_hash(columns)), HLL_PRECISION).alias(f"sketch{at}"))
+        hashes.append(F.when(any_present(columns), row_hash(columns)).alias(f"hash{at}"))
+        partials.append(F.count(f"hash{at}").alias(f"rows{at}"))
+        partials.append(F.hll_sketch_agg(f"hash{at}", HLL_PRECISION).alias(f"sketch{at}"))
         rows = F.coalesce(F.sum(f"rows{at}"), F.lit(0))
         distinct = F.least(rows, F.hll_sketch_estimate(F.hll_union_agg(f"sketch{at}")))
         estimates.append(F.struct(F.lit(name), rows, distinct))
-    sketches = df.withColumn("_merger", F.spark_partition_id() % MERGE_TASKS).groupBy("_merger").agg(*partials)
+    # Hashed ahead of the aggregate, where it runs as generated code; a sketch's own arguments are interpreted.
+    hashed = df.select(*hashes, (F.spark_partition_id() % MERGE_TASKS).alias("merger"))
+    sketches = hashed.groupBy("merger").agg(*partials)
     per_key = sketches.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
     return per_key.toDF("target", "element_count", "approx_distinct")

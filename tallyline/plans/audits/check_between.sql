@@ -5,7 +5,8 @@ WITH outcomes(seq, target, element_count, inside) AS (
     UNION ALL
     SELECT 2, 'user_id', count(user_id), count(*) FILTER (user_id BETWEEN -1 AND 2147483647) FROM usage_events
     UNION ALL
-    SELECT 3, 'created_at', count(created_at), count(*) FILTER (created_at >= '2024-01-01' AND created_at < '2024-07-01')
+    SELECT 3, 'created_at', count(created_at),
+        count(*) FILTER (created_at >= '2024-01-01' AND created_at < '2024-07-01')
     FROM usage_events
     UNION ALL
     SELECT 4, 'created_at', count(created_at), count(*) FILTER (created_at <= '2030-01-01') FROM usage_events

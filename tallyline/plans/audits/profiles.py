@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import fold_spelling
-from tallyline.functions.usage import arrival_date
 from tallyline.operators.grouping import count_key_sets, group_counts, key_set_name
 from tallyline.operators.sketches import estimate_distinct_keys
 from tallyline.quality.documents import save_suite
 from tallyline.quality.profile import profile_columns, suggest_checks, suite_from_suggestions
-from tallyline.quality.runner import validate
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
 from tallyline.sources.workspace import checkpoint, job_dir
@@ -39,12 +37,6 @@ def suggest_check_suite(
     return suggestions
 
 
-def check_feed_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold each arrival day of the feed against what has always been true of the stored events."""
-    suite = suite_from_suggestions("usage_events", suggest_checks(read_table(spark, data_dir, "usage_events")))
-    return validate(read_table(spark, data_dir, "usage_feed").select("*", arrival_date()), suite, by=["arrival_date"])
-
-
 def approx_unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen candidate keys of the events for repeats, without the shuffle of an exact check."""
     estimates = estimate_distinct_keys(read_table(spark, data_dir, "usage_events"), CANDIDATE_KEYS)

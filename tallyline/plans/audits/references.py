@@ -1,0 +1,44 @@
+"""Checking that the ids in one table are known in the table that lists them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyline.operators.grouping import group_counts, stack
+from tallyline.sources.tables import read_table
+
+# Each table and id column with the table that lists those ids, in a column of the same name.
+REFERENCES = (
+    ("usage_events", "company_id", "companies"),
+    ("usage_feed", "company_id", "companies"),
+    ("usage_feed", "delivery_id", "deliveries"),
+    ("usage_export", "company_id", "companies"),
+    ("report_requests", "company_id", "companies"),
+)
+
+
+def count_dangling(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """One row: the rows with an id, those whose id ``listed`` lacks, and how many different ids that is.
+
+    Both sides are reduced to one row per id before they are joined.
+    """
+    ids = group_counts(rows.where(F.col(column).isNotNull()), [column], "rows")
+    known = listed.select(column, F.lit(True).alias("known")).distinct()
+    dangling_rows = F.when(F.col("known").isNull(), F.col("rows"))
+    return ids.join(known, column, "left").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("element_count"),
+        F.coalesce(F.sum(dangling_rows), F.lit(0)).alias("unexpected_count"),
+        F.count(dangling_rows).alias("unknown_ids"),
+        (F.count(dangling_rows) == 0).alias("success"),
+    )
+
+
+def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that name an unknown company or delivery, which an inner join would silently lose."""
+    names = {name for table, _, listing in REFERENCES for name in (table, listing)}
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return stack(
+        count_dangling(tables[table], column, tables[listing]).select(
+            F.lit(table).alias("task"), F.lit(column).alias("target"), F.lit(listing).alias("listed_in"), "*"
+        )
+        for table, column, listing in REFERENCES
+    )

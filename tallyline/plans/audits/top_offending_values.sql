@@ -26,7 +26,9 @@ offenders(seq, id, moment, parts) AS (
     QUALIFY count(*) OVER (PARTITION BY user_id, created_at) > 1
 )
 SELECT 'usage_events' AS task, seq, expectation_type, target,
-       row_number() OVER (PARTITION BY seq ORDER BY count(*) DESC, id NULLS FIRST, moment NULLS FIRST)::INTEGER AS place,
+       row_number() OVER (
+            PARTITION BY seq ORDER BY count(*) DESC, id NULLS FIRST, moment NULLS FIRST
+        )::INTEGER AS place,
        to_json(parts)::VARCHAR AS offending_value, count(*) AS offending_rows
 FROM offenders
 JOIN checks USING (seq)

@@ -1,10 +1,11 @@
 """Predicting from a company's first week whether its trial becomes a paid plan."""
 
+import math
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import fold_spelling
@@ -55,17 +56,19 @@ def out_of_fold_scores(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
     labelled = examples.where(F.col("converted").isNotNull())
     label_counts = group_counts(labelled, ["fold", "converted"], "companies").collect()
 
-    def score_for(fold: int) -> Column:
+    def weights_for(fold: int) -> list[float]:
         seen = sum(row.companies for row in label_counts if row.fold != fold)
         converted = sum(row.companies for row in label_counts if row.fold != fold and row.converted)
         if converted in (0, seen):
             # With one outcome or none to learn from, all that is left is the smoothed rate.
-            return F.lit((converted + 1) / (seen + 2))
+            return [math.log((converted + 1) / (seen - converted + 1))]
         return _fit_logistic(labelled.where(F.col("fold") != fold))
 
-    scores = side_by_side(examples.sparkSession, *[partial(score_for, fold) for fold in range(folds)])
-    score = F.coalesce(*[F.when(F.col("fold") == fold, fold_score) for fold, fold_score in enumerate(scores)])
-    return examples.withColumn("score", score).drop("fold", "features")
+    models = side_by_side(examples.sparkSession, *[partial(weights_for, fold) for fold in range(folds)])
+    weights = F.array(*map(F.lit, models))[F.col("fold").cast("int")]
+    terms = F.array_compact(F.zip_with(weights, F.array_prepend("features", 1.0), lambda weight, x: weight * x))
+    log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return examples.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("fold", "features")
 
 
 def predict_conversion(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
@@ -78,10 +81,8 @@ def _commonest(df: DataFrame, column: str) -> list[str]:
     return [row[column] for row in top_n_groups(df, column, NAMED_VALUES, "rows").collect()]
 
 
-def _fit_logistic(training: DataFrame) -> Column:
-    """The fitted model as an expression over ``features``, so that all folds are scored in one scan."""
-    features = F.col("features")
-    rows = training.select(array_to_vector(features), F.col("converted").cast("double")).toDF("features", "label")
-    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(rows)
-    margin = model.intercept + sum(features[at] * float(weight) for at, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-margin))
+def _fit_logistic(training: DataFrame) -> list[float]:
+    """The intercept and then one weight per feature: plain numbers, so that all folds are scored in one scan."""
+    features, label = array_to_vector(F.col("features")), F.col("converted").cast("double")
+    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(training.select(features, label).toDF("features", "label"))
+    return [model.intercept, *map(float, model.coefficients)]

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.time import utc_month
+from tallyline.functions.usage import is_bad_event
 from tallyline.operators.grouping import group_counts
 from tallyline.operators.joins import look_up
 from tallyline.operators.ranking import numbered_top_rows, top_places
 from tallyline.operators.sketches import estimate_frequent
-from tallyline.plans.report.questions import TOP_N, location_device_counts
+from tallyline.plans.report.questions import TOP_N
+from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
 from tallyline.sources.workspace import materialize
 
@@ -47,15 +49,33 @@ def monthly_top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
 
 
 def top_locations_device_mix(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Break the events of the busiest locations down by device, with spellings merged."""
-    counts = location_device_counts(_located_events(spark, data_dir))
-    per_location = counts.groupBy("location_id").agg(F.sum("total_events").alias("location_events"))
-    top = numbered_top_rows(per_location, _busiest_first("location_events"), n)
-    top_counts = look_up(counts, top, ["location_id"])
-    return top_counts.groupBy("location_id", fold_spelling("device_os").alias("device"), "place").agg(
-        F.sum("total_events").alias("total_events"),
-        (F.sum("total_events") / F.max("location_events")).alias("location_share"),
+    """Break the events of the busiest locations down by device, with spellings merged.
+
+    The list is made first, from one column, so that only its locations are ever counted by device.
+    """
+    events = _located_events(spark, data_dir)
+    totals = group_counts(events, ["location_id"], "location_events")
+    top = numbered_top_rows(totals, _busiest_first("location_events"), n)
+    by_spelling = group_counts(look_up(events, top, ["location_id"]), [*top.columns, "device_os"], "events")
+    return by_spelling.groupBy("location_id", fold_spelling("device_os").alias("device"), "place").agg(
+        F.sum("events").alias("total_events"), (F.sum("events") / F.max("location_events")).alias("location_share")
+    )
+
+
+def top_locations_after_cleaning(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """Show whether dirty rows change the top list: put it beside the list of good events, each counted once.
+
+    There is a row for each location on either list, and its place is null on the list that lacks it.
+    """
+    distinct_events = group_counts(_located_events(spark, data_dir), EVENT_COLUMNS, "copies")
+    counts = materialize(
+        distinct_events.groupBy("location_id").agg(
+            F.sum("copies").alias("total_count"), (F.count("*") - F.count_if(is_bad_event())).alias("clean_count")
+        )
     )
+    as_stored = numbered_top_rows(counts, _busiest_first("total_count"), n)
+    cleaned = numbered_top_rows(counts.where(F.col("clean_count") > 0), _busiest_first("clean_count"), n)
+    return as_stored.join(cleaned.withColumnRenamed("place", "clean_place"), counts.columns, "full")
 
 
 def approx_top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N, relative_error: float = 1e-4) -> DataFrame:

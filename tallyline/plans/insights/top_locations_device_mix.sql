@@ -6,7 +6,8 @@ WITH top AS (
     GROUP BY location_id
     QUALIFY place <= 20
 )
-SELECT location_id, translate(trim(device_os, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS device,
+SELECT location_id,
+    translate(trim(device_os, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS device,
        place, count(*) AS total_events, count(*) / location_events AS location_share
 FROM usage_events
 JOIN top USING (location_id)

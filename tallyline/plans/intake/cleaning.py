@@ -38,4 +38,5 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, output_dir: str |
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first arrival of each event in the feed and count its copies, however far apart they came."""
-    return keep_first(read_table(spark, data_dir, "usage_feed"), EVENT_COLUMNS, ["received_at", "record_id"], "copies")
+    time_first = ["created_at", *[column for column in EVENT_COLUMNS if column != "created_at"]]
+    return keep_first(read_table(spark, data_dir, "usage_feed"), time_first, ["received_at", "record_id"], "copies")

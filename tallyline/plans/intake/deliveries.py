@@ -6,11 +6,13 @@ The feed is always aggregated per delivery before it meets the notes, so one hug
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.time import MICROS_PER_SECOND, floor_divide
-from tallyline.functions.usage import arrival_date, delay_micros, is_bad_event, is_late
+from tallyline.functions.rows import content_fingerprint
+from tallyline.functions.usage import is_bad_event
+from tallyline.operators.copies import keep_first
 from tallyline.operators.grouping import group_counts
-from tallyline.operators.joins import look_up, unmatched
+from tallyline.operators.joins import look_up
 from tallyline.sources.files import child
+from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
 from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir, materialize, side_by_side
@@ -49,7 +51,8 @@ def publish_deliveries(feed: DataFrame, notes: DataFrame, published: VersionedTa
         to_publish = to_publish.join(published_before, "delivery_id", "left_anti")
     to_hold = rows_of(verdicts.where(~passed))
     if held.exists():
-        to_hold = to_hold.unionByName(unmatched(held.read(), verdicts.select("delivery_id")))
+        still_held = look_up(held.read(), verdicts.select("delivery_id"), ["delivery_id"], "left_anti")
+        to_hold = to_hold.unionByName(still_held)
     side_by_side(
         feed.sparkSession, lambda: published.append(rows_of(to_publish).drop("outcome")), lambda: held.replace(to_hold)
     )
@@ -82,21 +85,21 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumns({"unexpected_count": difference, "success": difference.eqNullSafe(0)})
 
 
-def feed_arrival_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the intake: volume, lateness and clock faults per collector and UTC day of arrival."""
-    counters = {
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find deliveries that repeat an earlier one event for event, which counts over the feed take in twice.
+
+    Deliveries are compared by a signature of fixed size: their number of events, the time span of those
+    and a fingerprint of their content. The original is the one that arrived first.
+    """
+    signature = {
         "total_rows": F.count("*"),
-        "late_rows": F.count_if(is_late()),
-        "early_rows": F.count_if(delay_micros() < 0),
-        "untimed_rows": F.count_if(F.col("created_at").isNull()),
+        "time_span": F.struct(F.min("created_at").alias("first"), F.max("created_at").alias("last")),
+        "content": content_fingerprint(EVENT_COLUMNS),
     }
-    feed = read_table(spark, data_dir, "usage_feed")
-    per_delivery = feed.groupBy("delivery_id", arrival_date()).agg(
-        *[counter.alias(name) for name, counter in counters.items()], F.max(delay_micros()).alias("max_delay")
-    )
-    with_notes = per_delivery.join(read_table(spark, data_dir, "deliveries"), "delivery_id", "left")
-    return with_notes.groupBy("arrival_date", "collector").agg(
-        F.count("*").alias("deliveries"),
-        *[F.sum(name).alias(name) for name in counters],
-        floor_divide(F.max("max_delay"), MICROS_PER_SECOND).alias("max_delay_seconds"),
-    )
+    by_delivery = read_table(spark, data_dir, "usage_feed").groupBy("delivery_id")
+    parts = [part.alias(name) for name, part in signature.items()]
+    signed = materialize(by_delivery.agg(F.min("received_at").alias("received_at"), *parts))
+    firsts = keep_first(signed, list(signature), ["received_at", "delivery_id"], "copies").where(F.col("copies") > 1)
+    originals = firsts.withColumnsRenamed({name: f"original_{name}" for name in ("delivery_id", "received_at")})
+    resent = look_up(signed, originals, list(signature)).where(F.col("delivery_id") != F.col("original_delivery_id"))
+    return resent.select("delivery_id", "received_at", "total_rows", "original_delivery_id", "original_received_at")

@@ -1,6 +1,6 @@
 """Bringing the older system's export, whose schema has drifted, into the event schema."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import names_that_hold
@@ -17,15 +17,14 @@ from tallyline.sources.workspace import job_dir, side_by_side
 
 def accepted_lines(export: DataFrame) -> DataFrame:
     """Each line whose values can all be converted, once, as ``line_no`` and the seven event columns."""
-    converted = {name: value for name, (_, value) in _conversions().items()}
-    lines = export.where(_offending_columns() == "").withColumns(converted).withColumnRenamed("platform", "device_os")
-    return lines.select("line_no", *EVENT_COLUMNS).distinct()
+    lines = _convert(export).where(F.col("offending_columns") == "")
+    unchanged = ["line_no", "user_id", "product_area", "event_action", F.col("platform").alias("device_os")]
+    return lines.select("converted.*", *unchanged).select("line_no", *EVENT_COLUMNS).distinct()
 
 
 def rejected_lines(export: DataFrame) -> DataFrame:
     """Each other line, once and as it came, with its ``offending_columns``."""
-    lines = export.withColumn("offending_columns", _offending_columns())
-    return lines.where(F.col("offending_columns") != "").distinct()
+    return _convert(export).where(F.col("offending_columns") != "").drop("converted").distinct()
 
 
 def conform_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,16 +46,19 @@ def conform_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return accepted.read()
 
 
-def _conversions() -> dict[str, tuple[Column, Column]]:
-    """The drifted columns: what the line states, null if nothing, and that value in its proper type."""
-    company, location, time = F.col("company_id"), blank_to_null("location_id"), blank_to_null("created_at")
-    return {
-        "company_id": (company, company.try_cast("int")),
-        "location_id": (location, parse_int(location)),
-        "created_at": (time, parse_utc_timestamp(time)),
+def _convert(export: DataFrame) -> DataFrame:
+    """Add the drifted columns in their proper types as ``converted``, and name those that cannot be read."""
+    stated = {
+        "company_id": F.col("company_id"),
+        "location_id": blank_to_null("location_id"),
+        "created_at": blank_to_null("created_at"),
     }
-
-
-def _offending_columns() -> Column:
-    unreadable = {name: stated.isNotNull() & value.isNull() for name, (stated, value) in _conversions().items()}
-    return names_that_hold(unreadable)
+    converted = F.struct(
+        stated["company_id"].try_cast("int").alias("company_id"),
+        parse_int(stated["location_id"]).alias("location_id"),
+        parse_utc_timestamp(stated["created_at"]).alias("created_at"),
+    )
+    # Behind a generator each text is parsed once; Spark would copy a plain column's parsing into every filter.
+    lines = export.withColumn("converted", F.explode(F.array(converted)))
+    unreadable = {name: text.isNotNull() & F.col("converted")[name].isNull() for name, text in stated.items()}
+    return lines.withColumn("offending_columns", names_that_hold(unreadable))

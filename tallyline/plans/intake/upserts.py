@@ -41,15 +41,20 @@ class DeliveryTotals:
         """Merge in the whole deliveries of ``feed`` that have no receipt yet, in about equal batches.
 
         Each batch is committed by itself, so a stopped run goes on with the remaining ones. A batch is a
-        range of delivery ids, which lets its scan skip the rest of the feed.
+        range of delivery ids, which lets its scan skip the rest of the feed. Only a range that reaches back
+        among the receipts needs a join to tell its new deliveries from the others.
         """
-        offered = feed.select("delivery_id").distinct()
-        pending = materialize(offered.join(self.table.read(), "delivery_id", "left_anti"))
-        ends = F.percentile_approx("delivery_id", [(at + 1) / batches for at in range(batches)])
-        first_id, last_ids = pending.agg(F.min("delivery_id"), F.array_distinct(ends)).first()
+        receipts = self.table.read().select("delivery_id", F.col("delivery_id").alias("receipt"))
+        offered = feed.select("delivery_id").distinct().join(receipts, "delivery_id", "left")
+        new_id = F.when(F.col("receipt").isNull(), F.col("delivery_id"))
+        ends = F.array_distinct(F.percentile_approx(new_id, [(at + 1) / batches for at in range(batches)]))
+        first_id, last_ids, last_receipt = offered.agg(F.min(new_id), ends, F.max("receipt")).first()
         for last_id in last_ids or ():
             in_batch = F.col("delivery_id").between(first_id, last_id)
-            self._apply(look_up(feed.where(in_batch), pending.where(in_batch), ["delivery_id"]))
+            batch = feed.where(in_batch)
+            if last_receipt is not None and first_id < last_receipt:
+                batch = look_up(batch, materialize(receipts.where(in_batch)), ["delivery_id"], "left_anti")
+            self._apply(batch)
             first_id = last_id + 1
 
     def read(self) -> DataFrame:

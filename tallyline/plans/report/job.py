@@ -12,7 +12,7 @@ from tallyline.quality.documents import save_suite
 from tallyline.quality.verdicts import summarize
 from tallyline.session import DEFAULT_APP_NAME, open_session
 from tallyline.sources.tables import register_events, table_path
-from tallyline.sources.workspace import job_dir
+from tallyline.sources.workspace import job_dir, side_by_side
 
 # The heading of each printed result and how many of its rows are shown.
 PRINTOUTS = (
@@ -63,8 +63,11 @@ def run_report(
         for suite in suites.values():
             print(f"saved {save_suite(spark, suite, suite_dir)}")
 
-    outcomes = validate_tasks({INPUT_TASK: events}, suites) if validate else None
-    answers = Answers(*[result.toDF(*map(spell, result.columns)) for result in answer_all(events, n)])
+    # The input is judged apart from the results, so its verdict is printed even if its drift breaks a question.
+    outcomes, results = side_by_side(
+        spark, lambda: validate_tasks({INPUT_TASK: events}, suites) if validate else None, lambda: answer_all(events, n)
+    )
+    answers = Answers(*[result.toDF(*map(spell, result.columns)) for result in results])
     if validate:
         outcomes = outcomes.unionByName(validate_tasks(dict(zip(RESULT_TASKS, answers, strict=True)), suites))
     for (heading, shown_rows), result in zip(PRINTOUTS, answers, strict=True):

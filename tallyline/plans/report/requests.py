@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.rows import names_that_hold
 from tallyline.functions.time import utc_date
-from tallyline.operators.grouping import group_counts
-from tallyline.operators.joins import narrow_to
 from tallyline.operators.periods import top_items_per_request
 from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.files import child
 from tallyline.sources.tables import read_table
 from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir
+from tallyline.sources.workspace import job_dir, side_by_side
 
 
 def refusal_reason() -> Column:
@@ -46,8 +44,7 @@ def answer_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.col("location_id").alias("item"),
         utc_date("created_at").alias("date"),
     )
-    daily = group_counts(narrow_to(visits, wanted.select("owner")), visits.columns, "events")
-    return top_items_per_request(daily, wanted.distinct()).toDF("request_id", "place", "location_id", "total_count")
+    return top_items_per_request(visits, wanted.distinct()).toDF("request_id", "place", "location_id", "total_count")
 
 
 def answer_top_location_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,6 +52,9 @@ def answer_top_location_requests(spark: SparkSession, data_dir: str, output_dir:
 
     Requests that cannot be answered are written, with their reason, to the table ``refused``.
     """
-    requests = read_table(spark, data_dir, "report_requests")
-    VersionedTable(spark, child(job_dir(spark, output_dir, "requests"), "refused")).replace(refused_requests(requests))
-    return answer_requests(requests, read_table(spark, data_dir, "usage_events"))
+    requests, events = read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "usage_events")
+    refused = VersionedTable(spark, child(job_dir(spark, output_dir, "requests"), "refused"))
+    answers, _ = side_by_side(
+        spark, lambda: answer_requests(requests, events), lambda: refused.replace(refused_requests(requests))
+    )
+    return answers

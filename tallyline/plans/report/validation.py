@@ -22,7 +22,7 @@ from tallyline.quality.runner import validate
 from tallyline.quality.verdicts import announce, summarize, validate_and_announce
 from tallyline.sources.files import exists
 from tallyline.sources.tables import read_table
-from tallyline.sources.workspace import checkpoint, job_dir, materialize
+from tallyline.sources.workspace import checkpoint, job_dir
 
 
 def validate_tasks(datasets: Mapping[str, DataFrame], suites: Mapping[str, Suite], by: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +56,7 @@ def validate_first_week_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_location_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the location and device counts: their columns, one row per pair, and counts above zero."""
     result = questions.events_by_location_device(spark, data_dir)
-    return validate_and_announce(materialize(result), report_suites()[LOCATION_DEVICE_TASK])
+    return validate_and_announce(result, report_suites()[LOCATION_DEVICE_TASK])
 
 
 def revalidate_new_data(spark: SparkSession, data_dir: str, suite_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.rows import row_hash
 from tallyline.functions.usage import event_date
 from tallyline.operators.copies import count_on_both_sides, rows_missing_from
+from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.plans.report.questions import location_device_counts
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import literal_rows, read_table
@@ -18,6 +19,8 @@ from tallyline.sources.workspace import job_dir
 
 # The hashes of this many events take under 100 MB when broadcast.
 MAX_BROADCAST_EVENTS = 1_000_000
+# A date with up to this many rows is written as one file.
+MIN_FILE_ROWS = 500_000
 
 
 def history_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -26,8 +29,12 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def store_events(history: VersionedTable, events: DataFrame) -> None:
-    """Make ``events``, repeats and all, the whole content of the history."""
-    history.replace(_clustered(events.select("*", event_date())))
+    """Make ``events``, repeats and all, the whole content of the history.
+
+    Hot dates are sliced by their rows. A rebalance alone goes by bytes, of which a flood of copies has few.
+    """
+    sliced = HotKeys(events.select("*", event_date()), ["event_date"], MIN_FILE_ROWS).sliced_rows()
+    history.replace(sliced.hint("rebalance", "event_date", SLICE).drop(SLICE))
 
 
 def add_new_events(history: VersionedTable, events: DataFrame) -> None:
@@ -37,7 +44,8 @@ def add_new_events(history: VersionedTable, events: DataFrame) -> None:
     """
     incoming = events.select(*EVENT_COLUMNS, event_date())
     new = rows_missing_from(_possible_copies(history, incoming), incoming) if history.exists() else incoming.distinct()
-    history.append(_clustered(new))
+    # Few files per date. Unlike a repartition, a rebalance spreads a very large date over many tasks.
+    history.append(new.hint("rebalance", "event_date"))
 
 
 def read_period(history: VersionedTable, first_date: date, last_date: date) -> DataFrame:
@@ -107,8 +115,3 @@ def _possible_copies(history: VersionedTable, incoming: DataFrame) -> DataFrame:
     hashes = F.broadcast(stragglers.select(content.alias("incoming_hash")))
     sifted = history.read(set(dates[:fitting])).join(hashes, content == F.col("incoming_hash"), "left_semi")
     return sifted.unionByName(history.read(set(dates[fitting:])))
-
-
-def _clustered(dated_events: DataFrame) -> DataFrame:
-    """Few files per date. Unlike a repartition, a rebalance spreads a very large date over many tasks."""
-    return dated_events.hint("rebalance", "event_date")

@@ -8,6 +8,7 @@ from tallyline.functions.usage import event_date
 from tallyline.operators.compaction import TARGET_FILE_BYTES, ContentChanged, compact, files_per_date
 from tallyline.operators.copies import count_on_both_sides
 from tallyline.operators.grouping import count_key_sets, group_counts, key_set_name, stack
+from tallyline.sources.schemas import TEXT_COLUMNS
 from tallyline.sources.tables import data_files, read_table, table_path
 from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import checkpoint, job_dir
@@ -21,7 +22,6 @@ PARTITION_SCHEMES = {
     "device_os": ("device_os",),
     "date_device": ("event_date", "device_os"),
 }
-TEXT_COLUMNS = ("product_area", "event_action", "device_os")
 
 
 def compare_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:

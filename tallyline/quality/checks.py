@@ -143,7 +143,9 @@ def between(
     column: str, min_value: Bound = None, max_value: Bound = None, strict_min: bool = False, strict_max: bool = False
 ) -> Check:
     """Non-null values lie within the bounds, which are inclusive unless strict and open if None."""
-    return Check(BETWEEN, column, min_value=min_value, max_value=max_value, strict_min=strict_min, strict_max=strict_max)
+    return Check(
+        BETWEEN, column, min_value=min_value, max_value=max_value, strict_min=strict_min, strict_max=strict_max
+    )
 
 
 def decreasing(column: str, *order_by: str | SortKey) -> Check:

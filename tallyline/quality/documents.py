@@ -79,8 +79,11 @@ def to_suite(parsed: Row) -> Suite:
 
 def _arguments(check: Check) -> dict:
     always = ("min_value", "max_value") if check.expectation_type == BETWEEN else ()
-    given = [field.name for field in fields(check)[1:] if getattr(check, field.name) != field.default or field.name in always]
-    arguments = {name: getattr(check, name) for name in given}
+    arguments = {
+        field.name: getattr(check, field.name)
+        for field in fields(check)[1:]
+        if getattr(check, field.name) != field.default or field.name in always
+    }
     if any(isinstance(value, date) for value in arguments.values()):
         raise ValueError(f"a stored suite can only hold numbers as bounds: {check}")
     if check.order_by:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import named
+from tallyline.operators.skew import shuffle_partitions
 from tallyline.quality.checks import SortKey
 
 
@@ -26,29 +27,30 @@ def count_rises(df: DataFrame, column: str, order_by: Sequence[SortKey] = (), by
     placed = rows.select(
         *by, "_value", F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_position")
     )
-    in_block = Window.partitionBy(*by, "_block").orderBy("_position")
-    neighbours = placed.withColumns({"_before": F.lag("_value").over(in_block), "_after": F.lead("_value").over(in_block)})
-    blocks = neighbours.groupBy(*by, "_block").agg(
+    if order_by:
+        # Left to the window's hash, several of these evenly sized blocks would land in one task.
+        placed = placed.repartitionById(shuffle_partitions(df.sparkSession), "_block")
+    in_block = Window.partitionBy("_block", *by).orderBy("_position")
+    value = F.col("_value")
+    neighbours = placed.withColumns({"_before": F.lag(value).over(in_block), "_after": F.lead(value).over(in_block)})
+    blocks = neighbours.groupBy("_block", *by).agg(
         F.count("*").alias("values"),
-        F.count_if(F.col("_value") > F.col("_before")).alias("rises"),
-        F.max(F.when(F.col("_before").isNull(), F.col("_value"))).alias("first"),
-        F.max(F.when(F.col("_after").isNull(), F.col("_value"))).alias("last"),
+        F.count_if(value > F.col("_before")).alias("rises"),
+        F.max(F.when(F.col("_before").isNull(), value)).alias("first"),
+        F.max(F.when(F.col("_after").isNull(), value)).alias("last"),
     )
-    # One element per partition of the table, however many rows it has.
-    block_ends = F.sort_array(F.collect_list(F.struct("_block", "first", "last")))
-    return blocks.groupBy(*by).agg(
+    slices = blocks.groupBy(*by).agg(
         F.coalesce(F.sum("values"), F.lit(0)).alias("values"),
         F.coalesce(F.sum("rises"), F.lit(0)).alias("rises"),
-        block_ends.alias("_ends"),
-    ).select(*by, "values", (F.col("rises") + _rises_between_blocks(F.col("_ends"))).alias("rises"))
+        # One element per partition of the table, however many rows it has.
+        F.sort_array(F.collect_list(F.struct("_block", "first", "last"))).alias("_ends"),
+    )
+    return slices.select(*by, "values", (F.col("rises") + _rises_between_blocks(F.col("_ends"))).alias("rises"))
 
 
 def _sort_in_ranges(rows: DataFrame, order_by: Sequence[SortKey], by: Sequence[str]) -> DataFrame:
-    order = [
-        *by,
-        *[(F.desc_nulls_last if key.descending else F.asc_nulls_last)(f"_order{at}") for at, key in enumerate(order_by)],
-        F.desc("_value"),
-    ]
+    directions = [F.desc_nulls_last if key.descending else F.asc_nulls_last for key in order_by]
+    order = [*by, *[direction(f"_order{at}") for at, direction in enumerate(directions)], F.desc("_value")]
     # Rows that tie even in their value are interchangeable, so the source partition may cut them apart.
     ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
     return ranges.sortWithinPartitions(*order)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tallyline.functions.text import as_text
 from tallyline.operators.grouping import count_key_sets
@@ -21,9 +21,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("key_rows"))), F.lit(0))
 
-    total_rows = rows_where(F.col("key_set") == 0)
-    profiles = [
-        F.struct(
+    def profile(field: StructField, value: Column) -> Column:
+        total_rows = rows_where(F.col("key_set") == 0)
+        length = F.length(value) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")
+        return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(type(field.dataType).__name__).alias("type_name"),
             total_rows.alias("total_rows"),
@@ -31,10 +32,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.count(value).alias("distinct_count"),
             as_text(F.min(value), field.dataType).alias("min_value"),
             as_text(F.max(value), field.dataType).alias("max_value"),
-            F.max(F.length(value) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")).alias("max_length"),
+            F.max(length).alias("max_length"),
         )
-        for field, value in zip(df.schema, map(F.col, aliases), strict=True)
-    ]
+
+    profiles = [profile(field, F.col(alias)) for field, alias in zip(df.schema, aliases, strict=True)]
     return counts.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
@@ -50,7 +51,8 @@ def suggest_checks(df: DataFrame) -> DataFrame:
     }
     suggested = F.array_compact(F.array(*[F.when(condition, kind) for kind, condition in holds.items()]))
     kind = F.col("expectation_type")
-    return profile_columns(df).withColumn("expectation_type", F.explode(suggested)).select(
+    per_check = profile_columns(df).withColumn("expectation_type", F.explode(suggested))
+    return per_check.select(
         F.col("column_name").alias("target"),
         kind,
         F.when(kind == checks.OF_TYPE, F.col("type_name")).alias("type_name"),
@@ -61,10 +63,8 @@ def suggest_checks(df: DataFrame) -> DataFrame:
 
 def suite_from_suggestions(task: str, suggestions: DataFrame) -> Suite:
     """The rows of ``suggest_checks``, at most four per column, as a suite."""
-    return Suite(
-        task,
-        [
-            Check(row.expectation_type, row.target, type_=row.type_name, min_value=row.min_value, max_value=row.max_value)
-            for row in suggestions.collect()
-        ],
-    )
+    suggested = [
+        Check(row.expectation_type, row.target, type_=row.type_name, min_value=row.min_value, max_value=row.max_value)
+        for row in suggestions.collect()
+    ]
+    return Suite(task, suggested)

@@ -1,12 +1,14 @@
 """Evaluating suites. The result is a lazy DataFrame with one outcome row per check.
 
-However many suites and checks there are, a table is read once for all row counts, null checks and
-range checks, once for all uniqueness checks, and once for each order check. Each pass reads only its
-own columns, equal checks are evaluated once, and checks on the schema read no rows at all.
+However many suites and checks there are, a table is read at most once for all row counts, null checks
+and range checks, once for all uniqueness checks, and once for each order check. Each pass reads only its
+own columns and yields a row of figures per slice, from which the checks' counts are then worked out.
+Equal checks are evaluated once, and checks on the schema read no rows at all.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +21,74 @@ from tallyline.quality.checks import Check, Suite
 from tallyline.quality.ordering import count_rises
 from tallyline.sources.tables import literal_structs
 
-# A check's element count and unexpected count, each a constant or the name of a computed figure.
-Counts = tuple[int | str, int | str]
+# Up to this many counters ride along with a lone uniqueness check, which spares a pass over the table.
+# More would widen every shuffled key by more than that pass costs.
+MAX_RIDING_COUNTERS = 2
+MAX_COUNT = 2**63 - 1
 
-CANNOT_RUN: Counts = (0, 1)
 
+class _Counts(NamedTuple):
+    """A check's two counts, as SQL expressions over the figures."""
 
-@dataclass
-class _Pass:
-    """One pass over a table: a row of figures per slice, and each check's counts in terms of them."""
+    elements: str
+    unexpected: str
+
+
+CANNOT_RUN = _Counts("0", "1")
 
-    figures: DataFrame
-    counts: dict[Check, Counts]
+
+@dataclass
+class _Figures:
+    """What has to be computed from a table's rows, each figure under a generated name."""
+
+    needs_row_count: bool
+    counters: dict[str, Column] = field(default_factory=dict)
+    key_sets: dict[frozenset[str], str] = field(default_factory=dict)
+    order_checks: dict[Check, str] = field(default_factory=dict)
+
+    def request(self, check: Check, schema: StructType) -> _Counts:
+        """Note what a runnable check needs, and tell how its counts follow from that."""
+        match check.expectation_type:
+            case kinds.COLUMN_EXISTS:
+                return _Counts("1", "0" if check.column in schema.fieldNames() else "1")
+            case kinds.OF_TYPE:
+                return _Counts("1", "0" if kinds.type_names(schema).get(check.column) == check.type_ else "1")
+            case kinds.ROW_COUNT:
+                self.needs_row_count = True
+                return _Counts("row_count", f"coalesce(abs(try_subtract(row_count, {check.value:d})), {MAX_COUNT})")
+            case kinds.NOT_NULL:
+                return _Counts("row_count", f"row_count - {self._count_values(check.column, schema)}")
+            case kinds.BETWEEN:
+                outside = f"outside{len(self.counters)}"
+                self.counters[outside] = out_of_range(check)
+                return _Counts(self._count_values(check.column, schema), outside)
+            case kinds.DECREASING:
+                name = self.order_checks.setdefault(check, f"order{len(self.order_checks)}")
+                return _Counts(f"{name}_values", f"{name}_rises")
+            case _:
+                name = self.key_sets.setdefault(frozenset(check.key_columns), f"key{len(self.key_sets)}")
+                return _Counts(f"{name}_rows", f"{name}_repeats")
+
+    def compute(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One row of all figures per slice. A pass that saw nothing of a slice gives zeros for it."""
+        passes = [_order_pass(df, check, name, by) for check, name in self.order_checks.items()]
+        if len(self.key_sets) == 1 and len(self.counters) <= MAX_RIDING_COUNTERS:
+            passes.append(_key_pass(df, self.key_sets, self.counters, by))
+        else:
+            if self.key_sets:
+                passes.append(_key_pass(df, self.key_sets, {}, by))
+            if self.counters or (self.needs_row_count and not self.key_sets):
+                passes.append(_counter_pass(df, self.counters, by))
+        if len(passes) <= 1:
+            return passes[0] if passes else _single_row(df.sparkSession)
+        stacked = stack(passes)
+        names = [name for name in stacked.columns if name not in by]
+        return stacked.groupBy(*by).agg(*[F.expr(f"coalesce(max({name}), 0) AS {name}") for name in names])
+
+    def _count_values(self, column: str, schema: StructType) -> str:
+        name = f"values{schema.fieldNames().index(column)}"
+        self.counters[name] = named(column).isNotNull()
+        return name
 
 
 def validate(
@@ -43,29 +101,12 @@ def validate(
     that cannot run counts 0 and 1, and raises no error. ``ordered`` lets order checks follow the
     order in which ``df`` delivers its rows.
     """
-    counts: dict[Check, Counts] = {}
-    row_checks, key_checks, order_checks = [], [], []
-    for check in dict.fromkeys(check for suite in suites for check in suite.checks):
-        if not check.can_run(df.schema, ordered):
-            counts[check] = CANNOT_RUN
-        elif check.expectation_type in (kinds.COLUMN_EXISTS, kinds.OF_TYPE):
-            counts[check] = (1, 0) if _schema_satisfies(df.schema, check) else (1, 1)
-        elif check.expectation_type in (kinds.UNIQUE, kinds.COMPOUND_UNIQUE):
-            key_checks.append(check)
-        elif check.expectation_type == kinds.DECREASING:
-            order_checks.append(check)
-        else:
-            row_checks.append(check)
-
-    passes = [_order_pass(df, check, f"order{at}", by) for at, check in enumerate(order_checks)]
-    if key_checks:
-        passes.append(_key_pass(df, key_checks, by))
-    if row_checks or ((by or with_row_count) and not key_checks):
-        passes.append(_row_pass(df, row_checks, by))
-    for one_pass in passes:
-        counts.update(one_pass.counts)
-    figures = _merge_figures([one.figures for one in passes], by) if passes else _single_row(df.sparkSession)
-    return _outcomes(figures, suites, counts, [*by, "row_count"] if with_row_count else by)
+    figures = _Figures(needs_row_count=with_row_count or bool(by))
+    counts = {
+        check: figures.request(check, df.schema) if check.can_run(df.schema, ordered) else CANNOT_RUN
+        for check in dict.fromkeys(check for suite in suites for check in suite.checks)
+    }
+    return _outcomes(figures.compute(df, by), suites, counts, [*by, "row_count"] if with_row_count else by)
 
 
 def fail_unrun(spark: SparkSession, *suites: Suite) -> DataFrame:
@@ -88,68 +129,43 @@ def _single_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
 
-def _schema_satisfies(schema: StructType, check: Check) -> bool:
-    actual_type = kinds.type_names(schema).get(check.column)
-    return actual_type == check.type_ if check.expectation_type == kinds.OF_TYPE else actual_type is not None
-
-
-def _row_pass(df: DataFrame, checks: list[Check], by: Sequence[str]) -> _Pass:
-    """Row counts, nulls and ranges: counters that need no shuffle of rows."""
-    rows = F.count("*")
-    aggregates, counts = [rows.alias("row_count")], {}
-    for at, check in enumerate(checks):
-        if check.expectation_type == kinds.ROW_COUNT:
-            elements, unexpected = rows, F.abs(rows - check.value)
-        elif check.expectation_type == kinds.NOT_NULL:
-            elements, unexpected = rows, rows - F.count(named(check.column))
-        else:
-            elements, unexpected = F.count(named(check.column)), F.count_if(out_of_range(check))
-        aggregates += [elements.alias(f"row{at}_elements"), unexpected.alias(f"row{at}_unexpected")]
-        counts[check] = _counts_named(f"row{at}")
-    return _Pass(df.groupBy(*by).agg(*aggregates), counts)
+def _counter_pass(df: DataFrame, counters: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """The number of all rows and of those that meet each condition, which needs no shuffle of rows."""
+    counted = [F.count_if(condition).alias(name) for name, condition in counters.items()]
+    return df.groupBy(*by).agg(F.count("*").alias("row_count"), *counted)
 
 
-def _key_pass(df: DataFrame, checks: list[Check], by: Sequence[str]) -> _Pass:
+def _key_pass(
+    df: DataFrame, key_sets: Mapping[frozenset[str], str], counters: Mapping[str, Column], by: Sequence[str]
+) -> DataFrame:
     """Uniqueness: count the rows of each key, then add up the keys that have more than one."""
-    columns = dict.fromkeys(column for check in checks for column in check.key_columns)
-    aliases = {column: f"_key{at}" for at, column in enumerate(columns)}
-    keys_of = {check: tuple(aliases[column] for column in columns if column in check.key_columns) for check in checks}
-    key_sets = list(dict.fromkeys(keys_of.values()))
-    keyed = df.select(*by, *[named(column).alias(alias) for column, alias in aliases.items()])
-
-    def rows_where(condition: str) -> Column:
-        return F.expr(f"coalesce(sum(key_rows) FILTER (WHERE {condition}), 0)")
-
-    aggregates = [rows_where("key_set = 0").alias("row_count")]
-    for at, keys in enumerate(key_sets):
-        has_key = " OR ".join(f"{key} IS NOT NULL" for key in keys)
-        aggregates.append(rows_where(f"key_set = {at} AND ({has_key})").alias(f"key{at}_elements"))
-        aggregates.append(rows_where(f"key_set = {at} AND ({has_key}) AND key_rows > 1").alias(f"key{at}_unexpected"))
-    figures = count_key_sets(keyed, key_sets, by).groupBy(*by).agg(*aggregates)
-    return _Pass(figures, {check: _counts_named(f"key{key_sets.index(keys)}") for check, keys in keys_of.items()})
-
-
-def _order_pass(df: DataFrame, check: Check, name: str, by: Sequence[str]) -> _Pass:
-    rises = count_rises(df, check.column, check.order_by, by)
-    figures = rises.withColumnsRenamed({"values": f"{name}_elements", "rises": f"{name}_unexpected"})
-    return _Pass(figures, {check: _counts_named(name)})
+    aliases = {column: f"_key{at}" for at, column in enumerate(sorted(frozenset.union(*key_sets)))}
+    aliased_sets = [[aliases[column] for column in sorted(columns)] for columns in key_sets]
+    keyed = df.select(
+        *by,
+        *[named(column).alias(alias) for column, alias in aliases.items()],
+        *[condition.alias(name) for name, condition in counters.items()],
+    )
+    per_key = count_key_sets(keyed, aliased_sets, by, [F.count_if(name).alias(name) for name in counters])
 
+    def total(column: str, condition: str, name: str) -> Column:
+        return F.expr(f"coalesce(sum({column}) FILTER (WHERE {condition}), 0) AS {name}")
 
-def _counts_named(name: str) -> Counts:
-    return f"{name}_elements", f"{name}_unexpected"
+    totals = [total("key_rows", "key_set = 0", "row_count"), *[total(name, "key_set = 0", name) for name in counters]]
+    for at, (keys, name) in enumerate(zip(aliased_sets, key_sets.values(), strict=True)):
+        not_all_null = " OR ".join(f"{key} IS NOT NULL" for key in keys)
+        has_key = f"key_set = {at} AND ({not_all_null})"
+        totals.append(total("key_rows", has_key, f"{name}_rows"))
+        totals.append(total("key_rows", f"{has_key} AND key_rows > 1", f"{name}_repeats"))
+    return per_key.groupBy(*by).agg(*totals)
 
 
-def _merge_figures(parts: list[DataFrame], by: Sequence[str]) -> DataFrame:
-    """Merge the passes' figures into one row per slice; a pass that saw nothing of a slice gives zeros."""
-    if len(parts) == 1:
-        return parts[0]
-    stacked = stack(parts)
-    figures = [name for name in stacked.columns if name not in by]
-    return stacked.groupBy(*by).agg(*[F.expr(f"coalesce(max({name}), 0) AS {name}") for name in figures])
+def _order_pass(df: DataFrame, check: Check, name: str, by: Sequence[str]) -> DataFrame:
+    return count_rises(df, check.column, check.order_by, by).toDF(*by, f"{name}_values", f"{name}_rises")
 
 
 def _outcomes(
-    figures: DataFrame, suites: Sequence[Suite], counts: dict[Check, Counts], keep: Sequence[str]
+    figures: DataFrame, suites: Sequence[Suite], counts: Mapping[Check, _Counts], keep: Sequence[str]
 ) -> DataFrame:
     """Turn each slice's row of figures into a row per check."""
     entries = [(suite.task, seq, check) for suite in suites for seq, check in enumerate(suite.checks)]
@@ -157,18 +173,15 @@ def _outcomes(
         [(at, task, seq, check.expectation_type, check.target) for at, (task, seq, check) in enumerate(entries)],
         "_entry int, task string, seq int, expectation_type string, target string",
     )
-
-    def of_entry(side: int) -> Column:
-        per_entry = ", ".join(str(counts[check][side]) for _, _, check in entries)
-        return F.expr(f"CAST(array({per_entry})[_entry] AS BIGINT)")
-
-    labelled = figures.select("*", F.inline(labels))
-    return labelled.select(
+    elements = ", ".join(counts[check].elements for _, _, check in entries)
+    unexpected = ", ".join(counts[check].unexpected for _, _, check in entries)
+    counted = figures.select("*", F.inline(labels)).select(
         *keep,
         "task",
         "seq",
         "expectation_type",
         "target",
-        of_entry(0).alias("element_count"),
-        of_entry(1).alias("unexpected_count"),
-    ).withColumn("success", F.col("unexpected_count") == 0)
+        F.expr(f"bigint(array({elements})[_entry]) AS element_count"),
+        F.expr(f"bigint(array({unexpected})[_entry]) AS unexpected_count"),
+    )
+    return counted.withColumn("success", F.col("unexpected_count") == 0)

@@ -19,28 +19,40 @@ class ValidationError(Exception):
 
 
 def describe(outcome: Row, by: Sequence[str] = ()) -> str:
-    """One outcome row as a line of text."""
-    where = "".join(f" for {column} {outcome[column]}" for column in by)
+    """One of the ``failed_checks`` as a line of text."""
     counts = f"{outcome.unexpected_count} unexpected, {outcome.element_count} looked at"
-    return f"check {outcome.seq}, {outcome.expectation_type}({outcome.target}){where}: {counts}"
+    text = f"check {outcome.seq}, {outcome.expectation_type}({outcome.target}): {counts}"
+    if not by:
+        return text
+    first_slice = ", ".join(f"{column} {outcome[column]}" for column in by)
+    return f"{text} for {first_slice}; failing slices: {outcome.failing_slices}"
 
 
 def print_verdict(task: str, failures: Sequence[Row], by: Sequence[str] = ()) -> None:
     """Print a task's failed checks, or that it passed."""
-    print(f"{task}: {len(failures)} failed" if failures else f"{task}: passed")
-    for failure in failures:
-        print(f"  {describe(failure, by)}")
+    heading = f"{task}: {len(failures)} failed" if failures else f"{task}: passed"
+    print("\n  ".join([heading, *[describe(failure, by) for failure in failures]]))
+
+
+def failed_checks(outcomes: DataFrame, by: Sequence[str] = ()) -> list[Row]:
+    """Fetch one outcome row per failed check, in the order of the suites' checks.
+
+    However many ``by`` slices a check fails in, only the first of them and their number,
+    ``failing_slices``, leave the cluster.
+    """
+    failed = outcomes.where(~F.col("success"))
+    if by:
+        first = F.min_by(F.struct(*outcomes.columns), F.struct(*by)).alias("first")
+        per_check = failed.groupBy("task", "seq").agg(first, F.count("*").alias("failing_slices"))
+        failed = per_check.select("first.*", "failing_slices")
+    return sorted(failed.collect(), key=lambda failure: (failure.task, failure.seq))
 
 
 def announce(
     outcomes: DataFrame, tasks: Iterable[str], by: Sequence[str] = (), raise_on_failure: bool = False
 ) -> list[Row]:
-    """Print each task's failed checks, or that it passed, and return the failures.
-
-    Only failed outcomes leave the cluster: at most one short row per check and slice.
-    """
-    failures = outcomes.where(~F.col("success")).collect()
-    failures.sort(key=lambda failure: (failure.task, [str(failure[column]) for column in by], failure.seq))
+    """Print each task's failed checks, or that it passed, and return the ``failed_checks``."""
+    failures = failed_checks(outcomes, by)
     for task in tasks:
         print_verdict(task, [failure for failure in failures if failure.task == task], by)
     if failures and raise_on_failure:
@@ -48,7 +60,9 @@ def announce(
     return failures
 
 
-def validate_and_announce(df: DataFrame, suite: Suite, ordered: bool = False, raise_on_failure: bool = False) -> DataFrame:
+def validate_and_announce(
+    df: DataFrame, suite: Suite, ordered: bool = False, raise_on_failure: bool = False
+) -> DataFrame:
     """Evaluate a suite now, print its verdict and return the outcomes without evaluating them again."""
     outcomes = checkpoint(validate(df, suite, ordered=ordered))
     announce(outcomes, [suite.task], raise_on_failure=raise_on_failure)

@@ -21,8 +21,9 @@ def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     # Local files are used without Hadoop's hidden checksum files, which would reject any edit made by hand.
-    has_checksum_files = is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.LocalFileSystem")
-    return file_system.getRaw() if has_checksum_files else file_system, location
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.LocalFileSystem"):
+        file_system = file_system.getRaw()
+    return file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -14,6 +14,7 @@ EVENT_SCHEMA = StructType(
     ]
 )
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.fieldNames())
+TEXT_COLUMNS = tuple(field.name for field in EVENT_SCHEMA if field.dataType == StringType())
 
 FEED_SCHEMA = StructType(
     [

@@ -78,11 +78,23 @@ class VersionedTable:
         self.path = path
         self.partition_by = partition_by
         self.compression = compression
+        self._newest_known = 0
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """A table that has been written before, with the partitioning that it has."""
+        return cls(spark, path, cls(spark, path)._required_version().partition_by)
 
     def current(self) -> Version | None:
-        """The newest version, or None before the first write."""
-        name = files.last_name(self.spark, child(self.path, "_versions"), "*.json")
-        return name and Version(**json.loads(files.read_text(self.spark, child(self.path, "_versions", name))))
+        """The newest version, or None before the first write. The version files are listed only once."""
+        if not self._newest_known:
+            name = files.last_name(self.spark, child(self.path, "_versions"), "*.json")
+            if name is None:
+                return None
+            self._newest_known = int(name.removesuffix(".json"))
+        while files.exists(self.spark, self._version_file(self._newest_known + 1)):
+            self._newest_known += 1
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(self._newest_known))))
 
     def exists(self) -> bool:
         """Whether the table has been written at least once."""
@@ -97,14 +109,19 @@ class VersionedTable:
         """The plain Parquet folders that make up the table now, which any other tool can read too."""
         return [child(self.path, folder) for folder in self._required_version().folders_of(dates)]
 
-    def fragmented_dates(self, writes: int) -> Dates:
+    def fragmented_dates(self, writes: int) -> set[str | None]:
         """The dates whose rows are spread over at least this many writes."""
         spread = Counter(map(_date_of, self._required_version().folders))
         return {date for date, count in spread.items() if count >= writes}
 
+    def last_written_dates(self) -> set[str | None]:
+        """The dates of the most recent write that brought any rows."""
+        folders = self._required_version().folders
+        return {_date_of(folder) for folder in folders if _write_of(folder) == _write_of(folders[-1])}
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which the owner may expire while no job uses the table."""
-        used = {folder.partition("/")[0] for folder in self._required_version().folders}
+        used = set(map(_write_of, self._required_version().folders))
         writes = files.list_names(self.spark, self.path, "write=*")
         return [child(self.path, name) for name in writes if name not in used]
 
@@ -129,6 +146,9 @@ class VersionedTable:
         """Replace the dates that occur in ``rows`` and keep the others."""
         self._commit(rows, batch, keep=_of_other_dates)
 
+    def _version_file(self, number: int) -> str:
+        return child(self.path, "_versions", f"{number:010d}.json")
+
     def _required_version(self) -> Version:
         version = self.current()
         if version is None:
@@ -147,8 +167,11 @@ class VersionedTable:
                 raise ValueError(f"the new rows lack the columns or partitioning of {self.path}: {stored_layout}")
         last_batch = old.last_batch if batch is None else batch
         new = Version(old.number + 1, draft.schema.jsonValue(), self.partition_by, kept + draft.names, last_batch)
-        version_file = child(self.path, "_versions", f"{new.number:010d}.json")
-        files.publish_text(self.spark, version_file, json.dumps(asdict(new)))
+        files.publish_text(self.spark, self._version_file(new.number), json.dumps(asdict(new)))
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _date_of(folder: str) -> str | None:

@@ -16,8 +16,8 @@ from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.files import child
 from tallyline.sources.tables import table_path
 from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir
-from tallyline.streaming.feed import read_feed_stream, start_batches
+from tallyline.sources.workspace import job_dir, side_by_side
+from tallyline.streaming.feed import read_feed_stream, set_aside, side_table, start_batches
 
 
 class DailyTopLocations:
@@ -27,7 +27,7 @@ class DailyTopLocations:
         self.output_dir = output_dir
         self.n = n
         self.lists = VersionedTable(spark, child(output_dir, "lists"))
-        self.late_rows = VersionedTable(spark, child(output_dir, "late_rows"))
+        self.late_rows = side_table(spark, child(output_dir, "late_rows"))
         counts = VersionedTable(spark, child(output_dir, "counts"), partition_by="event_date")
         self.counts = RunningTotals(counts, ["event_date", "location_id"], {"total_count": F.sum})
 
@@ -37,10 +37,14 @@ class DailyTopLocations:
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch. If it comes again, each table that has it already skips it."""
-        self.late_rows.append(rows.where(is_late()), batch)
-        timely = rows.where(F.col("location_id").isNotNull() & ~is_late()).select(event_date(), "location_id")
-        dates = self.counts.merge(group_counts(timely, timely.columns, "total_count"), batch)
-
+        side_by_side(
+            rows.sparkSession,
+            lambda: set_aside(self.late_rows, rows.where(is_late()), batch),
+            lambda: self._update_lists(rows.where(F.col("location_id").isNotNull() & ~is_late()), batch),
+        )
+
+    def _update_lists(self, timely: DataFrame, batch: int) -> None:
+        dates = self.counts.merge(group_counts(timely, [event_date(), "location_id"], "total_count"), batch)
         order = [F.desc("total_count"), F.asc("location_id")]
         lists = top_places(self.counts.read(dates), ["event_date"], order, self.n)
         if self.lists.exists():

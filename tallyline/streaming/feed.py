@@ -1,4 +1,4 @@
-"""Reading the feed as a stream, and running a step on each of its batches."""
+"""Reading the feed as a stream, running a step on each of its batches, and setting rows aside."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -6,11 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.functions.usage import arrival_date
+from tallyline.operators.compaction import compact_fragmented
 from tallyline.sources import files
 from tallyline.sources.schemas import FEED_SCHEMA
+from tallyline.sources.versioned import VersionedTable
 
 # A backlog is worked off in batches of this size, so that a stop never costs more than one of them.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+# A date of a stream's table is compacted once this many batches have each added files to it.
+COMPACT_AFTER = 32
 
 # Keep state on the executors' disks rather than their heaps, and checkpoint only what a batch changed.
 STATE_SETTINGS = {
@@ -51,6 +56,17 @@ def start_batches(
         return writer.start()
 
 
+def side_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table of the feed rows that a stream has ``set_aside``, partitioned by their ``arrival_date``."""
+    return VersionedTable(spark, path, partition_by="arrival_date")
+
+
+def set_aside(table: VersionedTable, rows: DataFrame, batch: int, compact_after: int = COMPACT_AFTER) -> None:
+    """Add one batch's rows to a ``side_table``, unless it has that batch already."""
+    table.append(rows.select("*", arrival_date()).hint("rebalance", "arrival_date"), batch)
+    compact_fragmented(table, compact_after)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open for a moment; a query copies them as it starts."""

@@ -7,27 +7,26 @@ All copies share a date, though, so each batch is held against the clean table's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.operators.compaction import compact
+from tallyline.operators.compaction import compact_fragmented
 from tallyline.plans.intake.cleaning import bad_rows, good_rows
 from tallyline.plans.storage.history import add_new_events, history_table
 from tallyline.sources.files import child
 from tallyline.sources.tables import table_path
-from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir
-from tallyline.streaming.feed import read_feed_stream, start_batches
+from tallyline.sources.workspace import job_dir, side_by_side
+from tallyline.streaming.feed import COMPACT_AFTER, read_feed_stream, set_aside, side_table, start_batches
 
 
 class ValidatedIngest:
     """The stream and its tables: ``clean`` events, and a ``quarantine`` of bad records with their reasons.
 
-    A date of the clean table is compacted once ``compact_after`` batches have each added files to it.
+    A date of either table is compacted once ``compact_after`` batches have each added files to it.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, output_dir: str, compact_after: int = COMPACT_AFTER):
         self.output_dir = output_dir
         self.compact_after = compact_after
         self.clean = history_table(spark, child(output_dir, "clean"))
-        self.quarantine = VersionedTable(spark, child(output_dir, "quarantine"))
+        self.quarantine = side_table(spark, child(output_dir, "quarantine"))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
@@ -35,10 +34,12 @@ class ValidatedIngest:
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch. If it comes again, the quarantine skips it and none of its events is new."""
-        self.quarantine.append(bad_rows(rows), batch)
-        add_new_events(self.clean, good_rows(rows))
-        if fragmented := self.clean.fragmented_dates(self.compact_after):
-            compact(self.clean, dates=fragmented)
+        side_by_side(
+            rows.sparkSession,
+            lambda: set_aside(self.quarantine, bad_rows(rows), batch, self.compact_after),
+            lambda: add_new_events(self.clean, good_rows(rows)),
+        )
+        compact_fragmented(self.clean, self.compact_after)
 
 
 def stream_validated_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -143,6 +143,12 @@ def make_tables(seed=7):
         if rng.random() < 0.9:
             notes.append((delivery, pick(["intake", "Intake", "", None]), None, pick([len(rows)] * 4 + [0, None])))
 
+    # The largest delivery comes twice more at one instant, in another order, and once with a row doubled.
+    largest = max(([row for row in feed if row[1] == delivery] for delivery in range(60)), key=len)
+    for delivery, rows in ((70, largest[::-1]), (71, largest), (72, largest + largest[:1])):
+        received = largest[0][2] + timedelta(hours=6)
+        feed += [(2**53 + 1 - len(feed) - at, delivery, received, *row[3:]) for at, row in enumerate(rows)]
+
     export = [
         (3 * line, pick([1, 2, None, 2**31, -(2**31)]), pick(EXPORT_LOCATIONS), some_id(9), pick(EXPORT_TIMES))
         + (pick(AREAS), pick(ACTIONS), pick(ODD_TEXTS), "build")
@@ -221,7 +227,8 @@ def make_suites():
         entry(row_count, value=True),
     )
     unreadable = [None, "", "null", "[]", "{}", sound[:-9], sound + " x", sound + "]", sound + "," + sound]
-    unreadable += ["{'expectations': []}", '{"expectations": {}}', '{"expectations": "[]"}', document({}, 1), document(None)]
+    unreadable += ["{'expectations': []}", '{"expectations": {}}', '{"expectations": "[]"}']
+    unreadable += [document({}, 1), document(None)]
     return [
         ("events", "usage_events", sound),
         ("feed", "usage_feed", f"\n {sound}\n"),

@@ -56,7 +56,8 @@ def counts(kind, entry, column, column_list, rows, types):
             inside = [v for v in values if (low is None or v >= low) and (high is None or v <= high)]
             return len(values), len(values) - len([v for v in inside if v not in excluded])
         case "expect_column_values_to_be_decreasing" if column in types and order_by in types:
-            pairs = sorted(((row[column], row[order_by]) for row in rows if row[column] is not None), key=lambda p: p[0])
+            pairs = [(row[column], row[order_by]) for row in rows if row[column] is not None]
+            pairs.sort(key=lambda pair: pair[0])
             pairs = sorted(reversed(pairs), key=lambda pair: (pair[1] is None, pair[1]))
             return len(values), sum(later[0] > earlier[0] for earlier, later in pairwise(pairs))
     return CANNOT_RUN

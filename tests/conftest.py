@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

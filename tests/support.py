@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -89,13 +90,13 @@ def settings(spark, values):
 @contextmanager
 def stopping_at_commit(monkeypatch, number, after=False):
     """Kill the job just before, or just after, it makes its ``number``-th write visible."""
-    publish, commits = files.publish_text, []
+    publish, commits = files.publish_text, count(1)
 
     def publish_or_stop(*arguments):
-        commits.append(arguments)
-        if after or len(commits) != number:
+        is_last = next(commits) == number
+        if after or not is_last:
             publish(*arguments)
-        if len(commits) == number:
+        if is_last:
             raise Stopped
 
     with monkeypatch.context() as patch:

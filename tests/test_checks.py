@@ -12,7 +12,7 @@ from tallyline.quality.checks import Check, SortKey, Suite
 from tallyline.quality.documents import to_document
 from tallyline.quality.offenders import top_offenders
 from tallyline.quality.runner import validate
-from tallyline.quality.verdicts import ValidationError, validate_and_announce
+from tallyline.quality.verdicts import ValidationError, announce, validate_and_announce
 from tests import brute_force
 from tests.support import MANY_PARTITIONS, frame, plan_of, rows_of, settings, shuffles_in
 
@@ -132,6 +132,23 @@ def test_suites_share_their_scans(spark, tiny_dir):
     assert plan_of(validate(events, on_schema, on_rows, on_keys, on_rows)).count("FileScan") == 2
 
 
+def test_few_row_checks_share_the_pass_of_a_uniqueness_check(spark, tiny_dir):
+    counts = spark.read.parquet(f"{tiny_dir}/usage_events.parquet").groupBy("location_id").count()
+    suite = [checks.unique("location_id"), checks.between("count", 5), checks.row_count_equals(3)]
+    assert shuffles_in(validate(counts, Suite("t", suite))) == ["SinglePartition", "hashpartitioning"]
+    assert counts_of(counts, *suite) == [counts_of(counts, check)[0] for check in suite]
+
+
+def test_a_row_count_too_far_off_to_be_told_still_only_fails(table):
+    assert counts_of(table, checks.row_count_equals(-(2**63))) == [(7, 2**63 - 1)]
+
+
+def test_a_check_is_reported_once_however_many_slices_fail(table, capsys):
+    outcomes = validate(table, Suite("t", [checks.not_null("id"), checks.not_null("name")]), by=["id"])
+    assert [(failure.seq, failure.id) for failure in announce(outcomes, ["t"], by=["id"])] == [(1, 3)]
+    assert capsys.readouterr().out.endswith("(name): 1 unexpected, 1 looked at for id 3; failing slices: 4\n")
+
+
 def test_failures_are_printed_and_raise_only_on_request(table, capsys):
     suite = Suite("levels", [checks.not_null("id"), checks.unique("level")])
     assert validate_and_announce(table, suite).count() == 2

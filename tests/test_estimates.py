@@ -90,7 +90,8 @@ def test_estimated_quantiles(spark, data_dir):
     for percent, value, location_days in found:
         slack = len(counts) / 1000 + 1
         assert (location_days, value in counts) == (len(counts), True)
-        assert bisect_left(counts, value) + 1 - slack <= len(counts) * percent / 100 <= bisect_right(counts, value) + slack
+        position = len(counts) * percent / 100
+        assert bisect_left(counts, value) + 1 - slack <= position <= bisect_right(counts, value) + slack
 
 
 def test_every_company_with_a_first_week_gets_a_probability(spark, data_dir):
@@ -106,7 +107,8 @@ def test_scores_predict_labels_that_their_model_never_saw(spark, request, tables
 
 
 def test_a_label_has_no_effect_on_its_own_score(spark, small_dir):
-    examples = conversion.trial_features(*[read_table(spark, small_dir, name) for name in ("usage_events", "companies")])
+    events, companies = read_table(spark, small_dir, "usage_events"), read_table(spark, small_dir, "companies")
+    examples = conversion.trial_features(events, companies)
     company = examples.where("converted").first().company_id
     flipped = examples.withColumn("converted", F.col("converted") & (F.col("company_id") != company))
     before, after = (
@@ -145,5 +147,6 @@ def test_segments_hold_locations_with_like_shares(spark, request, tables):
 @pytest.mark.parametrize("location_count", [0, 1, 6])
 def test_locations_that_are_all_alike_share_a_segment(spark, tmp_path, location_count):
     events = [(1, location, 1, None, None, None, "iOS") for location in range(location_count)]
-    found = bag(segments.cluster_locations_by_device(spark, write_tables(tmp_path, usage_events=events)).select("segment"))
+    data_dir = write_tables(tmp_path, usage_events=events)
+    found = bag(segments.cluster_locations_by_device(spark, data_dir).select("segment"))
     assert found == +Counter({(0,): location_count})

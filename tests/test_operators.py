@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import content_fingerprint
+from tallyline.operators import periods
 from tallyline.operators.components import connected_components
 from tallyline.operators.grouping import count_key_sets
 from tallyline.operators.joins import look_up, narrow_to
-from tallyline.operators.periods import top_items_per_request
 from tallyline.operators.ranking import top_places
+from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.operators.totals import RunningTotals
 from tallyline.sources.versioned import VersionedTable
 from tests.support import MANY_PARTITIONS, NO_BROADCAST, bag, frame, plan_of, rows_of, settings
@@ -28,15 +29,34 @@ def lookup(spark):
     return spark.range(800).select(F.col("id").alias("key"), (F.col("id") * 2).alias("detail"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_large_lookup_spreads_hot_keys_and_loses_nothing(spark, skewed, lookup, how):
     with settings(spark, NO_BROADCAST | MANY_PARTITIONS):
-        joined = look_up(skewed, lookup, ["key"], how, rows_per_slice=50)
+        joined = look_up(skewed, lookup, ["key"], how, min_slice_rows=50)
         assert bag(joined) == bag(skewed.join(lookup, "key", how))
         hot_tasks = bag(joined.withColumn("task", F.spark_partition_id()).where("key = 5").select("task"))
     assert max(hot_tasks.values()) < hot_tasks.total() / 3
 
 
+def test_an_anti_join_keeps_a_hot_key_that_has_no_match(spark, skewed, lookup):
+    others = lookup.where("key <> 5")
+    with settings(spark, NO_BROADCAST):
+        kept = look_up(skewed, others, ["key"], "left_anti", min_slice_rows=50)
+        assert bag(kept) == bag(skewed.join(others, "key", "left_anti"))
+
+
+def test_hot_keys_get_slices_by_their_share_of_the_partitions(skewed):
+    sliced = HotKeys(skewed, ["key"], min_slice_rows=10).sliced_rows()
+    slices = dict(rows_of(sliced.groupBy("key").agg(F.count_distinct(SLICE))))
+    assert {key: count for key, count in slices.items() if count > 1} == {5: 22, None: 11}
+    assert bag(sliced.drop(SLICE)) == bag(skewed)
+
+
+def test_a_short_list_is_broadcast_whatever_it_was_drawn_from(spark, skewed, lookup):
+    with settings(spark, NO_BROADCAST):
+        assert "SortMergeJoin" not in plan_of(look_up(skewed, lookup.orderBy("detail").limit(20), ["key"]))
+
+
 def test_a_side_is_broadcast_only_if_it_is_small(spark, skewed, lookup):
     assert "BroadcastHashJoin" in plan_of(look_up(skewed, lookup, ["key"]))
     assert narrow_to(skewed, lookup.select("key")).count() == skewed.where("key < 800").count()
@@ -91,7 +111,20 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark, edges_per_chun
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
 
 
-def test_skipping_low_tiers_changes_no_answer(spark):
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {"MAX_JOINED_PERIODS": 1000},
+        {"MAX_JOINED_PERIODS": 1},
+        {"MAX_JOINED_PERIODS": 32, "COUNTS_PER_TILE": 200, "PERIODS_PER_TILE": 40},
+        {"MAX_JOINED_PERIODS": 32, "COUNTS_PER_TILE": 15},
+        {"MAX_JOINED_PERIODS": 32, "PERIODS_PER_TILE": 1},
+    ],
+    ids=["joined", "one_tile", "many_tiles", "tiles_without_counts", "tiles_without_periods"],
+)
+def test_requests_get_the_brute_force_answer_however_they_are_counted(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(periods, name, limit)
     rng = random.Random(2)
     days = [date(2024, 1, 1) + timedelta(days=at) for at in range(30)]
     daily = [
@@ -100,11 +133,12 @@ def test_skipping_low_tiers_changes_no_answer(spark):
         for item in range(1, 150)
         for day in rng.sample(days, rng.choice([1, 2, 10, 30]))
     ]
-    daily.append(("steep", 999, days[4], 300))
+    daily += [("steep", 999, days[4], 300), ("quiet", 1, days[0], 2), ("quiet", 2, days[1], 2)]
     requests = [
         (number, rng.choice(["steep", "flat", "unknown"]), *rng.choices([None, *days], k=2), rng.choice([1, 2, 7, 500]))
         for number in range(300)
     ]
+    requests += [(300, "quiet", None, None, 1), (301, "quiet", None, None, 5), (302, "quiet", days[1], None, 5)]
     expected = Counter()
     for number, owner, first, last, n in requests:
         totals = Counter()
@@ -112,10 +146,10 @@ def test_skipping_low_tiers_changes_no_answer(spark):
             totals[item] += events * (row_owner == owner and (first or day) <= day <= (last or day))
         ranked = sorted((+totals).items(), key=lambda total: (-total[1], total[0]))
         expected.update((number, place, *total) for place, total in enumerate(ranked[:n], 1))
-    answers = top_items_per_request(
-        frame(spark, daily, "owner string, item int, date date, events bigint"),
+    counts = frame(spark, daily, "owner string, item int, date date, events int")
+    answers = periods.top_items_per_request(
+        counts.select("owner", "item", F.explode(F.array_repeat("date", "events")).alias("date")),
         frame(spark, requests, "request int, owner string, first_date date, last_date date, n int"),
-        min_first_items=1,
     )
     assert bag(answers) == expected
 

@@ -96,7 +96,10 @@ def test_launching_reuses_the_session_and_applies_the_settings(spark, edge_dir):
 
 
 def test_failed_checks_stop_nothing_and_the_suites_are_saved_anyway(spark, edge_dir, tmp_path, out, capsys):
-    drifted = {"company_id": F.col("company_id").cast("bigint"), "created_at": F.col("created_at").cast("timestamp_ntz")}
+    drifted = {
+        "company_id": F.col("company_id").cast("bigint"),
+        "created_at": F.col("created_at").cast("timestamp_ntz"),
+    }
     read_table(spark, edge_dir, "usage_events").withColumns(drifted).write.parquet(out)
     report = job.run_report(spark, out, validate=True, save_suites=True, suite_dir=str(tmp_path))
     assert report.outcomes.count() == 24

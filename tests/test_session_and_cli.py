@@ -10,6 +10,7 @@ from tallyline.plans.report.suites import INPUT_TASK
 from tallyline.plans.storage.history import history_table
 from tallyline.session import ANONYMOUS_S3_SETTINGS, open_session, read_settings
 from tallyline.sources.tables import table_path
+from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir, materialize, shared_dir, side_by_side
 from tests.support import bag, records
 
@@ -97,6 +98,15 @@ def test_a_merged_history_can_be_compacted(spark, awkward_dir, out):
     assert not history_table(spark, out).fragmented_dates(2)
 
 
+def test_the_listed_folders_hold_the_table_and_the_unused_ones_the_rest(spark, out, capsys):
+    table = VersionedTable(spark, out)
+    table.replace(spark.range(3))
+    table.replace(spark.range(5))
+    for switches, rows in (([], 5), (["--unused"], 3)):
+        cli.main(["folders", out, *switches])
+        assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == rows
+
+
 @pytest.mark.parametrize("assignment", ["size=3", "n=many"])
 def test_a_wrong_parameter_is_refused(assignment):
     with pytest.raises(SystemExit, match=assignment.partition("=")[0]):

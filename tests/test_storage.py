@@ -12,7 +12,17 @@ from tallyline.plans.storage import history, layout
 from tallyline.sources import files
 from tallyline.sources.tables import read_table
 from tallyline.sources.versioned import VersionedTable
-from tests.support import Stopped, bag, frame, parquet_files, rows_of, run_sql, settings, stopping_at_commit
+from tests.support import (
+    MANY_PARTITIONS,
+    Stopped,
+    bag,
+    frame,
+    parquet_files,
+    rows_of,
+    run_sql,
+    settings,
+    stopping_at_commit,
+)
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -61,6 +71,16 @@ def test_rows_of_another_shape_are_not_appended(spark, out):
         VersionedTable(spark, out, "day").append(dated(spark, (MONDAY, 1)))
 
 
+def test_an_open_table_follows_the_writes_of_another_job(spark, out):
+    writer = VersionedTable(spark, out, "day")
+    writer.append(dated(spark, (MONDAY, 1)))
+    reader = VersionedTable.open(spark, out)
+    assert (reader.partition_by, reader.read().count()) == ("day", 1)
+    writer.append(dated(spark, (MONDAY, 2)))
+    writer.append(dated(spark, (TUESDAY, 3), (None, 4)))
+    assert (reader.read().count(), reader.last_written_dates()) == (4, {"2024-01-02", None})
+
+
 def test_a_missing_table_is_an_error(spark, out):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, out).read()
@@ -89,6 +109,16 @@ def test_one_huge_date_is_written_by_several_tasks(spark, out):
     assert len(parquet_files(out)) > 4
 
 
+def test_a_flood_of_copies_is_written_by_several_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(history, "MIN_FILE_ROWS", 1000)
+    events = spark.range(16_000, numPartitions=16).select(F.timestamp_micros(F.lit(0)).alias("created_at"))
+    table = history.history_table(spark, out)
+    with settings(spark, MANY_PARTITIONS):
+        history.store_events(table, events)
+    assert (table.read().columns, table.read().count()) == (["created_at", "event_date"], 16_000)
+    assert len(parquet_files(out)) > 4
+
+
 def test_a_period_report_opens_no_file_of_another_date(spark, awkward_dir, out):
     expected = bag(history.month_report_from_partitions(spark, awkward_dir, out))
     for path in parquet_files(out):

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyline.plans.audits import profiles, stored_suites
+from tallyline.plans.audits import drift, profiles, stored_suites
 from tallyline.plans.report.suites import report_suites
 from tallyline.quality import checks
 from tallyline.quality.checks import SortKey, Suite
@@ -122,7 +122,7 @@ def test_the_feed_is_held_against_the_history_day_by_day(spark, request, tables,
     days = {}
     for row in feed:
         days.setdefault(row["received_at"].date(), []).append(row)
-    assert bag(profiles.check_feed_against_history(spark, data_dir)) == Counter(
+    assert bag(drift.check_feed_against_history(spark, data_dir)) == Counter(
         (day, "usage_events", seq, *brute_force.outcome(entry, rows, types))
         for day, rows in days.items()
         for seq, entry in enumerate(entries)

@@ -50,7 +50,8 @@ def test_running_figures_survive_a_stop(spark, awkward_dir, out, run_with_a_stop
 def test_daily_lists_survive_a_stop_between_their_tables(spark, awkward_dir, out, run_with_a_stop, commit):
     stream = daily_top.DailyTopLocations(spark, out)
     run_with_a_stop(stream.start, commit, after=True)
-    late = run_sql(awkward_dir, "FROM usage_feed WHERE received_at > created_at + INTERVAL 24 HOURS")
+    is_late = "received_at > created_at + INTERVAL 24 HOURS"
+    late = run_sql(awkward_dir, f"SELECT *, received_at::DATE FROM usage_feed WHERE {is_late}")
     assert bag(stream.lists.read()) == bag(run_sql(awkward_dir, sql_of(daily_top.stream_daily_top_locations)))
     assert bag(stream.late_rows.read()) == bag(late)
 
@@ -60,8 +61,10 @@ def test_ingest_survives_a_stop_between_its_tables(spark, awkward_dir, out, run_
     stream = ingest.ValidatedIngest(spark, out, compact_after=2)
     run_with_a_stop(stream.start, commit, after=True)
     assert bag(stream.clean.read()) == bag(run_sql(awkward_dir, sql_of(ingest.stream_validated_ingest)))
-    assert bag(stream.quarantine.read().drop("received_at")) == bag(run_sql(awkward_dir, sql_of(quarantine_bad_events)))
+    quarantined = stream.quarantine.read().drop("received_at", "arrival_date")
+    assert bag(quarantined) == bag(run_sql(awkward_dir, sql_of(quarantine_bad_events)))
     assert not stream.clean.fragmented_dates(2)
+    assert not stream.quarantine.fragmented_dates(2)
 
 
 def test_the_figures_can_be_read_while_the_stream_runs(spark, awkward_dir, tmp_path, out):
