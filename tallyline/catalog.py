@@ -1,6 +1,6 @@
 """All jobs that take ``(spark, data_dir)``, by the name under which the command line runs them."""
 
-from tallyline.plans.audits import drift, profiles, references, stored_suites, table_checks, volumes
+from tallyline.plans.audits import drift, foreign_keys, profiles, stored_suites, table_checks, volumes
 from tallyline.plans.insights import adoption, conversion, linked, locations, segments
 from tallyline.plans.intake import cleaning, deliveries, export, monitoring, upserts
 from tallyline.plans.report import gated, job, questions, requests, summary, validation, variations
@@ -35,7 +35,7 @@ JOBS = {
         profiles.approx_unique_check,
         profiles.spelling_variants,
         profiles.location_company_conflicts,
-        references.check_references,
+        foreign_keys.check_foreign_keys,
         drift.check_feed_against_history,
         drift.feed_value_drift,
         stored_suites.load_stored_suites,

@@ -14,6 +14,7 @@ from tallyline.quality.documents import load_suites
 from tallyline.quality.runner import validate
 from tallyline.quality.verdicts import announce
 from tallyline.session import ANONYMOUS_S3_SETTINGS, DEFAULT_APP_NAME, open_session, read_settings
+from tallyline.sources.tables import read_location
 from tallyline.sources.versioned import VersionedTable
 
 SHOWN_ROWS = 50
@@ -42,7 +43,7 @@ def _validate(options: argparse.Namespace) -> int:
     """Check a Parquet table against saved suites; the exit status is 1 if a check fails."""
     spark = open_session(**_session_options(options))
     suites = load_suites(spark, options.suite_dir, options.task)
-    outcomes = validate(spark.read.parquet(options.input), *suites.values(), by=options.by)
+    outcomes = validate(read_location(spark, options.input), *suites.values(), by=options.by)
     return 1 if announce(outcomes, suites, options.by) else 0
 
 

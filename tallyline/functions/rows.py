@@ -23,6 +23,11 @@ def any_present(columns: Sequence[str]) -> Column:
     return any_of(named(column).isNotNull() for column in columns)
 
 
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, a filter on this reaches the Parquet reader."""
+    return reduce(operator.and_, [named(column).isNotNull() for column in columns])
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, in order and joined by commas; empty text if none holds."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

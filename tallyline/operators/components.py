@@ -6,6 +6,8 @@ any length takes a logarithmic number of ever cheaper steps, and no component ha
 A task also follows the chains among the edges that it happens to hold, which saves most of those steps.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,7 +49,8 @@ def _simplify(edges: DataFrame) -> DataFrame:
 def _pick_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """(node, component) for every node with an edge. The helpers are nested so that they travel with the task."""
 
-    def lowest_connected(left, right, size):
+    def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+        """For each of the numbers below ``size``, the lowest one that the edges (left, right) connect it to."""
         root = np.arange(size)
         while (apart := root[left] != root[right]).any():
             left, right = root[left[apart]], root[right[apart]]
@@ -56,7 +59,8 @@ def _pick_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFram
                 root = root[root]
         return root
 
-    def offers_in(chunk):
+    def offers_in(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """Number a chunk's nodes in the order of their hashes, and offer each the lowest that it reaches."""
         node, neighbour, *hashes = (column.to_numpy() for column in pa.Table.from_batches(chunk))
         nodes, first_seen, ends = np.unique(np.concatenate([node, neighbour]), return_index=True, return_inverse=True)
         by_hash = np.argsort(np.concatenate(hashes)[first_seen])
@@ -64,7 +68,7 @@ def _pick_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFram
         nodes = nodes[by_hash]
         return pa.record_batch({"node": nodes, "offer": nodes[lowest_connected(left, right, len(nodes))]})
 
-    def offers(batches):
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)

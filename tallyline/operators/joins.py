@@ -36,11 +36,3 @@ def look_up(
         return rows.join(F.broadcast(lookup), list(on), how)
     hot_keys = HotKeys(rows, on, min_slice_rows)
     return hot_keys.sliced_rows().join(hot_keys.copy_per_slice(lookup), [*on, SLICE], how).drop(SLICE)
-
-
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of ``keys``, provided that ``keys`` is small enough to broadcast.
-
-    This only saves work: the caller must get the same result if all rows come back.
-    """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows

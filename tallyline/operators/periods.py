@@ -6,6 +6,8 @@ are cut into tiles of bounded size instead, and each tile passes on only its bes
 item's days all lie in the same tiles, so those shortlists hold the exact answer.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.operators.grouping import group_counts
-from tallyline.operators.joins import fits_broadcast, look_up, narrow_to
+from tallyline.operators.joins import fits_broadcast, look_up
 from tallyline.operators.ranking import top_places
 from tallyline.operators.skew import each_below
 from tallyline.sources.workspace import materialize
@@ -34,7 +36,6 @@ def top_items_per_request(visits: DataFrame, requests: DataFrame) -> DataFrame:
     first_date, last_date, n) with n above 0; both dates are included, and a null one leaves that end
     open. Returns (request, place, item, events).
     """
-    visits = visits.select("owner", "item", F.unix_date("date").alias("day"))
     requests = requests.select(
         "request",
         "owner",
@@ -45,28 +46,31 @@ def top_items_per_request(visits: DataFrame, requests: DataFrame) -> DataFrame:
     periods = materialize(requests.groupBy(*PERIOD).agg(F.max("n").alias("depth")))
     busy_owners = materialize(group_counts(periods, ["owner"], "periods", min_count=MAX_JOINED_PERIODS + 1))
 
-    counts = _count_by_join(visits, look_up(periods, busy_owners, ["owner"], "left_anti"))
+    counts = visits.select("owner", "item", F.unix_date("date").alias("day"), F.lit(1).alias("events"))
+    if not fits_broadcast(periods):
+        counts = _add_up_days(counts)
+    totals = _total_by_join(counts, look_up(periods, busy_owners, ["owner"], "left_anti"))
     if not busy_owners.isEmpty():
-        counts = counts.unionByName(_shortlist_by_tile(visits, periods, busy_owners))
-    ranking = top_places(counts, PERIOD, [F.desc("events"), F.asc("item")], F.col("depth"))
+        totals = totals.unionByName(_shortlist_by_tile(counts, periods, busy_owners))
+    ranking = top_places(totals, PERIOD, [F.desc("events"), F.asc("item")], F.col("depth"))
     answers = look_up(requests, ranking, PERIOD).where(F.col("place") <= F.col("n"))
     return answers.select("request", "place", "item", "events")
 
 
-def _daily_counts(visits: DataFrame) -> DataFrame:
-    return group_counts(visits, ["owner", "item", "day"], "events")
+def _add_up_days(counts: DataFrame) -> DataFrame:
+    """One row per owner, item and day, so that any number of visits is one row in the shuffles that follow."""
+    return materialize(counts.groupBy("owner", "item", "day").agg(F.sum("events").alias("events")))
 
 
-def _count_by_join(visits: DataFrame, periods: DataFrame) -> DataFrame:
-    """The events of every item in every period. Visits that have to be shuffled are counted by day first."""
-    counts = visits.withColumn("events", F.lit(1)) if fits_broadcast(periods) else _daily_counts(visits)
+def _total_by_join(counts: DataFrame, periods: DataFrame) -> DataFrame:
+    """The events of every item in every period of its owner."""
     in_period = look_up(counts, periods, ["owner"]).where(F.col("day").between(F.col("first_day"), F.col("last_day")))
     return in_period.groupBy(*PERIOD, "depth", "item").agg(F.sum("events").alias("events"))
 
 
-def _shortlist_by_tile(visits: DataFrame, periods: DataFrame, busy_owners: DataFrame) -> DataFrame:
+def _shortlist_by_tile(counts: DataFrame, periods: DataFrame, busy_owners: DataFrame) -> DataFrame:
     """The best ``depth`` items per period of each tile. A tile is a share of an owner's items and periods."""
-    daily = materialize(_daily_counts(narrow_to(visits, busy_owners.select("owner"))))
+    daily = _add_up_days(look_up(counts, busy_owners, ["owner"], "left_semi"))
     sizes = group_counts(daily, ["owner"], "counts").join(busy_owners, "owner")
     grids = materialize(
         sizes.select(
@@ -85,35 +89,42 @@ def _shortlist_by_tile(visits: DataFrame, periods: DataFrame, busy_owners: DataF
         each_below("item_shares").alias("item_share"),
         F.pmod(F.xxhash64(*PERIOD), "period_shares").alias("period_share"),
     )
+    tile = ["owner", "item_share", "period_share"]
+    schema = StructType([*periods.schema, daily.schema["item"], daily.schema["events"]])
+    return count_tiles.groupBy(*tile).cogroup(period_tiles.groupBy(*tile)).applyInArrow(_tile_function(), schema)
+
+
+def _tile_function() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The work on one tile, as a closure: it travels with the task, so executors need not have this package."""
 
-    # Nested, so that it travels with the task and executors need not have this package.
-    def shortlist(counts: pa.Table, asked: pa.Table) -> pa.Table:
-        """Slide one window of per-item totals from period to period, adding and removing days at its ends."""
+    def best_positions(totals: np.ndarray, depth: int) -> np.ndarray:
+        """Where the ``depth`` highest totals above 0 are; ties go to the earlier position."""
+        bar = np.partition(totals, -depth)[-depth] if depth < len(totals) else 0
+        contenders = np.flatnonzero(totals >= max(bar, 1))
+        return contenders[np.argsort(-totals[contenders], kind="stable")[:depth]]
+
+    def shortlist(counts: pa.Table, periods: pa.Table) -> pa.Table:
         counts = counts.sort_by("day")
-        asked = asked.select([*PERIOD, "depth"]).sort_by([("first_day", "ascending"), ("last_day", "ascending")])
+        periods = periods.select([*PERIOD, "depth"]).sort_by([("first_day", "ascending"), ("last_day", "ascending")])
         days, events = counts["day"].to_numpy(), counts["events"].to_numpy()
         _, row_of_item, item_of_row = np.unique(counts["item"].to_numpy(), return_index=True, return_inverse=True)
-        starts = days.searchsorted(asked["first_day"].to_numpy())
-        ends = days.searchsorted(asked["last_day"].to_numpy(), side="right")
-        totals = np.zeros(len(row_of_item), np.int64)
-
-        def move(old: int, new: int) -> None:
-            rows = slice(min(old, new), max(old, new))
-            np.add.at(totals, item_of_row[rows], events[rows] if new > old else -events[rows])
-
-        found, old_start, old_end = [np.empty((3, 0), np.int64)], 0, 0
-        for at, (start, end, depth) in enumerate(zip(starts, ends, asked["depth"].to_pylist(), strict=True)):
-            move(old_end, end)
-            move(start, old_start)
+        starts = days.searchsorted(periods["first_day"].to_numpy())
+        ends = days.searchsorted(periods["last_day"].to_numpy(), side="right")
+
+        # The items' totals over one range of rows, which slides from period to period.
+        totals, old_start, old_end = np.zeros(len(row_of_item), np.int64), 0, 0
+        found = [np.empty((3, 0), np.int64)]
+        for at, (start, end, depth) in enumerate(zip(starts, ends, periods["depth"].to_pylist(), strict=True)):
+            for gained in (slice(old_end, end), slice(start, old_start)):
+                np.add.at(totals, item_of_row[gained], events[gained])
+            for lost in (slice(end, old_end), slice(old_start, start)):
+                np.subtract.at(totals, item_of_row[lost], events[lost])
             old_start, old_end = start, end
-            bar = np.partition(totals, -depth)[-depth] if depth < len(totals) else 0
-            contenders = np.flatnonzero(totals >= max(bar, 1))
-            best = contenders[np.argsort(-totals[contenders], kind="stable")[:depth]]
+            best = best_positions(totals, depth)
             found.append(np.stack([np.full(len(best), at), row_of_item[best], totals[best]]))
+
         period_rows, item_rows, best_totals = np.hstack(found)
-        listed = asked.take(period_rows).append_column("item", counts["item"].take(item_rows))
+        listed = periods.take(period_rows).append_column("item", counts["item"].take(item_rows))
         return listed.append_column("events", pa.array(best_totals))
 
-    tile = ["owner", "item_share", "period_share"]
-    schema = StructType([*periods.schema, daily.schema["item"], daily.schema["events"]])
-    return count_tiles.groupBy(*tile).cogroup(period_tiles.groupBy(*tile)).applyInArrow(shortlist, schema)
+    return shortlist

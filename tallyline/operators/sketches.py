@@ -1,8 +1,10 @@
 """Estimates whose shuffle has a fixed size per task, however many different keys there are."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +14,28 @@ from tallyline.functions.rows import any_present, row_hash
 # 2 ** 14 registers give a standard error of 0.8%, and all but exact counts of a few hundred keys.
 HLL_PRECISION = 14
 MERGE_TASKS = 256
-BATCHES_PER_MERGE = 256
+# With Arrow batches of the usual size, a task counts ten million values at a time.
+BATCHES_PER_CHUNK = 1000
 
 
 def estimate_frequent(df: DataFrame, key: str, relative_error: float, count_as: str) -> DataFrame:
     """Counts of the frequent non-null values of ``key``, each short by at most that share of the rows.
 
-    Each task passes on only its k = 1 / ``relative_error`` most frequent values. A value that it holds
-    back has at most 1 / (k + 1) of that task's rows, so the bound is certain, not just likely. Spark's
-    own frequent-items sketch would report nothing at all where no value stands out.
+    A task passes on only the k = 1 / ``relative_error`` most frequent values of each chunk of its rows. A
+    value that it holds back has at most 1 / (k + 1) of that chunk, so the bound is certain, not just
+    likely. Spark's own frequent-items sketch would report nothing at all where no value stands out.
     """
     keep = math.ceil(1 / relative_error)
 
-    def most_frequent(batches):
-        def merged(parts):
-            totals = pa.concat_tables(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            return totals.rename_columns({"counts_sum": "counts"})
-
-        parts = []
-        for batch in batches:
-            parts.append(pa.Table.from_struct_array(batch.column(0).value_counts()))
-            if len(parts) > BATCHES_PER_MERGE:
-                parts = [merged(parts)]
-        if parts:
-            yield from merged(parts).sort_by([("counts", "descending"), ("values", "ascending")])[:keep].to_batches()
-
-    values = df.select(key).dropna()
-    shortlists = values.mapInArrow(most_frequent, f"values {values.schema[0].dataType.simpleString()}, counts bigint")
+    # Nested, so that it travels with the task and executors need not have this package.
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := [batch.column(0) for batch in islice(batches, BATCHES_PER_CHUNK)]:
+            values, counts = np.unique(pa.chunked_array(chunk).to_numpy(), return_counts=True)
+            best = np.argsort(-counts, kind="stable")[:keep]
+            yield pa.record_batch({"values": pa.array(values[best], chunk[0].type), "counts": counts[best]})
+
+    keys = df.select(key).where(F.col(key).isNotNull())
+    shortlists = keys.mapInArrow(most_frequent, f"values {keys.schema[0].dataType.simpleString()}, counts bigint")
     return shortlists.groupBy(F.col("values").alias(key)).agg(F.sum("counts").alias(count_as))
 
 

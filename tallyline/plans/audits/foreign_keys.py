@@ -7,7 +7,7 @@ from tallyline.operators.grouping import group_counts, stack
 from tallyline.sources.tables import read_table
 
 # Each table and id column with the table that lists those ids, in a column of the same name.
-REFERENCES = (
+FOREIGN_KEYS = (
     ("usage_events", "company_id", "companies"),
     ("usage_feed", "company_id", "companies"),
     ("usage_feed", "delivery_id", "deliveries"),
@@ -32,13 +32,13 @@ def count_dangling(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame
     )
 
 
-def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that name an unknown company or delivery, which an inner join would silently lose."""
-    names = {name for table, _, listing in REFERENCES for name in (table, listing)}
+    names = {name for table, _, listing in FOREIGN_KEYS for name in (table, listing)}
     tables = {name: read_table(spark, data_dir, name) for name in names}
     return stack(
         count_dangling(tables[table], column, tables[listing]).select(
             F.lit(table).alias("task"), F.lit(column).alias("target"), F.lit(listing).alias("listed_in"), "*"
         )
-        for table, column, listing in REFERENCES
+        for table, column, listing in FOREIGN_KEYS
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.rows import all_present
 from tallyline.functions.text import fold_spelling
 from tallyline.operators.grouping import count_key_sets, group_counts, key_set_name
 from tallyline.operators.sketches import estimate_distinct_keys
@@ -68,7 +69,7 @@ def spelling_variants(
 
 def location_company_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find locations whose events are filed under several companies, which distorts per-company results."""
-    events = read_table(spark, data_dir, "usage_events").dropna(subset=["location_id", "company_id"])
+    events = read_table(spark, data_dir, "usage_events").where(all_present(["location_id", "company_id"]))
     filings, filed = group_counts(events, ["location_id", "company_id"], "filed"), F.col("filed")
     locations = filings.groupBy("location_id").agg(
         F.count("*").alias("companies"),

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.rows import all_present
 from tallyline.functions.time import on_utc_dates
 from tallyline.functions.usage import event_date
 from tallyline.operators.grouping import group_counts
@@ -52,7 +53,7 @@ def approx_location_count_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Estimate how many events a location has on an active day, to choose limits for range checks."""
-    events = read_table(spark, data_dir, "usage_events").dropna(subset=["location_id", "created_at"])
+    events = read_table(spark, data_dir, "usage_events").where(all_present(["location_id", "created_at"]))
     location_days = group_counts(events, ["location_id", event_date()], "events")
     quantiles = F.percentile_approx("events", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     summary = location_days.agg(quantiles.alias("quantiles"), F.count("*").alias("location_days"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import time
+from tallyline.functions.rows import all_present
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.usage import is_first_week_timesheets, is_timesheets
 from tallyline.operators.grouping import ever, group_flag
@@ -16,7 +17,7 @@ TRIAL_WEEK_HOURS = 168
 
 def trial_week_events(events: DataFrame, companies: DataFrame) -> DataFrame:
     """The events in the 168 hours from their company's sign-up, with the ``micros_since_signup``."""
-    timed = events.where(F.col("company_id").isNotNull() & F.col("created_at").isNotNull())
+    timed = events.where(all_present(["company_id", "created_at"]))
     signups = companies.where(F.col("signed_up_at").isNotNull()).select("company_id", "signed_up_at")
     joined = look_up(timed.withColumn("company_id", F.col("company_id").cast("bigint")), signups, ["company_id"])
     elapsed = time.micros_between("signed_up_at", "created_at")
@@ -38,7 +39,7 @@ def timesheets_active_after_signup(spark: SparkSession, data_dir: str) -> DataFr
 
 def monthly_first_week_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by month how many active companies use Timesheets in the first week, and how many keep doing so."""
-    events = read_table(spark, data_dir, "usage_events").dropna(subset=["company_id", "created_at"])
+    events = read_table(spark, data_dir, "usage_events").where(all_present(["company_id", "created_at"]))
     month = time.utc_month("created_at").alias("month_start")
     months = group_flag(events, ["company_id", month], is_first_week_timesheets(), "flagged")
     flagged_month = F.when(F.col("flagged"), F.col("month_start"))

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.rows import all_present
 from tallyline.functions.text import fold_spelling
 from tallyline.plans.report.questions import location_device_counts
 from tallyline.sources.tables import read_table
@@ -16,7 +17,7 @@ SHARE_COLUMNS = tuple(f"{device}_share" for device in (*MAIN_DEVICES, "other"))
 
 def device_shares(events: DataFrame) -> DataFrame:
     """Per location, its events with a known device and the share of each main device among them."""
-    counts = location_device_counts(events.dropna(subset=["location_id", "device_os"]))
+    counts = location_device_counts(events.where(all_present(["location_id", "device_os"])))
     device, total = fold_spelling("device_os"), F.sum("total_events")
     kinds = [device == name for name in MAIN_DEVICES] + [~device.isin(*MAIN_DEVICES)]
     shares = [F.sum(F.when(kind, F.col("total_events")).otherwise(0)) / total for kind in kinds]

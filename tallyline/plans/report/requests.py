@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.rows import names_that_hold
+from tallyline.functions.rows import all_present, names_that_hold
 from tallyline.functions.time import utc_date
 from tallyline.operators.periods import top_items_per_request
 from tallyline.plans.report.questions import TOP_N
@@ -39,7 +39,7 @@ def answer_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce("top_n", F.lit(TOP_N)).alias("n"),
     )
     wanted = wanted.where(F.col("n") > 0)
-    visits = events.dropna(subset=["company_id", "location_id", "created_at"]).select(
+    visits = events.where(all_present(["company_id", "location_id", "created_at"])).select(
         F.col("company_id").cast("bigint").alias("owner"),
         F.col("location_id").alias("item"),
         utc_date("created_at").alias("date"),

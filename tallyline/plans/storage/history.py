@@ -1,6 +1,6 @@
 """The history: all events in one table with a folder per UTC date. Events without a time have a null date."""
 
-from bisect import bisect_right
+from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
 
@@ -13,8 +13,8 @@ from tallyline.operators.copies import count_on_both_sides, rows_missing_from
 from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.plans.report.questions import location_device_counts
 from tallyline.sources.schemas import EVENT_COLUMNS
-from tallyline.sources.tables import literal_rows, read_table
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.tables import read_table
+from tallyline.sources.versioned import VersionedTable, on_dates
 from tallyline.sources.workspace import job_dir
 
 # The hashes of this many events take under 100 MB when broadcast.
@@ -106,12 +106,15 @@ def _possible_copies(history: VersionedTable, incoming: DataFrame) -> DataFrame:
     """
     # One row per calendar date.
     sizes = dict(incoming.groupBy("event_date").count().selectExpr("string(event_date)", "count").collect())
-    dates = sorted(sizes, key=sizes.get)
-    fitting = bisect_right(list(accumulate(sizes[day] for day in dates)), MAX_BROADCAST_EVENTS)
-    sparse_dates = literal_rows(history.spark, [(day,) for day in dates[:fitting]], "sparse_date string")
-    on_sparse_date = F.col("event_date").eqNullSafe(F.col("sparse_date").cast("date"))
-    stragglers = incoming.join(F.broadcast(sparse_dates), on_sparse_date, "left_semi")
+    sparse_dates = _smallest_within(sizes, MAX_BROADCAST_EVENTS)
     content = row_hash(EVENT_COLUMNS)
-    hashes = F.broadcast(stragglers.select(content.alias("incoming_hash")))
-    sifted = history.read(set(dates[:fitting])).join(hashes, content == F.col("incoming_hash"), "left_semi")
-    return sifted.unionByName(history.read(set(dates[fitting:])))
+    hashes = incoming.where(on_dates("event_date", sparse_dates)).select(content.alias("incoming_hash"))
+    sifted = history.read(sparse_dates).join(F.broadcast(hashes), content == F.col("incoming_hash"), "left_semi")
+    return sifted.unionByName(history.read(sizes.keys() - sparse_dates))
+
+
+def _smallest_within(sizes: Mapping[str | None, int], budget: int) -> set[str | None]:
+    """As many of the dates as possible whose sizes add up to no more than ``budget``."""
+    dates = sorted(sizes, key=sizes.get)
+    running_totals = accumulate(sizes[day] for day in dates)
+    return {day for day, total in zip(dates, running_totals, strict=True) if total <= budget}

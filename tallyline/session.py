@@ -1,8 +1,11 @@
 """Opening a Spark session from a master, an application name and a map of settings."""
 
 import json
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,10 @@ ANONYMOUS_S3_SETTINGS = {
     "spark.hadoop.fs.s3a.aws.credentials.provider": "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider",
 }
 
+# How many running steps rely on each (session, setting) that ``default_settings`` has applied.
+_applied = Counter()
+_applied_lock = Lock()
+
 
 def open_session(
     master: str | None = None,
@@ -46,3 +53,22 @@ def read_settings(path: str) -> dict[str, object]:
     if not isinstance(settings, dict) or any(isinstance(value, dict | list) for value in settings.values()):
         raise ValueError(f"{path} must hold one flat map of setting names to values")
     return settings
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, until the last step that relies on them is done."""
+    with _applied_lock:
+        names = [name for name in settings if _applied[spark, name] or spark.conf.get(name, None) is None]
+        for name in names:
+            spark.conf.set(name, settings[name])
+            _applied[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _applied_lock:
+            for name in names:
+                _applied[spark, name] -= 1
+                if not _applied[spark, name]:
+                    del _applied[spark, name]
+                    spark.conf.unset(name)

@@ -18,7 +18,7 @@ def escape_glob(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     # Local files are used without Hadoop's hidden checksum files, which would reject any edit made by hand.
     if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.LocalFileSystem"):
@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
     file_system, location = _locate(spark, child(escape_glob(folder), pattern))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyline.sources.files import child
+from tallyline.sources.files import child, is_folder
+from tallyline.sources.versioned import VersionedTable
 
 EVENTS_VIEW = "T"
 
@@ -17,9 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """Read Parquet files, with the schema that they have, or the current rows of a table that a job wrote."""
+    table = VersionedTable(spark, location)
+    return table.read() if is_folder(spark, location) and table.exists() else spark.read.parquet(location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the schema that its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read a table of a data folder."""
+    return read_location(spark, table_path(data_dir, name))
 
 
 def register_events(spark: SparkSession, location: str, view: str = EVENTS_VIEW) -> DataFrame:
@@ -27,7 +34,7 @@ def register_events(spark: SparkSession, location: str, view: str = EVENTS_VIEW)
 
     Nothing is cleaned or cast. Access to an object store comes from the session's settings.
     """
-    spark.read.parquet(location).createOrReplaceTempView(view)
+    read_location(spark, location).createOrReplaceTempView(view)
     return spark.table(view)
 
 

@@ -4,10 +4,11 @@ Spark's own save modes are unsafe for jobs that can stop at any time: overwrite
 before the new ones exist, and append can leave half a batch visible. So each write goes to a folder
 of its own, and counts only once a small version file names it::
 
-    <table>/write=<id>/[<partition column>=<date>/]part-....parquet
+    <table>/_data/write=<id>/[<partition column>=<date>/]part-....parquet
     <table>/_versions/0000000001.json
 
-A table has one writer at a time. Readers keep a consistent view while it writes.
+Spark passes over names that start with an underscore, so a reader who ignores the version files gets an
+error rather than superseded rows. A table has one writer at a time, and its readers keep a consistent view.
 """
 
 import json
@@ -16,19 +17,28 @@ from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.session import default_settings
 from tallyline.sources import files
 from tallyline.sources.files import child
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's own default, INT96, is larger, has no statistics to skip by, and is not an instant to other readers.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # Partitions are named by their date in ISO text. None names the null date, or all of an unpartitioned table.
 Dates = Collection[str | None]
 
 
+def on_dates(column: str, dates: Dates) -> Column:
+    """Whether a date column holds one of ``dates``; never null."""
+    listed = F.from_json(F.lit(json.dumps(list(filter(None, dates)))), "array<string>").cast("array<date>")
+    return F.coalesce(F.array_contains(listed, F.col(column)), F.lit(None in dates))
+
+
 @dataclass(frozen=True)
 class Version:
     """The content of a version file: what a table consists of at one moment."""
@@ -46,7 +56,7 @@ class Version:
 
 @dataclass(frozen=True)
 class Folders:
-    """Some of a table's Parquet folders, named relative to it."""
+    """Some of a table's Parquet folders, named relative to its ``data_path``."""
 
     table: "VersionedTable"
     schema: StructType
@@ -59,7 +69,7 @@ class Folders:
 
     def read(self) -> DataFrame:
         """The rows in these folders."""
-        spark, root = self.table.spark, self.table.path
+        spark, root = self.table.spark, self.table.data_path
         if not self.names:
             return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
         reader = spark.read.schema(self.schema).option("basePath", root)
@@ -76,6 +86,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, compression: str | None = None):
         self.spark = spark
         self.path = path
+        self.data_path = child(path, "_data")
         self.partition_by = partition_by
         self.compression = compression
         self._newest_known = 0
@@ -107,7 +118,7 @@ class VersionedTable:
 
     def folders(self, dates: Dates | None = None) -> list[str]:
         """The plain Parquet folders that make up the table now, which any other tool can read too."""
-        return [child(self.path, folder) for folder in self._required_version().folders_of(dates)]
+        return [child(self.data_path, folder) for folder in self._required_version().folders_of(dates)]
 
     def fragmented_dates(self, writes: int) -> set[str | None]:
         """The dates whose rows are spread over at least this many writes."""
@@ -122,16 +133,18 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which the owner may expire while no job uses the table."""
         used = set(map(_write_of, self._required_version().folders))
-        writes = files.list_names(self.spark, self.path, "write=*")
-        return [child(self.path, name) for name in writes if name not in used]
+        writes = files.list_names(self.spark, self.data_path, "write=*")
+        return [child(self.data_path, name) for name in writes if name not in used]
 
     def draft(self, rows: DataFrame) -> Folders:
         """Write ``rows`` into the table's folder without making them part of the table yet."""
         folder = f"write={uuid.uuid4()}"
-        rows.write.parquet(child(self.path, folder), partitionBy=self.partition_by, compression=self.compression)
+        path = child(self.data_path, folder)
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.parquet(path, partitionBy=self.partition_by, compression=self.compression)
         if self.partition_by is None:
             return Folders(self, rows.schema, [folder])
-        dates = files.list_names(self.spark, child(self.path, folder), f"{self.partition_by}=*")
+        dates = files.list_names(self.spark, path, f"{self.partition_by}=*")
         return Folders(self, rows.schema, [child(folder, date) for date in dates])
 
     def replace(self, rows: DataFrame | Folders, batch: int | None = None) -> None:

@@ -15,7 +15,7 @@ from tallyline.operators.totals import RunningTotals
 from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.files import child
 from tallyline.sources.tables import table_path
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.versioned import VersionedTable, on_dates
 from tallyline.sources.workspace import job_dir, side_by_side
 from tallyline.streaming.feed import read_feed_stream, set_aside, side_table, start_batches
 
@@ -48,7 +48,7 @@ class DailyTopLocations:
         order = [F.desc("total_count"), F.asc("location_id")]
         lists = top_places(self.counts.read(dates), ["event_date"], order, self.n)
         if self.lists.exists():
-            lists = lists.unionByName(self.lists.read().where(~F.col("event_date").cast("string").isin(list(dates))))
+            lists = lists.unionByName(self.lists.read().where(~on_dates("event_date", dates)))
         self.lists.replace(lists.select("event_date", "place", "location_id", "total_count").hint("rebalance"), batch)
 
 

@@ -1,13 +1,13 @@
 """Reading the feed as a stream, running a step on each of its batches, and setting rows aside."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.usage import arrival_date
 from tallyline.operators.compaction import compact_fragmented
+from tallyline.session import default_settings
 from tallyline.sources import files
 from tallyline.sources.schemas import FEED_SCHEMA
 from tallyline.sources.versioned import VersionedTable
@@ -52,7 +52,7 @@ def start_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(step)
     writer = writer.option("checkpointLocation", files.child(output_dir, "checkpoint"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 
@@ -65,16 +65,3 @@ def set_aside(table: VersionedTable, rows: DataFrame, batch: int, compact_after:
     """Add one batch's rows to a ``side_table``, unless it has that batch already."""
     table.append(rows.select("*", arrival_date()).hint("rebalance", "arrival_date"), batch)
     compact_fragmented(table, compact_after)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open for a moment; a query copies them as it starts."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)

@@ -49,12 +49,13 @@ def test_estimated_top_locations(spark, data_dir):
         assert max(omitted) <= true[location] + 2 * error
 
 
-def test_frequent_values_keep_their_bound_when_tasks_hold_most_values_back(spark):
+@pytest.mark.parametrize(("rows_per_batch", "chunks"), [("50", 4), ("20", 8)])
+def test_frequent_values_keep_their_bound_when_tasks_hold_most_values_back(spark, rows_per_batch, chunks):
     df = spark.range(120_000, numPartitions=4).select(F.floor(F.pow(F.lit(50_000), F.rand(1))).alias("key"))
     true = Counter(key for (key,) in rows_of(df))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
         estimates = Counter(dict(rows_of(estimate_frequent(df, "key", 0.01, "rows"))))
-    assert 100 <= len(estimates) <= 400
+    assert 100 <= len(estimates) <= 100 * chunks
     assert all(0 <= rows - estimates[key] <= 1200 for key, rows in true.items())
 
 

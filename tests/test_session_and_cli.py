@@ -8,7 +8,7 @@ from tallyline import cli
 from tallyline.catalog import JOBS
 from tallyline.plans.report.suites import INPUT_TASK
 from tallyline.plans.storage.history import history_table
-from tallyline.session import ANONYMOUS_S3_SETTINGS, open_session, read_settings
+from tallyline.session import ANONYMOUS_S3_SETTINGS, default_settings, open_session, read_settings
 from tallyline.sources.tables import table_path
 from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir, materialize, shared_dir, side_by_side
@@ -44,6 +44,15 @@ def test_nested_settings_are_refused(tmp_path):
         read_settings(str(tmp_path / "s.json"))
 
 
+def test_default_settings_yield_to_the_session_and_last_until_their_last_user_is_done(spark):
+    defaults = {"tallyline.test.open": "default", "spark.sql.shuffle.partitions": "1"}
+    with default_settings(spark, defaults):
+        with default_settings(spark, defaults):
+            pass
+        assert [spark.conf.get(name) for name in defaults] == ["default", "8"]
+    assert [spark.conf.get(name, None) for name in defaults] == [None, "8"]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert job_dir(spark, None, "job").startswith(shared)

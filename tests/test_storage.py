@@ -2,15 +2,17 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyline.functions.usage import arrival_date
 from tallyline.operators.compaction import ContentChanged, compact, files_per_date
 from tallyline.plans.storage import history, layout
 from tallyline.sources import files
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_location, read_table
 from tallyline.sources.versioned import VersionedTable
 from tests.support import (
     MANY_PARTITIONS,
@@ -81,6 +83,16 @@ def test_an_open_table_follows_the_writes_of_another_job(spark, out):
     assert (reader.read().count(), reader.last_written_dates()) == (4, {"2024-01-02", None})
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_no_reader_is_given_superseded_rows(spark, out, partition_by):
+    table = VersionedTable(spark, out, partition_by)
+    table.replace(dated(spark, (MONDAY, 1)))
+    table.replace(dated(spark, (MONDAY, 2)))
+    assert rows_of(read_location(spark, out)) == [(MONDAY, 2)]
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(out)
+
+
 def test_a_missing_table_is_an_error(spark, out):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, out).read()
@@ -211,6 +223,7 @@ def test_recompression_changes_only_the_codec(spark, request, tables, out):
     assert source_files.items() <= parquet_files(data_dir).items()
     for metadata in map(pq.read_metadata, Path(out).rglob("*.parquet")):
         assert metadata.num_rows == 0 or metadata.row_group(0).column(0).compression == "ZSTD"
+        assert metadata.schema.to_arrow_schema().field("created_at").type == pa.timestamp("us", "UTC")
 
 
 def test_a_copy_that_lost_a_repeat_is_noticed(spark, awkward_dir):

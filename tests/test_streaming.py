@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyline.plans.intake.cleaning import quarantine_bad_events
+from tallyline.plans.report.job import run_report
 from tallyline.portable_sql import sql_of
 from tallyline.streaming import aggregates, daily_top, ingest
 from tallyline.streaming.feed import STATE_SETTINGS, read_feed_stream
-from tests.support import bag, run_sql, stopping_at_commit
+from tests.support import bag, rows_of, run_sql, stopping_at_commit
 
 
 @pytest.fixture
@@ -67,6 +68,13 @@ def test_ingest_survives_a_stop_between_its_tables(spark, awkward_dir, out, run_
     assert not stream.quarantine.fragmented_dates(2)
 
 
+def test_the_report_runs_on_the_table_that_the_stream_keeps(spark, tiny_dir, out):
+    stored_events = ingest.stream_validated_ingest(spark, tiny_dir, out).count()
+    report = run_report(spark, f"{out}/clean", validate=True)
+    assert set(rows_of(report.outcomes.select("success"))) == {(True,)}
+    assert rows_of(report.answers.location_device_counts.groupBy().sum("total_events")) == [(stored_events,)]
+
+
 def test_the_figures_can_be_read_while_the_stream_runs(spark, awkward_dir, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()
