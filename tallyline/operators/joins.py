@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.rows import row_hash
 from tallyline.operators.skew import SLICE, HotKeys
 
 SHORT_LIST_ROWS = 500
 MIN_SLICE_ROWS = 100_000
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+# The filter of ``sift`` has at most 2 ** 21 words of 64 bits, which take about 100 MB when broadcast.
+FILTER_ADDRESS_BITS = 21
+# With this many wanted keys, the filter lets about one in fifty of the other keys through.
+FILTER_CAPACITY = 10_000_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -36,3 +41,17 @@ def look_up(
         return rows.join(F.broadcast(lookup), list(on), how)
     hot_keys = HotKeys(rows, on, min_slice_rows)
     return hot_keys.sliced_rows().join(hot_keys.copy_per_slice(lookup), [*on, SLICE], how).drop(SLICE)
+
+
+def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin out ``rows`` ahead of an exact join, without shuffling them: keep all that match a ``wanted`` row.
+
+    ``rows`` must have the columns of ``wanted``, in the same types; null equals null. These are held against
+    a blocked Bloom filter of fixed size, so some other rows stay too, and more of them the more are wanted.
+    """
+    key_hash = row_hash(wanted.columns)
+    address = F.shiftrightunsigned("_hash", 64 - FILTER_ADDRESS_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {offset}) & 63))" for offset in (0, 6, 12)))
+    words = wanted.select(key_hash.alias("_hash")).groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
+    may_match = (address == F.col("_address")) & (F.col("_word").bitwiseAND(bits) == bits)
+    return rows.withColumn("_hash", key_hash).join(F.broadcast(words), may_match, "left_semi").drop("_hash")

@@ -8,20 +8,22 @@ from tallyline.functions.rows import all_present
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.usage import is_first_week_timesheets, is_timesheets
 from tallyline.operators.grouping import ever, group_flag
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import fits_broadcast, look_up, sift
 from tallyline.operators.sketches import HLL_PRECISION
 from tallyline.sources.tables import read_table
 
-TRIAL_WEEK_HOURS = 168
+TRIAL_WEEK_MICROS = 168 * time.MICROS_PER_HOUR
 
 
 def trial_week_events(events: DataFrame, companies: DataFrame) -> DataFrame:
     """The events in the 168 hours from their company's sign-up, with the ``micros_since_signup``."""
     timed = events.where(all_present(["company_id", "created_at"]))
-    signups = companies.where(F.col("signed_up_at").isNotNull()).select("company_id", "signed_up_at")
-    joined = look_up(timed.withColumn("company_id", F.col("company_id").cast("bigint")), signups, ["company_id"])
+    timed = timed.withColumn("company_id", F.col("company_id").cast("bigint"))
+    signups = companies.select(F.col("company_id").cast("bigint"), "signed_up_at").where(all_present(["signed_up_at"]))
+    if not fits_broadcast(signups):
+        timed = _near_signup(timed, signups)
     elapsed = time.micros_between("signed_up_at", "created_at")
-    in_week = joined.where((elapsed >= 0) & (elapsed < TRIAL_WEEK_HOURS * time.MICROS_PER_HOUR))
+    in_week = look_up(timed, signups, ["company_id"]).where((elapsed >= 0) & (elapsed < TRIAL_WEEK_MICROS))
     return in_week.withColumn("micros_since_signup", elapsed)
 
 
@@ -84,6 +86,17 @@ def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _near_signup(events: DataFrame, signups: DataFrame) -> DataFrame:
+    """Spare the join most events: a trial week lies within the calendar week of its sign-up and the next."""
+
+    def week_of(instant: str) -> Column:
+        return time.floor_divide(time.epoch_micros(instant), TRIAL_WEEK_MICROS)
+
+    both_weeks = F.explode(F.array(week_of("signed_up_at"), week_of("signed_up_at") + 1))
+    wanted = signups.select("company_id", both_weeks.alias("week"))
+    return sift(events.withColumn("week", week_of("created_at")), wanted).drop("week")
+
+
 def _deciding_moment() -> Column:
     """A stand-in for an event's time that gives the same first-week answer in every zone.
 

@@ -24,12 +24,12 @@ RIDGE = 0.05
 def trial_features(events: DataFrame, companies: DataFrame) -> DataFrame:
     """(company_id, first_week_events, converted, features) for each company with events in its first week.
 
-    The features are how much, on how many days and in which areas the product was used, and the
-    industry. No label has any part in choosing or computing them.
+    The features are how much, on how many days, at how many locations and in which areas the product was
+    used, and the industry. No label has any part in choosing or computing them.
     """
     day = floor_divide(F.col("micros_since_signup"), MICROS_PER_DAY).cast("int")
     week = trial_week_events(events, companies)
-    by_spelling = week.groupBy("company_id", "product_area").agg(
+    by_spelling = week.groupBy("company_id", "location_id", "product_area").agg(
         F.count("*").alias("events"), F.bit_or(F.call_function("shiftleft", F.lit(1), day)).alias("day_bits")
     )
     usage = materialize(by_spelling.withColumn("product_area", fold_spelling("product_area")))
@@ -37,9 +37,9 @@ def trial_features(events: DataFrame, companies: DataFrame) -> DataFrame:
         F.log1p(F.sum(F.when(F.col("product_area") == area, F.col("events")).otherwise(0)))
         for area in _commonest(usage, "product_area")
     ]
+    reach = [F.log1p(F.sum("events")), F.bit_count(F.bit_or("day_bits")), F.log1p(F.count_distinct("location_id"))]
     weeks = usage.groupBy("company_id").agg(
-        F.sum("events").alias("first_week_events"),
-        F.array(F.log1p(F.sum("events")), F.bit_count(F.bit_or("day_bits")), *area_use).alias("use"),
+        F.sum("events").alias("first_week_events"), F.array(*reach, *area_use).alias("use")
     )
     industries = [F.col("industry").eqNullSafe(name).cast("double") for name in _commonest(companies, "industry")]
     features = F.concat("use", F.array(*industries)).alias("features")

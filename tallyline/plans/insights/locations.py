@@ -43,7 +43,8 @@ def monthly_top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     ahead_or_itself = (F.col("rival_count") > F.col("previous_count")) | (
         (F.col("rival_count") == F.col("previous_count")) & (F.col("rival_id") <= F.col("location_id"))
     )
-    standings = rivals.groupBy(*listed.columns).agg(F.count_if(ahead_or_itself).cast("int").alias("previous_place"))
+    previous_place = F.count("*").cast("int").alias("previous_place")
+    standings = rivals.where(ahead_or_itself).groupBy(*listed.columns).agg(previous_place)
     lists = top.join(standings, keys, "left").fillna({"previous_count": 0})
     return lists.select("month_start", "place", "location_id", "total_count", "previous_count", "previous_place")
 

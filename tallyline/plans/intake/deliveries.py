@@ -10,7 +10,7 @@ from tallyline.functions.rows import content_fingerprint
 from tallyline.functions.usage import is_bad_event
 from tallyline.operators.copies import keep_first
 from tallyline.operators.grouping import group_counts
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import fits_broadcast, look_up, sift
 from tallyline.sources.files import child
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
@@ -43,11 +43,14 @@ def publish_deliveries(feed: DataFrame, notes: DataFrame, published: VersionedTa
 
     def rows_of(deliveries: DataFrame) -> DataFrame:
         outcomes = deliveries.select("delivery_id", "outcome")
-        return look_up(feed, outcomes, ["delivery_id"]).select(*feed.columns, "outcome")
+        candidates = feed if fits_broadcast(outcomes) else sift(feed, outcomes.select("delivery_id"))
+        return look_up(candidates, outcomes, ["delivery_id"]).select(*feed.columns, "outcome")
 
     to_publish = verdicts.where(passed)
     if published.exists():
-        published_before = published.read().select("delivery_id").distinct()
+        # The range lets the scan skip the published files of older deliveries.
+        in_range = F.col("delivery_id").between(*to_publish.agg(F.min("delivery_id"), F.max("delivery_id")).first())
+        published_before = published.read().where(in_range).select("delivery_id").distinct()
         to_publish = to_publish.join(published_before, "delivery_id", "left_anti")
     to_hold = rows_of(verdicts.where(~passed))
     if held.exists():

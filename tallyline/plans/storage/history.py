@@ -7,18 +7,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.rows import row_hash
 from tallyline.functions.usage import event_date
 from tallyline.operators.copies import count_on_both_sides, rows_missing_from
+from tallyline.operators.joins import FILTER_CAPACITY, sift
 from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.plans.report.questions import location_device_counts
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable, on_dates
+from tallyline.sources.versioned import Folders, VersionedTable, on_dates
 from tallyline.sources.workspace import job_dir
 
-# The hashes of this many events take under 100 MB when broadcast.
-MAX_BROADCAST_EVENTS = 1_000_000
 # A date with up to this many rows is written as one file.
 MIN_FILE_ROWS = 500_000
 
@@ -37,15 +35,17 @@ def store_events(history: VersionedTable, events: DataFrame) -> None:
     history.replace(sliced.hint("rebalance", "event_date", SLICE).drop(SLICE))
 
 
-def add_new_events(history: VersionedTable, events: DataFrame) -> None:
+def add_new_events(history: VersionedTable, events: DataFrame) -> Folders:
     """Add once each distinct event that the history lacks; adding the same events again changes nothing.
 
-    Only the dates that ``events`` touch are read, and no stored file is rewritten.
+    Only the dates that ``events`` touch are read, and no stored file is rewritten. Returns the new folders.
     """
     incoming = events.select(*EVENT_COLUMNS, event_date())
     new = rows_missing_from(_possible_copies(history, incoming), incoming) if history.exists() else incoming.distinct()
     # Few files per date. Unlike a repartition, a rebalance spreads a very large date over many tasks.
-    history.append(new.hint("rebalance", "event_date"))
+    added = history.draft(new.hint("rebalance", "event_date"))
+    history.append(added)
+    return added
 
 
 def read_period(history: VersionedTable, first_date: date, last_date: date) -> DataFrame:
@@ -80,12 +80,11 @@ def month_report_from_partitions(
 def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the feed's new and late events to the history, but no resent one, and count what each date gained."""
     history = _open_history(spark, data_dir, output_dir)
-    before = history.read()
-    add_new_events(history, read_table(spark, data_dir, "usage_feed"))
-    return count_on_both_sides(before.select("event_date"), history.read().select("event_date")).select(
+    added = add_new_events(history, read_table(spark, data_dir, "usage_feed"))
+    return count_on_both_sides(added.read().select("event_date"), history.read().select("event_date")).select(
         "event_date",
-        F.col("left_rows").alias("rows_before"),
-        (F.col("right_rows") - F.col("left_rows")).alias("rows_added"),
+        (F.col("right_rows") - F.col("left_rows")).alias("rows_before"),
+        F.col("left_rows").alias("rows_added"),
         F.col("right_rows").alias("rows_after"),
     )
 
@@ -102,14 +101,13 @@ def _possible_copies(history: VersionedTable, incoming: DataFrame) -> DataFrame:
     """The stored rows that may equal an incoming one.
 
     A few late events must not cause their whole, large dates to be shuffled. So the dates with fewest
-    incoming events, as many as fit a broadcast, are first sifted by the hashes of those events.
+    incoming events, as many as the filter has room for, are first sifted by those events.
     """
+    on_stored_dates = incoming.where(on_dates("event_date", history.dates()))
     # One row per calendar date.
-    sizes = dict(incoming.groupBy("event_date").count().selectExpr("string(event_date)", "count").collect())
-    sparse_dates = _smallest_within(sizes, MAX_BROADCAST_EVENTS)
-    content = row_hash(EVENT_COLUMNS)
-    hashes = incoming.where(on_dates("event_date", sparse_dates)).select(content.alias("incoming_hash"))
-    sifted = history.read(sparse_dates).join(F.broadcast(hashes), content == F.col("incoming_hash"), "left_semi")
+    sizes = dict(on_stored_dates.groupBy("event_date").count().selectExpr("string(event_date)", "count").collect())
+    sparse_dates = _smallest_within(sizes, FILTER_CAPACITY)
+    sifted = sift(history.read(sparse_dates), incoming.where(on_dates("event_date", sparse_dates)))
     return sifted.unionByName(history.read(sizes.keys() - sparse_dates))
 
 

@@ -120,6 +120,10 @@ class VersionedTable:
         """The plain Parquet folders that make up the table now, which any other tool can read too."""
         return [child(self.data_path, folder) for folder in self._required_version().folders_of(dates)]
 
+    def dates(self) -> set[str | None]:
+        """The dates that the table has rows for."""
+        return self.fragmented_dates(writes=1)
+
     def fragmented_dates(self, writes: int) -> set[str | None]:
         """The dates whose rows are spread over at least this many writes."""
         spread = Counter(map(_date_of, self._required_version().folders))

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

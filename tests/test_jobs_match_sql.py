@@ -1,11 +1,13 @@
-"""Every job that has a SQL statement must return exactly its rows."""
+"""Every job that has a SQL statement must return exactly its rows, by a sound plan and without side effects."""
+
+import re
 
 import pytest
 
 from tallyline.catalog import JOBS
 from tallyline.plans.report.questions import timesheets_active_first_week
 from tallyline.portable_sql import sql_of, sql_path
-from tests.support import NO_BROADCAST, bag, run_sql, settings
+from tests.support import NO_BROADCAST, bag, plan_of, run_sql, settings
 
 each_job = pytest.mark.parametrize(
     "job", [job for job in JOBS.values() if sql_path(job).exists()], ids=lambda job: job.__name__
@@ -13,10 +15,13 @@ each_job = pytest.mark.parametrize(
 
 
 def assert_matches_sql(spark, job, data_dir, may_be_empty=False):
+    settings_before = spark.conf.getAll
     result, expected = job(spark, data_dir), run_sql(data_dir, sql_of(job))
     assert expected.num_rows or may_be_empty
     assert result.columns == expected.column_names
     assert bag(result) == bag(expected)
+    assert spark.conf.getAll == settings_before
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InMemoryTableScan", plan_of(result))
 
 
 @each_job

@@ -6,15 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import content_fingerprint
-from tallyline.operators import periods
+from tallyline.operators import joins, periods
 from tallyline.operators.components import connected_components
 from tallyline.operators.grouping import count_key_sets
-from tallyline.operators.joins import look_up
+from tallyline.operators.joins import look_up, sift
 from tallyline.operators.ranking import top_places
 from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.operators.totals import RunningTotals
 from tallyline.sources.versioned import VersionedTable
-from tests.support import MANY_PARTITIONS, NO_BROADCAST, bag, frame, plan_of, rows_of, settings
+from tests.support import MANY_PARTITIONS, NO_BROADCAST, bag, frame, plan_of, rows_of, settings, shuffles_in
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,21 @@ def test_a_side_is_broadcast_only_if_it_is_small(spark, skewed, lookup):
         assert "SortMergeJoin" in plan_of(look_up(skewed, lookup, ["key"]))
 
 
+def test_sifting_keeps_every_match_and_shuffles_only_the_filter(spark, skewed):
+    wanted = frame(spark, [(None,), (5,), (5,), (7,), (-1,)], "key bigint")
+    assert bag(sift(skewed, wanted)) == bag(skewed.where("key IS NULL OR key IN (5, 7)"))
+    assert sift(skewed, wanted.limit(0)).count() == 0
+    assert len(shuffles_in(sift(skewed, wanted))) == 1
+
+
+def test_a_filter_at_its_capacity_lets_few_other_keys_through(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_ADDRESS_BITS", joins.FILTER_ADDRESS_BITS - 10)
+    wanted_keys = joins.FILTER_CAPACITY >> 10
+    kept = sift(spark.range(wanted_keys + 100_000), spark.range(wanted_keys))
+    assert kept.where(F.col("id") < wanted_keys).count() == wanted_keys
+    assert kept.count() - wanted_keys < 2000
+
+
 @pytest.mark.parametrize(("n", "as_column"), [(0, False), (3, False), (1500, False), (3, True)])
 def test_top_places_of_any_length(skewed, n, as_column):
     seen, expected = Counter(), Counter()

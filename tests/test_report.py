@@ -75,6 +75,7 @@ def test_top_locations_neither_sorts_all_counts_nor_reads_null_locations(spark,
 
 
 def test_a_parameter_is_a_value_whatever_it_holds(spark, edge_dir):
+    # The injection attempt is made up for the test.
     assert questions.sql_over_events_view(spark, edge_dir, parameters={"area": "x' OR '1' = '1"}).count() == 0
     assert rows_of(ask(spark, "SELECT count(*) FROM T WHERE user_id > :least", {"least": 105})) == [(3,)]
 

@@ -139,9 +139,9 @@ def test_a_period_report_opens_no_file_of_another_date(spark, awkward_dir, out):
     assert bag(history.month_report_from_partitions(spark, awkward_dir, out)) == expected
 
 
-@pytest.mark.parametrize("broadcast_events", [0, 60, 1_000_000])
-def test_merging_again_after_a_stop_doubles_nothing(spark, awkward_dir, out, monkeypatch, broadcast_events):
-    monkeypatch.setattr(history, "MAX_BROADCAST_EVENTS", broadcast_events)
+@pytest.mark.parametrize("sifted_events", [0, 60, 1_000_000])
+def test_merging_again_after_a_stop_doubles_nothing(spark, awkward_dir, out, monkeypatch, sifted_events):
+    monkeypatch.setattr(history, "FILTER_CAPACITY", sifted_events)
     with stopping_at_commit(monkeypatch, 2), pytest.raises(Stopped):
         history.merge_feed_into_history(spark, awkward_dir, out)
     table = history.history_table(spark, out)
