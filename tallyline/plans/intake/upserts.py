@@ -47,9 +47,14 @@ class DeliveryTotals:
         receipts = self.table.read().select("delivery_id", F.col("delivery_id").alias("receipt"))
         offered = feed.select("delivery_id").distinct().join(receipts, "delivery_id", "left")
         new_id = F.when(F.col("receipt").isNull(), F.col("delivery_id"))
-        ends = F.array_distinct(F.percentile_approx(new_id, [(at + 1) / batches for at in range(batches)]))
-        first_id, last_ids, last_receipt = offered.agg(F.min(new_id), ends, F.max("receipt")).first()
-        for last_id in last_ids or ():
+        quantiles = F.percentile_approx(new_id, [(at + 1) / batches for at in range(batches)])
+        first_id, ends, final_id, last_receipt = offered.agg(
+            F.min(new_id), quantiles, F.max(new_id), F.max("receipt")
+        ).first()
+        if first_id is None:
+            return
+        # Quantiles are rounded to doubles, so the last batch ends at the exact maximum instead.
+        for last_id in sorted({final_id, *[end for end in ends[:-1] if first_id <= end < final_id]}):
             in_batch = F.col("delivery_id").between(first_id, last_id)
             batch = feed.where(in_batch)
             if last_receipt is not None and first_id < last_receipt:

@@ -27,8 +27,10 @@ from tallyline.sources.workspace import checkpoint, job_dir
 
 def validate_tasks(datasets: Mapping[str, DataFrame], suites: Mapping[str, Suite], by: Sequence[str] = ()) -> DataFrame:
     """Evaluate each task's suite on its dataset, all in one job; print the verdicts and return the outcomes."""
+    # Only the top list has an order, and only it can lack a slice: one whose events have no location.
+    options = {TOP_LOCATIONS_TASK: {"ordered": True, "slices_of": datasets.get(FIRST_WEEK_TASK)}}
     per_task = [
-        validate(dataset, suites[task], by=by, ordered=task == TOP_LOCATIONS_TASK, with_row_count=True)
+        validate(dataset, suites[task], by=by, with_row_count=True, **options.get(task, {}))
         for task, dataset in datasets.items()
     ]
     outcomes = checkpoint(stack(per_task))

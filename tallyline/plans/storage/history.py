@@ -49,8 +49,9 @@ def add_new_events(history: VersionedTable, events: DataFrame) -> Folders:
 
 
 def read_period(history: VersionedTable, first_date: date, last_date: date) -> DataFrame:
-    """The events of a period, both ends included. Partition pruning leaves all other dates' files unread."""
-    return history.read().where(F.col("event_date").between(first_date, last_date))
+    """The events of a period, both ends included. The files of other dates are neither read nor listed."""
+    dates = {day for day in history.dates() if day and first_date.isoformat() <= day <= last_date.isoformat()}
+    return history.read(dates).where(F.col("event_date").between(first_date, last_date))
 
 
 def write_events_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyline.operators.compaction import TARGET_FILE_BYTES, ContentChanged, co
 from tallyline.operators.copies import count_on_both_sides
 from tallyline.operators.grouping import count_key_sets, group_counts, key_set_name, stack
 from tallyline.sources.schemas import TEXT_COLUMNS
-from tallyline.sources.tables import data_files, read_table, table_path
+from tallyline.sources.tables import current_files, read_table, table_path
 from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import checkpoint, job_dir
 
@@ -74,10 +74,10 @@ def recompress_events(
     draft = copy.draft(source)
     contents = compare_contents(source, draft.read(), codec)
     copy.replace(draft)
-    locations = {"source": [table_path(data_dir, "usage_events")], codec: copy.folders()}
+    locations = {"source": table_path(data_dir, "usage_events"), codec: copy.path}
     sizes = stack(
-        data_files(spark, paths).agg(F.lit(stage).alias("stage"), F.sum("length").alias("file_bytes"))
-        for stage, paths in locations.items()
+        current_files(spark, location).agg(F.lit(stage).alias("stage"), F.sum("length").alias("file_bytes"))
+        for stage, location in locations.items()
     )
     return contents.join(sizes, "stage")
 

@@ -69,7 +69,7 @@ class _Figures:
                 name = self.key_sets.setdefault(frozenset(check.key_columns), f"key{len(self.key_sets)}")
                 return _Counts(f"{name}_rows", f"{name}_repeats")
 
-    def compute(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
+    def compute(self, df: DataFrame, by: Sequence[str], slices: DataFrame | None) -> DataFrame:
         """One row of all figures per slice. A pass that saw nothing of a slice gives zeros for it."""
         passes = [_order_pass(df, check, name, by) for check, name in self.order_checks.items()]
         if len(self.key_sets) == 1 and len(self.counters) <= MAX_RIDING_COUNTERS:
@@ -79,6 +79,8 @@ class _Figures:
                 passes.append(_key_pass(df, self.key_sets, {}, by))
             if self.counters or (self.needs_row_count and not self.key_sets):
                 passes.append(_counter_pass(df, self.counters, by))
+        if slices is not None:
+            passes.append(slices.select(*by))
         if len(passes) <= 1:
             return passes[0] if passes else _single_row(df.sparkSession)
         stacked = stack(passes)
@@ -92,21 +94,28 @@ class _Figures:
 
 
 def validate(
-    df: DataFrame, *suites: Suite, by: Sequence[str] = (), ordered: bool = False, with_row_count: bool = False
+    df: DataFrame,
+    *suites: Suite,
+    by: Sequence[str] = (),
+    slices_of: DataFrame | None = None,
+    ordered: bool = False,
+    with_row_count: bool = False,
 ) -> DataFrame:
     """Evaluate the suites on ``df``, or on each of its ``by`` slices separately.
 
     Returns ``by``, task, seq, expectation_type, target, element_count (what was looked at),
     unexpected_count (what offends) and success; ``with_row_count`` adds the slice's row_count. A check
     that cannot run counts 0 and 1, and raises no error. ``ordered`` lets order checks follow the
-    order in which ``df`` delivers its rows.
+    order in which ``df`` delivers its rows. Slices that occur in ``slices_of`` are judged even if
+    ``df`` has no rows for them.
     """
     figures = _Figures(needs_row_count=with_row_count or bool(by))
     counts = {
         check: figures.request(check, df.schema) if check.can_run(df.schema, ordered) else CANNOT_RUN
         for check in dict.fromkeys(check for suite in suites for check in suite.checks)
     }
-    return _outcomes(figures.compute(df, by), suites, counts, [*by, "row_count"] if with_row_count else by)
+    computed = figures.compute(df, by, slices_of if by else None)
+    return _outcomes(computed, suites, counts, [*by, "row_count"] if with_row_count else by)
 
 
 def fail_unrun(spark: SparkSession, *suites: Suite) -> DataFrame:

@@ -20,8 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Read Parquet files, with the schema that they have, or the current rows of a table that a job wrote."""
-    table = VersionedTable(spark, location)
-    return table.read() if is_folder(spark, location) and table.exists() else spark.read.parquet(location)
+    table = _written_table(spark, location)
+    return table.read() if table else spark.read.parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +51,12 @@ def data_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     return listing.select("path", "length")
 
 
+def current_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``data_files`` that ``read_location`` reads."""
+    table = _written_table(spark, location)
+    return data_files(spark, table.folders() if table else [location])
+
+
 def literal_structs(rows: Iterable[tuple], schema: str) -> Column:
     """A few rows of text and numbers as one array constant, which is far quicker to build than a literal each."""
     struct = StructType.fromDDL(schema)
@@ -61,3 +67,8 @@ def literal_structs(rows: Iterable[tuple], schema: str) -> Column:
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame that, unlike ``createDataFrame``, starts no Python workers."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, schema)))
+
+
+def _written_table(spark: SparkSession, location: str) -> VersionedTable | None:
+    table = VersionedTable(spark, location)
+    return table if is_folder(spark, location) and table.exists() else None

@@ -94,3 +94,10 @@ def test_overlapping_batches_in_any_order_count_each_delivery_once(spark, awkwar
     job = upserts.upsert_location_device_counts
     assert bag(job(spark, awkward_dir, out)) == bag(run_sql(awkward_dir, sql_of(job)))
     assert counts.table.current() == version
+
+
+@pytest.mark.parametrize("ids", [[2**60 + 1, 2**60 + 2, 2**60 + 3], [-(2**63), 2**53 + 1, 2**63 - 1]])
+def test_no_delivery_is_missed_however_large_its_id(spark, tmp_path, ids):
+    feed = [(at, delivery, utc("2024-07-01"), *[None] * 7) for at, delivery in enumerate(ids)]
+    data_dir = write_tables(tmp_path, usage_events=[], usage_feed=feed)
+    assert rows_of(upserts.upsert_location_device_counts(spark, data_dir)) == [(None, None, 0, 3)]

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from tallyline.plans.report import gated, job, questions, requests, summary, validation
 from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, TASKS, TOP_LOCATIONS_TASK
+from tallyline.portable_sql import sql_of
 from tallyline.quality import checks
 from tallyline.quality.checks import Suite
 from tallyline.quality.documents import save_suite
 from tallyline.sources.tables import ask, read_table, table_path
 from tallyline.sources.versioned import VersionedTable
 from tests.awkward import write_tables
-from tests.support import bag, plan_of, records, rows_of, settings, shuffles_in, utc
+from tests.support import bag, plan_of, records, rows_of, run_sql, settings, shuffles_in, utc
 
 EDGE_EVENTS = [
     (1, 10, 100, utc("2024-01-03 09:00:00"), "Timesheets", "create", "ios"),
@@ -125,6 +126,15 @@ def test_new_data_is_judged_by_the_saved_files_which_stay_as_they_are(spark, tin
     assert path.read_bytes() == saved
 
 
+def test_a_day_without_any_location_fails_its_top_list(spark, tmp_path):
+    days = [utc("2024-07-01"), utc("2024-07-02")]
+    feed = [(at, at, days[at], 1, location, 1, None, None, None, None) for at, location in enumerate([None, 5])]
+    data_dir = write_tables(tmp_path, usage_feed=feed)
+    verdicts = validation.revalidate_new_data(spark, data_dir)
+    assert (days[0].date(), TOP_LOCATIONS_TASK, 0, 7, 1, False) in rows_of(verdicts)
+    assert bag(verdicts) == bag(run_sql(data_dir, sql_of(validation.revalidate_new_data)))
+
+
 def test_the_gate_writes_each_result_that_passes(spark, edge_dir, out):
     events = read_table(spark, edge_dir, "usage_events")
     runs = gated.run_gated_report(events, out, n=3)

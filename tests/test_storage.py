@@ -12,7 +12,7 @@ from tallyline.functions.usage import arrival_date
 from tallyline.operators.compaction import ContentChanged, compact, files_per_date
 from tallyline.plans.storage import history, layout
 from tallyline.sources import files
-from tallyline.sources.tables import read_location, read_table
+from tallyline.sources.tables import read_location, read_table, table_path
 from tallyline.sources.versioned import VersionedTable
 from tests.support import (
     MANY_PARTITIONS,
@@ -136,7 +136,9 @@ def test_a_period_report_opens_no_file_of_another_date(spark, awkward_dir, out):
     for path in parquet_files(out):
         if "event_date=2024-03-" not in str(path):
             path.write_text("spoiled for the test")
-    assert bag(history.month_report_from_partitions(spark, awkward_dir, out)) == expected
+    report = history.month_report_from_partitions(spark, awkward_dir, out)
+    assert bag(report) == expected
+    assert all("event_date=2024-03-" in file for file in report.inputFiles())
 
 
 @pytest.mark.parametrize("sifted_events", [0, 60, 1_000_000])
@@ -226,6 +228,14 @@ def test_recompression_changes_only_the_codec(spark, request, tables, out):
         assert metadata.schema.to_arrow_schema().field("created_at").type == pa.timestamp("us", "UTC")
 
 
+def test_a_table_that_a_job_wrote_is_measured_by_its_current_files(spark, awkward_dir, tmp_path, out):
+    source = VersionedTable(spark, table_path(str(tmp_path), "usage_events"))
+    for _ in range(2):
+        source.replace(read_table(spark, awkward_dir, "usage_events"))
+    sizes = dict(rows_of(layout.recompress_events(spark, str(tmp_path), out).select("stage", "file_bytes")))
+    assert sizes["source"] == sum(path.stat().st_size for path in parquet_files(*source.folders()))
+
+
 def test_a_copy_that_lost_a_repeat_is_noticed(spark, awkward_dir):
     events = read_table(spark, awkward_dir, "usage_events")
     with pytest.raises(ContentChanged):
