@@ -27,10 +27,9 @@ def device_shares(events: DataFrame) -> DataFrame:
 def cluster_locations_by_device(spark: SparkSession, data_dir: str, segments: int = 4, seed: int = 1) -> DataFrame:
     """Segment the locations by their device shares with k-means. Every location weighs the same."""
     locations = materialize(device_shares(read_table(spark, data_dir, "usage_events")))
-    mix = F.array(*SHARE_COLUMNS)
-    if not locations.agg(F.min(mix) < F.max(mix)).first()[0]:
-        # KMeans fails without two different points.
+    if locations.isEmpty():
         return locations.withColumn("segment", F.lit(0))
-    mixes = locations.withColumn("features", array_to_vector(mix))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(mixes)
-    return model.transform(mixes).drop("features")
+    mixes = locations.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
+    # The default solver fails when there are fewer different mixes than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment")
+    return k_means.fit(mixes).transform(mixes).drop("features")

@@ -151,3 +151,11 @@ def test_locations_that_are_all_alike_share_a_segment(spark, tmp_path, location_
     data_dir = write_tables(tmp_path, usage_events=events)
     found = bag(segments.cluster_locations_by_device(spark, data_dir).select("segment"))
     assert found == +Counter({(0,): location_count})
+
+
+@pytest.mark.parametrize("mixes", [2, 3])
+def test_fewer_mixes_than_segments_get_one_each(spark, tmp_path, mixes):
+    events = [(1, location, 1, None, None, None, segments.MAIN_DEVICES[location % mixes]) for location in range(12)]
+    found = segments.cluster_locations_by_device(spark, write_tables(tmp_path, usage_events=events))
+    assert list(bag(found.select("segment")).values()) == [12 // mixes] * mixes
+    assert len(bag(found.drop("location_id"))) == mixes
