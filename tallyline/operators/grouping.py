@@ -3,7 +3,7 @@
 All are partial aggregates, so a hot key shrinks to one row per task before anything is shuffled.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.ranking import top_rows
 
+# Each key set of a pass is shuffled with the columns of all the others, so wide tables get several passes.
+MAX_SHARED_COLUMNS = 8
+
 
 def group_counts(df: DataFrame, keys: Sequence[Column | str], count_as: str, min_count: int = 1) -> DataFrame:
     """The row count of each combination of ``keys`` with at least ``min_count`` rows. Null is a value."""
@@ -44,24 +47,15 @@ def top_n_groups(
 def count_key_sets(
     df: DataFrame, key_sets: Sequence[Sequence[str]], by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Count the rows per key for several different sets of key columns, in one scan and one shuffle.
+    """Count the rows per key for several different sets of key columns, which share their scans and shuffles.
 
     Returns ``by``, all key columns (null outside a row's own set), ``key_set`` (the position in
     ``key_sets``), ``key_rows`` and the further aggregates in ``also``.
     """
-    columns = list(dict.fromkeys(column for keys in key_sets for column in keys))
     if len(set(map(frozenset, key_sets))) < len(key_sets):
         raise ValueError(f"the key sets must differ: {key_sets}")
     aggregates = [F.count("*").alias("key_rows"), *also]
-    if len(key_sets) == 1:
-        return df.groupBy(*by, *columns).agg(F.lit(0).alias("key_set"), *aggregates)
-
-    def grouping_id(keys: Sequence[str]) -> int:
-        return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in keys)
-
-    position = F.coalesce(*[F.when(F.grouping_id() == grouping_id(keys), at) for at, keys in enumerate(key_sets)])
-    grouped = df.groupingSets([[*by, *keys] for keys in key_sets], *by, *columns)
-    return grouped.agg(position.alias("key_set"), *aggregates)
+    return stack(_aggregate_together(df, sharing, by, aggregates) for sharing in _share_passes(key_sets))
 
 
 def key_set_name(names: Sequence[str]) -> Column:
@@ -72,3 +66,32 @@ def key_set_name(names: Sequence[str]) -> Column:
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _columns_of(key_sets: Iterable[Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys(column for keys in key_sets for column in keys))
+
+
+def _share_passes(key_sets: Sequence[Sequence[str]]) -> list[dict[int, Sequence[str]]]:
+    """Deal the key sets, by their positions, into passes. One that is too wide to share gets its own."""
+    passes = []
+    for at, keys in enumerate(key_sets):
+        if not passes or len(_columns_of([*passes[-1].values(), keys])) > MAX_SHARED_COLUMNS:
+            passes.append({})
+        passes[-1][at] = keys
+    return passes
+
+
+def _aggregate_together(
+    df: DataFrame, key_sets: Mapping[int, Sequence[str]], by: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    columns = _columns_of(key_sets.values())
+    if len(key_sets) == 1:
+        return df.groupBy(*by, *columns).agg(F.lit(*key_sets).alias("key_set"), *aggregates)
+
+    def grouping_id(keys: Sequence[str]) -> int:
+        return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in keys)
+
+    position = F.coalesce(*[F.when(F.grouping_id() == grouping_id(keys), at) for at, keys in key_sets.items()])
+    grouped = df.groupingSets([[*by, *keys] for keys in key_sets.values()], *by, *columns)
+    return grouped.agg(position.alias("key_set"), *aggregates)

@@ -19,7 +19,7 @@ PRESSING_PRIORITIES = ("1-URGENT", "2-HIGH")
 def top_values_per_column(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = KEY_COLUMNS, n: int = TOP_N
 ) -> DataFrame:
-    """List the most frequent non-null values of every key column, from one scan.
+    """List the most frequent non-null values of every key column, reading each column once.
 
     Ties go to the smaller value in the column's own type, so ids compare as numbers.
     """

@@ -15,7 +15,7 @@ LABELS = "task string, seq int, expectation_type string, target string"
 
 
 def top_offenders(df: DataFrame, suite: Suite, n: int) -> DataFrame:
-    """The ``n`` most frequent offending values of each range and uniqueness check of a suite, in one scan.
+    """The ``n`` most frequent offending values of each range and uniqueness check of a suite.
 
     Returns task, seq, expectation_type, target, place, offending_value (a JSON list of text with one
     item per column) and offending_rows. Ties go to the smaller value. A check that passes has no rows.

@@ -13,7 +13,7 @@ from tallyline.quality.checks import Check, Suite
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: its type, rows, nulls, distinct values, extremes as text and longest text.
 
-    The values of all columns are counted in one scan, and the figures are taken from those counts.
+    Each column is read once, to count its values, and the figures are taken from those counts.
     """
     aliases = [f"_column{at}" for at in range(len(df.columns))]
     counts = count_key_sets(df.toDF(*aliases), [[alias] for alias in aliases])

@@ -1,9 +1,9 @@
 """Evaluating suites. The result is a lazy DataFrame with one outcome row per check.
 
-However many suites and checks there are, a table is read at most once for all row counts, null checks
-and range checks, once for all uniqueness checks, and once for each order check. Each pass reads only its
-own columns and yields a row of figures per slice, from which the checks' counts are then worked out.
-Equal checks are evaluated once, and checks on the schema read no rows at all.
+However many suites there are, all their row counts, null checks and range checks share one pass over the
+table. Uniqueness checks share another, unless they span many columns, and each order check has its own.
+A pass reads only its own columns and yields a row of figures per slice, from which the checks' counts are
+worked out. Equal checks are evaluated once, and checks on the schema read no rows at all.
 """
 
 from collections.abc import Mapping, Sequence

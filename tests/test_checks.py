@@ -11,6 +11,7 @@ from tallyline.quality import checks
 from tallyline.quality.checks import Check, SortKey, Suite
 from tallyline.quality.documents import to_document
 from tallyline.quality.offenders import top_offenders
+from tallyline.quality.profile import profile_columns
 from tallyline.quality.runner import validate
 from tallyline.quality.verdicts import ValidationError, announce, validate_and_announce
 from tests import brute_force
@@ -79,6 +80,13 @@ def test_column_names_may_be_odd_or_clash_with_the_outcome_columns(spark):
     assert counts_of(df, *suite, checks.decreasing("key_rows", "row`count")) == [(2, 2), (2, 0), (2, 1), (2, 1)]
 
 
+def test_a_wide_table_is_profiled_and_checked_in_every_column(spark):
+    wide = spark.range(70, numPartitions=2).selectExpr(*[f"id % {size} AS of_{size}" for size in range(1, 72)])
+    assert rows_of(profile_columns(wide).select("distinct_count")) == [(min(size, 70),) for size in range(1, 72)]
+    repeats = [min(70, 2 * max(0, 70 - size)) for size in range(1, 72)]
+    assert counts_of(wide, *map(checks.unique, wide.columns)) == [(70, rows) for rows in repeats]
+
+
 def test_rises_are_found_across_partition_borders(spark):
     rising = spark.range(1000, numPartitions=7)
     with settings(spark, MANY_PARTITIONS):
