@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--top-n", type=int, default=TOP_N)
     report.add_argument("--validate", action="store_true", help="check the input and each result")
     report.add_argument("--save-suites", action="store_true", help="save the four suites as JSON files")
-    report.add_argument("--suite-dir", help="where to save them")
+    report.add_argument("--suite-dir", help="where to save them; without --save-suites, the suites to validate with")
     report.add_argument("--upper-case", action="store_true", help="the input's column names are in upper case")
 
     check = add_command("validate", _validate)

@@ -49,7 +49,8 @@ def spelling_variants(
 ) -> DataFrame:
     """List the spellings of each product area and device, which exact comparisons split or miss.
 
-    Spellings that differ only in ASCII case and outer spaces are one family.
+    Spellings that differ only in ASCII case and outer spaces are one family. Events are counted
+    first, so a family has a row per spelling, however many events it has.
     """
     counts = count_key_sets(read_table(spark, data_dir, "usage_events"), [[column] for column in columns])
     spellings = counts.dropna("all", subset=list(columns)).select(

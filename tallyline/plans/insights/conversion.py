@@ -66,6 +66,7 @@ def out_of_fold_scores(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     models = side_by_side(examples.sparkSession, *[partial(weights_for, fold) for fold in range(folds)])
     weights = F.array(*map(F.lit, models))[F.col("fold").cast("int")]
+    # A model that is only an intercept gives null terms for the features.
     terms = F.array_compact(F.zip_with(weights, F.array_prepend("features", 1.0), lambda weight, x: weight * x))
     log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return examples.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("fold", "features")

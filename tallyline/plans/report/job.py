@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.report.questions import TOP_N, Answers, answer_all
-from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, report_suites
+from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, TASKS, report_suites
 from tallyline.plans.report.validation import validate_tasks
-from tallyline.quality.documents import save_suite
+from tallyline.quality.documents import load_suites, save_suite
 from tallyline.quality.verdicts import summarize
 from tallyline.session import DEFAULT_APP_NAME, open_session
 from tallyline.sources.tables import register_events, table_path
@@ -52,8 +52,9 @@ def run_report(
     """Run the report on the events at ``location``, which stay available as view T.
 
     ``validate`` checks the input and each result and prints the verdicts; a failed check stops nothing.
-    ``save_suites`` writes the four suites to ``suite_dir`` beforehand. ``upper_case`` is for events whose
-    column names are in upper case: results and suites then use upper-case names too.
+    ``save_suites`` writes the four standard suites to ``suite_dir`` beforehand. Without it, a ``suite_dir``
+    supplies the suites to validate with. ``upper_case`` is for events whose column names are in upper
+    case: the results and the standard suites then use upper-case names too.
     """
     spell = str.upper if upper_case else str.lower
     events = register_events(spark, location)
@@ -62,6 +63,8 @@ def run_report(
         suite_dir = job_dir(spark, suite_dir, "suites")
         for suite in suites.values():
             print(f"saved {save_suite(spark, suite, suite_dir)}")
+    elif validate and suite_dir:
+        suites = load_suites(spark, suite_dir, TASKS)
 
     # The input is judged apart from the results, so its verdict is printed even if its drift breaks a question.
     outcomes, results = side_by_side(

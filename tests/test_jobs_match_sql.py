@@ -1,6 +1,7 @@
 """Every job that has a SQL statement must return exactly its rows, by a sound plan and without side effects."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,33 +10,40 @@ from tallyline.plans.report.questions import timesheets_active_first_week
 from tallyline.portable_sql import sql_of, sql_path
 from tests.support import NO_BROADCAST, bag, plan_of, run_sql, settings
 
-each_job = pytest.mark.parametrize(
-    "job", [job for job in JOBS.values() if sql_path(job).exists()], ids=lambda job: job.__name__
-)
+STATED_JOBS = [job for job in JOBS.values() if sql_path(job).exists()]
 
 
-def assert_matches_sql(spark, job, data_dir, may_be_empty=False):
-    settings_before = spark.conf.getAll
-    result, expected = job(spark, data_dir), run_sql(data_dir, sql_of(job))
-    assert expected.num_rows or may_be_empty
-    assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)
-    assert spark.conf.getAll == settings_before
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InMemoryTableScan", plan_of(result))
-
-
-@each_job
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_matches_sql(spark, job, small_dir)
-
-
-@each_job
-def test_on_awkward_rows_in_another_zone_without_broadcasts(spark, awkward_dir, job):
+def settings_for(job, tables):
+    """The awkward rows are also read in another time zone, and without broadcasts."""
     zone = "UTC" if job is timesheets_active_first_week else "America/Los_Angeles"
-    with settings(spark, {"spark.sql.session.timeZone": zone, **NO_BROADCAST}):
-        assert_matches_sql(spark, job, awkward_dir)
-
-
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(spark, job, empty_dir, may_be_empty=True)
+    return {"spark.sql.session.timeZone": zone, **NO_BROADCAST} if tables == "awkward_dir" else {}
+
+
+def compare(session, job, tables, data_dir):
+    expected = run_sql(data_dir, sql_of(job))
+    assert expected.num_rows or tables == "empty_dir"
+    with settings(session, settings_for(job, tables)):
+        settings_before = session.conf.getAll
+        result = job(session, data_dir)
+        assert result.columns == expected.column_names
+        assert bag(result) == bag(expected)
+        assert session.conf.getAll == settings_before
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InMemoryTableScan", plan_of(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons, each in its own session: one small job alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in selected:
+        job, tables = case["job"], case["tables"]
+        running[job, tables] = pool.submit(compare, spark.newSession(), job, tables, request.getfixturevalue(tables))
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.plans.report import gated, job, questions, requests, summary, validation
-from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, TASKS, TOP_LOCATIONS_TASK
+from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, TASKS, TOP_LOCATIONS_TASK, report_suites
 from tallyline.portable_sql import sql_of
 from tallyline.quality import checks
 from tallyline.quality.checks import Suite
@@ -118,6 +118,13 @@ def test_upper_case_events_give_upper_case_results_that_pass(spark, edge_dir, ou
     assert failed_checks(report.outcomes) == []
 
 
+def test_the_report_can_be_validated_with_edited_suites(spark, edge_dir, out):
+    for suite in [*report_suites(3).values(), Suite(INPUT_TASK, [checks.not_null("company_id")])]:
+        save_suite(spark, suite, out)
+    report = job.run_report(spark, table_path(edge_dir, "usage_events"), validate=True, suite_dir=out)
+    assert failed_checks(report.outcomes) == [(INPUT_TASK, 0)]
+
+
 def test_new_data_is_judged_by_the_saved_files_which_stay_as_they_are(spark, tiny_dir, out):
     path = Path(save_suite(spark, Suite(INPUT_TASK, [checks.column_exists("app_version")]), out))
     saved = path.read_bytes()
