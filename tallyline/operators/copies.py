@@ -9,21 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.grouping import times_first
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str) -> DataFrame:
-    """One row per key: the first along ``order_by``, with the number of rows that share its key.
 
-    Spark sorts for this aggregate, which is quickest if the first of the ``keys`` is the most varied.
-    """
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str) -> DataFrame:
+    """One row per key: the first along ``order_by``, with the number of rows that share its key."""
     others = [column for column in df.columns if column not in (*keys, *order_by)]
-    grouped = df.groupBy(*keys).agg(F.min(F.struct(*order_by, *others)).alias("_first"), F.count("*").alias(count_as))
+    first = F.min(F.struct(*order_by, *others)).alias("_first")
+    grouped = df.groupBy(*times_first(df, keys)).agg(first, F.count("*").alias(count_as))
     return grouped.select(*keys, "_first.*", count_as).select(*df.columns, count_as)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each row once, like ``distinct`` but quicker if it spills."""
+    return df.select(*times_first(df, df.columns)).distinct().select(*df.columns)
+
+
 def count_on_both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row of two like tables with its number of copies, ``left_rows`` and ``right_rows``."""
     tagged = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
-    return tagged.groupBy(*left.columns).agg(
+    return tagged.groupBy(*times_first(left, left.columns)).agg(
         F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows")
     )
 

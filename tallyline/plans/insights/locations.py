@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.time import utc_month
 from tallyline.functions.usage import is_bad_event
-from tallyline.operators.grouping import group_counts
+from tallyline.operators.grouping import group_counts, times_first
 from tallyline.operators.joins import look_up
 from tallyline.operators.ranking import numbered_top_rows, top_places
 from tallyline.operators.sketches import estimate_frequent
@@ -68,7 +68,8 @@ def top_locations_after_cleaning(spark: SparkSession, data_dir: str, n: int = TO
 
     There is a row for each location on either list, and its place is null on the list that lacks it.
     """
-    distinct_events = group_counts(_located_events(spark, data_dir), EVENT_COLUMNS, "copies")
+    events = _located_events(spark, data_dir)
+    distinct_events = group_counts(events, times_first(events, EVENT_COLUMNS), "copies")
     counts = materialize(
         distinct_events.groupBy("location_id").agg(
             F.sum("copies").alias("total_count"), (F.count("*") - F.count_if(is_bad_event())).alias("clean_count")

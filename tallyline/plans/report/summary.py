@@ -15,9 +15,11 @@ from tallyline.sources.workspace import job_dir
 
 def summarize_by_day(events: DataFrame) -> DataFrame:
     """All events and Timesheets events per UTC date, company, location and device; null is a value."""
-    return events.groupBy(event_date(), "company_id", "location_id", "device_os").agg(
+    # Led by the location, an aggregate that spills comes out in an order that compresses well.
+    summary = events.groupBy("location_id", event_date(), "company_id", "device_os").agg(
         F.count("*").alias("total_events"), F.count_if(is_timesheets()).alias("timesheet_events")
     )
+    return summary.select("event_date", "company_id", "location_id", "device_os", "total_events", "timesheet_events")
 
 
 def answer_from_summary(summary: DataFrame, n: int = TOP_N) -> Answers:

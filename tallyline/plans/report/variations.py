@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.time import FIRST_WEEK_DAYS, first_week_of_month, utc_date
-from tallyline.operators.grouping import count_key_sets, group_counts, group_flag, key_set_name, stack, top_n_groups
+from tallyline.operators.grouping import (
+    count_column_values,
+    group_counts,
+    group_flag,
+    key_set_name,
+    stack,
+    top_n_groups,
+)
 from tallyline.operators.ranking import top_places
 from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.tables import read_table
@@ -23,7 +30,7 @@ def top_values_per_column(
 
     Ties go to the smaller value in the column's own type, so ids compare as numbers.
     """
-    counts = count_key_sets(read_table(spark, data_dir, "usage_events"), [[column] for column in columns])
+    counts = count_column_values(read_table(spark, data_dir, "usage_events"), columns)
     top = top_places(counts.dropna("all", subset=list(columns)), ["key_set"], [F.desc("key_rows"), *columns], n)
     return top.select(
         key_set_name(columns).alias("column_name"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.usage import event_date
-from tallyline.operators.copies import count_on_both_sides, rows_missing_from
+from tallyline.operators.copies import count_on_both_sides, distinct_rows, rows_missing_from
 from tallyline.operators.joins import FILTER_CAPACITY, sift
 from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.plans.report.questions import location_device_counts
@@ -41,7 +41,10 @@ def add_new_events(history: VersionedTable, events: DataFrame) -> Folders:
     Only the dates that ``events`` touch are read, and no stored file is rewritten. Returns the new folders.
     """
     incoming = events.select(*EVENT_COLUMNS, event_date())
-    new = rows_missing_from(_possible_copies(history, incoming), incoming) if history.exists() else incoming.distinct()
+    if history.exists():
+        new = rows_missing_from(_possible_copies(history, incoming), incoming)
+    else:
+        new = distinct_rows(incoming)
     # Few files per date. Unlike a repartition, a rebalance spreads a very large date over many tasks.
     added = history.draft(new.hint("rebalance", "event_date"))
     history.append(added)

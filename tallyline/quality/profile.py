@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tallyline.functions.text import as_text
-from tallyline.operators.grouping import count_key_sets
+from tallyline.operators.grouping import count_column_values
 from tallyline.quality import checks
 from tallyline.quality.checks import Check, Suite
 
@@ -16,7 +16,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     Each column is read once, to count its values, and the figures are taken from those counts.
     """
     aliases = [f"_column{at}" for at in range(len(df.columns))]
-    counts = count_key_sets(df.toDF(*aliases), [[alias] for alias in aliases])
+    counts = count_column_values(df.toDF(*aliases), aliases)
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("key_rows"))), F.lit(0))

@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 
 import pytest
@@ -140,6 +141,12 @@ def test_suites_share_their_scans(spark, tiny_dir):
     assert plan_of(validate(events, on_schema, on_rows, on_keys, on_rows)).count("FileScan") == 2
 
 
+def test_a_profile_reads_each_column_once(spark, tiny_dir):
+    events = spark.read.parquet(f"{tiny_dir}/usage_events.parquet")
+    columns_read = re.findall(r"ReadSchema: struct<(.*?)>", plan_of(profile_columns(events)))
+    assert columns_read == [f"{name}:{kind}" for name, kind in events.dtypes]
+
+
 def test_few_row_checks_share_the_pass_of_a_uniqueness_check(spark, tiny_dir):
     counts = spark.read.parquet(f"{tiny_dir}/usage_events.parquet").groupBy("location_id").count()
     suite = [checks.unique("location_id"), checks.between("count", 5), checks.row_count_equals(3)]

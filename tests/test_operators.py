@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.rows import content_fingerprint
 from tallyline.operators import joins, periods
 from tallyline.operators.components import connected_components
-from tallyline.operators.grouping import count_key_sets
+from tallyline.operators.copies import distinct_rows
+from tallyline.operators.grouping import count_key_sets, times_first
 from tallyline.operators.joins import look_up, sift
 from tallyline.operators.ranking import top_places
 from tallyline.operators.skew import SLICE, HotKeys
@@ -101,6 +102,13 @@ def test_key_sets_tell_a_null_key_from_another_set(spark):
         count_key_sets(df, [["a", "b"], ["b", "a"]])
 
 
+def test_times_lead_the_grouping_keys_without_changing_the_result(spark):
+    df = frame(spark, [(1, "a", None)] * 2, "id int, name string, at timestamp")
+    assert times_first(df, df.columns) == ["at", "id", "name"]
+    assert "hashpartitioning(at#" in plan_of(distinct_rows(df))
+    assert rows_of(distinct_rows(df)) == [(1, "a", None)]
+
+
 def test_a_fingerprint_ignores_order_but_nothing_else(spark):
     def fingerprint(*rows):
         return frame(spark, rows, "a int, b int").agg(content_fingerprint(["a", "b"])).first()[0]
