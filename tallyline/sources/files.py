@@ -63,10 +63,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing the content of an older one."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing the content of an older one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
@@ -78,3 +83,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     if file_system.exists(location) or not file_system.rename(_locate(spark, draft_path)[1], location):
         raise FileExistsError(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, with the scheme of the file system that Spark resolves it on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
