@@ -57,7 +57,8 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescape(formatted.substr(span.start + 1, span.length))), "")
+    texts = F.transform(loss_spans, lambda span: unescape(formatted.substr(span.start + 1, span.length)))
+    return F.array_join(texts, "")
 
 
 def escape(text: Column) -> Column:

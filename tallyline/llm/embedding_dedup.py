@@ -65,7 +65,8 @@ def near_duplicate_vectors(
     signed = rows.select("*", F.inline(F.array(sign("vector"))))
     keys = F.transform("signatures", lambda signature, table: F.xxhash64("space", table, signature))
     fingerprint = F.concat("digest", F.col("space").cast("binary"))
-    stored = materialize(signed.withColumns({"row": F.monotonically_increasing_id(), "fingerprint": fingerprint}).drop("digest"))
+    numbered = signed.withColumns({"row": F.monotonically_increasing_id(), "fingerprint": fingerprint})
+    stored = materialize(numbered.drop("digest"))
 
     similarity = Similarity(keys, F.size("vector"), Fraction(1), ("space", "vector"), partial(_are_close, threshold))
     groups = link_groups(stored, similarity, block_rows)

@@ -53,7 +53,7 @@ class ClassModels:
         tokens = tokens.sort_by([("level", "ascending"), ("spelling", "ascending")]).combine_chunks()
         self._level_starts = np.searchsorted(tokens["level"].to_numpy(), np.arange(WORD_LEVEL + 2))
         self._spellings = tokens["spelling"].chunk(0)
-        self._smoothing = smoothing
+        self.n_tokens, self._smoothing = len(tokens), smoothing
         token_leans = self._estimate_tokens(_class_counts(tokens))
         self._estimate_bigrams(bigrams, tokens["followers"].to_numpy(), token_leans)
 
@@ -69,7 +69,7 @@ class ClassModels:
     def probabilities(self, histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """P(token | history), with a column for each class."""
         # A bigram that is not listed is found at -1, where the counts are 0.
-        counts = self._bigram_counts.take(self._bigrams.get_indexer(histories * len(self._freed) + tokens), axis=0)
+        counts = self._bigram_counts.take(self._bigrams.get_indexer(histories * self.n_tokens + tokens), axis=0)
         counts += self._freed.take(histories)[:, None] * self._backoff.take(tokens, axis=0)
         return counts / self._totals.take(histories, axis=0)
 
@@ -109,9 +109,9 @@ class ClassModels:
         discounted, class_sizes = counts.sum(axis=1) - self._smoothing.discount, counts.sum(axis=0) + 1
         class_counts = self._split(discounted, self._proven_leans(counts, class_sizes, token_leans[words]), class_sizes)
 
-        freed = np.maximum(followers, 1) - np.bincount(histories, discounted, len(followers))
-        totals = [freed + np.bincount(histories, of_class, len(followers)) for of_class in class_counts.T]
-        self._bigrams = pd.Index(histories * len(followers) + words)
+        freed = np.maximum(followers, 1) - np.bincount(histories, discounted, self.n_tokens)
+        totals = [freed + np.bincount(histories, of_class, self.n_tokens) for of_class in class_counts.T]
+        self._bigrams = pd.Index(histories * self.n_tokens + words)
         self._bigram_counts = np.vstack([class_counts, [0, 0]], dtype=np.float32)
         self._freed, self._totals = freed.astype(np.float32), np.stack(totals, axis=1, dtype=np.float32)
 
@@ -123,7 +123,8 @@ class ClassModels:
             (np.maximum(count + z * z / 2 - reach, 1e-12), count + z * z / 2 + reach) for count in (ordinary, toxic)
         )
         usual_odds = class_sizes[1] / class_sizes[0]
-        return np.clip(inherited, *np.log(np.array([few_toxic / many_ordinary, many_toxic / few_ordinary]) / usual_odds))
+        least_odds, most_odds = few_toxic / many_ordinary, many_toxic / few_ordinary
+        return np.clip(inherited, np.log(least_odds / usual_odds), np.log(most_odds / usual_odds))
 
     def _split(self, shared_counts: np.ndarray, leans: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
         """Each class's part of the shared counts, scaled as if both classes had all the text."""

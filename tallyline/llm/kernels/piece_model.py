@@ -45,7 +45,8 @@ def parse_ranks(content: str) -> list[bytes]:
 
 def serialise_model(tokens: Sequence[bytes]) -> bytes:
     """The model file in which piece ``i`` is ``tokens[i]``. The obligatory unknown piece comes last."""
-    pieces = [_field(PIECE_TEXT, _spell(token)) + _field(PIECE_SCORE, -float(rank)) for rank, token in enumerate(tokens)]
+    scored = ((_spell(token), -float(rank)) for rank, token in enumerate(tokens))
+    pieces = [_field(PIECE_TEXT, text) + _field(PIECE_SCORE, score) for text, score in scored]
     pieces.append(_field(PIECE_TEXT, "<unk>") + _field(PIECE_TYPE, UNKNOWN_PIECE))
     switched_off = (ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES)
     normalizer = _field(NORMALIZER_NAME, "identity") + b"".join(_field(option, False) for option in switched_off)
@@ -83,7 +84,8 @@ class PieceModel:
     @cached_property
     def _bytes_of_id(self) -> pa.Array:
         pieces = self._processor.id_to_piece(list(range(len(self._ranks))))
-        return pa.array([codecs.charmap_encode(piece, "ignore", CHARACTER_BYTES)[0] for piece in pieces], "large_binary")
+        unspelled = [codecs.charmap_encode(piece, "ignore", CHARACTER_BYTES)[0] for piece in pieces]
+        return pa.array(unspelled, pa.large_binary())
 
     @cached_property
     def _split(self) -> PreTokenizer:

@@ -56,7 +56,8 @@ def link_groups(rows: DataFrame, similarity: Similarity, block_rows: int = BLOCK
     """
     linkable = rows.where(F.col("fingerprint").isNotNull())
     first = F.min(F.struct(F.col("id").isNull().alias("is_unnamed"), "id", "row")).alias("first")
-    nodes = materialize(linkable.groupBy("fingerprint").agg(F.min("row").alias("node"), F.count("*").alias("copies"), first))
+    exact_copies = linkable.groupBy("fingerprint")
+    nodes = materialize(exact_copies.agg(F.min("row").alias("node"), F.count("*").alias("copies"), first))
     contents = linkable.withColumnRenamed("row", "node")
 
     keyed = contents.select("node", similarity.size.alias("size"), similarity.keys.alias("keys"))
@@ -133,6 +134,7 @@ def _describe_groups(nodes: DataFrame, found: DataFrame) -> DataFrame:
     components = connected_components(found.select("node", "neighbour"))
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     labelled = nodes.join(links, "node", "left").join(components, "node", "left")
-    members = materialize(labelled.select("fingerprint", "first", n_links, F.coalesce("component", "node").alias("group")))
+    group = F.coalesce("component", "node").alias("group")
+    members = materialize(labelled.select("fingerprint", "first", n_links, group))
     firsts = materialize(members.groupBy("group").agg(F.min("first").alias("first")))
     return materialize(look_up(members.drop("first"), firsts, ["group"]).drop("group"))

@@ -129,7 +129,9 @@ def _with_last_place(targets: DataFrame, sizes: DataFrame) -> DataFrame:
 
     inside = look_up(placed, last_stretches, ["key", "stretch"])
     places = with_words_before(inside.groupBy("key", "wanted", "place").agg(F.sum(size).alias("size")), "place")
-    last_taken = F.coalesce(F.max(F.when(before + size / 2 < wanted, F.col("place"))), F.try_subtract(F.min("place"), F.lit(1)))
+    # A document is taken if the fraction reaches beyond its middle.
+    before_stretch = F.try_subtract(F.min("place"), F.lit(1))
+    last_taken = F.coalesce(F.max(F.when(before + size / 2 < wanted, F.col("place"))), before_stretch)
     return targets.join(places.groupBy("key").agg(last_taken.alias("last_place")), "key", "left")
 
 

@@ -67,7 +67,10 @@ def labelled_sample(
 
 
 def train(
-    examples: DataFrame, smoothing: Smoothing = Smoothing(), max_tokens: int = MAX_TOKENS, max_bigrams: int = MAX_BIGRAMS
+    examples: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    max_tokens: int = MAX_TOKENS,
+    max_bigrams: int = MAX_BIGRAMS,
 ) -> ToxicityModel:
     """Fit the models to examples (text, toxic), keeping the most frequent ``max_tokens`` and ``max_bigrams``.
 

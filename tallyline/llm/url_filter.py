@@ -100,7 +100,8 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
         return []
 
     ranked = F.sort_array(F.collect_list(F.struct(F.col("hits") / F.col("uses"), "hits", "token")), asc=False)
-    items = F.array_compact(F.array_append(F.slice(ranked.token, 1, BASKET_TOKENS), F.when(F.col("blocked"), BLOCKED_ITEM)))
+    label = F.when(F.col("blocked"), BLOCKED_ITEM)
+    items = F.array_compact(F.array_append(F.slice(ranked.token, 1, BASKET_TOKENS), label))
     baskets = materialize(look_up(postings, telling, ["token"]).groupBy("url", "blocked").agg(items.alias("items")))
     mined = baskets.count()
     miner = FPGrowth(
@@ -114,7 +115,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
 def filter_urls(
     pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[MinedRule], url_column: str = "url"
 ) -> DataFrame:
-    """``apply_list``, with a ``verdict`` for every row, and the best ``mined_rule`` that matches with its ``confidence``.
+    """``apply_list``, with a ``verdict`` for every row, and the best matching ``mined_rule`` and its ``confidence``.
 
     Where no listed rule fits, a URL is blocked if it matches a mined rule, and allowed otherwise; so a null URL is
     allowed. Every row is judged by itself, without a shuffle, and an empty table stays empty.
