@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
-Each stage takes the session, the documents and the data folder. All but the last return the columns that they were given.
+Each stage takes the session, the documents and the data folder. All but the last return the columns of their input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
