@@ -11,30 +11,37 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.rows import named
 from tallyline.llm.columns import other_columns, whole_text, with_fields
-from tallyline.llm.kernels.arrays import flat_items, list_runs, slices_by_size
+from tallyline.llm.kernels.arrays import binary_runs, flat_items, list_runs, slices_by_size
 from tallyline.llm.kernels.piece_model import load_model
 from tallyline.llm.workers import read_vocabulary, supply_library, text_function
 
 IDS_PER_SLICE = 1 << 19
 
 
-def encode(docs: DataFrame, ranks: str, text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: str, text_column: str = "text", packed: bool = False, with_decoded: bool = False
+) -> DataFrame:
     """Add the ``ids`` of each whole text by the rank file ``ranks``, and their number ``n_tokens``.
 
     Each pre-token is encoded by itself, and there are no special tokens. Null and empty texts have no ids.
+    ``ids`` is an array or, if ``packed``, the bytes of little-endian 32-bit integers. ``with_decoded`` adds what
+    ``decode`` would in the same pass, which takes one Python worker per task instead of two.
     """
     spark = docs.sparkSession
     rank_file = spark.sparkContext.broadcast(read_vocabulary(spark, ranks))
 
     def to_ids(texts: pa.Array) -> dict:
-        ids, offsets = load_model(rank_file.value).encode(texts)
-        return {"ids": list_runs(ids, offsets), "n_tokens": np.diff(offsets)}
+        model = load_model(rank_file.value)
+        ids, offsets = model.encode(texts)
+        encoded = {"ids": (binary_runs if packed else list_runs)(ids, offsets), "n_tokens": np.diff(offsets)}
+        return encoded | {"decoded": model.decode(ids, offsets)} if with_decoded else encoded
 
-    return with_fields(docs, text_function(spark, to_ids, "ids array<int>, n_tokens long")(whole_text(text_column)))
+    fields = f"ids {'binary' if packed else 'array<int>'}, n_tokens long" + ", decoded binary" * with_decoded
+    return with_fields(docs, text_function(spark, to_ids, fields)(whole_text(text_column)))
 
 
 def decode(encoded: DataFrame, ranks: str, ids_column: str = "ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for. Null ids give no bytes, and an unknown id is an error.
+    """Add ``decoded``, the bytes of an array of ids. Null ids give no bytes, and an unknown id is an error.
 
     The result is binary because a part of a text's ids may end in the middle of a character.
     """

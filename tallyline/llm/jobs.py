@@ -4,9 +4,6 @@ Each job takes ``(spark, data_dir)`` and reports on every row of its table. Bulk
 formatted texts, are given as digests, which two runs or two implementations can be compared by.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +11,6 @@ from tallyline.llm import byte_bpe, chat, toxicity, url_filter
 from tallyline.llm.columns import whole_text
 from tallyline.llm.embedding_dedup import near_duplicate_vectors
 from tallyline.llm.jaccard_join import similar_documents
-from tallyline.llm.kernels.arrays import binary_runs, flat_items
 from tallyline.llm.line_quality import clean_lines
 from tallyline.llm.mixing import Mix, weights_in_turn
 from tallyline.llm.token_counts import count_tokens
@@ -71,9 +67,9 @@ def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str = RANK_FILE) -> DataFrame:
     """Encode each document with byte-level BPE, decode it again, and give the digests of both results."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    ids_sha256 = F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256")
-    return decoded.select("doc_id", "n_tokens", ids_sha256, F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_bpe.encode(docs, ranks, packed=True, with_decoded=True)
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = toxicity.MAX_EXAMPLES) -> DataFrame:
@@ -130,9 +126,3 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_lines(turn: Column) -> Column:
     return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
-
-
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_items(lists)
-    packed = binary_runs(ids.astype("<i4", copy=False), offsets)
-    return pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in packed], pa.string())
