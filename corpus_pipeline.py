@@ -53,9 +53,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null text is empty. These results replace columns of the same names.
     """
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, jobs.RANK_FILE), jobs.RANK_FILE)
+    coded = byte_bpe.encode(docs, jobs.RANK_FILE, with_decoded=True)
     round_trip = F.col("decoded") == whole_text("text").cast("binary")
-    return decoded.withColumn("round_trip", round_trip).drop("text", "decoded")
+    return coded.withColumn("round_trip", round_trip).drop("text", "decoded")
 
 
 STAGES = [
