@@ -1,10 +1,10 @@
 """All jobs that take ``(spark, data_dir)``, by the name under which the command line runs them."""
 
 from tallyline.plans.audits import drift, foreign_keys, profiles, stored_suites, table_checks, volumes
-from tallyline.plans.insights import adoption, conversion, linked, locations, segments
+from tallyline.plans.insights import adoption, conversion, linked, locations, segments, sessions
 from tallyline.plans.intake import cleaning, deliveries, export, monitoring, upserts
-from tallyline.plans.report import gated, job, questions, requests, summary, validation, variations
-from tallyline.plans.storage import history, layout
+from tallyline.plans.report import gated, job, nightly, questions, requests, summary, validation, variations
+from tallyline.plans.storage import erasure, history, layout
 from tallyline.streaming import aggregates, daily_top, ingest
 
 JOBS = {
@@ -13,6 +13,7 @@ JOBS = {
         gated.gated_report_job,
         job.usage_report_job,
         job.validated_report_job,
+        nightly.nightly_report_job,
         questions.load_usage_events,
         questions.top_locations,
         questions.timesheets_active_first_week,
@@ -26,6 +27,7 @@ JOBS = {
         validation.validate_first_week_flags,
         validation.validate_location_device_counts,
         validation.revalidate_new_data,
+        validation.validate_files_with_saved_suites,
         variations.top_values_per_column,
         variations.area_first_week_flags,
         variations.frequent_action_counts,
@@ -41,6 +43,7 @@ JOBS = {
         stored_suites.load_stored_suites,
         stored_suites.run_stored_suites,
         stored_suites.report_suite_failures,
+        stored_suites.explain_failed_checks,
         table_checks.check_export_schema,
         table_checks.check_not_null,
         table_checks.check_between,
@@ -64,14 +67,17 @@ JOBS = {
         history.write_events_by_date,
         history.month_report_from_partitions,
         history.merge_feed_into_history,
+        erasure.purge_erased_companies,
         layout.compare_partition_keys,
         layout.recompress_events,
         adoption.timesheets_active_after_signup,
         adoption.monthly_first_week_adoption,
         adoption.first_week_local_time,
+        adoption.signup_cohort_retention,
         adoption.approx_monthly_active_users,
         conversion.predict_conversion,
         linked.linked_locations,
+        sessions.user_sessions,
         locations.top_locations_per_company,
         locations.monthly_top_locations,
         locations.top_locations_device_mix,

@@ -10,12 +10,10 @@ from tallyline.catalog import JOBS
 from tallyline.operators.compaction import TARGET_FILE_BYTES, compact, files_per_date
 from tallyline.plans.report.job import launch_report
 from tallyline.plans.report.questions import TOP_N
-from tallyline.quality.documents import load_suites
-from tallyline.quality.runner import validate
-from tallyline.quality.verdicts import announce
+from tallyline.quality.documents import load_suite_files, suite_path
+from tallyline.quality.stored import validate_location
 from tallyline.session import ANONYMOUS_S3_SETTINGS, DEFAULT_APP_NAME, open_session, read_settings
-from tallyline.sources.tables import read_location
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.outputs import OutputTable
 
 SHOWN_ROWS = 50
 
@@ -41,26 +39,22 @@ def _report(options: argparse.Namespace) -> None:
 
 def _validate(options: argparse.Namespace) -> int:
     """Check a Parquet table against saved suites; the exit status is 1 if a check fails."""
+    if options.task and not options.suite_dir or not (options.task or options.suite):
+        raise SystemExit("name the suites with --suite, or with --suite-dir and --task")
+    paths = {task: suite_path(options.suite_dir, task) for task in options.task}
+    paths.update(zip(options.suite, options.suite))
     spark = open_session(**_session_options(options))
-    suites = load_suites(spark, options.suite_dir, options.task)
-    outcomes = validate(read_location(spark, options.input), *suites.values(), by=options.by)
-    return 1 if announce(outcomes, suites, options.by) else 0
+    outcomes = validate_location(spark, options.input, *load_suite_files(spark, paths).values(), by=options.by)
+    return 0 if outcomes.where("NOT success").isEmpty() else 1
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small files of a date-partitioned table that a job has written."""
-    table = VersionedTable.open(open_session(**_session_options(options)), options.table)
+    """Merge the small files of a date-partitioned Parquet table."""
+    table = OutputTable.open(open_session(**_session_options(options)), options.table)
     compact(table, options.target_bytes)
     files_per_date(table).orderBy("date", ascending=False).show(SHOWN_ROWS)
 
 
-def _folders(options: argparse.Namespace) -> None:
-    """Print the Parquet folders that make up a table that a job has written, or those that it no longer uses."""
-    table = VersionedTable.open(open_session(**_session_options(options)), options.table)
-    for folder in table.unused_folders() if options.unused else table.folders():
-        print(folder)
-
-
 def _run(options: argparse.Namespace) -> None:
     """Run a job on the tables in a data folder, and show or store its result."""
     job = JOBS[options.job]
@@ -105,18 +99,15 @@ def _parser() -> argparse.ArgumentParser:
 
     check = add_command("validate", _validate)
     check.add_argument("input", help="a Parquet file, folder or object-store address")
-    check.add_argument("--suite-dir", required=True)
-    check.add_argument("--task", action="append", required=True, help="use expectation_TASK.json; may be repeated")
+    check.add_argument("--suite", action="append", default=[], metavar="FILE", help="a suite file; may be repeated")
+    check.add_argument("--suite-dir", help="the folder with the suites of --task")
+    check.add_argument("--task", action="append", default=[], help="use expectation_TASK.json; may be repeated")
     check.add_argument("--by", action="append", default=[], metavar="COLUMN", help="judge each value's rows separately")
 
     compaction = add_command("compact", _compact)
     compaction.add_argument("table")
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
-    folders = add_command("folders", _folders)
-    folders.add_argument("table")
-    folders.add_argument("--unused", action="store_true", help="superseded and abandoned writes, which may be expired")
-
     run = add_command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("data_dir", help="the folder that holds usage_events.parquet and the other tables")

@@ -31,6 +31,11 @@ def is_first_week_timesheets() -> Column:
     return is_timesheets() & first_week_of_month(utc_date("created_at"))
 
 
+def is_local_first_week_timesheets() -> Column:
+    """``is_first_week_timesheets`` by the day in the session's time zone."""
+    return is_timesheets() & first_week_of_month(F.col("created_at").try_cast("timestamp_ltz"))
+
+
 def delay_micros() -> Column:
     """How long a feed row took to arrive; negative if the device's clock ran ahead."""
     return micros_between("created_at", "received_at")

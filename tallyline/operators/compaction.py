@@ -1,5 +1,8 @@
 """Rewriting the small files of a date-partitioned table as few large ones."""
 
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -7,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.rows import content_fingerprint
 from tallyline.operators.copies import count_on_both_sides
-from tallyline.sources.tables import data_files, literal_rows
-from tallyline.sources.versioned import NULL_PARTITION, Dates, VersionedTable
+from tallyline.sources.outputs import Dates, OutputTable, date_of
+from tallyline.sources.tables import literal_rows
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Neighbouring rows of a small file stay together in runs of 2 ** 10, which keeps them compressible.
@@ -19,37 +22,49 @@ class ContentChanged(Exception):
     """Rewritten files do not hold the rows of the files that they were made from."""
 
 
-def files_per_date(table: VersionedTable, dates: Dates | None = None) -> DataFrame:
-    """The number of ``files`` and their ``bytes`` for each ``date`` (as text) of a partitioned table."""
-    date = F.nullif(F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1), F.lit(NULL_PARTITION))
-    listing = data_files(table.spark, table.folders(dates))
-    return listing.groupBy(date.alias("date")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+def undersized(sizes: Mapping[str, int], target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Those of the files that have less than half the target size."""
+    return {name: size for name, size in sizes.items() if 2 * size < target_file_bytes}
 
 
-def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES, dates: Dates | None = None) -> None:
-    """Rewrite the dates that have at least twice the files that their size calls for, all in one Spark job.
+def files_per_date(table: OutputTable) -> DataFrame:
+    """The number of ``files`` and their ``bytes`` for each ``date`` (as text) of a partitioned table, as of now."""
+    figures = [(date, len(sizes), sum(sizes.values())) for date, sizes in _by_date(table.file_sizes()).items()]
+    return literal_rows(table.spark, figures, "date string, files bigint, bytes bigint")
 
-    The new files replace the old in one step, and only after their row counts and content are found
-    equal. A run that stops before that leaves the table as it was.
+
+def compact(table: OutputTable, target_file_bytes: int = TARGET_FILE_BYTES, dates: Dates | None = None) -> None:
+    """Merge the ``undersized`` files of every date, all in one Spark job, and leave the others as they are.
+
+    The new files replace the old only after their row counts and content are found equal.
     """
     if target_file_bytes <= 0:
         raise ValueError(f"target_file_bytes must be positive, not {target_file_bytes}")
     if table.partition_by is None:
         raise ValueError(f"{table.path} is not partitioned")
-    sizes = files_per_date(table, dates).withColumn("wanted", F.ceil(F.col("bytes") / target_file_bytes))
-    # One row per calendar date.
-    wanted_files = dict(sizes.where(F.col("files") >= 2 * F.col("wanted")).select("date", "wanted").collect())
-    if wanted_files:
-        old_rows = table.read(wanted_files)
-        draft = table.draft(_one_task_per_file(old_rows, table.partition_by, wanted_files))
-        _confirm_same_content(old_rows, draft.read(), table.partition_by)
-        table.replace_partitions(draft)
-
-
-def compact_fragmented(table: VersionedTable, writes: int) -> None:
-    """Compact those dates of the last write whose rows are now spread over at least this many writes."""
-    if dates := table.fragmented_dates(writes) & table.last_written_dates():
-        compact(table, dates=dates)
+    small = _by_date(undersized(table.file_sizes(dates), target_file_bytes))
+    # A lone small file has nothing to be merged with.
+    mergeable = {date: sizes for date, sizes in small.items() if len(sizes) > 1}
+    if mergeable:
+        names = [name for sizes in mergeable.values() for name in sizes]
+        wanted_files = {date: math.ceil(sum(sizes.values()) / target_file_bytes) for date, sizes in mergeable.items()}
+        old_rows = table.read_files(names)
+        staged = table.stage(_one_task_per_file(old_rows, table.partition_by, wanted_files))
+        _confirm_same_content(old_rows, staged.read(), table.partition_by)
+        table.swap(staged, names)
+
+
+def compact_when_due(table: OutputTable, small_files: int, new_files: Collection[str] | None = None) -> None:
+    """For a table that grows batch by batch: compact the dates, of the new files or all, with this many small files."""
+    small = _by_date(undersized(table.file_sizes(None if new_files is None else set(map(date_of, new_files)))))
+    compact(table, dates=[date for date, sizes in small.items() if len(sizes) >= small_files])
+
+
+def _by_date(sizes: Mapping[str, int]) -> dict[str | None, dict[str, int]]:
+    grouped = defaultdict(dict)
+    for name, size in sizes.items():
+        grouped[date_of(name)][name] = size
+    return grouped
 
 
 def _one_task_per_file(rows: DataFrame, date_column: str, wanted_files: dict[str | None, int]) -> DataFrame:

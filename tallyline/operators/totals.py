@@ -1,51 +1,58 @@
-"""Stored aggregates that take in new rows without the old ones being read again."""
+"""Stored aggregates with one row per key, which take in new rows without the events behind them being read again."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyline.sources.versioned import Dates, VersionedTable
-
-MAX_PARTS = 16
+from tallyline.operators.compaction import TARGET_FILE_BYTES, undersized
+from tallyline.operators.joins import look_up
+from tallyline.sources.outputs import Dates, OutputTable, date_of
 
 
 class RunningTotals:
     """A table with one row per key, whose measures combine by sum, min, max, or, and the like.
 
-    A merge writes only its own rows, and reading combines them with the stored ones, so a batch costs
-    its own size rather than the table's. Once ``max_parts`` writes have piled up, in the table or in one
-    of its dates, they are rewritten as one.
+    Null is a key like any other. A merge rewrites only the files that hold one of its keys, and the small ones, so
+    that those do not pile up. Files cover ranges of keys, so a batch of neighbouring keys touches few of them.
     """
 
     def __init__(
         self,
-        table: VersionedTable,
+        table: OutputTable,
         keys: Sequence[str],
         combine: Mapping[str, Callable[[str], Column]],
-        max_parts: int = MAX_PARTS,
+        target_file_bytes: int = TARGET_FILE_BYTES // 8,
     ):
         self.table = table
         self.keys = keys
         self.combine = combine
-        self.max_parts = max_parts
-
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """The current row of every key, or of those on some dates. Null is a key like any other."""
-        return self._combined(self.table.read(dates))
+        self.target_file_bytes = target_file_bytes
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> Dates:
-        """Update the known keys and insert the new ones in one step, and tell which dates that touches.
+        """Update the known keys and insert the new ones, and tell which dates that concerns.
 
-        A ``batch`` number that was merged before changes nothing.
+        ``changes`` has one row per key. A ``batch`` number that was merged before changes nothing.
         """
-        draft = self.table.draft(self._clustered(changes.select(*self.keys, *self.combine)))
-        self.table.append(draft, batch)
-        if piled_up := self.table.fragmented_dates(self.max_parts):
-            self.table.replace_partitions(self._clustered(self.read(piled_up)))
-        return draft.dates
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.table.partition_by) if self.table.partition_by else rows
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*[combine(name).alias(name) for name, combine in self.combine.items()])
+        table, changes = self.table, changes.select(*self.keys, *self.combine)
+        staged = table.stage(changes.hint("rebalance", table.partition_by) if table.partition_by else changes)
+        dates = set(map(date_of, staged.names))
+        if not table.has_batch(batch):
+            if outgoing := self._files_to_rewrite(staged.read, dates):
+                both = table.read_files(outgoing).unionByName(staged.read()).repartitionByRange(*self.keys)
+                measures = [combine(name).alias(name) for name, combine in self.combine.items()]
+                table.swap(both.groupBy(*self.keys).agg(*measures), outgoing, batch)
+            else:
+                table.append(staged, batch)
+        table.discard(staged)
+        return dates
+
+    def _files_to_rewrite(self, read_changes: Callable[[], DataFrame], dates: Dates) -> list[str]:
+        sizes = self.table.file_sizes(dates)
+        names = list(undersized(sizes, self.target_file_bytes))
+        if large := sizes.keys() - names:
+            key = F.struct(*self.keys).alias("key")
+            stored = self.table.read_files(large).select(key, self.table.file_name().alias("file"))
+            touched = look_up(stored, read_changes().select(key), ["key"], "left_semi")
+            names += [row.file for row in touched.select("file").distinct().collect()]
+        return names

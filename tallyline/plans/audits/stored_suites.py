@@ -1,33 +1,37 @@
 """The suite store: a table of (task, target_table, suite_json) whose checks are taken up at run time."""
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyline.functions.rows import named
 from tallyline.operators.grouping import stack
-from tallyline.quality.checks import Suite
+from tallyline.quality.checks import BETWEEN, OF_TYPE, ROW_COUNT, Suite, type_names
 from tallyline.quality.documents import list_checks, parse_documents, to_suite
 from tallyline.quality.runner import fail_unrun, validate
 from tallyline.quality.verdicts import announce
 from tallyline.sources.files import child
-from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.outputs import OutputTable
+from tallyline.sources.tables import literal_rows, read_table
 from tallyline.sources.workspace import checkpoint, job_dir
 
 KNOWN_TARGETS = ("usage_events", "usage_feed", "usage_export", "deliveries")
 
+SuitesByTarget = dict[str | None, list[Suite]]
+
 
 def read_suite_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as (task, target_table, checks). Unreadable documents are printed and have null checks."""
-    store = checkpoint(parse_documents(read_table(spark, data_dir, "check_suites")))
+    store = parse_documents(read_table(spark, data_dir, "check_suites"))
     for row in store.where(F.col("checks").isNull()).select("task").toLocalIterator():
         print(f"{row.task}: unreadable")
     return store
 
 
-def suites_by_target(store: DataFrame, targets: Collection[str] = KNOWN_TARGETS) -> dict[str | None, list[Suite]]:
+def suites_by_target(store: DataFrame, targets: Collection[str] = KNOWN_TARGETS) -> SuitesByTarget:
     """The readable suites by table, those for unknown tables under None.
 
     Suites are the configuration from which the queries are built, so they have to leave the cluster.
@@ -38,9 +42,14 @@ def suites_by_target(store: DataFrame, targets: Collection[str] = KNOWN_TARGETS)
     return suites
 
 
-def run_suites(spark: SparkSession, data_dir: str, suites: dict[str | None, list[Suite]]) -> DataFrame:
+def read_targets(spark: SparkSession, data_dir: str, suites: SuitesByTarget) -> dict[str, DataFrame]:
+    """The known tables that the suites check."""
+    return {table: read_table(spark, data_dir, table) for table in suites if table is not None}
+
+
+def run_suites(spark: SparkSession, targets: Mapping[str, DataFrame], suites: SuitesByTarget) -> DataFrame:
     """The outcomes of ``suites_by_target``. All suites for one table share its scans."""
-    on_tables = [validate(read_table(spark, data_dir, table), *suites[table]) for table in suites if table is not None]
+    on_tables = [validate(rows, *suites[table]) for table, rows in targets.items()]
     return stack([*on_tables, fail_unrun(spark, *suites.get(None, ()))])
 
 
@@ -64,8 +73,9 @@ def load_stored_suites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stored_suites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stored suite on its table and record each check's outcome in the table ``outcomes``."""
-    outcomes = VersionedTable(spark, child(job_dir(spark, output_dir, "stored-suites"), "outcomes"))
-    outcomes.replace(run_suites(spark, data_dir, suites_by_target(read_suite_store(spark, data_dir))))
+    outcomes = OutputTable(spark, child(job_dir(spark, output_dir, "stored-suites"), "outcomes"))
+    suites = suites_by_target(read_suite_store(spark, data_dir))
+    outcomes.replace(run_suites(spark, read_targets(spark, data_dir, suites), suites))
     return outcomes.read()
 
 
@@ -73,9 +83,11 @@ def report_suite_failures(spark: SparkSession, data_dir: str, raise_on_failure:
     """Give each stored suite a verdict (passed, failed or unreadable) and name its failed checks."""
     store = read_suite_store(spark, data_dir)
     suites = suites_by_target(store)
-    outcomes = checkpoint(run_suites(spark, data_dir, suites))
-    tasks = sorted(suite.task for same_target in suites.values() for suite in same_target)
-    announce(outcomes, tasks, raise_on_failure=raise_on_failure)
+    targets = read_targets(spark, data_dir, suites)
+    outcomes = checkpoint(run_suites(spark, targets, suites))
+    schemas = _schemas_by_suite(targets, suites)
+    details = {key: text for suite, schema in schemas.items() for key, text in suite.explain(schema).items()}
+    announce(outcomes, sorted(suite.task for suite in schemas), raise_on_failure=raise_on_failure, details=details)
 
     failed = outcomes.where(~F.col("success")).groupBy("task").agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
     verdict = F.when(F.col("checks").isNull(), "unreadable").when(F.col("seqs").isNull(), "passed").otherwise("failed")
@@ -87,3 +99,57 @@ def report_suite_failures(spark: SparkSession, data_dir: str, raise_on_failure:
         F.coalesce(F.array_size("seqs"), F.lit(0)).alias("failed_checks"),
         F.concat_ws(",", F.col("seqs").cast("array<string>")).alias("failed_seqs"),
     )
+
+
+def explain_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each failed check of the stored suites in full: what it demanded, and what was found instead."""
+    store = read_suite_store(spark, data_dir)
+    suites = suites_by_target(store)
+    targets = read_targets(spark, data_dir, suites)
+    findings = [
+        (suite.task, seq, schema is not None and check.can_run(schema), type_names(schema or ()).get(check.column))
+        for suite, schema in _schemas_by_suite(targets, suites).items()
+        for seq, check in enumerate(suite.checks)
+    ]
+    from_schemas = literal_rows(spark, findings, "task string, seq int, can_run boolean, found_type string")
+    failed = checkpoint(
+        run_suites(spark, targets, suites)
+        .where(~F.col("success"))
+        .join(list_checks(store).drop("expectation_type", "target"), ["task", "seq"])
+        .join(from_schemas, ["task", "seq"])
+    )
+
+    def only_for(kind: str, *names: str) -> list[Column]:
+        return [F.when(_runs_as(kind), F.col(name)).alias(name) for name in names]
+
+    found = failed.join(_extremes(failed, targets), ["target_table", "column"], "left")
+    explained = found.withColumnRenamed("type_name", "expected_type").select(
+        *["task", "seq", "expectation_type", "target", "element_count", "unexpected_count", "can_run"],
+        *only_for(OF_TYPE, "expected_type", "found_type"),
+        *only_for(ROW_COUNT, "expected_rows"),
+        *only_for(BETWEEN, "min_value", "max_value", "strict_min", "strict_max", "found_min", "found_max"),
+    )
+    explained = checkpoint(explained)
+    for failure in explained.orderBy("task", "seq").toLocalIterator():
+        print(", ".join(f"{name}={value}" for name, value in failure.asDict().items() if value is not None))
+    return explained
+
+
+def _schemas_by_suite(targets: Mapping[str, DataFrame], suites: SuitesByTarget) -> dict[Suite, StructType | None]:
+    return {suite: table and targets[table].schema for table in suites for suite in suites[table]}
+
+
+def _runs_as(kind: str) -> Column:
+    return F.col("can_run") & (F.col("expectation_type") == kind)
+
+
+def _extremes(failed: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """The smallest and largest value of each column that fails a range check, in one scan per table."""
+    schema = "target_table string, column string, found_min double, found_max double"
+    parts = [literal_rows(failed.sparkSession, [], schema)]
+    out_of_range = failed.where(_runs_as(BETWEEN)).groupBy("target_table").agg(F.collect_set("column"))
+    for table, columns in out_of_range.collect():
+        ends = [F.struct(F.lit(name), *[end(named(name)).cast("double") for end in (F.min, F.max)]) for name in columns]
+        per_column = targets[table].agg(F.array(*ends).alias("ends")).select(F.lit(table), F.inline("ends"))
+        parts.append(per_column.toDF(*parts[0].columns))
+    return stack(parts)

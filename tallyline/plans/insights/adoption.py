@@ -1,4 +1,4 @@
-"""Who uses the product: other readings of the first-week question, and active users."""
+"""Who uses the product: other readings of the first-week question, active users and retention."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,10 +7,12 @@ from tallyline.functions import time
 from tallyline.functions.rows import all_present
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.usage import is_first_week_timesheets, is_timesheets
-from tallyline.operators.grouping import ever, group_flag
+from tallyline.operators.grouping import ever, group_counts, group_flag
 from tallyline.operators.joins import fits_broadcast, look_up, sift
-from tallyline.operators.sketches import HLL_PRECISION
+from tallyline.operators.sketches import HLL_PRECISION, MANY_SKETCHES_SETTINGS
+from tallyline.session import default_settings
 from tallyline.sources.tables import read_table
+from tallyline.sources.workspace import checkpoint
 
 TRIAL_WEEK_MICROS = 168 * time.MICROS_PER_HOUR
 
@@ -81,9 +83,40 @@ def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
     )
     month_and_all = F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all"))
     per_period = sketches.withColumn("period_name", F.explode(month_and_all))
-    return per_period.groupBy(fold_spelling("product_area").alias("area"), "period_name").agg(
+    estimates = per_period.groupBy(fold_spelling("product_area").alias("area"), "period_name").agg(
         F.sum("events").alias("total_events"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
     )
+    with default_settings(spark, MANY_SKETCHES_SETTINGS):
+        return checkpoint(estimates)
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new companies week by week, those that used Timesheets in their first week apart.
+
+    A company's weeks count from its sign-up. A calendar week overlaps only two of them, so its first and last
+    event tell in which the company was active, and the events are reduced to those before they are joined.
+    """
+    events = read_table(spark, data_dir, "usage_events").where(all_present(["company_id", "created_at"]))
+    calendar_week = time.floor_divide(time.epoch_micros("created_at"), TRIAL_WEEK_MICROS)
+    spans = events.groupBy("company_id", calendar_week, is_timesheets().alias("is_timesheets")).agg(
+        F.array(F.min("created_at"), F.max("created_at")).alias("ends")
+    )
+    signups = read_table(spark, data_dir, "companies").where(all_present(["signed_up_at"]))
+    moments = signups.join(spans, "company_id", "left").withColumn("moment", F.explode_outer("ends"))
+    week = time.floor_divide(time.micros_between("signed_up_at", "moment"), TRIAL_WEEK_MICROS).cast("int")
+    companies = moments.groupBy("company_id", time.utc_month("signed_up_at").alias("signup_month")).agg(
+        ever(F.col("is_timesheets") & (week == 0)).alias("timesheets_active"),
+        F.collect_set(F.when(week >= 0, week)).alias("weeks"),
+    )
+
+    # Every company is also counted in a week without a number, which gives its cohort's size.
+    cohort = ["signup_month", "timesheets_active"]
+    weeks = companies.select(*cohort, F.explode(F.array_append("weeks", F.lit(None).cast("int"))).alias("week_no"))
+    active, size = F.col("active_companies"), F.max("active_companies").over(Window.partitionBy(*cohort))
+    sized = group_counts(weeks, weeks.columns, "active_companies").select(
+        *weeks.columns, size.alias("cohort_companies"), active, (active / size).alias("retention_rate")
+    )
+    return sized.where(F.col("week_no").isNotNull())
 
 
 def _near_signup(events: DataFrame, signups: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from tallyline.functions.rows import names_that_hold
 from tallyline.functions.usage import is_bad_event, row_rules
 from tallyline.operators.copies import keep_first
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir, side_by_side
 
 
@@ -30,8 +30,8 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = job_dir(spark, output_dir, "quarantine")
     feed = read_table(spark, data_dir, "usage_feed")
-    accepted = VersionedTable(spark, child(output_dir, "accepted"))
-    quarantine = VersionedTable(spark, child(output_dir, "quarantine"))
+    accepted = OutputTable(spark, child(output_dir, "accepted"))
+    quarantine = OutputTable(spark, child(output_dir, "quarantine"))
     side_by_side(spark, lambda: accepted.replace(good_rows(feed)), lambda: quarantine.replace(bad_rows(feed)))
     return quarantine.read().select("record_id", "delivery_id", *EVENT_COLUMNS, "reasons")
 

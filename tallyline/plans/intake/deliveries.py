@@ -3,7 +3,7 @@
 The feed is always aggregated per delivery before it meets the notes, so one huge delivery skews no join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.rows import content_fingerprint
@@ -12,16 +12,16 @@ from tallyline.operators.copies import keep_first
 from tallyline.operators.grouping import group_counts
 from tallyline.operators.joins import fits_broadcast, look_up, sift
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir, materialize, side_by_side
 
 
 def judge_deliveries(feed: DataFrame, notes: DataFrame) -> DataFrame:
-    """(delivery_id, total_rows, bad_rows, outcome): the first fault of each delivery, or 'published'."""
+    """Each delivery's row counts, a fingerprint of its ``records``, and its ``outcome``: a fault, or 'published'."""
     sizes = feed.groupBy("delivery_id").agg(
-        F.count("*").alias("total_rows"), F.count_if(is_bad_event()).alias("bad_rows")
+        F.count("*").alias("total_rows"), F.count_if(is_bad_event()).alias("bad_rows"), _records().alias("records")
     )
     outcome = (
         F.when(F.col("declared_rows").isNull(), "undeclared")
@@ -32,11 +32,12 @@ def judge_deliveries(feed: DataFrame, notes: DataFrame) -> DataFrame:
     return sizes.join(notes, "delivery_id", "left").select(*sizes.columns, outcome.alias("outcome"))
 
 
-def publish_deliveries(feed: DataFrame, notes: DataFrame, published: VersionedTable, held: VersionedTable) -> DataFrame:
-    """Add the sound deliveries to ``published``, put the others in ``held``, and return the verdicts.
+def publish_deliveries(feed: DataFrame, notes: DataFrame, published: OutputTable, held: OutputTable) -> DataFrame:
+    """Put the sound deliveries of ``feed`` in ``published`` and its others in ``held``, and return the verdicts.
 
-    A delivery that an earlier run published is not published again. One that an earlier run held stays
-    held until it is in a feed again and passes.
+    The feed holds all rows of each delivery that it names, and its verdict replaces that of an earlier run. So a
+    published delivery stays as it is while it passes with the same records, and is withdrawn otherwise. Deliveries
+    that the feed does not name stay where they are.
     """
     verdicts = materialize(judge_deliveries(feed, notes))
     passed = F.col("outcome") == "published"
@@ -46,20 +47,28 @@ def publish_deliveries(feed: DataFrame, notes: DataFrame, published: VersionedTa
         candidates = feed if fits_broadcast(outcomes) else sift(feed, outcomes.select("delivery_id"))
         return look_up(candidates, outcomes, ["delivery_id"]).select(*feed.columns, "outcome")
 
-    to_publish = verdicts.where(passed)
-    if published.exists():
-        # The range lets the scan skip the published files of older deliveries.
-        in_range = F.col("delivery_id").between(*to_publish.agg(F.min("delivery_id"), F.max("delivery_id")).first())
-        published_before = published.read().where(in_range).select("delivery_id").distinct()
-        to_publish = to_publish.join(published_before, "delivery_id", "left_anti")
-    to_hold = rows_of(verdicts.where(~passed))
-    if held.exists():
-        still_held = look_up(held.read(), verdicts.select("delivery_id"), ["delivery_id"], "left_anti")
-        to_hold = to_hold.unionByName(still_held)
-    side_by_side(
-        feed.sparkSession, lambda: published.append(rows_of(to_publish).drop("outcome")), lambda: held.replace(to_hold)
-    )
-    return verdicts
+    def publish() -> None:
+        if not published.exists():
+            published.append(rows_of(verdicts.where(passed)).drop("outcome"))
+            return
+        stands = passed & (F.col("records") == F.col("published_records"))
+        earlier = materialize(verdicts.join(_published_before(published, verdicts), "delivery_id"))
+        withdrawn = materialize(earlier.where(~stands).select("delivery_id", F.explode("files").alias("file")))
+        outgoing = [row.file for row in withdrawn.select("file").distinct().collect()]
+        new = materialize(verdicts.where(passed).join(earlier.where(stands), "delivery_id", "left_anti"))
+        if outgoing or not new.isEmpty():
+            staying = look_up(published.read_files(outgoing), withdrawn, ["delivery_id"], "left_anti")
+            published.swap(rows_of(new).drop("outcome").unionByName(staying), outgoing)
+
+    def hold() -> None:
+        to_hold = rows_of(verdicts.where(~passed))
+        if held.exists():
+            still_held = look_up(held.read(), verdicts.select("delivery_id"), ["delivery_id"], "left_anti")
+            to_hold = to_hold.unionByName(still_held)
+        held.replace(to_hold)
+
+    side_by_side(feed.sparkSession, publish, hold)
+    return verdicts.drop("records")
 
 
 def publish_valid_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,8 +80,8 @@ def publish_valid_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     return publish_deliveries(
         read_table(spark, data_dir, "usage_feed"),
         read_table(spark, data_dir, "deliveries"),
-        VersionedTable(spark, child(output_dir, "published")),
-        VersionedTable(spark, child(output_dir, "held")),
+        OutputTable(spark, child(output_dir, "published")),
+        OutputTable(spark, child(output_dir, "held")),
     )
 
 
@@ -106,3 +115,15 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = firsts.withColumnsRenamed({name: f"original_{name}" for name in ("delivery_id", "received_at")})
     resent = look_up(signed, originals, list(signature)).where(F.col("delivery_id") != F.col("original_delivery_id"))
     return resent.select("delivery_id", "received_at", "total_rows", "original_delivery_id", "original_received_at")
+
+
+def _records() -> Column:
+    return content_fingerprint(["record_id"])
+
+
+def _published_before(published: OutputTable, verdicts: DataFrame) -> DataFrame:
+    """The ``published_records`` and ``files`` of deliveries. The range of ids lets the scan skip older files."""
+    in_range = F.col("delivery_id").between(*verdicts.agg(F.min("delivery_id"), F.max("delivery_id")).first())
+    stored = published.read().where(in_range).withColumn("file", published.file_name())
+    figures = _records().alias("published_records"), F.collect_set("file").alias("files")
+    return stored.groupBy("delivery_id").agg(*figures)

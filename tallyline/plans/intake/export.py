@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.rows import names_that_hold
 from tallyline.functions.text import blank_to_null, parse_int, parse_utc_timestamp
 from tallyline.plans.report.suites import INPUT_TASK, report_suites
-from tallyline.quality.runner import validate
-from tallyline.quality.verdicts import announce
+from tallyline.quality.verdicts import validate_and_announce
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir, side_by_side
 
 
@@ -35,14 +34,14 @@ def conform_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = job_dir(spark, output_dir, "export")
     export = read_table(spark, data_dir, "usage_export")
-    accepted = VersionedTable(spark, child(output_dir, "accepted"))
-    rejected = VersionedTable(spark, child(output_dir, "rejected"))
-    accepted_draft, rejected_draft = side_by_side(
-        spark, lambda: accepted.draft(accepted_lines(export)), lambda: rejected.draft(rejected_lines(export))
+    accepted = OutputTable(spark, child(output_dir, "accepted"))
+    rejected = OutputTable(spark, child(output_dir, "rejected"))
+    staged_accepted, staged_rejected = side_by_side(
+        spark, lambda: accepted.stage(accepted_lines(export)), lambda: rejected.stage(rejected_lines(export))
     )
-    announce(validate(accepted_draft.read(), report_suites()[INPUT_TASK]), [INPUT_TASK], raise_on_failure=True)
-    rejected.replace(rejected_draft)
-    accepted.replace(accepted_draft)
+    validate_and_announce(staged_accepted.read(), report_suites()[INPUT_TASK], raise_on_failure=True)
+    rejected.replace(staged_rejected)
+    accepted.replace(staged_accepted)
     return accepted.read()
 
 

@@ -10,32 +10,43 @@ from tallyline.operators.grouping import ever
 from tallyline.operators.joins import look_up
 from tallyline.operators.totals import RunningTotals
 from tallyline.plans.report.questions import FIRST_WEEK_FLAG
-from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable
+from tallyline.sources.tables import literal_rows, read_table
 from tallyline.sources.workspace import job_dir, materialize
 
 BATCHES = 3
+INITIAL_FLAG = "initially_active"
 
 
 class DeliveryTotals:
     """One stored figure per key, which starts from the history and takes in each delivery exactly once.
 
-    ``measure`` aggregates events into the figure and ``combine`` aggregates figures. Besides the row per
-    key, the table holds a receipt per applied delivery: a row with its ``delivery_id`` and no key. A batch's
-    figures and receipts are one write, so no stop can record either without the other.
+    ``measure`` aggregates events into the figure and ``combine`` aggregates figures. The table ``current`` has a
+    row per key, with the history's figure under the first of ``names`` and the current one under the second; a
+    key that the history lacked starts from ``absent``. The table ``receipts`` lists the deliveries of each batch.
+    They are written first, and count only once ``current`` has that batch's number.
     """
 
-    def __init__(self, table: VersionedTable, keys: Sequence[str], measure: Column, combine: Callable[[str], Column]):
-        self.table = table
-        self.keys = keys
-        self.measure = measure
-        self._totals = RunningTotals(table, [*keys, "delivery_id"], {"initial": combine, "current": combine})
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        keys: Sequence[str],
+        measure: Column,
+        combine: Callable[[str], Column],
+        names: tuple[str, str],
+        absent: Column,
+    ):
+        self.current = OutputTable(spark, child(output_dir, "current"))
+        self.receipts = OutputTable(spark, child(output_dir, "receipts"))
+        self.keys, self.measure, self.names, self.absent = keys, measure, names, absent
+        self._totals = RunningTotals(self.current, keys, dict.fromkeys(names, combine))
 
     def start(self, history: DataFrame) -> None:
         """Write the figures of the history, unless the table is there already."""
-        if not self.table.exists():
-            figures = history.groupBy(*self.keys).agg(self.measure.alias("initial"), self.measure.alias("current"))
-            self._totals.merge(figures.withColumn("delivery_id", F.lit(None).cast("bigint")))
+        if not self.current.exists():
+            self._totals.merge(self._figures(history, initial=self.measure), batch=0)
 
     def merge(self, feed: DataFrame, batches: int = 1) -> None:
         """Merge in the whole deliveries of ``feed`` that have no receipt yet, in about equal batches.
@@ -44,7 +55,7 @@ class DeliveryTotals:
         range of delivery ids, which lets its scan skip the rest of the feed. Only a range that reaches back
         among the receipts needs a join to tell its new deliveries from the others.
         """
-        receipts = self.table.read().select("delivery_id", F.col("delivery_id").alias("receipt"))
+        receipts = materialize(self._valid_receipts().select("delivery_id", F.col("delivery_id").alias("receipt")))
         offered = feed.select("delivery_id").distinct().join(receipts, "delivery_id", "left")
         new_id = F.when(F.col("receipt").isNull(), F.col("delivery_id"))
         quantiles = F.percentile_approx(new_id, [(at + 1) / batches for at in range(batches)])
@@ -62,24 +73,34 @@ class DeliveryTotals:
             self._apply(batch)
             first_id = last_id + 1
 
-    def read(self) -> DataFrame:
-        """The keys with their ``current`` figure and their ``initial`` one, null if the history lacked them."""
-        return self._totals.read().where(F.col("delivery_id").isNull()).drop("delivery_id")
+    def _valid_receipts(self) -> DataFrame:
+        """The receipts, after those of a batch that was stopped before it reached the figures are withdrawn."""
+        if not self.receipts.exists():
+            return literal_rows(self.receipts.spark, [], "delivery_id bigint")
+        applied = self.current.last_batch()
+        if not self.receipts.read().where(F.col("batch") > applied).isEmpty():
+            self.receipts.replace(self.receipts.read().where(F.col("batch") <= applied))
+        return self.receipts.read()
 
     def _apply(self, batch: DataFrame) -> None:
-        figures_and_receipts = batch.groupingSets([self.keys, ["delivery_id"]], *self.keys, "delivery_id")
-        changes = figures_and_receipts.agg(self.measure.alias("current"))
-        self._totals.merge(changes.withColumn("initial", F.lit(None).cast(changes.schema["current"].dataType)))
+        number = self.current.last_batch() + 1
+        self.receipts.append(batch.select("delivery_id").distinct().withColumn("batch", F.lit(number).cast("bigint")))
+        self._totals.merge(self._figures(batch, initial=self.absent), number)
 
+    def _figures(self, events: DataFrame, initial: Column) -> DataFrame:
+        return events.groupBy(*self.keys).agg(initial, self.measure).toDF(*self.keys, *self.names)
 
-def stored_counts(spark: SparkSession, path: str) -> DeliveryTotals:
+
+def stored_counts(spark: SparkSession, output_dir: str) -> DeliveryTotals:
     """The stored event counts per location and device."""
-    return DeliveryTotals(VersionedTable(spark, path), ["location_id", "device_os"], F.count("*"), F.sum)
+    keys, names = ["location_id", "device_os"], ("initial_events", "total_events")
+    return DeliveryTotals(spark, output_dir, keys, F.count("*"), F.sum, names, F.lit(0).cast("bigint"))
 
 
-def stored_flags(spark: SparkSession, path: str) -> DeliveryTotals:
-    """The stored first-week Timesheets flag per company."""
-    return DeliveryTotals(VersionedTable(spark, path), ["company_id"], ever(is_first_week_timesheets()), F.bool_or)
+def stored_flags(spark: SparkSession, output_dir: str) -> DeliveryTotals:
+    """The stored first-week Timesheets flag per company; the initial one is null for a new company."""
+    flag, names = ever(is_first_week_timesheets()), (INITIAL_FLAG, FIRST_WEEK_FLAG)
+    return DeliveryTotals(spark, output_dir, ["company_id"], flag, F.bool_or, names, F.lit(None).cast("boolean"))
 
 
 def upsert_location_device_counts(
@@ -89,7 +110,7 @@ def upsert_location_device_counts(
     counts = stored_counts(spark, job_dir(spark, output_dir, "location-device-counts"))
     counts.start(read_table(spark, data_dir, "usage_events"))
     counts.merge(read_table(spark, data_dir, "usage_feed"), batches)
-    return counts.read().fillna({"initial": 0}).toDF(*counts.keys, "initial_events", "total_events")
+    return counts.current.read()
 
 
 def upsert_first_week_flags(
@@ -99,6 +120,6 @@ def upsert_first_week_flags(
     flags = stored_flags(spark, job_dir(spark, output_dir, "first-week-flags"))
     flags.start(read_table(spark, data_dir, "usage_events"))
     flags.merge(read_table(spark, data_dir, "usage_feed"), batches)
-    initial, current = F.col("initial"), F.col("current")
+    initial, current = F.col(INITIAL_FLAG), F.col(FIRST_WEEK_FLAG)
     change_kind = F.when(initial.isNull(), "new").when(current & ~initial, "turned_on").otherwise("unchanged")
-    return flags.read().select("company_id", current.alias(FIRST_WEEK_FLAG), change_kind.alias("change_kind"))
+    return flags.current.read().select("company_id", current, change_kind.alias("change_kind"))

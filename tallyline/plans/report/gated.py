@@ -13,13 +13,15 @@ from tallyline.plans.report.suites import (
     TASKS,
     TOP_LOCATIONS_TASK,
     report_suites,
+    spelled,
 )
+from tallyline.quality.checks import Suite
 from tallyline.quality.runner import validate
 from tallyline.quality.verdicts import print_verdict
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.tables import literal_rows, read_table
-from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import checkpoint, job_dir, materialize
+from tallyline.sources.workspace import job_dir
 
 
 class TaskRun(NamedTuple):
@@ -31,26 +33,25 @@ class TaskRun(NamedTuple):
     failures: Sequence[Row] = ()
 
 
-def run_gated_report(events: DataFrame, output_dir: str, n: int = TOP_N) -> list[TaskRun]:
+def run_gated_report(events: DataFrame, output_dir: str, n: int = TOP_N, upper_case: bool = False) -> list[TaskRun]:
     """Run the four tasks in order up to the first that fails, writing each result to ``output_dir/<task>``."""
     steps = {
-        INPUT_TASK: lambda: events,
-        TOP_LOCATIONS_TASK: lambda: checkpoint(busiest_locations(events, n)),
-        FIRST_WEEK_TASK: lambda: materialize(first_week_flags(events)),
-        LOCATION_DEVICE_TASK: lambda: materialize(location_device_counts(events)),
+        TOP_LOCATIONS_TASK: lambda: busiest_locations(events, n),
+        FIRST_WEEK_TASK: lambda: first_week_flags(events),
+        LOCATION_DEVICE_TASK: lambda: location_device_counts(events),
     }
-    runs = []
-    for task, suite in report_suites(n).items():
-        result = steps[task]()
-        outcomes = validate(result, suite, ordered=task == TOP_LOCATIONS_TASK, with_row_count=True).collect()
-        failures = [outcome for outcome in outcomes if not outcome.success]
-        print_verdict(task, failures)
-        if failures:
-            runs.append(TaskRun(task, "failed", failures=failures))
+    suites = report_suites(n, upper_case)
+    runs = [_judge(events, suites[INPUT_TASK])]
+    for task, step in steps.items():
+        if runs[-1].failures:
             break
-        if task != INPUT_TASK:
-            VersionedTable(events.sparkSession, child(output_dir, task)).replace(result)
-        runs.append(TaskRun(task, "passed", outcomes[0].row_count))
+        table = OutputTable(events.sparkSession, child(output_dir, task))
+        staged = table.stage(spelled(step(), upper_case))
+        runs.append(_judge(staged.read(), suites[task]))
+        if runs[-1].failures:
+            table.discard(staged)
+        else:
+            table.replace(staged)
     return runs + [TaskRun(task, "skipped") for task in TASKS[len(runs) :]]
 
 
@@ -59,6 +60,7 @@ def gated_report_job(
     data_dir: str,
     output_dir: str | None = None,
     inputs: Sequence[str] = ("usage_events", "usage_export"),
+    upper_case: bool = False,
 ) -> DataFrame:
     """Run the gated report on each input table and log how every task ended.
 
@@ -68,8 +70,18 @@ def gated_report_job(
     entries = []
     for name in inputs:
         print(f"Gated report on {name}")
-        runs = run_gated_report(read_table(spark, data_dir, name), child(output_dir, name))
+        runs = run_gated_report(read_table(spark, data_dir, name), child(output_dir, name), upper_case=upper_case)
         entries += [(name, letter, run.outcome, run.row_count) for letter, run in zip("abcd", runs, strict=True)]
-    log = VersionedTable(spark, child(output_dir, "run_log"))
+    log = OutputTable(spark, child(output_dir, "run_log"))
     log.replace(literal_rows(spark, entries, "input_name string, task string, outcome string, row_count bigint"))
     return log.read()
+
+
+def _judge(result: DataFrame, suite: Suite) -> TaskRun:
+    ordered = suite.task == TOP_LOCATIONS_TASK
+    outcomes = validate(result, suite, ordered=ordered, with_row_count=True).collect()
+    failures = [outcome for outcome in outcomes if not outcome.success]
+    print_verdict(suite.task, failures, details=suite.explain(result.schema, ordered))
+    if failures:
+        return TaskRun(suite.task, "failed", failures=failures)
+    return TaskRun(suite.task, "passed", outcomes[0].row_count)

@@ -1,25 +1,47 @@
 """The batch report from end to end: read the events, answer the three questions, validate and print."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyline.plans.report.questions import TOP_N, Answers, answer_all
-from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, TASKS, report_suites
-from tallyline.plans.report.validation import validate_tasks
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tallyline.operators.grouping import stack
+from tallyline.plans.report import questions
+from tallyline.plans.report.questions import TOP_N, Answers
+from tallyline.plans.report.suites import (
+    FIRST_WEEK_TASK,
+    INPUT_TASK,
+    LOCATION_DEVICE_TASK,
+    TASKS,
+    TOP_LOCATIONS_TASK,
+    report_suites,
+    spelled,
+)
+from tallyline.quality import runner
+from tallyline.quality.checks import Suite
 from tallyline.quality.documents import load_suites, save_suite
-from tallyline.quality.verdicts import summarize
+from tallyline.quality.verdicts import failed_checks, print_verdict, summarize
 from tallyline.session import DEFAULT_APP_NAME, open_session
 from tallyline.sources.tables import register_events, table_path
-from tallyline.sources.workspace import job_dir, side_by_side
+from tallyline.sources.workspace import checkpoint, job_dir, materialize, results_in_turn
 
-# The heading of each printed result and how many of its rows are shown.
-PRINTOUTS = (
-    ("b. Busiest locations", 20),
-    ("c. Companies and their use of Timesheets in a month's first week", 50),
-    ("d. Events per location and device", 50),
-)
+
+class Task(NamedTuple):
+    """A task's heading, how many rows of its result are printed, and the input columns that it needs."""
+
+    heading: str
+    shown_rows: int
+    needs: tuple[str, ...]
+
+
+REPORT_TASKS = {
+    INPUT_TASK: Task("a. The input", 0, ()),
+    TOP_LOCATIONS_TASK: Task("b. Busiest locations", 20, ("location_id",)),
+    FIRST_WEEK_TASK: Task("c. Timesheets in a month's first week", 50, ("company_id", "product_area", "created_at")),
+    LOCATION_DEVICE_TASK: Task("d. Events per location and device", 50, ("location_id", "device_os")),
+}
 
 
 class Report(NamedTuple):
@@ -56,27 +78,54 @@ def run_report(
     supplies the suites to validate with. ``upper_case`` is for events whose column names are in upper
     case: the results and the standard suites then use upper-case names too.
     """
-    spell = str.upper if upper_case else str.lower
     events = register_events(spark, location)
-    suites = {task: suite.with_columns_renamed(spell) for task, suite in report_suites(n).items()}
+    suites = report_suites(n, upper_case)
     if save_suites:
         suite_dir = job_dir(spark, suite_dir, "suites")
         for suite in suites.values():
             print(f"saved {save_suite(spark, suite, suite_dir)}")
     elif validate and suite_dir:
         suites = load_suites(spark, suite_dir, TASKS)
+    return report_on(events, n, suites if validate else None, upper_case)
 
-    # The input is judged apart from the results, so its verdict is printed even if its drift breaks a question.
-    outcomes, results = side_by_side(
-        spark, lambda: validate_tasks({INPUT_TASK: events}, suites) if validate else None, lambda: answer_all(events, n)
-    )
-    answers = Answers(*[result.toDF(*map(spell, result.columns)) for result in results])
-    if validate:
-        outcomes = outcomes.unionByName(validate_tasks(dict(zip(RESULT_TASKS, answers, strict=True)), suites))
-    for (heading, shown_rows), result in zip(PRINTOUTS, answers, strict=True):
-        print(heading)
-        result.show(shown_rows, truncate=False)
-    return Report(answers, outcomes)
+
+def report_on(
+    events: DataFrame, n: int = TOP_N, suites: Mapping[str, Suite] | None = None, upper_case: bool = False
+) -> Report:
+    """Run the four tasks side by side, and print each one's result, and its verdict if there are suites, in turn.
+
+    No task depends on another. One that lacks a column says so, has no result, and fails all its checks.
+    """
+    spark, present = events.sparkSession, {name.lower() for name in events.columns}
+    missing = {task: [name for name in about.needs if name not in present] for task, about in REPORT_TASKS.items()}
+    steps = {
+        INPUT_TASK: lambda: events,
+        TOP_LOCATIONS_TASK: lambda: spelled(checkpoint(questions.busiest_locations(events, n)), upper_case),
+        FIRST_WEEK_TASK: lambda: spelled(materialize(questions.session_zone_flags(events)), upper_case),
+        LOCATION_DEVICE_TASK: lambda: spelled(materialize(questions.location_device_counts(events)), upper_case),
+    }
+
+    def run(task: str) -> tuple[DataFrame | None, DataFrame | None, list[Row]]:
+        result = None if missing[task] else steps[task]()
+        if not suites:
+            return result, None, []
+        judged = _judge(spark, result, suites[task], ordered=task == TOP_LOCATIONS_TASK)
+        return result, judged, failed_checks(judged)
+
+    results, outcomes = [], []
+    for task, (result, judged, failures) in zip(TASKS, results_in_turn(spark, *[partial(run, task) for task in TASKS])):
+        heading, shown_rows, _ = REPORT_TASKS[task]
+        if missing[task]:
+            print(f"{heading}: cannot run without {', '.join(missing[task])}")
+        elif shown_rows:
+            print(heading)
+            result.show(shown_rows, truncate=False)
+        if suites:
+            details = suites[task].explain(None if missing[task] else result.schema, task == TOP_LOCATIONS_TASK)
+            print_verdict(task, failures, details=details)
+        results.append(result)
+        outcomes.append(judged)
+    return Report(Answers(*results[1:]), stack(outcomes) if suites else None)
 
 
 def usage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +133,24 @@ def usage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(spark, table_path(data_dir, "usage_events")).answers.stacked()
 
 
-def validated_report_job(spark: SparkSession, data_dir: str, suite_dir: str | None = None) -> DataFrame:
+def validated_report_job(
+    spark: SparkSession, data_dir: str, suite_dir: str | None = None, upper_case: bool = False
+) -> DataFrame:
     """Run the report with validation on, save its four suites and return each task's verdict."""
     location = table_path(data_dir, "usage_events")
-    return summarize(run_report(spark, location, validate=True, save_suites=True, suite_dir=suite_dir).outcomes)
+    report = run_report(spark, location, validate=True, save_suites=True, suite_dir=suite_dir, upper_case=upper_case)
+    return summarize(report.outcomes)
+
+
+def task_outcomes(events: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Run the validated report on events that may lack columns, and tell how each task from 'a' to 'd' ended."""
+    verdicts = summarize(report_on(events, n, report_suites(n)).outcomes)
+    letter = F.element_at(F.lit(list("abcd")), F.array_position(F.lit(list(TASKS)), F.col("task")).cast("int"))
+    outcome = F.when(F.col("row_count").isNull(), "cannot_run").when(F.col("passed"), "passed").otherwise("failed")
+    return verdicts.select(letter.alias("task"), outcome.alias("outcome"), "row_count", "failed_checks")
+
+
+def _judge(spark: SparkSession, result: DataFrame | None, suite: Suite, ordered: bool) -> DataFrame:
+    if result is None:
+        return runner.fail_unrun(spark, suite)
+    return checkpoint(runner.validate(result, suite, ordered=ordered, with_row_count=True))

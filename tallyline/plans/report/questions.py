@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.time import first_week_of_month
-from tallyline.functions.usage import is_first_week_timesheets, is_timesheets
+from tallyline.functions.usage import is_first_week_timesheets, is_local_first_week_timesheets
 from tallyline.operators.grouping import group_counts, group_flag, stack, top_n_groups
 from tallyline.sources.tables import ask, read_table, register_events, table_path
 from tallyline.sources.workspace import checkpoint, materialize, side_by_side
@@ -26,11 +25,14 @@ DEFAULT_AREA = "Manager's Log"
 
 
 class Answers(NamedTuple):
-    """The results of the report's tasks b, c and d. Task a is the reading of the input."""
+    """The results of the report's tasks b, c and d. Task a is the reading of the input.
 
-    top_locations: DataFrame
-    first_week_flags: DataFrame
-    location_device_counts: DataFrame
+    A result is None if the input lacks a column that it needs.
+    """
+
+    top_locations: DataFrame | None
+    first_week_flags: DataFrame | None
+    location_device_counts: DataFrame | None
 
     def stacked(self) -> DataFrame:
         """All three results in one table; the columns that a task does not use are null."""
@@ -38,8 +40,10 @@ class Answers(NamedTuple):
         parts = [
             result.withColumnsRenamed(totals).withColumn("task", F.lit(task))
             for task, result in zip("bcd", self, strict=True)
+            if result is not None
         ]
-        return stack(parts).select("task", "company_id", "location_id", "device_os", "total", FIRST_WEEK_FLAG)
+        rows, order = stack(parts), ["task", "company_id", "location_id", "device_os", "total", FIRST_WEEK_FLAG]
+        return rows.select(*sorted(rows.columns, key=lambda name: order.index(name.lower())))
 
 
 def busiest_locations(events: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -57,6 +61,11 @@ def first_week_flags(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return group_flag(events, [*by, "company_id"], is_first_week_timesheets(), FIRST_WEEK_FLAG)
 
 
+def session_zone_flags(events: DataFrame) -> DataFrame:
+    """``first_week_flags`` by the day in the session's time zone, as the report has them."""
+    return group_flag(events, ["company_id"], is_local_first_week_timesheets(), FIRST_WEEK_FLAG)
+
+
 def location_device_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of events of every pair of location and device, exactly as stored; null is a value."""
     return group_counts(events, [*by, "location_id", "device_os"], "total_events")
@@ -85,10 +94,9 @@ def top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFra
 def timesheets_active_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each company whether it ever used Timesheets in the first seven days of a month.
 
-    Unlike the other jobs, which work in UTC, this one takes the day in the session's time zone.
+    Like the whole report, and unlike the other jobs, which work in UTC, this takes the day in the session's zone.
     """
-    events = read_table(spark, data_dir, "usage_events")
-    return group_flag(events, ["company_id"], is_timesheets() & first_week_of_month("created_at"), FIRST_WEEK_FLAG)
+    return session_zone_flags(read_table(spark, data_dir, "usage_events"))
 
 
 def events_by_location_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from tallyline.functions.time import utc_date
 from tallyline.operators.periods import top_items_per_request
 from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir, side_by_side
 
 
@@ -53,8 +53,9 @@ def answer_top_location_requests(spark: SparkSession, data_dir: str, output_dir:
     Requests that cannot be answered are written, with their reason, to the table ``refused``.
     """
     requests, events = read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "usage_events")
-    refused = VersionedTable(spark, child(job_dir(spark, output_dir, "requests"), "refused"))
+    refused = OutputTable(spark, child(job_dir(spark, output_dir, "requests"), "refused"))
     answers, _ = side_by_side(
         spark, lambda: answer_requests(requests, events), lambda: refused.replace(refused_requests(requests))
     )
+    print(f"{refused.read().count()} refused requests are listed in {refused.path}")
     return answers

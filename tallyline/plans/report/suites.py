@@ -1,5 +1,7 @@
 """The report's four tasks and the suite that guards each of them."""
 
+from pyspark.sql import DataFrame
+
 from tallyline.plans.report.questions import FIRST_WEEK_FLAG, TOP_N
 from tallyline.quality import checks
 from tallyline.quality.checks import Suite
@@ -14,8 +16,13 @@ RESULT_TASKS = (TOP_LOCATIONS_TASK, FIRST_WEEK_TASK, LOCATION_DEVICE_TASK)
 TASKS = (INPUT_TASK, *RESULT_TASKS)
 
 
-def report_suites(n: int = TOP_N) -> dict[str, Suite]:
-    """The suites by task, for a report that lists ``n`` top locations."""
+def spelled(result: DataFrame, upper_case: bool) -> DataFrame:
+    """A result with its column names in the case that ``report_suites`` expects."""
+    return result.toDF(*map(str.upper if upper_case else str.lower, result.columns))
+
+
+def report_suites(n: int = TOP_N, upper_case: bool = False) -> dict[str, Suite]:
+    """The suites by task, for a report that lists ``n`` top locations, with column names in lower or upper case."""
     checks_by_task = {
         INPUT_TASK: [checks.of_type(column, name) for column, name in checks.type_names(EVENT_SCHEMA).items()],
         TOP_LOCATIONS_TASK: [
@@ -38,4 +45,5 @@ def report_suites(n: int = TOP_N) -> dict[str, Suite]:
             checks.between("total_events", min_value=0, strict_min=True),
         ],
     }
-    return {task: Suite(task, task_checks) for task, task_checks in checks_by_task.items()}
+    spell = str.upper if upper_case else str.lower
+    return {task: Suite(task, of_task).with_columns_renamed(spell) for task, of_task in checks_by_task.items()}

@@ -1,25 +1,29 @@
 """A daily summary of the events, from which the standing questions can be answered again and again."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.time import first_week_of_month
-from tallyline.functions.usage import event_date, is_timesheets
+from tallyline.functions.time import first_week_of_month, on_utc_dates
+from tallyline.functions.usage import arrival_date, event_date, is_timesheets
 from tallyline.operators.grouping import group_flag
 from tallyline.plans.report.questions import FIRST_WEEK_FLAG, TOP_N, Answers, busiest_locations_from_counts
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable, date_of
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir
 
 
-def summarize_by_day(events: DataFrame) -> DataFrame:
+def summarize_by_day(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All events and Timesheets events per UTC date, company, location and device; null is a value."""
     # Led by the location, an aggregate that spills comes out in an order that compresses well.
-    summary = events.groupBy("location_id", event_date(), "company_id", "device_os").agg(
+    summary = events.groupBy("location_id", event_date(), "company_id", "device_os", *by).agg(
         F.count("*").alias("total_events"), F.count_if(is_timesheets()).alias("timesheet_events")
     )
-    return summary.select("event_date", "company_id", "location_id", "device_os", "total_events", "timesheet_events")
+    keys = ["event_date", "company_id", "location_id", "device_os"]
+    return summary.select(*keys, "total_events", "timesheet_events", *by)
 
 
 def answer_from_summary(summary: DataFrame, n: int = TOP_N) -> Answers:
@@ -39,20 +43,32 @@ def daily_usage_summary(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output_dir = job_dir(spark, output_dir, "daily-summary")
     summary = _stored_summary(spark, data_dir, output_dir, refresh=True)
-    VersionedTable(spark, child(output_dir, "answers")).replace(answer_from_summary(summary).stacked())
+    OutputTable(spark, child(output_dir, "answers")).replace(answer_from_summary(summary).stacked())
     return summary
 
 
 def report_from_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = TOP_N
 ) -> DataFrame:
-    """Give the report's three results from the stored summary; the events are read only if there is none yet."""
-    summary = _stored_summary(spark, data_dir, job_dir(spark, output_dir, "daily-summary"), refresh=False)
-    return answer_from_summary(summary, n).stacked()
+    """Give the report's three results on the events and the feed together, reading only what has newly arrived.
+
+    The events are summarised on the first run. Each run adds the feed's new arrival dates to the table
+    ``feed_summary``, and does the latest stored one again, since that day may not have been over.
+    """
+    output_dir = job_dir(spark, output_dir, "daily-summary")
+    history = _stored_summary(spark, data_dir, output_dir, refresh=False)
+    arrived = OutputTable(spark, child(output_dir, "feed_summary"), partition_by="arrival_date")
+    stored_dates = sorted(set(map(date_of, arrived.file_sizes())))
+    feed = read_table(spark, data_dir, "usage_feed")
+    if stored_dates:
+        feed = feed.where(on_utc_dates(F.col("received_at"), date.fromisoformat(stored_dates[-1]), date.max))
+    by_arrival = summarize_by_day(feed.select("*", arrival_date()), by=["arrival_date"])
+    arrived.swap(by_arrival.hint("rebalance", "arrival_date"), arrived.file_sizes(stored_dates[-1:]))
+    return answer_from_summary(history.unionByName(arrived.read().drop("arrival_date")), n).stacked()
 
 
 def _stored_summary(spark: SparkSession, data_dir: str, output_dir: str, refresh: bool) -> DataFrame:
-    table = VersionedTable(spark, child(output_dir, "summary"))
+    table = OutputTable(spark, child(output_dir, "summary"))
     if refresh or not table.exists():
         table.replace(summarize_by_day(read_table(spark, data_dir, "usage_events")))
     return table.read()

@@ -1,11 +1,12 @@
 """Validating the report's input and results, one task at a time or for every day of new data."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.usage import arrival_date
-from tallyline.operators.grouping import stack
+from tallyline.operators.grouping import group_counts, stack
 from tallyline.plans.report import questions
 from tallyline.plans.report.questions import TOP_N
 from tallyline.plans.report.suites import (
@@ -15,14 +16,17 @@ from tallyline.plans.report.suites import (
     TASKS,
     TOP_LOCATIONS_TASK,
     report_suites,
+    spelled,
 )
 from tallyline.quality.checks import Suite
-from tallyline.quality.documents import load_suites, save_suite, suite_path
+from tallyline.quality.documents import load_suite_files, load_suites, save_suite, suite_path
 from tallyline.quality.runner import validate
+from tallyline.quality.stored import validate_location
 from tallyline.quality.verdicts import announce, summarize, validate_and_announce
-from tallyline.sources.files import exists
+from tallyline.sources.files import child, exists
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.tables import read_table
-from tallyline.sources.workspace import checkpoint, job_dir
+from tallyline.sources.workspace import checkpoint, job_dir, side_by_side
 
 
 def validate_tasks(datasets: Mapping[str, DataFrame], suites: Mapping[str, Suite], by: Sequence[str] = ()) -> DataFrame:
@@ -34,13 +38,15 @@ def validate_tasks(datasets: Mapping[str, DataFrame], suites: Mapping[str, Suite
         for task, dataset in datasets.items()
     ]
     outcomes = checkpoint(stack(per_task))
-    announce(outcomes, datasets, by)
+    explained = [suites[task].explain(rows.schema, task == TOP_LOCATIONS_TASK) for task, rows in datasets.items()]
+    announce(outcomes, datasets, by, details=ChainMap(*explained))
     return outcomes
 
 
-def validate_input_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_input_schema(spark: SparkSession, data_dir: str, upper_case: bool = False) -> DataFrame:
     """Check that the events have the seven expected column types before they are queried."""
-    return validate_and_announce(read_table(spark, data_dir, "usage_events"), report_suites()[INPUT_TASK])
+    events = read_table(spark, data_dir, "usage_events")
+    return validate_and_announce(events, report_suites(upper_case=upper_case)[INPUT_TASK])
 
 
 def validate_top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
@@ -61,17 +67,39 @@ def validate_location_device_counts(spark: SparkSession, data_dir: str) -> DataF
     return validate_and_announce(result, report_suites()[LOCATION_DEVICE_TASK])
 
 
-def revalidate_new_data(spark: SparkSession, data_dir: str, suite_dir: str | None = None) -> DataFrame:
+def revalidate_new_data(
+    spark: SparkSession, data_dir: str, suite_dir: str | None = None, upper_case: bool = False
+) -> DataFrame:
     """Validate each arrival day of the feed, and the results made from it, with the saved suites.
 
     A suite that ``suite_dir`` lacks is saved first; one that it has is used as it stands. All days are
     validated together, as slices of the same passes.
     """
     suite_dir = job_dir(spark, suite_dir, "suites")
-    for suite in report_suites().values():
+    for suite in report_suites(upper_case=upper_case).values():
         if not exists(spark, suite_path(suite_dir, suite.task)):
             save_suite(spark, suite, suite_dir)
     by_day = ["arrival_date"]
     arrivals = read_table(spark, data_dir, "usage_feed").select("*", arrival_date())
-    datasets = dict(zip(TASKS, (arrivals, *questions.answer_all(arrivals, by=by_day)), strict=True))
+    results = [spelled(result, upper_case) for result in questions.answer_all(arrivals, by=by_day)]
+    datasets = dict(zip(TASKS, (arrivals, *results), strict=True))
     return summarize(validate_tasks(datasets, load_suites(spark, suite_dir, TASKS), by_day), by_day)
+
+
+def validate_files_with_saved_suites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the events and two location lists with upper-case names, and validate the files by saved suites.
+
+    The list by id is not a top list, so it shows how that suite fails on length and order.
+    """
+    output_dir, suites = job_dir(spark, output_dir, "validated-files"), report_suites(upper_case=True)
+    events = spelled(read_table(spark, data_dir, "usage_events"), upper_case=True)
+    tables = {name: OutputTable(spark, child(output_dir, name)) for name in ("events", "all_by_id", "top_list")}
+    by_id = group_counts(events.where("LOCATION_ID IS NOT NULL"), ["LOCATION_ID"], "TOTAL_COUNT").orderBy("LOCATION_ID")
+    side_by_side(spark, lambda: tables["events"].replace(events), lambda: tables["all_by_id"].replace(by_id))
+    busiest_first = tables["all_by_id"].read().orderBy("TOTAL_COUNT", "LOCATION_ID", ascending=[False, True])
+    tables["top_list"].replace(busiest_first.limit(TOP_N))
+
+    types_file, list_file = (save_suite(spark, suites[task], output_dir) for task in (INPUT_TASK, TOP_LOCATIONS_TASK))
+    saved = load_suite_files(spark, {"events": types_file, "all_by_id": list_file, "top_list": list_file})
+    outcomes = stack(validate_location(spark, table.path, saved[name]) for name, table in tables.items())
+    return outcomes.withColumnRenamed("task", "dataset").drop("expectation_type")

@@ -11,50 +11,80 @@ from tallyline.functions.usage import event_date
 from tallyline.operators.copies import count_on_both_sides, distinct_rows, rows_missing_from
 from tallyline.operators.joins import FILTER_CAPACITY, sift
 from tallyline.operators.skew import SLICE, HotKeys
+from tallyline.operators.time_ranges import cover_times
 from tallyline.plans.report.questions import location_device_counts
-from tallyline.sources.schemas import EVENT_COLUMNS
+from tallyline.sources.outputs import OutputTable, date_of, on_dates
+from tallyline.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import Folders, VersionedTable, on_dates
 from tallyline.sources.workspace import job_dir
 
 # A date with up to this many rows is written as one file.
 MIN_FILE_ROWS = 500_000
+# Files are sorted by time and cut into small pages, so that a search for a few moments reads only their pages.
+FILE_OPTIONS = {"parquet.page.row.count.limit": 1000}
 
 
-def history_table(spark: SparkSession, path: str) -> VersionedTable:
+def history_table(spark: SparkSession, path: str) -> OutputTable:
     """The date-partitioned event table at ``path``."""
-    return VersionedTable(spark, path, partition_by="event_date")
+    return OutputTable(spark, path, partition_by="event_date", **FILE_OPTIONS)
 
 
-def store_events(history: VersionedTable, events: DataFrame) -> None:
+def open_history(spark: SparkSession, data_dir: str, path: str | None) -> OutputTable:
+    """The history at ``path``, which is filled from the usage events on first use."""
+    history = history_table(spark, job_dir(spark, path, "history"))
+    if not history.exists():
+        store_events(history, read_table(spark, data_dir, "usage_events").select(*EVENT_COLUMNS))
+    return history
+
+
+def in_time_order(events: DataFrame) -> DataFrame:
+    """Dated events in the order in which each task writes them to the history."""
+    return events.sortWithinPartitions("event_date", "created_at")
+
+
+def store_events(history: OutputTable, events: DataFrame) -> None:
     """Make ``events``, repeats and all, the whole content of the history.
 
     Hot dates are sliced by their rows. A rebalance alone goes by bytes, of which a flood of copies has few.
     """
     sliced = HotKeys(events.select("*", event_date()), ["event_date"], MIN_FILE_ROWS).sliced_rows()
-    history.replace(sliced.hint("rebalance", "event_date", SLICE).drop(SLICE))
+    history.replace(in_time_order(sliced.hint("rebalance", "event_date", SLICE).drop(SLICE)))
+
+
+def append_events(history: OutputTable, events: DataFrame, batch: int | None = None) -> list[str]:
+    """Add dated events in few new files. Unlike a repartition, a rebalance spreads a huge date over many tasks."""
+    return history.append(in_time_order(events.hint("rebalance", "event_date")), batch)
 
 
-def add_new_events(history: VersionedTable, events: DataFrame) -> Folders:
+def add_new_events(history: OutputTable, events: DataFrame) -> list[str]:
     """Add once each distinct event that the history lacks; adding the same events again changes nothing.
 
-    Only the dates that ``events`` touch are read, and no stored file is rewritten. Returns the new folders.
+    No stored file is rewritten. Returns the names of the new ones.
     """
     incoming = events.select(*EVENT_COLUMNS, event_date())
     if history.exists():
-        new = rows_missing_from(_possible_copies(history, incoming), incoming)
-    else:
-        new = distinct_rows(incoming)
-    # Few files per date. Unlike a repartition, a rebalance spreads a very large date over many tasks.
-    added = history.draft(new.hint("rebalance", "event_date"))
-    history.append(added)
-    return added
+        return append_events(history, rows_missing_from(possible_copies(history, incoming), incoming))
+    return append_events(history, distinct_rows(incoming))
 
 
-def read_period(history: VersionedTable, first_date: date, last_date: date) -> DataFrame:
-    """The events of a period, both ends included. The files of other dates are neither read nor listed."""
-    dates = {day for day in history.dates() if day and first_date.isoformat() <= day <= last_date.isoformat()}
-    return history.read(dates).where(F.col("event_date").between(first_date, last_date))
+def possible_copies(history: OutputTable, incoming: DataFrame) -> DataFrame:
+    """The stored rows that may equal one of the dated events ``incoming``.
+
+    A few late events must not cause their whole, large dates to be read or shuffled. So the scan skips what lies
+    far from any incoming time, and the dates with fewest incoming events, as many as the filter has room for, are
+    sifted by those events.
+    """
+    sizes, near_incoming = cover_times(incoming, "created_at")
+    sparse_dates, names = _smallest_within(sizes, FILTER_CAPACITY), history.file_sizes(sizes)
+    sparse = history.read_files(name for name in names if date_of(name) in sparse_dates).where(near_incoming)
+    dense = history.read_files(name for name in names if date_of(name) not in sparse_dates).where(near_incoming)
+    return sift(sparse, incoming.where(on_dates("event_date", sparse_dates))).unionByName(dense)
+
+
+def read_period(history: OutputTable, first_date: date, last_date: date) -> DataFrame:
+    """The events of a period, both ends included. With a declared schema, Spark opens no file of another date."""
+    stored = history.spark.read.schema(f"{EVENT_SCHEMA.toDDL()}, event_date date").parquet(history.path)
+    return stored.where(F.col("event_date").between(first_date, last_date))
 
 
 def write_events_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,14 +108,14 @@ def month_report_from_partitions(
     last_date: date = date(2024, 3, 31),
 ) -> DataFrame:
     """Count the events per location and device in one period, reading only that period's files."""
-    return location_device_counts(read_period(_open_history(spark, data_dir, output_dir), first_date, last_date))
+    return location_device_counts(read_period(open_history(spark, data_dir, output_dir), first_date, last_date))
 
 
 def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the feed's new and late events to the history, but no resent one, and count what each date gained."""
-    history = _open_history(spark, data_dir, output_dir)
-    added = add_new_events(history, read_table(spark, data_dir, "usage_feed"))
-    return count_on_both_sides(added.read().select("event_date"), history.read().select("event_date")).select(
+    history = open_history(spark, data_dir, output_dir)
+    added = history.read_files(add_new_events(history, read_table(spark, data_dir, "usage_feed")))
+    return count_on_both_sides(added.select("event_date"), history.read().select("event_date")).select(
         "event_date",
         (F.col("right_rows") - F.col("left_rows")).alias("rows_before"),
         F.col("left_rows").alias("rows_added"),
@@ -93,28 +123,6 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def _open_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> VersionedTable:
-    """The history in ``output_dir``, which is filled from the usage events on first use."""
-    history = history_table(spark, job_dir(spark, output_dir, "history"))
-    if not history.exists():
-        store_events(history, read_table(spark, data_dir, "usage_events").select(*EVENT_COLUMNS))
-    return history
-
-
-def _possible_copies(history: VersionedTable, incoming: DataFrame) -> DataFrame:
-    """The stored rows that may equal an incoming one.
-
-    A few late events must not cause their whole, large dates to be shuffled. So the dates with fewest
-    incoming events, as many as the filter has room for, are first sifted by those events.
-    """
-    on_stored_dates = incoming.where(on_dates("event_date", history.dates()))
-    # One row per calendar date.
-    sizes = dict(on_stored_dates.groupBy("event_date").count().selectExpr("string(event_date)", "count").collect())
-    sparse_dates = _smallest_within(sizes, FILTER_CAPACITY)
-    sifted = sift(history.read(sparse_dates), incoming.where(on_dates("event_date", sparse_dates)))
-    return sifted.unionByName(history.read(sizes.keys() - sparse_dates))
-
-
 def _smallest_within(sizes: Mapping[str | None, int], budget: int) -> set[str | None]:
     """As many of the dates as possible whose sizes add up to no more than ``budget``."""
     dates = sorted(sizes, key=sizes.get)

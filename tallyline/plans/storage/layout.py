@@ -8,9 +8,9 @@ from tallyline.functions.usage import event_date
 from tallyline.operators.compaction import TARGET_FILE_BYTES, ContentChanged, compact, files_per_date
 from tallyline.operators.copies import count_on_both_sides
 from tallyline.operators.grouping import count_key_sets, group_counts, key_set_name, stack
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.schemas import TEXT_COLUMNS
-from tallyline.sources.tables import current_files, read_table, table_path
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.tables import data_files, read_table, table_path
 from tallyline.sources.workspace import checkpoint, job_dir
 
 PARTITION_SCHEMES = {
@@ -47,13 +47,13 @@ def compare_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("key_set")
 
 
-def compact_arrivals(arrivals: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_arrivals(arrivals: OutputTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a feed that is stored by ``arrival_date``, and describe each date before and after."""
 
     def file_counts(name: str) -> DataFrame:
         return files_per_date(arrivals).select(F.col("date").cast("date"), "files").toDF("arrival_date", name)
 
-    figures = [group_counts(arrivals.read(), ["arrival_date"], "rows_before"), file_counts("files_before")]
+    figures = [checkpoint(group_counts(arrivals.read(), ["arrival_date"], "rows_before")), file_counts("files_before")]
     compact(arrivals, target_file_bytes)
     after = arrivals.read().groupBy("arrival_date")
     figures.append(after.agg(F.count("*").alias("rows_after"), F.count_distinct("delivery_id").alias("deliveries")))
@@ -70,13 +70,13 @@ def recompress_events(
     The copy becomes visible only if every distinct row occurs equally often on both sides.
     """
     source = read_table(spark, data_dir, "usage_events")
-    copy = VersionedTable(spark, job_dir(spark, output_dir, "recompressed"), compression=codec)
-    draft = copy.draft(source)
-    contents = compare_contents(source, draft.read(), codec)
-    copy.replace(draft)
+    copy = OutputTable(spark, job_dir(spark, output_dir, "recompressed"), compression=codec)
+    staged = copy.stage(source)
+    contents = compare_contents(source, staged.read(), codec)
+    copy.replace(staged)
     locations = {"source": table_path(data_dir, "usage_events"), codec: copy.path}
     sizes = stack(
-        current_files(spark, location).agg(F.lit(stage).alias("stage"), F.sum("length").alias("file_bytes"))
+        data_files(spark, location).agg(F.lit(stage).alias("stage"), F.sum("length").alias("file_bytes"))
         for stage, location in locations.items()
     )
     return contents.join(sizes, "stage")

@@ -84,6 +84,20 @@ class Check:
             return isinstance(schema[self.column].dataType, suitable)
         return True
 
+    def explain(self, schema: StructType | None, ordered: bool = False) -> str:
+        """What the check demands and what the schema shows, to go with a failure; empty if its counts say it all."""
+        if schema is None or not self.can_run(schema, ordered):
+            return "cannot run"
+        if self.expectation_type == OF_TYPE:
+            return f"expected {self.type_}, found {type_names(schema).get(self.column, 'no such column')}"
+        if self.expectation_type == ROW_COUNT:
+            return f"expected {self.value} rows"
+        if self.expectation_type == BETWEEN:
+            above, below = ">" if self.strict_min else ">=", "<" if self.strict_max else "<="
+            bounds = {above: self.min_value, below: self.max_value}
+            return "expected " + " and ".join(f"{sign} {bound}" for sign, bound in bounds.items() if bound is not None)
+        return ""
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -95,6 +109,10 @@ class Suite:
     def __post_init__(self):
         object.__setattr__(self, "checks", tuple(self.checks))
 
+    def explain(self, schema: StructType | None, ordered: bool = False) -> dict[tuple[str, int], str]:
+        """``Check.explain`` for each (task, seq). None is the schema of a table that is not there."""
+        return {(self.task, seq): check.explain(schema, ordered) for seq, check in enumerate(self.checks)}
+
     def with_columns_renamed(self, rename: Callable[[str], str]) -> "Suite":
         """The same suite for a table whose columns are named differently, for instance in upper case."""
         renamed = [

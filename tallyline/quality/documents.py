@@ -6,7 +6,7 @@ taken apart in Spark as variants, which, unlike ``from_json``, keep 20 and "20"
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -14,8 +14,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.quality.checks import BETWEEN, Check, SortKey, Suite
+from tallyline.session import default_settings
 from tallyline.sources import files
 from tallyline.sources.tables import literal_rows
+from tallyline.sources.workspace import checkpoint
+
+# JSON allows an object to repeat a key. The last value counts.
+PARSE_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def suite_path(folder: str, task: str) -> str:
@@ -48,21 +53,27 @@ def save_suite(spark: SparkSession, suite: Suite, folder: str) -> str:
 
 def load_suites(spark: SparkSession, folder: str, tasks: Sequence[str]) -> dict[str, Suite]:
     """Read the saved suites of ``tasks``. A missing or unreadable file is an error."""
-    texts = [(task, files.read_text(spark, suite_path(folder, task))) for task in tasks]
-    rows = parse_documents(literal_rows(spark, texts, "task string, suite_json string")).collect()
-    if unreadable := [suite_path(folder, row.task) for row in rows if row.checks is None]:
+    return load_suite_files(spark, {task: suite_path(folder, task) for task in tasks})
+
+
+def load_suite_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Suite]:
+    """``load_suites`` from files of any names, each given with the task that it is to stand for."""
+    texts = [(task, files.read_text(spark, path)) for task, path in paths.items()]
+    with default_settings(spark, PARSE_SETTINGS):
+        rows = _with_checks(literal_rows(spark, texts, "task string, suite_json string")).collect()
+    if unreadable := [paths[row.task] for row in rows if row.checks is None]:
         raise ValueError(f"not a readable suite: {', '.join(unreadable)}")
     return {row.task: to_suite(row) for row in rows}
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace the column ``suite_json`` by ``checks``: its entries with typed arguments, or null if unreadable.
+    """Replace the column ``suite_json``, now, by ``checks``: its entries with typed arguments, or null if unreadable.
 
     A bound that is a whole number is also given as ``min_whole`` or ``max_whole``, since a double
     cannot hold every bigint.
     """
-    entries = _list_of(_field(_parse_whole("suite_json"), "expectations"), "OBJECT")
-    return documents.withColumn("checks", F.transform(entries, _typed_arguments)).drop("suite_json")
+    with default_settings(documents.sparkSession, PARSE_SETTINGS):
+        return checkpoint(_with_checks(documents))
 
 
 def list_checks(parsed: DataFrame) -> DataFrame:
@@ -77,6 +88,11 @@ def to_suite(parsed: Row) -> Suite:
     return Suite(parsed.task, [_to_check(entry) for entry in parsed.checks])
 
 
+def _with_checks(documents: DataFrame) -> DataFrame:
+    entries = _list_of(_field(_parse_whole("suite_json"), "expectations"), "OBJECT")
+    return documents.withColumn("checks", F.transform(entries, _typed_arguments)).drop("suite_json")
+
+
 def _arguments(check: Check) -> dict:
     always = ("min_value", "max_value") if check.expectation_type == BETWEEN else ()
     arguments = {

@@ -179,18 +179,15 @@ def _outcomes(
     """Turn each slice's row of figures into a row per check."""
     entries = [(suite.task, seq, check) for suite in suites for seq, check in enumerate(suite.checks)]
     labels = literal_structs(
-        [(at, task, seq, check.expectation_type, check.target) for at, (task, seq, check) in enumerate(entries)],
-        "_entry int, task string, seq int, expectation_type string, target string",
+        [(task, seq, check.expectation_type, check.target) for task, seq, check in entries],
+        "task string, seq int, expectation_type string, target string",
     )
     elements = ", ".join(counts[check].elements for _, _, check in entries)
     unexpected = ", ".join(counts[check].unexpected for _, _, check in entries)
-    counted = figures.select("*", F.inline(labels)).select(
-        *keep,
-        "task",
-        "seq",
-        "expectation_type",
-        "target",
-        F.expr(f"bigint(array({elements})[_entry]) AS element_count"),
-        F.expr(f"bigint(array({unexpected})[_entry]) AS unexpected_count"),
+    per_check = F.arrays_zip(
+        labels.alias("_label"),
+        F.expr(f"array({elements})").cast("array<bigint>").alias("element_count"),
+        F.expr(f"array({unexpected})").cast("array<bigint>").alias("unexpected_count"),
     )
+    counted = figures.select(*keep, F.inline(per_check)).select(*keep, "_label.*", "element_count", "unexpected_count")
     return counted.withColumn("success", F.col("unexpected_count") == 0)

@@ -1,6 +1,6 @@
 """From check outcomes to verdicts: summing up, printing, and stopping a job on request."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,29 +9,33 @@ from tallyline.quality.checks import Suite
 from tallyline.quality.runner import validate
 from tallyline.sources.workspace import checkpoint
 
+# What ``Suite.explain`` says about each (task, seq).
+Details = Mapping[tuple[str, int], str] | None
+
 
 class ValidationError(Exception):
     """Raised for failed checks where the caller asks for it. ``failures`` holds their outcome rows."""
 
-    def __init__(self, failures: Sequence[Row]):
-        super().__init__("; ".join(f"{failure.task}: {describe(failure)}" for failure in failures))
+    def __init__(self, failures: Sequence[Row], details: Details = None):
+        super().__init__("; ".join(f"{failure.task}: {describe(failure, details=details)}" for failure in failures))
         self.failures = list(failures)
 
 
-def describe(outcome: Row, by: Sequence[str] = ()) -> str:
+def describe(outcome: Row, by: Sequence[str] = (), details: Details = None) -> str:
     """One of the ``failed_checks`` as a line of text."""
     counts = f"{outcome.unexpected_count} unexpected, {outcome.element_count} looked at"
-    text = f"check {outcome.seq}, {outcome.expectation_type}({outcome.target}): {counts}"
+    findings = "; ".join(filter(None, [details and details.get((outcome.task, outcome.seq)), counts]))
+    text = f"check {outcome.seq}, {outcome.expectation_type}({outcome.target}): {findings}"
     if not by:
         return text
     first_slice = ", ".join(f"{column} {outcome[column]}" for column in by)
     return f"{text} for {first_slice}; failing slices: {outcome.failing_slices}"
 
 
-def print_verdict(task: str, failures: Sequence[Row], by: Sequence[str] = ()) -> None:
+def print_verdict(task: str, failures: Sequence[Row], by: Sequence[str] = (), details: Details = None) -> None:
     """Print a task's failed checks, or that it passed."""
     heading = f"{task}: {len(failures)} failed" if failures else f"{task}: passed"
-    print("\n  ".join([heading, *[describe(failure, by) for failure in failures]]))
+    print("\n  ".join([heading, *[describe(failure, by, details) for failure in failures]]))
 
 
 def failed_checks(outcomes: DataFrame, by: Sequence[str] = ()) -> list[Row]:
@@ -49,14 +53,18 @@ def failed_checks(outcomes: DataFrame, by: Sequence[str] = ()) -> list[Row]:
 
 
 def announce(
-    outcomes: DataFrame, tasks: Iterable[str], by: Sequence[str] = (), raise_on_failure: bool = False
+    outcomes: DataFrame,
+    tasks: Iterable[str],
+    by: Sequence[str] = (),
+    raise_on_failure: bool = False,
+    details: Details = None,
 ) -> list[Row]:
     """Print each task's failed checks, or that it passed, and return the ``failed_checks``."""
     failures = failed_checks(outcomes, by)
     for task in tasks:
-        print_verdict(task, [failure for failure in failures if failure.task == task], by)
+        print_verdict(task, [failure for failure in failures if failure.task == task], by, details)
     if failures and raise_on_failure:
-        raise ValidationError(failures)
+        raise ValidationError(failures, details)
     return failures
 
 
@@ -65,7 +73,7 @@ def validate_and_announce(
 ) -> DataFrame:
     """Evaluate a suite now, print its verdict and return the outcomes without evaluating them again."""
     outcomes = checkpoint(validate(df, suite, ordered=ordered))
-    announce(outcomes, [suite.task], raise_on_failure=raise_on_failure)
+    announce(outcomes, [suite.task], raise_on_failure=raise_on_failure, details=suite.explain(df.schema, ordered))
     return outcomes
 
 

@@ -15,6 +15,7 @@ except ImportError:
     yaml = None
 
 DEFAULT_APP_NAME = "tallyline"
+HADOOP_PREFIX = "spark.hadoop."
 
 # Hadoop settings that read a public S3 bucket through s3a:// without credentials.
 ANONYMOUS_S3_SETTINGS = {
@@ -35,12 +36,19 @@ def open_session(
 ) -> SparkSession:
     """Return the running session, or start one, with every given setting applied.
 
-    Without a ``master`` the choice is left to spark-submit. A running session keeps its master.
+    Without a ``master`` the choice is left to spark-submit. A running session keeps its master, and the
+    connections to file systems that it has already opened.
     """
     builder = (builder or SparkSession.builder).appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    settings = dict(settings or {})
+    spark = builder.config(map=settings).getOrCreate()
+    # Spark hands the prefixed settings to Hadoop only when it starts, and the bare ones at any time.
+    for name, value in settings.items():
+        if name.startswith(HADOOP_PREFIX):
+            spark.conf.set(name.removeprefix(HADOOP_PREFIX), value if isinstance(value, bool) else str(value))
+    return spark
 
 
 def read_settings(path: str) -> dict[str, object]:

@@ -1,7 +1,6 @@
-"""Small files and folder listings on any file system that Spark can reach (local, HDFS, s3a, ...)."""
+"""Small files, and the entries of folders, on any file system that Spark can reach (local, HDFS, s3a, ...)."""
 
 import re
-import uuid
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -32,23 +31,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
-
-
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
-    file_system, location = _locate(spark, child(escape_glob(folder), pattern))
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
-
-
-def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
-    """The last of ``list_names``, without fetching the others."""
-    file_system, location = _locate(spark, child(escape_glob(folder), pattern))
-    statuses = file_system.globStatus(location)
-    return statuses[len(statuses) - 1].getPath().getName() if statuses else None
+    return list(Folder(spark, folder).sizes(pattern))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -76,16 +61,57 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. Fails if it is there already."""
-    draft_path = f"{path}.{uuid.uuid4().hex}.draft"
-    write_text(spark, draft_path, text)
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft_path)[1], location):
-        raise FileExistsError(path)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address of ``path``, with the scheme of the file system that Spark resolves it on."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+class Folder:
+    """A folder whose entries are listed, moved and deleted by their names in it. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._location(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def has(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._file_system.exists(self._entry(name))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each entry that matches a glob pattern, which may reach into subfolders."""
+        return {_name_of(status, pattern): status.getLen() for status in self._matches(pattern) or ()}
+
+    def any_name(self, pattern: str) -> str | None:
+        """One of the names that match a glob pattern, without fetching the others."""
+        statuses = self._matches(pattern)
+        return _name_of(statuses[0], pattern) if statuses else None
+
+    def move(self, name: str, path: str) -> None:
+        """Move an entry to a path that is still free."""
+        target = self._location(path)
+        if not self._file_system.exists(target.getParent()):
+            self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._entry(name), target):
+            raise OSError(f"cannot move {child(self._path, name)} to {path}")
+
+    def delete(self, name: str) -> None:
+        """Delete an entry that this run has made, with all that is in it."""
+        self._file_system.delete(self._entry(name), True)
+
+    def make_temporary(self, name: str) -> None:
+        """Make a new subfolder that is deleted when this process ends."""
+        if self.has(name) or not self._file_system.mkdirs(self._entry(name)):
+            raise OSError(f"cannot make a new folder {child(self._path, name)}")
+        self._file_system.deleteOnExit(self._entry(name))
+
+    def _entry(self, name: str):
+        return self._location(child(self._path, name))
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus(self._location(child(escape_glob(self._path), pattern)))
+
+
+def _name_of(status, pattern: str) -> str:
+    return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])

@@ -1,14 +1,13 @@
 """Input tables. A data folder holds one ``<name>.parquet``, a file or a folder of files, per table."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyline.sources.files import child, is_folder
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.files import child
 
 EVENTS_VIEW = "T"
 
@@ -19,9 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_location(spark: SparkSession, location: str) -> DataFrame:
-    """Read Parquet files, with the schema that they have, or the current rows of a table that a job wrote."""
-    table = _written_table(spark, location)
-    return table.read() if table else spark.read.parquet(location)
+    """Read the Parquet file or folder at a location, with the schema that it has."""
+    return spark.read.parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,18 +41,9 @@ def ask(spark: SparkSession, question: str, parameters: Mapping[str, object] | N
     return spark.sql(question, args=dict(parameters or {}))
 
 
-def data_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The ``path`` and ``length`` of every data file at or below the locations. No content is read."""
-    if not locations:
-        return literal_rows(spark, [], "path string, length bigint")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
-    return listing.select("path", "length")
-
-
-def current_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``data_files`` that ``read_location`` reads."""
-    table = _written_table(spark, location)
-    return data_files(spark, table.folders() if table else [location])
+def data_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` and ``length`` of every data file at or below a location. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location).select("path", "length")
 
 
 def literal_structs(rows: Iterable[tuple], schema: str) -> Column:
@@ -69,6 +58,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, schema)))
 
 
-def _written_table(spark: SparkSession, location: str) -> VersionedTable | None:
-    table = VersionedTable(spark, location)
-    return table if is_folder(spark, location) and table.exists() else None
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with these columns."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

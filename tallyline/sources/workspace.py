@@ -6,16 +6,21 @@ Whatever is kept there outlives any executor, so a lost executor never costs a f
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.files import child
+from tallyline.sources.files import Folder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders = WeakKeyDictionary()
+_scratch_lock = Lock()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may go without naming one."""
@@ -29,13 +34,34 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where a job writes: the caller's ``output_dir``, or else a new folder in the shared one."""
-    return output_dir or child(shared_dir(spark), f"{job}-{uuid.uuid4().hex}")
+    """Where a job writes: the caller's ``output_dir``, or else a new folder in the shared one, which is printed."""
+    if not output_dir:
+        output_dir = child(shared_dir(spark), f"{job}-{uuid.uuid4().hex}")
+        print(f"writing to {output_dir}")
+    return output_dir
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in this run's one scratch folder, which is deleted when the process ends."""
+    with _scratch_lock:
+        if spark.sparkContext not in _scratch_folders:
+            shared, name = shared_dir(spark), f"scratch-{uuid.uuid4().hex}"
+            Folder(spark, shared).make_temporary(name)
+            _scratch_folders[spark.sparkContext] = shared, name
+        return child(*_scratch_folders[spark.sparkContext], f"step-{uuid.uuid4().hex}")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Delete this run's scratch folder now. Results that jobs have returned may no longer be readable then."""
+    with _scratch_lock:
+        if spark.sparkContext in _scratch_folders:
+            shared, name = _scratch_folders.pop(spark.sparkContext)
+            Folder(spark, shared).delete(name)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet. Later steps read only the columns they need and know its true size."""
-    path = child(shared_dir(df.sparkSession), f"step-{uuid.uuid4().hex}")
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -50,6 +76,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark actions at once, so that one's last tasks leave no cores idle; return their results."""
+    return list(results_in_turn(spark, *steps))
+
+
+def results_in_turn(spark: SparkSession, *steps: Callable) -> Iterator:
+    """``side_by_side``, but each result is given as soon as it is due, even if a later step fails."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            yield running.result()

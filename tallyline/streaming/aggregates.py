@@ -14,18 +14,18 @@ from tallyline.operators.grouping import ever
 from tallyline.operators.totals import RunningTotals
 from tallyline.plans.report.questions import FIRST_WEEK_FLAG
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.tables import table_path
-from tallyline.sources.versioned import VersionedTable
 from tallyline.sources.workspace import job_dir
-from tallyline.streaming.feed import read_feed_stream, start_batches
+from tallyline.streaming.feed import BEFORE_FIRST_BATCH, empty_feed, read_feed_stream, start_batches
 
 
 @dataclass(frozen=True)
 class RunningAggregate:
-    """A streaming aggregation with a table of its current rows. A batch writes only the rows it changed.
+    """A streaming aggregation with the table ``current``, which has one row per key.
 
     Every figure only ever moves one way, so ``latest`` can name the aggregate, such as max for a count,
-    that picks the newest of a key's written values.
+    that picks the newer of a key's stored and changed values.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
@@ -38,16 +38,19 @@ class RunningAggregate:
         return start_batches(self.aggregate(feed), output_dir, totals.merge, interval)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """The figures as of the last finished batch; the stream may be running."""
-        return self._totals(spark, output_dir).read()
+        """The figures as of the last finished batch."""
+        return spark.read.parquet(child(output_dir, "current"))
 
     def catch_up(self, spark: SparkSession, location: str, output_dir: str) -> DataFrame:
         """Take in all files at ``location`` that are new, and return the figures."""
         self.start(read_feed_stream(spark, location), output_dir).awaitTermination()
+        table = self._totals(spark, output_dir).table
+        if not table.exists():
+            table.replace(self.aggregate(empty_feed(spark)), BEFORE_FIRST_BATCH)
         return self.read(spark, output_dir)
 
     def _totals(self, spark: SparkSession, output_dir: str) -> RunningTotals:
-        return RunningTotals(VersionedTable(spark, child(output_dir, "current")), self.keys, self.latest)
+        return RunningTotals(OutputTable(spark, child(output_dir, "current")), self.keys, self.latest)
 
 
 def _count_by_location_and_device(feed: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from tallyline.operators.ranking import top_places
 from tallyline.operators.totals import RunningTotals
 from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.files import child
+from tallyline.sources.outputs import OutputTable, on_dates
 from tallyline.sources.tables import table_path
-from tallyline.sources.versioned import VersionedTable, on_dates
 from tallyline.sources.workspace import job_dir, side_by_side
-from tallyline.streaming.feed import read_feed_stream, set_aside, side_table, start_batches
+from tallyline.streaming import feed
 
 
 class DailyTopLocations:
@@ -26,27 +26,28 @@ class DailyTopLocations:
     def __init__(self, spark: SparkSession, output_dir: str, n: int = TOP_N):
         self.output_dir = output_dir
         self.n = n
-        self.lists = VersionedTable(spark, child(output_dir, "lists"))
-        self.late_rows = side_table(spark, child(output_dir, "late_rows"))
-        counts = VersionedTable(spark, child(output_dir, "counts"), partition_by="event_date")
+        self.lists = OutputTable(spark, child(output_dir, "lists"))
+        self.late_rows = feed.side_table(spark, child(output_dir, "late_rows"))
+        counts = OutputTable(spark, child(output_dir, "counts"), partition_by="event_date")
         self.counts = RunningTotals(counts, ["event_date", "location_id"], {"total_count": F.sum})
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        return start_batches(feed, self.output_dir, self.take_in, interval)
+        return feed.start_batches(stream, self.output_dir, self.take_in, interval)
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch. If it comes again, each table that has it already skips it."""
         side_by_side(
             rows.sparkSession,
-            lambda: set_aside(self.late_rows, rows.where(is_late()), batch),
+            lambda: feed.set_aside(self.late_rows, rows.where(is_late()), batch),
             lambda: self._update_lists(rows.where(F.col("location_id").isNotNull() & ~is_late()), batch),
         )
 
     def _update_lists(self, timely: DataFrame, batch: int) -> None:
         dates = self.counts.merge(group_counts(timely, [event_date(), "location_id"], "total_count"), batch)
+        counts = self.counts.table.read_files(self.counts.table.file_sizes(dates))
         order = [F.desc("total_count"), F.asc("location_id")]
-        lists = top_places(self.counts.read(dates), ["event_date"], order, self.n)
+        lists = top_places(counts, ["event_date"], order, self.n)
         if self.lists.exists():
             lists = lists.unionByName(self.lists.read().where(~on_dates("event_date", dates)))
         self.lists.replace(lists.select("event_date", "place", "location_id", "total_count").hint("rebalance"), batch)
@@ -57,5 +58,7 @@ def stream_daily_top_locations(
 ) -> DataFrame:
     """Keep each UTC day's busiest locations current from the stream, setting aside rows over a day late."""
     job = DailyTopLocations(spark, job_dir(spark, output_dir, "daily-top-locations"), n)
-    job.start(read_feed_stream(spark, table_path(data_dir, "usage_feed"))).awaitTermination()
+    job.start(feed.read_feed_stream(spark, table_path(data_dir, "usage_feed"))).awaitTermination()
+    if not job.lists.exists():
+        job.take_in(feed.empty_feed(spark), feed.BEFORE_FIRST_BATCH)
     return job.lists.read()

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.usage import arrival_date
-from tallyline.operators.compaction import compact_fragmented
+from tallyline.operators.compaction import compact_when_due
 from tallyline.session import default_settings
 from tallyline.sources import files
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.schemas import FEED_SCHEMA
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.tables import no_rows
 
 # A backlog is worked off in batches of this size, so that a stop never costs more than one of them.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
-# A date of a stream's table is compacted once this many batches have each added files to it.
+# A date of a stream's table is compacted once it has this many small files.
 COMPACT_AFTER = 32
+BEFORE_FIRST_BATCH = -1
 
 # Keep state on the executors' disks rather than their heaps, and checkpoint only what a batch changed.
 STATE_SETTINGS = {
@@ -27,12 +29,12 @@ STATE_SETTINGS = {
 
 
 def read_feed_stream(spark: SparkSession, location: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet file at ``location``, or those that arrive in that folder, with the feed's declared schema."""
+    """The Parquet file at ``location``, or those that arrive in or below that folder, with the feed's schema."""
     # The file source insists on a folder unless it is given a pattern, which "{name}" is.
     parent, slash, name = location.rstrip("/").rpartition("/")
     pattern = f"{parent}{slash}{{{name}}}"
     # By default Spark silently passes over a file that is stamped a week older than the newest one.
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(FEED_SCHEMA).options(maxFileAge="36500d", recursiveFileLookup=True)
     if max_files_per_batch is None:
         return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
     return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
@@ -56,12 +58,17 @@ def start_batches(
         return writer.start()
 
 
-def side_table(spark: SparkSession, path: str) -> VersionedTable:
+def empty_feed(spark: SparkSession) -> DataFrame:
+    """A batch without rows. Taken in as ``BEFORE_FIRST_BATCH``, it gives a stream that has seen no file its tables."""
+    return no_rows(spark, FEED_SCHEMA)
+
+
+def side_table(spark: SparkSession, path: str) -> OutputTable:
     """A table of the feed rows that a stream has ``set_aside``, partitioned by their ``arrival_date``."""
-    return VersionedTable(spark, path, partition_by="arrival_date")
+    return OutputTable(spark, path, partition_by="arrival_date")
 
 
-def set_aside(table: VersionedTable, rows: DataFrame, batch: int, compact_after: int = COMPACT_AFTER) -> None:
+def set_aside(table: OutputTable, rows: DataFrame, batch: int, compact_after: int = COMPACT_AFTER) -> None:
     """Add one batch's rows to a ``side_table``, unless it has that batch already."""
-    table.append(rows.select("*", arrival_date()).hint("rebalance", "arrival_date"), batch)
-    compact_fragmented(table, compact_after)
+    new_files = table.append(rows.select("*", arrival_date()).hint("rebalance", "arrival_date"), batch)
+    compact_when_due(table, compact_after, new_files)

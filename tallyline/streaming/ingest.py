@@ -1,49 +1,57 @@
 """Ingesting the stream into a clean, date-partitioned table.
 
 Copies of an event can arrive any time apart, so remembering events in the state store would never end.
-All copies share a date, though, so each batch is held against the clean table's own rows of its dates.
+All copies share their time, though, so each batch is held against the clean table's own rows near its times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.operators.compaction import compact_fragmented
+from tallyline.operators.compaction import compact_when_due
 from tallyline.plans.intake.cleaning import bad_rows, good_rows
 from tallyline.plans.storage.history import add_new_events, history_table
 from tallyline.sources.files import child
 from tallyline.sources.tables import table_path
 from tallyline.sources.workspace import job_dir, side_by_side
-from tallyline.streaming.feed import COMPACT_AFTER, read_feed_stream, set_aside, side_table, start_batches
+from tallyline.streaming import feed
 
 
 class ValidatedIngest:
     """The stream and its tables: ``clean`` events, and a ``quarantine`` of bad records with their reasons.
 
-    A date of either table is compacted once ``compact_after`` batches have each added files to it.
+    A date of either table is compacted once it has ``compact_after`` small files.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, compact_after: int = COMPACT_AFTER):
+    def __init__(self, spark: SparkSession, output_dir: str, compact_after: int = feed.COMPACT_AFTER):
         self.output_dir = output_dir
         self.compact_after = compact_after
         self.clean = history_table(spark, child(output_dir, "clean"))
-        self.quarantine = side_table(spark, child(output_dir, "quarantine"))
+        self.quarantine = feed.side_table(spark, child(output_dir, "quarantine"))
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the stream."""
-        return start_batches(feed, self.output_dir, self.take_in, interval)
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream, after any compaction that a stop has left undone."""
+        for table in (self.clean, self.quarantine):
+            compact_when_due(table, self.compact_after)
+        return feed.start_batches(stream, self.output_dir, self.take_in, interval)
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch. If it comes again, the quarantine skips it and none of its events is new."""
-        side_by_side(
-            rows.sparkSession,
-            lambda: set_aside(self.quarantine, bad_rows(rows), batch, self.compact_after),
-            lambda: add_new_events(self.clean, good_rows(rows)),
-        )
-        compact_fragmented(self.clean, self.compact_after)
+        rows.persist()
+        try:
+            _, new_files = side_by_side(
+                rows.sparkSession,
+                lambda: feed.set_aside(self.quarantine, bad_rows(rows), batch, self.compact_after),
+                lambda: add_new_events(self.clean, good_rows(rows)),
+            )
+        finally:
+            rows.unpersist()
+        compact_when_due(self.clean, self.compact_after, new_files)
 
 
 def stream_validated_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the stream: quarantine the bad rows and store every other event once, under its own date."""
     job = ValidatedIngest(spark, job_dir(spark, output_dir, "ingest"))
-    job.start(read_feed_stream(spark, table_path(data_dir, "usage_feed"))).awaitTermination()
+    job.start(feed.read_feed_stream(spark, table_path(data_dir, "usage_feed"))).awaitTermination()
+    if not job.clean.exists():
+        job.take_in(feed.empty_feed(spark), feed.BEFORE_FIRST_BATCH)
     return job.clean.read()

@@ -233,6 +233,7 @@ def make_suites():
         ("events", "usage_events", sound),
         ("feed", "usage_feed", f"\n {sound}\n"),
         ("broken", "usage_events", broken),
+        ("repeated_keys", "deliveries", '{"meta": {"n": 1, "n": 2}, "expectations": []}'),
         ("no_checks", "deliveries", document()),
         ("other_table", "companies", sound),
         ("no_table", None, sound),

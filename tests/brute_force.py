@@ -33,6 +33,24 @@ def outcome(entry, rows, types):
     return kind, ",".join(column_list or ()) if column is None else column, elements, unexpected, unexpected == 0
 
 
+def explanation(entry, rows, types):
+    """Whether a check can run, the types of a type check, the rows of a count check, and the figures of a range."""
+    kind, column = entry.get("expectation_type"), argument(entry, "column", str)
+    if types is None or counts(kind, entry, column, argument(entry, "column_list", list), rows, types) is CANNOT_RUN:
+        return False, *[None] * 9
+    match kind:
+        case "expect_column_values_to_be_of_type":
+            return True, argument(entry, "type_", str), types.get(column), *[None] * 7
+        case "expect_table_row_count_to_equal":
+            return True, None, None, argument(entry, "value", int, float), *[None] * 6
+        case "expect_column_values_to_be_between":
+            values = [float(row[column]) for row in rows if row[column] is not None]
+            bounds = [argument(entry, name, int, float) for name in ("min_value", "max_value")]
+            strict = [bool(argument(entry, name, bool)) for name in ("strict_min", "strict_max")]
+            return True, *[None] * 3, *[bound and float(bound) for bound in bounds], *strict, min(values), max(values)
+    return True, *[None] * 9
+
+
 def counts(kind, entry, column, column_list, rows, types):
     values = [row[column] for row in rows if row.get(column) is not None]
     type_name, order_by = argument(entry, "type_", str), argument(entry, "order_by", str)

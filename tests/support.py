@@ -11,10 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyline.sources import files
+from tallyline.sources.outputs import OutputTable
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -38,13 +38,13 @@ def rows_of(df):
     return [tuple(row.values()) for row in df.toArrow().to_pylist()]
 
 
-def bag(result):
-    """A DataFrame or Arrow table as a multiset of rows, with fractions cut to nine digits."""
+def bag(result, digits=9):
+    """A DataFrame or Arrow table as a multiset of rows, with fractions cut to some digits."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
 
     def comparable(column):
         if pa.types.is_floating(column.type):
-            return [value and float(f"{value:.9g}") for value in column.to_pylist()]
+            return [value and float(f"{value:.{digits}g}") for value in column.to_pylist()]
         return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
 
     return Counter(zip(*map(comparable, table.columns)))
@@ -75,30 +75,60 @@ def parquet_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def most_files_of_a_date(table):
+    return max(Counter(path.parent for path in Path(table).glob("*=*/*.parquet")).values())
+
+
+def spark_types(table):
+    """The types of an Arrow table under Spark's names. DuckDB gives sums of whole numbers as 38-digit decimals."""
+    names = [field.dataType.simpleString() for field in from_arrow_schema(table.schema)]
+    return ["bigint" if name == "decimal(38,0)" else name for name in names]
+
+
+def metric_of(df, node_name, metric):
+    """Run a query and add up a metric over the plan's nodes of one kind."""
+
+    def nodes(node):
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from nodes(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from nodes(node.plan())
+        for at in range(node.children().size()):
+            yield from nodes(node.children().apply(at))
+
+    df.collect()
+    found = [node for node in nodes(df._jdf.queryExecution().executedPlan()) if node_name in node.nodeName()]
+    return sum(node.metrics().apply(metric).value() for node in found)
+
+
 @contextmanager
 def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
 def stopping_at_commit(monkeypatch, number, after=False):
-    """Kill the job just before, or just after, it makes its ``number``-th write visible."""
-    publish, commits = files.publish_text, count(1)
+    """Kill the job just before its ``number``-th swap of files, or just after that swap has begun."""
+    begin, commits = OutputTable._begin_swap, count(1)
 
-    def publish_or_stop(*arguments):
+    def begin_or_stop(*arguments):
         is_last = next(commits) == number
         if after or not is_last:
-            publish(*arguments)
+            begin(*arguments)
         if is_last:
             raise Stopped
 
     with monkeypatch.context() as patch:
-        patch.setattr(files, "publish_text", publish_or_stop)
+        patch.setattr(OutputTable, "_begin_swap", begin_or_stop)
         yield

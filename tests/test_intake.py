@@ -4,10 +4,12 @@ from pyspark.sql import functions as F
 from tallyline.plans.intake import cleaning, deliveries, export, upserts
 from tallyline.portable_sql import sql_of
 from tallyline.quality.verdicts import ValidationError
+from tallyline.sources.outputs import OutputTable
 from tallyline.sources.tables import read_table, table_path
-from tallyline.sources.versioned import VersionedTable
 from tests.awkward import write_tables
-from tests.support import Stopped, bag, plan_of, rows_of, run_sql, stopping_at_commit, utc
+from tests.support import Stopped, bag, plan_of, rows_of, run_sql, settings, stopping_at_commit, utc
+
+TABLES = ("published", "held")
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +19,7 @@ def feed(spark, awkward_dir):
 
 def test_every_record_is_either_accepted_or_quarantined(spark, awkward_dir, feed, out):
     returned = cleaning.quarantine_bad_events(spark, awkward_dir, out)
-    accepted, quarantine = (VersionedTable(spark, f"{out}/{name}").read() for name in ("accepted", "quarantine"))
+    accepted, quarantine = (spark.read.parquet(f"{out}/{name}") for name in ("accepted", "quarantine"))
     assert bag(accepted) + bag(quarantine.drop("reasons")) == bag(feed)
     assert bag(quarantine.select(*returned.columns)) == bag(returned)
 
@@ -31,7 +33,7 @@ def test_deliveries_are_published_whole_and_once(spark, awkward_dir, feed, out):
     verdicts = deliveries.publish_valid_deliveries(spark, awkward_dir, out)
     judged = feed.join(verdicts, "delivery_id").select(*feed.columns, "outcome")
     assert len(bag(judged.select("outcome"))) == 4
-    published, held = (VersionedTable(spark, f"{out}/{name}").read() for name in ("published", "held"))
+    published, held = (spark.read.parquet(f"{out}/{name}") for name in TABLES)
     assert bag(published) == bag(judged.where("outcome = 'published'").drop("outcome"))
     assert bag(held) == bag(judged.where("outcome <> 'published'"))
 
@@ -44,17 +46,33 @@ def test_a_held_delivery_stays_held_until_it_comes_again_and_passes(spark, tmp_p
         deliveries=[(delivery, None, None, 1) for delivery in (1, 2)],
     )
     rows, notes = read_table(spark, data_dir, "usage_feed"), read_table(spark, data_dir, "deliveries")
-    published, held = VersionedTable(spark, f"{out}/published"), VersionedTable(spark, f"{out}/held")
+    published, held = OutputTable(spark, f"{out}/published"), OutputTable(spark, f"{out}/held")
     deliveries.publish_deliveries(rows, notes.where("delivery_id = 1"), published, held)
     deliveries.publish_deliveries(rows.where("delivery_id = 2"), notes, published, held)
     assert sorted(rows_of(published.read().select("delivery_id"))) == [(1,), (2,)]
     assert rows_of(held.read().select("delivery_id", "outcome")) == [(3, "undeclared")]
 
 
+def test_a_late_row_and_a_corrected_note_leave_each_record_in_one_table(spark, tmp_path, out):
+    def tables_after(run, records, declared):
+        now = utc("2024-07-01")
+        feed = [(record, record // 10, now, 1, 1, 1, now, None, None, None) for record in records]
+        notes = [(delivery, None, None, rows) for delivery, rows in enumerate(declared, 1)]
+        with settings(spark, {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.maxPartitionNum": "1"}):
+            data_dir = write_tables(tmp_path / run, usage_feed=feed, deliveries=notes)
+            deliveries.publish_valid_deliveries(spark, data_dir, out)
+        return [sorted(row.record_id for row in spark.read.parquet(f"{out}/{name}").collect()) for name in TABLES]
+
+    assert tables_after("first", [10, 20], [1, 1]) == [[10, 20], []]
+    assert tables_after("late row", [10, 11, 20], [1, 1]) == [[20], [10, 11]]
+    assert tables_after("corrected note", [10, 11, 20], [2, 1]) == [[10, 11, 20], []]
+    assert tables_after("both at once", [10, 11, 20, 21], [2, 2]) == [[10, 11, 20, 21], []]
+
+
 def test_every_export_line_is_accepted_or_rejected_raw(spark, awkward_dir, out):
     lines = read_table(spark, awkward_dir, "usage_export").distinct()
     accepted = export.conform_export(spark, awkward_dir, out)
-    rejected = VersionedTable(spark, f"{out}/rejected").read()
+    rejected = OutputTable(spark, f"{out}/rejected").read()
     assert bag(rejected.drop("offending_columns")) == bag(lines.join(accepted, "line_no", "left_anti"))
 
 
@@ -74,13 +92,13 @@ def test_an_export_that_drifted_further_is_not_published(spark, awkward_dir, tmp
     lines.write.parquet(table_path(str(tmp_path), "usage_export"))
     with pytest.raises(ValidationError, match="user_id"):
         export.conform_export(spark, str(tmp_path), out)
-    assert not VersionedTable(spark, f"{out}/accepted").exists()
+    assert not OutputTable(spark, f"{out}/accepted").exists()
 
 
-@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize(("commit", "after"), [(4, True), (5, False), (5, True)])
 @pytest.mark.parametrize("job", [upserts.upsert_location_device_counts, upserts.upsert_first_week_flags])
-def test_a_stopped_upsert_goes_on_with_the_remaining_batches(spark, awkward_dir, out, monkeypatch, job, after):
-    with stopping_at_commit(monkeypatch, 3, after), pytest.raises(Stopped):
+def test_a_stopped_upsert_goes_on_with_the_remaining_batches(spark, awkward_dir, out, monkeypatch, job, commit, after):
+    with stopping_at_commit(monkeypatch, commit, after), pytest.raises(Stopped):
         job(spark, awkward_dir, out, batches=3)
     assert bag(job(spark, awkward_dir, out, batches=1)) == bag(run_sql(awkward_dir, sql_of(job)))
 
@@ -90,10 +108,11 @@ def test_overlapping_batches_in_any_order_count_each_delivery_once(spark, awkwar
     counts.start(read_table(spark, awkward_dir, "usage_events"))
     for batch in ("delivery_id > 40", "delivery_id BETWEEN 10 AND 50", "delivery_id < 20"):
         counts.merge(feed.where(batch))
-    version = counts.table.current()
+    files_before = counts.current.file_sizes()
     job = upserts.upsert_location_device_counts
     assert bag(job(spark, awkward_dir, out)) == bag(run_sql(awkward_dir, sql_of(job)))
-    assert counts.table.current() == version
+    assert counts.current.file_sizes() == files_before
+    assert bag(spark.read.parquet(f"{out}/current")) == bag(run_sql(awkward_dir, sql_of(job)))
 
 
 @pytest.mark.parametrize("ids", [[2**60 + 1, 2**60 + 2, 2**60 + 3], [-(2**63), 2**53 + 1, 2**63 - 1]])

@@ -6,16 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyline.catalog import JOBS
-from tallyline.plans.report.questions import timesheets_active_first_week
 from tallyline.portable_sql import sql_of, sql_path
-from tests.support import NO_BROADCAST, bag, plan_of, run_sql, settings
+from tests.support import NO_BROADCAST, bag, plan_of, run_sql, settings, spark_types
 
 STATED_JOBS = [job for job in JOBS.values() if sql_path(job).exists()]
+SESSION_ZONE_JOBS = ("timesheets_active_first_week", "usage_report_job", "nightly_report_job")
 
 
 def settings_for(job, tables):
     """The awkward rows are also read in another time zone, and without broadcasts."""
-    zone = "UTC" if job is timesheets_active_first_week else "America/Los_Angeles"
+    zone = "UTC" if job.__name__ in SESSION_ZONE_JOBS else "America/Los_Angeles"
     return {"spark.sql.session.timeZone": zone, **NO_BROADCAST} if tables == "awkward_dir" else {}
 
 
@@ -25,7 +25,7 @@ def compare(session, job, tables, data_dir):
     with settings(session, settings_for(job, tables)):
         settings_before = session.conf.getAll
         result = job(session, data_dir)
-        assert result.columns == expected.column_names
+        assert result.dtypes == list(zip(expected.column_names, spark_types(expected)))
         assert bag(result) == bag(expected)
         assert session.conf.getAll == settings_before
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InMemoryTableScan", plan_of(result))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -14,7 +15,7 @@ from tallyline.operators.joins import look_up, sift
 from tallyline.operators.ranking import top_places
 from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.operators.totals import RunningTotals
-from tallyline.sources.versioned import VersionedTable
+from tallyline.sources.outputs import OutputTable
 from tests.support import MANY_PARTITIONS, NO_BROADCAST, bag, frame, plan_of, rows_of, settings, shuffles_in
 
 
@@ -176,11 +177,30 @@ def test_requests_get_the_brute_force_answer_however_they_are_counted(spark, mon
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
-def test_running_totals_fold_their_parts_and_skip_repeated_batches(spark, out, partition_by):
-    table = VersionedTable(spark, out, partition_by)
-    totals = RunningTotals(table, ["day", "key"], {"events": F.sum}, max_parts=3)
+def test_running_totals_keep_one_row_per_key_and_skip_repeated_batches(spark, out, partition_by):
+    table = OutputTable(spark, out, partition_by)
+    totals = RunningTotals(table, ["day", "key"], {"events": F.sum})
     day = date(2024, 1, 1)
     for batch in (0, 1, 1, 2, 2, 3):
         totals.merge(frame(spark, [(day, None, 1), (None, batch % 2, 10)], "day date, key int, events bigint"), batch)
-    assert bag(totals.read()) == Counter([(day, None, 4), (None, 0, 20), (None, 1, 20)])
-    assert not table.fragmented_dates(3)
+    stored = spark.read.parquet(out).select("day", "key", "events")
+    assert bag(stored) == Counter([(day, None, 4), (None, 0, 20), (None, 1, 20)])
+
+
+def test_running_totals_rewrite_only_the_files_that_hold_a_changed_key(spark, out):
+    table = OutputTable(spark, out)
+    totals = RunningTotals(table, ["key"], {"events": F.sum}, target_file_bytes=1)
+    totals.merge(spark.range(400, numPartitions=4).selectExpr("nullif(id, 0) AS key", "1L AS events"))
+    before = set(table.file_sizes())
+    totals.merge(frame(spark, [(None, 5), (1000, 7)], "key bigint, events bigint"))
+    assert len(before & set(table.file_sizes())) == 3
+    assert (bag(table.read().where("events > 1")), table.read().count()) == (Counter([(None, 6), (1000, 7)]), 401)
+
+
+def test_one_deep_request_does_not_make_the_shallow_ones_meet_its_whole_list(spark):
+    visits = spark.range(2000).selectExpr("1L AS owner", "id AS item", "DATE '2024-01-01' AS date")
+    period = ["CAST(NULL AS date) AS first_date", "CAST(NULL AS date) AS last_date"]
+    requests = spark.range(1000).selectExpr("id AS request", "1L AS owner", *period, "if(id = 0, 2147483647, 3) AS n")
+    answers = periods.top_items_per_request(visits, requests)
+    assert re.search(r"Join \[owner#\w+, first_day#\w+, last_day#\w+, cut#", plan_of(answers))
+    assert answers.count() == 2000 + 999 * 3

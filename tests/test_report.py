@@ -5,15 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.plans.report import gated, job, questions, requests, summary, validation
-from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, TASKS, TOP_LOCATIONS_TASK, report_suites
+from tallyline.plans.report.suites import INPUT_TASK, RESULT_TASKS, TASKS, TOP_LOCATIONS_TASK, report_suites, spelled
 from tallyline.portable_sql import sql_of
 from tallyline.quality import checks
 from tallyline.quality.checks import Suite
 from tallyline.quality.documents import save_suite
 from tallyline.sources.tables import ask, read_table, table_path
-from tallyline.sources.versioned import VersionedTable
 from tests.awkward import write_tables
-from tests.support import bag, plan_of, records, rows_of, run_sql, settings, shuffles_in, utc
+from tests.support import bag, parquet_files, plan_of, records, rows_of, run_sql, settings, shuffles_in, utc
 
 EDGE_EVENTS = [
     (1, 10, 100, utc("2024-01-03 09:00:00"), "Timesheets", "create", "ios"),
@@ -118,6 +117,27 @@ def test_upper_case_events_give_upper_case_results_that_pass(spark, edge_dir, ou
     assert failed_checks(report.outcomes) == []
 
 
+def test_the_other_validating_jobs_accept_upper_case_names(spark, tiny_dir, tmp_path):
+    data_dir = str(tmp_path)
+    for name in ("usage_events", "usage_feed"):
+        spelled(read_table(spark, tiny_dir, name), upper_case=True).write.parquet(table_path(data_dir, name))
+    assert failed_checks(validation.validate_input_schema(spark, data_dir, upper_case=True)) == []
+    log = gated.gated_report_job(spark, data_dir, inputs=["usage_events"], upper_case=True)
+    assert set(rows_of(log.select("outcome"))) == {("passed",)}
+    verdicts = validation.revalidate_new_data(spark, data_dir, upper_case=True)
+    assert bag(verdicts) == bag(run_sql(tiny_dir, sql_of(validation.revalidate_new_data)))
+
+
+def test_without_a_column_the_other_tasks_are_still_answered_and_judged(spark, edge_dir, out, capsys):
+    read_table(spark, edge_dir, "usage_events").drop("device_os").write.parquet(out)
+    report = job.run_report(spark, out, n=3, validate=True)
+    assert [result and result.count() for result in report.answers] == [3, 7, None]
+    assert failed_checks(report.outcomes) == [(INPUT_TASK, 6), *[(TASKS[3], seq) for seq in range(6)]]
+    printed = capsys.readouterr().out
+    in_turn = [TASKS[0], "b. ", f"{TASKS[1]}: passed", "c. ", f"{TASKS[2]}: passed", "without device_os", TASKS[3]]
+    assert sorted(in_turn, key=printed.index) == in_turn
+
+
 def test_the_report_can_be_validated_with_edited_suites(spark, edge_dir, out):
     for suite in [*report_suites(3).values(), Suite(INPUT_TASK, [checks.not_null("company_id")])]:
         save_suite(spark, suite, out)
@@ -147,24 +167,32 @@ def test_the_gate_writes_each_result_that_passes(spark, edge_dir, out):
     runs = gated.run_gated_report(events, out, n=3)
     assert [(run.outcome, run.row_count) for run in runs] == [("passed", rows) for rows in (9, 3, 7, 7)]
     for task, answer in zip(RESULT_TASKS, questions.answer_all(events), strict=True):
-        assert bag(VersionedTable(spark, f"{out}/{task}").read()) == bag(answer)
+        assert bag(spark.read.parquet(f"{out}/{task}")) == bag(answer)
 
 
 def test_the_gate_stops_at_a_failure_and_says_why(spark, edge_dir, out):
     runs = gated.run_gated_report(read_table(spark, edge_dir, "usage_events"), out)
     assert [run.outcome for run in runs] == ["passed", "failed", "skipped", "skipped"]
     assert [failure.expectation_type for failure in runs[1].failures] == [checks.ROW_COUNT]
-    assert not Path(out).exists()
+    assert not parquet_files(out)
 
 
 def test_the_summary_alone_gives_the_answers_of_the_events(spark, awkward_dir, out):
     summary.daily_usage_summary(spark, awkward_dir, out)
     expected = bag(job.usage_report_job(spark, awkward_dir))
-    assert bag(VersionedTable(spark, f"{out}/answers").read()) == expected
-    assert bag(summary.report_from_daily_summary(spark, f"{out}/no-events-here", out)) == expected
+    assert bag(spark.read.parquet(f"{out}/answers")) == expected
+
+
+def test_the_summary_takes_in_new_arrivals_without_the_events(spark, awkward_dir, tmp_path, out):
+    summary.daily_usage_summary(spark, awkward_dir, out)
+    feed = read_table(spark, awkward_dir, "usage_feed")
+    for name, arrived in (("midday", feed.where("received_at < '2024-07-07 12:00:00'")), ("later", feed)):
+        arrived.write.parquet(table_path(str(tmp_path / name), "usage_feed"))
+        report = summary.report_from_daily_summary(spark, str(tmp_path / name), out)
+    assert bag(report) == bag(run_sql(awkward_dir, sql_of(summary.report_from_daily_summary)))
 
 
-def test_each_refused_request_is_listed_once_with_its_reasons(spark, awkward_dir, out):
+def test_each_refused_request_is_listed_once_with_its_reasons(spark, awkward_dir, out, capsys):
     requests.answer_top_location_requests(spark, awkward_dir, out)
     expected = set()
     for request_id, _, company, first, last, top_n in (row.values() for row in records(awkward_dir, "report_requests")):
@@ -172,4 +200,5 @@ def test_each_refused_request_is_listed_once_with_its_reasons(spark, awkward_dir
         reasons += ["period_reversed"] * bool(first and last and first > last)
         if reasons:
             expected.add((request_id, ",".join(reasons)))
-    assert bag(VersionedTable(spark, f"{out}/refused").read().select("request_id", "reason")) == Counter(expected)
+    assert bag(spark.read.parquet(f"{out}/refused").select("request_id", "reason")) == Counter(expected)
+    assert f"{len(expected)} refused requests are listed in {out}/refused" in capsys.readouterr().out

@@ -2,17 +2,18 @@ from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyline import cli
 from tallyline.catalog import JOBS
-from tallyline.plans.report.suites import INPUT_TASK
-from tallyline.plans.storage.history import history_table
+from tallyline.plans.report.suites import INPUT_TASK, TOP_LOCATIONS_TASK, report_suites
+from tallyline.quality.documents import save_suite
 from tallyline.session import ANONYMOUS_S3_SETTINGS, default_settings, open_session, read_settings
 from tallyline.sources.tables import table_path
-from tallyline.sources.versioned import VersionedTable
-from tallyline.sources.workspace import job_dir, materialize, shared_dir, side_by_side
-from tests.support import bag, records
+from tallyline.sources.workspace import job_dir, materialize, release_scratch, shared_dir, side_by_side
+from tests.support import bag, most_files_of_a_date, records
 
 
 def session_without_shared_dir(master):
@@ -30,6 +31,11 @@ def test_the_builder_gets_the_master_the_name_and_every_setting():
     assert session is builder.getOrCreate.return_value
 
 
+def test_hadoop_settings_take_effect_on_a_running_session(spark):
+    reused = open_session(settings={"spark.hadoop.tallyline.test.provider": "anonymous"})
+    assert reused._jsparkSession.sessionState().newHadoopConf().get("tallyline.test.provider") == "anonymous"
+
+
 @pytest.mark.parametrize(("name", "text"), [("s.json", '{"a.b": "x", "c": true}'), ("s.yml", "a.b: x\nc: true\n")])
 def test_settings_are_read_from_a_flat_map(tmp_path, name, text):
     if name.endswith(".yml"):
@@ -59,6 +65,15 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_releasing_the_scratch_folder_removes_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    materialize(spark.range(3))
+    before = set(shared.iterdir())
+    release_scratch(spark)
+    assert [path.name[:8] for path in before - set(shared.iterdir())] == ["scratch-"]
+    assert materialize(spark.range(3)).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -83,6 +98,17 @@ def test_suites_saved_by_the_report_validate_other_tables(spark, tiny_dir, out,
     assert capsys.readouterr().out.count(": passed") == 4
     assert cli.main(["validate", events, "--suite-dir", out, "--task", INPUT_TASK]) == 0
     assert cli.main(["validate", export, "--suite-dir", out, "--task", INPUT_TASK]) == 1
+    assert "(company_id): expected IntegerType, found LongType" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("files", "status"), [({"a": [9], "b": [9, 5, 2]}, 0), ({"a": [2], "b": [9, 9, 5]}, 1)])
+def test_a_stored_top_list_is_judged_by_file_name_and_row(spark, tmp_path, files, status):
+    (tmp_path / "list").mkdir()
+    for name, counts in files.items():
+        rows = pa.table({"location_id": [f"{name}{at}" for at in range(len(counts))], "total_count": counts})
+        pq.write_table(rows, tmp_path / "list" / f"{name}.parquet")
+    suite = save_suite(spark, report_suites(4)[TOP_LOCATIONS_TASK], str(tmp_path))
+    assert cli.main(["validate", str(tmp_path / "list"), "--suite", suite]) == status
 
 
 def test_later_sources_of_settings_win(tmp_path, monkeypatch):
@@ -102,18 +128,9 @@ def test_a_job_runs_by_name_with_typed_parameters(spark, awkward_dir, tmp_path,
 
 def test_a_merged_history_can_be_compacted(spark, awkward_dir, out):
     cli.main(["run", "merge_feed_into_history", awkward_dir, "--set", f"output_dir={out}"])
-    assert history_table(spark, out).fragmented_dates(2)
+    assert most_files_of_a_date(out) == 2
     cli.main(["compact", out])
-    assert not history_table(spark, out).fragmented_dates(2)
-
-
-def test_the_listed_folders_hold_the_table_and_the_unused_ones_the_rest(spark, out, capsys):
-    table = VersionedTable(spark, out)
-    table.replace(spark.range(3))
-    table.replace(spark.range(5))
-    for switches, rows in (([], 5), (["--unused"], 3)):
-        cli.main(["folders", out, *switches])
-        assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == rows
+    assert most_files_of_a_date(out) == 1
 
 
 @pytest.mark.parametrize("assignment", ["size=3", "n=many"])

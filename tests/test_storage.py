@@ -1,25 +1,26 @@
-import json
 from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyline.functions.usage import arrival_date
+from tallyline.functions.usage import arrival_date, event_date
 from tallyline.operators.compaction import ContentChanged, compact, files_per_date
-from tallyline.plans.storage import history, layout
-from tallyline.sources import files
-from tallyline.sources.tables import read_location, read_table, table_path
-from tallyline.sources.versioned import VersionedTable
+from tallyline.operators.time_ranges import cover_times
+from tallyline.plans.storage import erasure, history, layout
+from tallyline.sources.files import Folder
+from tallyline.sources.outputs import OutputTable
+from tallyline.sources.tables import read_table, table_path
 from tests.support import (
     MANY_PARTITIONS,
     Stopped,
     bag,
     frame,
+    metric_of,
     parquet_files,
+    plan_of,
     rows_of,
     run_sql,
     settings,
@@ -33,32 +34,60 @@ def dated(spark, *rows):
     return frame(spark, rows, "day date, value int")
 
 
+def plainly_read(spark, path):
+    return sorted(rows_of(spark.read.parquet(path).select("value")))
+
+
 @pytest.fixture
 def arrivals(spark, awkward_dir, out):
-    table = VersionedTable(spark, out, "arrival_date")
+    table = OutputTable(spark, out, "arrival_date")
     table.replace(read_table(spark, awkward_dir, "usage_feed").select("*", arrival_date()).repartition(6))
     return table
 
 
-def test_a_table_appends_replaces_and_never_loses_a_file(spark, out):
-    table = VersionedTable(spark, out, "day")
+def test_a_table_appends_swaps_and_replaces_as_plain_parquet(spark, out):
+    table = OutputTable(spark, out, "day")
     table.append(dated(spark, (MONDAY, 1), (None, 2)))
-    first_rows, first_files = table.read(), parquet_files(out)
     table.append(dated(spark, (TUESDAY, 3)))
-    table.replace_partitions(dated(spark, (None, 4)))
-    assert set(rows_of(table.read())) == {(MONDAY, 1), (TUESDAY, 3), (None, 4)}
-    assert set(rows_of(table.read({"2024-01-02", None}))) == {(TUESDAY, 3), (None, 4)}
-    assert table.unused_folders() == []
+    table.swap(dated(spark, (None, 4)), table.file_sizes({None}))
+    assert set(rows_of(spark.read.parquet(out))) == {(1, MONDAY), (3, TUESDAY), (4, None)}
+    assert set(rows_of(table.read_files(table.file_sizes({"2024-01-02", None})))) == {(3, TUESDAY), (4, None)}
 
     table.replace(dated(spark))
-    assert (table.read().dtypes, table.read().count()) == (first_rows.dtypes, 0)
-    assert first_rows.count() == 2
-    assert first_files.items() <= parquet_files(out).items()
-    assert len(table.unused_folders()) == 4
+    assert (table.read().dtypes, plainly_read(spark, out)) == ([("value", "int"), ("day", "date")], [])
+    table.append(dated(spark, (MONDAY, 5)))
+    assert len(parquet_files(Path(out).parent)) == 1
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_files_of_an_earlier_run_leave_the_table_but_are_not_deleted(spark, out, partition_by, capsys):
+    OutputTable(spark, out, partition_by).replace(dated(spark, (MONDAY, 1)))
+    earlier = {path.name for path in parquet_files(out)}
+    OutputTable(spark, out, partition_by).replace(dated(spark, (MONDAY, 2)))
+    assert plainly_read(spark, out) == [(2,)]
+    assert {path.name for path in parquet_files(f"{out}.superseded")} == earlier
+    assert f"{out}.superseded" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("moves", range(1, 6))
+def test_a_swap_that_stops_at_any_move_is_finished_by_the_next_run(spark, out, monkeypatch, moves):
+    OutputTable(spark, out, "day").replace(dated(spark, (MONDAY, 1), (TUESDAY, 2)))
+    move, done = Folder.move, []
+
+    def move_or_stop(*arguments):
+        if len(done) == moves:
+            raise Stopped
+        done.append(move(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move", move_or_stop)
+        OutputTable(spark, out, "day").replace(dated(spark, (MONDAY, 3), (TUESDAY, 4), (None, 5)), batch=7)
+    assert OutputTable(spark, out, "day").last_batch() == 7
+    assert plainly_read(spark, out) == [(3,), (4,), (5,)]
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, out, monkeypatch):
-    table = VersionedTable(spark, out)
+    table = OutputTable(spark, out)
     table.replace(dated(spark, (MONDAY, 1)))
     with stopping_at_commit(monkeypatch, 1), pytest.raises(Stopped):
         table.replace(dated(spark, (MONDAY, 2)))
@@ -66,52 +95,35 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, out, monkeypatch):
 
 
 def test_rows_of_another_shape_are_not_appended(spark, out):
-    VersionedTable(spark, out).append(dated(spark, (MONDAY, 1)))
+    OutputTable(spark, out).append(dated(spark, (MONDAY, 1)))
     with pytest.raises(ValueError, match="columns"):
-        VersionedTable(spark, out).append(spark.range(1))
+        OutputTable(spark, out).append(spark.range(1))
     with pytest.raises(ValueError, match="partitioning"):
-        VersionedTable(spark, out, "day").append(dated(spark, (MONDAY, 1)))
+        OutputTable(spark, out, "day").append(dated(spark, (MONDAY, 1)))
 
 
 def test_an_open_table_follows_the_writes_of_another_job(spark, out):
-    writer = VersionedTable(spark, out, "day")
+    writer = OutputTable(spark, out, "day")
     writer.append(dated(spark, (MONDAY, 1)))
-    reader = VersionedTable.open(spark, out)
+    reader = OutputTable.open(spark, out)
     assert (reader.partition_by, reader.read().count()) == ("day", 1)
     writer.append(dated(spark, (MONDAY, 2)))
     writer.append(dated(spark, (TUESDAY, 3), (None, 4)))
-    assert (reader.read().count(), reader.last_written_dates()) == (4, {"2024-01-02", None})
-
-
-@pytest.mark.parametrize("partition_by", [None, "day"])
-def test_no_reader_is_given_superseded_rows(spark, out, partition_by):
-    table = VersionedTable(spark, out, partition_by)
-    table.replace(dated(spark, (MONDAY, 1)))
-    table.replace(dated(spark, (MONDAY, 2)))
-    assert rows_of(read_location(spark, out)) == [(MONDAY, 2)]
-    with pytest.raises(AnalysisException):
-        spark.read.parquet(out)
+    assert reader.read().count() == 4
 
 
 def test_a_missing_table_is_an_error(spark, out):
     with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, out).read()
-
-
-def test_a_version_is_published_only_once(spark, out):
-    files.publish_text(spark, out, json.dumps("first"))
-    with pytest.raises(FileExistsError):
-        files.publish_text(spark, out, json.dumps("second"))
-    assert json.loads(files.read_text(spark, out)) == "first"
+        OutputTable(spark, out).read()
 
 
 def test_writing_by_date_twice_stores_exactly_the_events(spark, awkward_dir, out):
     history.write_events_by_date(spark, awkward_dir, out)
     described = history.write_events_by_date(spark, awkward_dir, out)
-    table, events = history.history_table(spark, out), read_table(spark, awkward_dir, "usage_events")
-    assert table.read().drop("event_date").dtypes == events.dtypes
-    assert bag(table.read().drop("event_date")) == bag(events)
-    assert len(table.folders()) == len(table.read().inputFiles()) == described.count()
+    stored, events = spark.read.parquet(out), read_table(spark, awkward_dir, "usage_events")
+    assert stored.dtypes == [*events.dtypes, ("event_date", "date")]
+    assert bag(stored.drop("event_date")) == bag(events)
+    assert len(list(Path(out).glob("event_date=*"))) == len(stored.inputFiles()) == described.count()
 
 
 def test_one_huge_date_is_written_by_several_tasks(spark, out):
@@ -132,13 +144,32 @@ def test_a_flood_of_copies_is_written_by_several_tasks(spark, out, monkeypatch):
 
 
 def test_a_period_report_opens_no_file_of_another_date(spark, awkward_dir, out):
-    expected = bag(history.month_report_from_partitions(spark, awkward_dir, out))
+    table = history.open_history(spark, awkward_dir, out)
+    expected = bag(history.read_period(table, date(2024, 3, 1), date(2024, 3, 31)))
     for path in parquet_files(out):
         if "event_date=2024-03-" not in str(path):
             path.write_text("spoiled for the test")
     report = history.month_report_from_partitions(spark, awkward_dir, out)
-    assert bag(report) == expected
-    assert all("event_date=2024-03-" in file for file in report.inputFiles())
+    assert rows_of(report.groupBy().sum("total_events")) == [(expected.total(),)]
+    assert "PartitionFilters: [isnotnull(event_date" in plan_of(report)
+
+
+def test_a_late_event_is_looked_for_only_near_its_own_time(spark, out):
+    events = spark.range(50_000).select(F.timestamp_seconds(F.col("id") * 7919 % 50_000).alias("created_at"))
+    table = history.history_table(spark, out)
+    history.store_events(table, events)
+    late = events.where("unix_seconds(created_at) IN (17, 40000)").select("*", event_date())
+    copies = history.possible_copies(table, late)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(created_at" in plan_of(copies)
+    assert (copies.count(), metric_of(copies, "Scan parquet", "numOutputRows")) == (2, 2000)
+
+
+@pytest.mark.parametrize(("max_ranges", "covered"), [(1, 100_001), (2, 1002), (3, 13), (9, 4)])
+def test_time_ranges_leave_out_the_widest_gaps(spark, max_ranges, covered):
+    times = spark.range(-5, 200_000).select(F.timestamp_seconds("id").alias("at"))
+    cover = cover_times(times.where("unix_seconds(at) IN (0, 10, 1000, 100000)"), "at", max_ranges)
+    assert cover.rows_per_date == {"1970-01-01": 3, "1970-01-02": 1}
+    assert times.where(cover.condition).count() == covered
 
 
 @pytest.mark.parametrize("sifted_events", [0, 60, 1_000_000])
@@ -147,7 +178,7 @@ def test_merging_again_after_a_stop_doubles_nothing(spark, awkward_dir, out, mon
     with stopping_at_commit(monkeypatch, 2), pytest.raises(Stopped):
         history.merge_feed_into_history(spark, awkward_dir, out)
     table = history.history_table(spark, out)
-    folders_at_first = table.folders()
+    files_at_first = table.file_sizes()
     history.merge_feed_into_history(spark, awkward_dir, out)
     again = history.merge_feed_into_history(spark, awkward_dir, out)
 
@@ -155,7 +186,7 @@ def test_merging_again_after_a_stop_doubles_nothing(spark, awkward_dir, out, mon
     expected = run_sql(awkward_dir, f"FROM usage_events UNION ALL ({new_events})")
     assert bag(table.read().drop("event_date")) == bag(expected)
     assert set(rows_of(again.select("rows_added"))) == {(0,)}
-    assert set(folders_at_first) < set(table.folders())
+    assert files_at_first.items() < table.file_sizes().items()
 
 
 def test_dates_far_outside_the_calendar_are_merged_like_any_other(spark, awkward_dir, out):
@@ -173,21 +204,31 @@ def test_compaction_leaves_one_file_per_small_date_and_the_same_rows(spark, awkw
     figures = "received_at::DATE, count(*), count(*), count(DISTINCT delivery_id), 6, 1"
     assert bag(report) == bag(run_sql(awkward_dir, f"SELECT {figures} FROM usage_feed GROUP BY ALL"))
     assert bag(arrivals.read()) == rows_before
-    compacted = arrivals.current()
+    compacted = arrivals.file_sizes()
     compact(arrivals)
-    assert arrivals.current() == compacted
+    assert arrivals.file_sizes() == compacted
 
 
 def test_compaction_splits_a_large_date_and_leaves_a_compact_one_alone(spark, out):
-    table = VersionedTable(spark, out, "day")
+    table = OutputTable(spark, out, "day")
     large = spark.range(300_000, numPartitions=20).select(F.lit(None).cast("date"), F.hash("id"))
     table.append(large.toDF("day", "value"))
     table.append(dated(spark, (MONDAY, 1)))
-    monday = table.folders({"2024-01-01"})
+    monday = table.file_sizes({"2024-01-01"})
     compact(table, target_file_bytes=400_000)
     assert dict(rows_of(files_per_date(table).select("date", "files"))) == {None: 4, "2024-01-01": 1}
-    assert all(150_000 < path.stat().st_size < 450_000 for path in parquet_files(table.folders({None})[0]))
-    assert table.folders({"2024-01-01"}) == monday
+    assert all(150_000 < size < 450_000 for size in table.file_sizes({None}).values())
+    assert table.file_sizes({"2024-01-01"}) == monday
+
+
+def test_tiny_files_are_merged_beside_a_large_one_that_stays(spark, out):
+    table = OutputTable(spark, out, "day")
+    for rows, files in ((300_000, 1), (23, 23)):
+        table.append(spark.range(rows, numPartitions=files).select(F.lit(MONDAY), F.hash("id")).toDF("day", "value"))
+    largest = max(table.file_sizes(), key=table.file_sizes().get)
+    compact(table, target_file_bytes=100_000)
+    assert (len(table.file_sizes()), table.read().count()) == (2, 300_023)
+    assert largest in table.file_sizes()
 
 
 def test_a_stopped_compaction_loses_nothing_and_can_run_again(arrivals, monkeypatch):
@@ -201,12 +242,12 @@ def test_a_stopped_compaction_loses_nothing_and_can_run_again(arrivals, monkeypa
 
 
 def test_compacted_files_that_differ_replace_nothing(arrivals, monkeypatch):
-    version, draft = arrivals.current(), arrivals.draft
+    files_before, stage = arrivals.file_sizes(), arrivals.stage
     late = F.col("received_at") + timedelta(microseconds=1)
-    monkeypatch.setattr(arrivals, "draft", lambda rows: draft(rows.withColumn("received_at", late)))
+    monkeypatch.setattr(arrivals, "stage", lambda rows: stage(rows.withColumn("received_at", late)))
     with pytest.raises(ContentChanged):
         compact(arrivals)
-    assert arrivals.current() == version
+    assert arrivals.file_sizes() == files_before
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
@@ -221,7 +262,7 @@ def test_recompression_changes_only_the_codec(spark, request, tables, out):
         (stage, events.total(), len(events), text_bytes, sum(path.stat().st_size for path in paths))
         for stage, paths in (("source", source_files), ("zstd", parquet_files(out)))
     ]
-    assert bag(VersionedTable(spark, out).read()) == events
+    assert bag(spark.read.parquet(out)) == events
     assert source_files.items() <= parquet_files(data_dir).items()
     for metadata in map(pq.read_metadata, Path(out).rglob("*.parquet")):
         assert metadata.num_rows == 0 or metadata.row_group(0).column(0).compression == "ZSTD"
@@ -229,14 +270,32 @@ def test_recompression_changes_only_the_codec(spark, request, tables, out):
 
 
 def test_a_table_that_a_job_wrote_is_measured_by_its_current_files(spark, awkward_dir, tmp_path, out):
-    source = VersionedTable(spark, table_path(str(tmp_path), "usage_events"))
+    source = OutputTable(spark, table_path(str(tmp_path), "usage_events"))
     for _ in range(2):
         source.replace(read_table(spark, awkward_dir, "usage_events"))
     sizes = dict(rows_of(layout.recompress_events(spark, str(tmp_path), out).select("stage", "file_bytes")))
-    assert sizes["source"] == sum(path.stat().st_size for path in parquet_files(*source.folders()))
+    assert sizes["source"] == sum(path.stat().st_size for path in parquet_files(source.path))
 
 
 def test_a_copy_that_lost_a_repeat_is_noticed(spark, awkward_dir):
     events = read_table(spark, awkward_dir, "usage_events")
     with pytest.raises(ContentChanged):
         layout.compare_contents(events, events.distinct(), "copy")
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_purge_survives_a_stop_and_touches_only_the_dates_concerned(spark, awkward_dir, out, monkeypatch, after):
+    history.open_history(spark, awkward_dir, out)
+    known = {None, -(2**31), *range(-1, 130)}
+    companies = {path: pq.ParquetFile(path).read()["company_id"].to_pylist() for path in parquet_files(out)}
+    clean = {path for path in companies if known.issuperset(companies[path])}
+    with stopping_at_commit(monkeypatch, 1, after), pytest.raises(Stopped):
+        erasure.purge_erased_companies(spark, awkward_dir, out)
+    erasure.purge_erased_companies(spark, awkward_dir, out)
+    again = erasure.purge_erased_companies(spark, awkward_dir, out)
+
+    stays = "coalesce(company_id, 0) <= 0 OR company_id IN (SELECT company_id FROM companies)"
+    in_any_file = spark.read.parquet(*map(str, parquet_files(out)))
+    assert bag(in_any_file) == bag(run_sql(awkward_dir, f"FROM usage_events WHERE {stays}"))
+    assert set(rows_of(again.select("rows_deleted"))) == {(0,)}
+    assert clean and clean < set(parquet_files(out))

@@ -12,16 +12,19 @@ from tallyline.quality.documents import load_suites, save_suite, to_document
 from tallyline.quality.runner import validate
 from tallyline.quality.verdicts import ValidationError
 from tallyline.sources.tables import read_table
-from tallyline.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.support import bag, records, utc
 
 each_store = pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 
 
+def rows_and_types(spark, data_dir, table):
+    return records(data_dir, table), checks.type_names(read_table(spark, data_dir, table).schema)
+
+
 def expected_outcomes(spark, data_dir):
     targets = {
-        table: (records(data_dir, table), checks.type_names(read_table(spark, data_dir, table).schema))
+        table: rows_and_types(spark, data_dir, table)
         for table in ("usage_events", "usage_feed", "usage_export", "deliveries")
     }
     return [
@@ -36,7 +39,7 @@ def test_outcomes_match_brute_force_and_are_stored(spark, request, tables, out):
     data_dir = request.getfixturevalue(tables)
     expected = Counter(expected_outcomes(spark, data_dir))
     assert bag(stored_suites.run_stored_suites(spark, data_dir, out)) == expected
-    assert bag(VersionedTable(spark, f"{out}/outcomes").read()) == expected
+    assert bag(spark.read.parquet(f"{out}/outcomes")) == expected
 
 
 @each_store
@@ -53,6 +56,25 @@ def test_verdicts_match_brute_force_and_are_printed(spark, request, tables, caps
     assert lines <= set(capsys.readouterr().out.splitlines())
 
 
+@each_store
+def test_failures_are_explained_as_brute_force_would(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), Counter()
+    for task, table, document in (suite.values() for suite in records(data_dir, "check_suites")):
+        known = table in stored_suites.KNOWN_TARGETS and brute_force.entries_of(document)
+        target = rows_and_types(spark, data_dir, table) if known else ([], None)
+        for seq, entry in enumerate(brute_force.entries_of(document) or ()):
+            *outcome, success = brute_force.outcome(entry, *target)
+            if not success:
+                expected[task, seq, *outcome, *brute_force.explanation(entry, *target)] += 1
+    assert bag(stored_suites.explain_failed_checks(spark, data_dir), digits=17) == expected
+
+
+def test_of_a_repeated_key_the_last_value_counts(spark, tmp_path):
+    entry = '{"expectation_type": "expect_column_to_exist", "kwargs": {"column": "first", "column": "last"}}'
+    (tmp_path / "expectation_t.json").write_text(f'{{"expectations": [{entry}]}}')
+    assert load_suites(spark, str(tmp_path), ["t"]) == {"t": Suite("t", [checks.column_exists("last")])}
+
+
 def test_failures_raise_on_request(spark, tiny_dir):
     with pytest.raises(ValidationError):
         stored_suites.report_suite_failures(spark, tiny_dir, raise_on_failure=True)

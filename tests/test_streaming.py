@@ -12,7 +12,7 @@ from tallyline.plans.report.job import run_report
 from tallyline.portable_sql import sql_of
 from tallyline.streaming import aggregates, daily_top, ingest
 from tallyline.streaming.feed import STATE_SETTINGS, read_feed_stream
-from tests.support import bag, rows_of, run_sql, stopping_at_commit
+from tests.support import bag, most_files_of_a_date, rows_of, run_sql, stopping_at_commit
 
 
 @pytest.fixture
@@ -44,7 +44,7 @@ def run_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
 )
 def test_running_figures_survive_a_stop(spark, awkward_dir, out, run_with_a_stop, stream, job, after):
     run_with_a_stop(lambda feed: stream.start(feed, out), 2, after)
-    assert bag(stream.read(spark, out)) == bag(run_sql(awkward_dir, sql_of(job)))
+    assert bag(spark.read.parquet(f"{out}/current")) == bag(run_sql(awkward_dir, sql_of(job)))
 
 
 @pytest.mark.parametrize("commit", [4, 5, 6])
@@ -64,8 +64,7 @@ def test_ingest_survives_a_stop_between_its_tables(spark, awkward_dir, out, run_
     assert bag(stream.clean.read()) == bag(run_sql(awkward_dir, sql_of(ingest.stream_validated_ingest)))
     quarantined = stream.quarantine.read().drop("received_at", "arrival_date")
     assert bag(quarantined) == bag(run_sql(awkward_dir, sql_of(quarantine_bad_events)))
-    assert not stream.clean.fragmented_dates(2)
-    assert not stream.quarantine.fragmented_dates(2)
+    assert most_files_of_a_date(stream.clean.path) == most_files_of_a_date(stream.quarantine.path) == 1
 
 
 def test_the_report_runs_on_the_table_that_the_stream_keeps(spark, tiny_dir, out):
@@ -107,3 +106,16 @@ def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward_dir, out
     Path(out, "current").mkdir(parents=True)
     with pytest.raises(ValueError, match="no checkpoint"):
         aggregates.stream_hourly_checks(spark, awkward_dir, out)
+
+
+@pytest.mark.parametrize(
+    "job", [aggregates.stream_first_week_flags, daily_top.stream_daily_top_locations, ingest.stream_validated_ingest]
+)
+def test_a_landing_folder_may_be_empty_at_first_and_get_subfolders(spark, awkward_dir, tmp_path, out, job):
+    landing = tmp_path / "usage_feed.parquet"
+    landing.mkdir()
+    expected = run_sql(awkward_dir, sql_of(job))
+    at_first = job(spark, str(tmp_path), out)
+    assert (at_first.columns, at_first.count()) == (expected.column_names, 0)
+    shutil.copytree(Path(awkward_dir, "usage_feed.parquet"), landing / "arrival_date=2024-07-06")
+    assert bag(job(spark, str(tmp_path), out)) == bag(expected)
