@@ -10,12 +10,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.operators.grouping import group_counts
-from tallyline.operators.joins import fits_broadcast, look_up
+from tallyline.operators.joins import look_up
 from tallyline.operators.ranking import top_places
 from tallyline.operators.skew import each_below
 from tallyline.sources.workspace import materialize
@@ -46,20 +46,23 @@ def top_items_per_request(visits: DataFrame, requests: DataFrame) -> DataFrame:
     periods = materialize(requests.groupBy(*PERIOD).agg(F.max("n").alias("depth")))
     busy_owners = materialize(group_counts(periods, ["owner"], "periods", min_count=MAX_JOINED_PERIODS + 1))
 
-    counts = visits.select("owner", "item", F.unix_date("date").alias("day"), F.lit(1).alias("events"))
-    if not fits_broadcast(periods):
-        counts = _add_up_days(counts)
+    # Any number of visits on one day is one row in all that follows.
+    counts = materialize(group_counts(visits, ["owner", "item", F.unix_date("date").alias("day")], "events"))
     totals = _total_by_join(counts, look_up(periods, busy_owners, ["owner"], "left_anti"))
     if not busy_owners.isEmpty():
         totals = totals.unionByName(_shortlist_by_tile(counts, periods, busy_owners))
     ranking = top_places(totals, PERIOD, [F.desc("events"), F.asc("item")], F.col("depth"))
-    answers = look_up(requests, ranking, PERIOD).where(F.col("place") <= F.col("n"))
-    return answers.select("request", "place", "item", "events")
 
+    # A ranking is cut off at each power of two up to its depth. A request meets only the shortest of these lists
+    # that serves it, which has at most twice its own n rows, however deep another request for that period goes.
+    lists = ranking.withColumn("cut", F.explode(F.sequence(_cut_for("place"), _cut_for("depth"))))
+    answers = look_up(requests.withColumn("cut", _cut_for("n")), lists, [*PERIOD, "cut"])
+    return answers.where(F.col("place") <= F.col("n")).select("request", "place", "item", "events")
 
-def _add_up_days(counts: DataFrame) -> DataFrame:
-    """One row per owner, item and day, so that any number of visits is one row in the shuffles that follow."""
-    return materialize(counts.groupBy("owner", "item", "day").agg(F.sum("events").alias("events")))
+
+def _cut_for(length: str) -> Column:
+    """The exponent of the least power of two, from 2, that is at least as large as the column ``length``."""
+    return F.length(F.bin(F.col(length) - 1))
 
 
 def _total_by_join(counts: DataFrame, periods: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def _total_by_join(counts: DataFrame, periods: DataFrame) -> DataFrame:
 
 def _shortlist_by_tile(counts: DataFrame, periods: DataFrame, busy_owners: DataFrame) -> DataFrame:
     """The best ``depth`` items per period of each tile. A tile is a share of an owner's items and periods."""
-    daily = _add_up_days(look_up(counts, busy_owners, ["owner"], "left_semi"))
+    daily = look_up(counts, busy_owners, ["owner"], "left_semi")
     sizes = group_counts(daily, ["owner"], "counts").join(busy_owners, "owner")
     grids = materialize(
         sizes.select(
