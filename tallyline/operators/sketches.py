@@ -1,42 +1,41 @@
 """Estimates whose shuffle has a fixed size per task, however many different keys there are."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.rows import any_present, row_hash
+from tallyline.functions.rows import any_present, named, row_hash
+from tallyline.sources.workspace import checkpoint
 
 # 2 ** 14 registers give a standard error of 0.8%, and all but exact counts of a few hundred keys.
 HLL_PRECISION = 14
 MERGE_TASKS = 256
-# With Arrow batches of the usual size, a task counts ten million values at a time.
-BATCHES_PER_CHUNK = 1000
+# Beyond this many groups with a sketch in one task, 128 by default, Spark sorts the task's rows instead.
+MANY_SKETCHES_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+# A frequent-items sketch errs by at most this many rows per tracked item, and may withhold twice that.
+SKETCH_ERROR = 2.625
 
 
-def estimate_frequent(df: DataFrame, key: str, relative_error: float, count_as: str) -> DataFrame:
-    """Counts of the frequent non-null values of ``key``, each short by at most that share of the rows.
+def estimate_frequent(df: DataFrame, key: str, n: int, relative_error: float, count_as: str) -> DataFrame:
+    """At least ``n`` non-null values of ``key``, or all, with counts that are off by at most that share of the rows.
 
-    A task passes on only the k = 1 / ``relative_error`` most frequent values of each chunk of its rows. A
-    value that it holds back has at most 1 / (k + 1) of that chunk, so the bound is certain, not just
-    likely. Spark's own frequent-items sketch would report nothing at all where no value stands out.
+    A value is left out only if ``n`` others have a higher estimate, or if it has no more rows than that share.
+    The tasks' frequent-items sketches are merged in two levels, so that no one task has to merge them all.
     """
-    keep = math.ceil(1 / relative_error)
-
-    # Nested, so that it travels with the task and executors need not have this package.
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := [batch.column(0) for batch in islice(batches, BATCHES_PER_CHUNK)]:
-            values, counts = np.unique(pa.chunked_array(chunk).to_numpy(), return_counts=True)
-            best = np.argsort(-counts, kind="stable")[:keep]
-            yield pa.record_batch({"values": pa.array(values[best], chunk[0].type), "counts": counts[best]})
-
-    keys = df.select(key).where(F.col(key).isNotNull())
-    shortlists = keys.mapInArrow(most_frequent, f"values {keys.schema[0].dataType.simpleString()}, counts bigint")
-    return shortlists.groupBy(F.col("values").alias(key)).agg(F.sum("counts").alias(count_as))
+    tracked = max(math.ceil(2 * SKETCH_ERROR / relative_error), n)
+    values = df.select(named(key).alias("item")).where(F.col("item").isNotNull())
+    by_merger = values.withColumn("merger", F.spark_partition_id() % MERGE_TASKS).groupBy("merger")
+    sketches = by_merger.agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
+    # With a grouping key, an empty table gives no sketch rather than one without a type.
+    merged = sketches.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    listed = checkpoint(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {max(n, 1)}))"))
+    if listed.count() < n:
+        # Too few values stand out. All others are rare enough for a count of 1 to be within the error.
+        some = values.groupBy(F.pmod(F.xxhash64("item"), F.lit(tracked + 16 * n))).agg(F.min("item").alias("item"))
+        listed = listed.union(some.select("item", F.lit(1))).groupBy("item").agg(F.max("count"))
+    return listed.toDF(key, count_as)
 
 
 def estimate_distinct_keys(df: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:

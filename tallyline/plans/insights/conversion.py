@@ -1,24 +1,24 @@
 """Predicting from a company's first week whether its trial becomes a paid plan."""
 
-import math
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.time import MICROS_PER_DAY, floor_divide
-from tallyline.operators.grouping import group_counts, top_n_groups
+from tallyline.operators.grouping import group_counts, stack
 from tallyline.plans.insights.adoption import trial_week_events
 from tallyline.sources.tables import read_table
 from tallyline.sources.workspace import materialize, side_by_side
 
 FOLDS = 5
-# The commonest areas and industries get a feature each; rarer areas still count in a company's total.
-NAMED_VALUES = 10
-RIDGE = 0.05
+# Every area and industry is hashed to one of this many features.
+HASHED_FEATURES = 2**14
+RIDGE = 0.02
 
 
 def trial_features(events: DataFrame, companies: DataFrame) -> DataFrame:
@@ -32,18 +32,27 @@ def trial_features(events: DataFrame, companies: DataFrame) -> DataFrame:
     by_spelling = week.groupBy("company_id", "location_id", "product_area").agg(
         F.count("*").alias("events"), F.bit_or(F.call_function("shiftleft", F.lit(1), day)).alias("day_bits")
     )
-    usage = materialize(by_spelling.withColumn("product_area", fold_spelling("product_area")))
-    area_use = [
-        F.log1p(F.sum(F.when(F.col("product_area") == area, F.col("events")).otherwise(0)))
-        for area in _commonest(usage, "product_area")
-    ]
-    reach = [F.log1p(F.sum("events")), F.bit_count(F.bit_or("day_bits")), F.log1p(F.count_distinct("location_id"))]
-    weeks = usage.groupBy("company_id").agg(
-        F.sum("events").alias("first_week_events"), F.array(*reach, *area_use).alias("use")
+    usage = materialize(by_spelling)
+    areas = usage.groupBy("company_id", fold_spelling("product_area").alias("area")).agg(
+        F.sum("events").alias("events"), F.bit_or("day_bits").alias("day_bits")
     )
-    industries = [F.col("industry").eqNullSafe(name).cast("double") for name in _commonest(companies, "industry")]
-    features = F.concat("use", F.array(*industries)).alias("features")
-    return weeks.join(companies, "company_id").select("company_id", "first_week_events", "converted", features)
+    weeks = areas.groupBy("company_id").agg(
+        F.sum("events").alias("first_week_events"),
+        F.bit_count(F.bit_or("day_bits")).alias("days"),
+        F.flatten(F.collect_list(_per_doubling(F.concat(F.lit("area "), "area"), "events"))).alias("areas"),
+    )
+    sites = usage.groupBy("company_id").agg(F.count_distinct("location_id").alias("locations"))
+    terms = F.concat(
+        _per_doubling(F.lit("events"), "first_week_events"),
+        _per_doubling(F.lit("locations"), "locations"),
+        F.array_repeat(F.lit("days"), "days"),
+        "areas",
+        F.array(F.concat(F.lit("industry "), "industry")),
+    )
+    joined = weeks.join(sites, "company_id").join(companies, "company_id")
+    described = joined.withColumn("terms", F.array_compact(terms))
+    hashed = HashingTF(numFeatures=HASHED_FEATURES, inputCol="terms", outputCol="features").transform(described)
+    return hashed.select("company_id", "first_week_events", "converted", "features")
 
 
 def out_of_fold_scores(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -56,20 +65,20 @@ def out_of_fold_scores(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
     labelled = examples.where(F.col("converted").isNotNull())
     label_counts = group_counts(labelled, ["fold", "converted"], "companies").collect()
 
-    def weights_for(fold: int) -> list[float]:
+    def scored(fold: int) -> DataFrame:
+        own = examples.where(F.col("fold") == fold)
         seen = sum(row.companies for row in label_counts if row.fold != fold)
         converted = sum(row.companies for row in label_counts if row.fold != fold and row.converted)
         if converted in (0, seen):
             # With one outcome or none to learn from, all that is left is the smoothed rate.
-            return [math.log((converted + 1) / (seen - converted + 1))]
-        return _fit_logistic(labelled.where(F.col("fold") != fold))
+            return own.withColumn("score", F.lit((converted + 1) / (seen + 2)))
+        # On unscaled features, the ridge holds the weights of rare areas and industries near zero.
+        learner = LogisticRegression(regParam=RIDGE, standardization=False, tol=1e-4)
+        others = labelled.where(F.col("fold") != fold).withColumn("label", F.col("converted").cast("double"))
+        return learner.fit(others).transform(own).select(*own.columns, vector_to_array("probability")[1].alias("score"))
 
-    models = side_by_side(examples.sparkSession, *[partial(weights_for, fold) for fold in range(folds)])
-    weights = F.array(*map(F.lit, models))[F.col("fold").cast("int")]
-    # A model that is only an intercept gives null terms for the features.
-    terms = F.array_compact(F.zip_with(weights, F.array_prepend("features", 1.0), lambda weight, x: weight * x))
-    log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return examples.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("fold", "features")
+    parts = side_by_side(examples.sparkSession, *[partial(scored, fold) for fold in range(folds)])
+    return stack(parts).drop("fold", "features")
 
 
 def predict_conversion(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
@@ -78,12 +87,6 @@ def predict_conversion(spark: SparkSession, data_dir: str, folds: int = FOLDS) -
     return out_of_fold_scores(examples, folds)
 
 
-def _commonest(df: DataFrame, column: str) -> list[str]:
-    return [row[column] for row in top_n_groups(df, column, NAMED_VALUES, "rows").collect()]
-
-
-def _fit_logistic(training: DataFrame) -> list[float]:
-    """The intercept and then one weight per feature: plain numbers, so that all folds are scored in one scan."""
-    features, label = array_to_vector(F.col("features")), F.col("converted").cast("double")
-    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(training.select(features, label).toDF("features", "label"))
-    return [model.intercept, *map(float, model.coefficients)]
+def _per_doubling(term: Column, count: str) -> Column:
+    """A term as often as a count has binary digits, which makes its feature the count's logarithm."""
+    return F.array_repeat(term, F.length(F.bin(count)))

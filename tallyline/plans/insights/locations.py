@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import fold_spelling
 from tallyline.functions.time import utc_month
-from tallyline.functions.usage import is_bad_event
-from tallyline.operators.grouping import group_counts, times_first
+from tallyline.operators.copies import distinct_rows
+from tallyline.operators.grouping import group_counts, stack
 from tallyline.operators.joins import look_up
-from tallyline.operators.ranking import numbered_top_rows, top_places
+from tallyline.operators.ranking import list_length, numbered_top_rows, top_places
 from tallyline.operators.sketches import estimate_frequent
+from tallyline.plans.intake.cleaning import good_rows
 from tallyline.plans.report.questions import TOP_N
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
-from tallyline.sources.workspace import materialize
+from tallyline.sources.workspace import checkpoint, materialize
 
 
 def top_locations_per_company(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -66,26 +67,33 @@ def top_locations_device_mix(spark: SparkSession, data_dir: str, n: int = TOP_N)
 def top_locations_after_cleaning(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Show whether dirty rows change the top list: put it beside the list of good events, each counted once.
 
-    There is a row for each location on either list, and its place is null on the list that lacks it.
+    There is a row for each location on either list, and its place is null on the list that lacks it. Cleaning never
+    raises a count. So only the listed locations are cleaned at first, and then those with as many stored events as
+    the weakest of them has clean ones.
     """
     events = _located_events(spark, data_dir)
-    distinct_events = group_counts(events, times_first(events, EVENT_COLUMNS), "copies")
-    counts = materialize(
-        distinct_events.groupBy("location_id").agg(
-            F.sum("copies").alias("total_count"), (F.count("*") - F.count_if(is_bad_event())).alias("clean_count")
-        )
-    )
-    as_stored = numbered_top_rows(counts, _busiest_first("total_count"), n)
-    cleaned = numbered_top_rows(counts.where(F.col("clean_count") > 0), _busiest_first("clean_count"), n)
-    return as_stored.join(cleaned.withColumnRenamed("place", "clean_place"), counts.columns, "full")
+    totals = materialize(group_counts(events, ["location_id"], "total_count"))
+
+    def with_clean_counts(chosen: DataFrame) -> DataFrame:
+        theirs = look_up(good_rows(events), chosen.select("location_id"), ["location_id"], "left_semi")
+        clean = group_counts(distinct_rows(theirs.select(*EVENT_COLUMNS)), ["location_id"], "clean_count")
+        return checkpoint(chosen.join(clean, "location_id", "left").fillna({"clean_count": 0}))
+
+    listed = with_clean_counts(numbered_top_rows(totals, _busiest_first("total_count"), n))
+    bar = listed.agg(F.min("clean_count")).first()[0]
+    rivals = materialize(totals.where(F.col("total_count") >= bar).join(listed, "location_id", "left_anti"))
+    counts = listed if rivals.isEmpty() else stack([listed, with_clean_counts(rivals)])
+    cleaned = numbered_top_rows(counts.drop("place").where(F.col("clean_count") > 0), _busiest_first("clean_count"), n)
+    return listed.join(cleaned.withColumnRenamed("place", "clean_place"), [*totals.columns, "clean_count"], "full")
 
 
 def approx_top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N, relative_error: float = 1e-4) -> DataFrame:
     """Estimate the busiest locations without shuffling a count for every location.
 
-    A count is never too high, and too low by at most ``relative_error`` of all events with a location.
+    A count is off by at most ``relative_error`` of all events with a location.
     """
-    estimates = estimate_frequent(_located_events(spark, data_dir), "location_id", relative_error, "estimated_count")
+    events = read_table(spark, data_dir, "usage_events")
+    estimates = estimate_frequent(events, "location_id", list_length(n), relative_error, "estimated_count")
     return numbered_top_rows(estimates, _busiest_first("estimated_count"), n).select("place", *estimates.columns)
 
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallyline.operators.sketches import estimate_frequent
@@ -16,7 +17,7 @@ from tallyline.plans.insights import adoption, conversion, locations, segments
 from tallyline.portable_sql import sql_of
 from tallyline.sources.tables import read_table
 from tests.awkward import write_tables
-from tests.support import bag, frame, records, rows_of, run_sql, settings
+from tests.support import bag, frame, records, rows_of, run_sql, settings, utc
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -49,14 +50,13 @@ def test_estimated_top_locations(spark, data_dir):
         assert max(omitted) <= true[location] + 2 * error
 
 
-@pytest.mark.parametrize(("rows_per_batch", "chunks"), [("50", 4), ("20", 8)])
-def test_frequent_values_keep_their_bound_when_tasks_hold_most_values_back(spark, rows_per_batch, chunks):
-    df = spark.range(120_000, numPartitions=4).select(F.floor(F.pow(F.lit(50_000), F.rand(1))).alias("key"))
+@pytest.mark.parametrize("key", ["floor(pow(50000, rand(1)))", "id % 30000"], ids=["skewed", "flat"])
+def test_frequent_values_keep_their_bound_when_the_sketch_drops_most_values(spark, key):
+    df = spark.range(120_000, numPartitions=4).select(F.expr(key).alias("key"))
     true = Counter(key for (key,) in rows_of(df))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
-        estimates = Counter(dict(rows_of(estimate_frequent(df, "key", 0.01, "rows"))))
-    assert 100 <= len(estimates) <= 100 * chunks
-    assert all(0 <= rows - estimates[key] <= 1200 for key, rows in true.items())
+    estimates = Counter(dict(rows_of(estimate_frequent(df, "key", 20, 0.01, "rows"))))
+    assert len(estimates) >= 20 and estimates.keys() <= true.keys()
+    assert all(abs(rows - estimates[key]) <= 1200 for key, rows in true.items())
 
 
 def test_estimated_distinct_keys(spark, data_dir):
@@ -107,6 +107,14 @@ def test_scores_predict_labels_that_their_model_never_saw(spark, request, tables
     assert area_under_curve(conversion.predict_conversion(spark, request.getfixturevalue(tables)).toPandas()) > 0.7
 
 
+def test_the_rarest_of_many_industries_can_carry_the_signal(spark, tmp_path):
+    start, industries = utc("2024-01-01"), [f"trade {at % 12}" for at in range(1200)] + ["rare trade"] * 80
+    companies = [(company, start, None, name, name == "rare trade") for company, name in enumerate(industries)]
+    events = [(company, 1, 1, start, "Schedule", None, None) for company in range(len(companies))]
+    scored = conversion.predict_conversion(spark, write_tables(tmp_path, usage_events=events, companies=companies))
+    assert area_under_curve(scored.toPandas()) > 0.95
+
+
 def test_a_label_has_no_effect_on_its_own_score(spark, small_dir):
     events, companies = read_table(spark, small_dir, "usage_events"), read_table(spark, small_dir, "companies")
     examples = conversion.trial_features(events, companies)
@@ -123,6 +131,7 @@ def test_a_label_has_no_effect_on_its_own_score(spark, small_dir):
 def test_scoring_copes_with_little_to_learn_from(spark, labels):
     rows = [(company, label, [1.0]) for company, label in enumerate(labels)]
     examples = frame(spark, rows, "company_id bigint, converted boolean, features array<double>")
+    examples = examples.withColumn("features", array_to_vector(F.col("features")))
     assert conversion.out_of_fold_scores(examples).where("score > 0 AND score < 1").count() == len(labels)
 
 
