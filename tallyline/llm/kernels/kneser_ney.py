@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from tallyline.llm.kernels.arrays import Pieces, owners
 
 LONGEST_BEGINNING = 8
+# Unrelated words share shorter beginnings by chance, so those have no lean to pass on.
+SHORTEST_STEM = 4
 # Tokens are beginnings, at the level of their length, and whole words, at this level.
 WORD_LEVEL = LONGEST_BEGINNING + 1
 
@@ -93,7 +95,8 @@ class ClassModels:
         for level in range(1, WORD_LEVEL + 1):
             at = slice(*self._level_starts[level : level + 2])
             parents = self.tokens_of(self._spellings[at], below_level=level)
-            leans[at] = self._proven_leans(counts[at], counts[0], leans[parents])
+            if level >= SHORTEST_STEM:
+                leans[at] = self._proven_leans(counts[at], counts[0], leans[parents])
             np.subtract.at(own_counts, parents, counts[at].sum(axis=1))
 
         discounted = np.maximum(own_counts - self._smoothing.discount, 0)
