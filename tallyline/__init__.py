@@ -9,8 +9,9 @@ from tallyline.quality.runner import validate
 from tallyline.quality.verdicts import ValidationError, validate_and_announce
 from tallyline.session import open_session
 from tallyline.sources.tables import read_location
+from tallyline.sources.workspace import release_scratch
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Suite",
@@ -22,6 +23,7 @@ __all__ = [
     "load_suites",
     "open_session",
     "read_location",
+    "release_scratch",
     "run_report",
     "save_suite",
     "top_n_groups",

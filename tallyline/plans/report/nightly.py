@@ -52,7 +52,7 @@ class NightlyLoad:
         side_by_side(
             self.spark,
             lambda: self.history.exists() or store_events(self.history, events.select(*EVENT_COLUMNS)),
-            lambda: self.flags.table.exists() or self.flags.merge(questions.session_zone_flags(events)),
+            lambda: self.flags.table.exists() or self.flags.merge(questions.first_week_flags(events)),
             lambda: self.counts.table.exists() or self.counts.merge(questions.location_device_counts(events)),
         )
         number = self._prepared_log.last_batch() or 0
@@ -118,7 +118,7 @@ class NightlyLoad:
             self.spark,
             lambda: self.quarantine.append(bad_rows(_arrivals_on(feed, _dates_in(entries))).hint("rebalance"), number),
             lambda: append_events(self.history, new, number),
-            lambda: self.flags.merge(questions.session_zone_flags(new), number),
+            lambda: self.flags.merge(questions.first_week_flags(new), number),
             lambda: self.counts.merge(questions.location_device_counts(new), number),
         )
         self.top_locations.replace(questions.busiest_locations_from_counts(self.counts.table.read(), self.n), number)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.usage import is_first_week_timesheets, is_local_first_week_timesheets
+from tallyline.functions.usage import is_local_first_week_timesheets
 from tallyline.operators.grouping import group_counts, group_flag, stack, top_n_groups
 from tallyline.sources.tables import ask, read_table, register_events, table_path
 from tallyline.sources.workspace import checkpoint, materialize, side_by_side
@@ -57,13 +57,8 @@ def busiest_locations_from_counts(counts: DataFrame, n: int = TOP_N, by: Sequenc
 
 
 def first_week_flags(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For every company, null included, whether it used Timesheets on UTC day 1 to 7 of any month."""
-    return group_flag(events, [*by, "company_id"], is_first_week_timesheets(), FIRST_WEEK_FLAG)
-
-
-def session_zone_flags(events: DataFrame) -> DataFrame:
-    """``first_week_flags`` by the day in the session's time zone, as the report has them."""
-    return group_flag(events, ["company_id"], is_local_first_week_timesheets(), FIRST_WEEK_FLAG)
+    """Whether each company, null included, used Timesheets on day 1 to 7 of a month in the session's zone."""
+    return group_flag(events, [*by, "company_id"], is_local_first_week_timesheets(), FIRST_WEEK_FLAG)
 
 
 def location_device_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +91,7 @@ def timesheets_active_first_week(spark: SparkSession, data_dir: str) -> DataFram
 
     Like the whole report, and unlike the other jobs, which work in UTC, this takes the day in the session's zone.
     """
-    return session_zone_flags(read_table(spark, data_dir, "usage_events"))
+    return first_week_flags(read_table(spark, data_dir, "usage_events"))
 
 
 def events_by_location_device(spark: SparkSession, data_dir: str) -> DataFrame:
