@@ -6,23 +6,23 @@ Three predictions of the next id are mixed into one distribution, which drives a
 - order 1: the id that last followed the previous id;
 - order 2: the id that last followed the previous two ids.
 
-Each order weighs as much as it has been right in the same situation. All of this starts afresh in every
-block, so any block decodes alone. It also means that many blocks can be coded in step, one in each lane
-of a NumPy array. All arithmetic is on integers, so every machine gives the same bytes.
-
-A block consists of, with little-endian numbers in the first three lines::
-
-    4 bytes  CRC-32 of the rest of the block
-    4 bytes  MAGIC
-    8 bytes  number of ids (16 bits), length of the alphabet in bytes (16), CRC-32 of the ids (32)
-    alphabet the gaps between the block's distinct ids, as 32-bit numbers in byte planes, deflated
-    code     one big-endian number, a multiple of 32 bits long
+Each order weighs as much as it has been right in the same situation. All of this starts afresh in every block, so
+any block decodes alone. Within a block, the ids are cut into *strands* that are coded in step, one in each lane of
+a NumPy array. Each strand has its own range, and all teach the same model. The arithmetic is on integers only, so
+every machine gives the same bytes.
+
+A block consists of, with little-endian numbers except in the codes::
+
+    4 bytes   CRC-32 of the rest of the block
+    4 bytes   MAGIC
+    12 bytes  number of ids, length of the tables in bytes, CRC-32 of the ids
+    tables    deflated 32-bit numbers: the words of each strand, then the gaps between the block's distinct ids
+    codes     for each strand, one big-endian number of that many 32-bit words, to be read as if zeros followed
 """
 
+import math
 import struct
 import zlib
-from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,205 +30,175 @@ import pandas as pd
 from tallyline.llm.kernels.arrays import offsets_of
 
 MAGIC = b"TRC1"
-HEADER = struct.Struct("<4sHHI")
+HEADER = struct.Struct("<4sIII")
 ID_TYPE = np.dtype("<u4")
-BLOCK_IDS = 8192
+SYMBOL_BITS = 19
+BLOCK_IDS = 1 << SYMBOL_BITS
+STRAND_IDS = 256
 
 FULL_RANGE = 2**63 - 1
 # A range that has shrunk below this grows by one word.
 LEAST_RANGE = 2**31
 WORD_BITS = 32
-# Probabilities are whole parts of 2 ** 28, which leaves a part for every id of a block at the lowest weight.
 PROBABILITY_BITS = 28
-# The upper bits of a 16-bit context hash choose the slot, and three lower ones tell contexts apart within it.
-SLOT_BITS = 11
-SYMBOL_BITS = 13
-CONTEXT_SPREAD = np.uint16(40503)
-# A situation: how order 2 fared on the last two ids, whether it knows this context, and whether order 1 agrees.
-SITUATIONS = 16
-FIRST_UPDATE = 32
+ORDER_2_SLOTS = 1 << 16
+ORDER_2_SPREAD = 40503
+# A situation: how order 2 fared on the last three ids, whether it knows this context, and whether order 1 agrees.
+SITUATIONS = 32
 
 
 class CorruptBlockError(ValueError):
     """A block is cut short, altered or of another format."""
 
 
-class _Block(NamedTuple):
-    length: int
-    ids_checksum: int
-    alphabet: np.ndarray
-    words: np.ndarray
-
-
 class _Mixer:
-    """The models of many blocks. A symbol is the position of an id in its own block's sorted alphabet.
+    """The model of one block. A symbol is the position of an id among the block's distinct ids.
 
     Probabilities are laid out in symbol order. Each symbol has a unit for each of its counts, preceded by
     the whole weight of order 2 and then that of order 1 if they predict it.
     """
 
-    def __init__(self, alphabet_sizes: Sequence[int], steps: int):
-        lanes = np.arange(len(alphabet_sizes))
-        self.history = np.zeros((steps, len(lanes)), np.uint16)
-        self._outcomes = np.zeros((steps, len(lanes)), np.uint8)
+    def __init__(self, n_symbols: int, strands: int, steps: int):
+        self.history, self._outcomes = np.zeros((steps, strands), np.int32), np.zeros((steps, strands), np.uint8)
         self._step = self._updated = 0
-        self._bounds = offsets_of(np.array(alphabet_sizes))
-        self._base, self._slot_base, self._situation_base = self._bounds[:-1], lanes << SLOT_BITS, lanes * SITUATIONS
-        self._counts = np.ones(self._bounds[-1], np.int16)
-        self._after_one = np.zeros(self._bounds[-1], np.uint16)
-        self._after_two = np.zeros(len(lanes) << SLOT_BITS, np.uint16)
-        self._wins = np.ones((len(lanes), SITUATIONS, 3), np.int32)
-        self._context, self._last = self._base, np.zeros(len(lanes), np.uint16)
-        self._hash, self._streak = np.zeros(len(lanes), np.uint16), np.zeros(len(lanes), np.uint8)
+        self._counts, self._wins = np.ones(n_symbols, np.int64), np.ones(3 * SITUATIONS, np.int64)
+        self._after_one = np.zeros(n_symbols, np.int64)
+        # An entry is a context and, in its lowest bits, the symbol that followed it.
+        self._after_two = np.zeros(ORDER_2_SLOTS, np.int64)
+        self._last = self._before_last = np.zeros(strands, np.int64)
+        self._streak = np.zeros(strands, np.uint8)
         self._update()
 
     def predict(self) -> None:
-        """Look up what orders 1 and 2 expect next, and the weights of all orders in this situation."""
-        self._slot, self._tag = self._slot_base + (self._hash >> (16 - SLOT_BITS)), self._hash << SYMBOL_BITS
-        entry = self._after_two.take(self._slot) ^ self._tag
-        self._guess_1, self._guess_2 = self._after_one.take(self._context), entry & (BLOCK_IDS - 1)
+        """Look up what orders 1 and 2 expect next in each strand, and the weights of all orders there."""
+        self._slot = (self._before_last * ORDER_2_SPREAD + self._last) & (ORDER_2_SLOTS - 1)
+        self._context = ((self._before_last << SYMBOL_BITS) | self._last) << SYMBOL_BITS
+        entry = self._after_two.take(self._slot) ^ self._context
+        self._guess_1, self._guess_2 = self._after_one.take(self._last), entry & (BLOCK_IDS - 1)
         is_known, agree = entry == self._guess_2, self._guess_1 == self._guess_2
-        self._situation = self._streak + is_known.view(np.uint8) * 4 + agree.view(np.uint8) * 8
-        at = self._situation_base + self._situation
-        self._unit, self._weight_1, self._weight_2 = (weights.take(at) for weights in self._weights)
+        self._situation = self._streak + is_known.view(np.uint8) * 8 + agree.view(np.uint8) * 16
+        self._unit, self._weight_1, self._weight_2 = self._weights.take(self._situation, axis=1)
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of all symbols before each given one, and its own."""
-        at = self._base + symbols
-        start = self._unit * self._below.take(at)
+        start = self._unit * self._below.take(symbols)
         start += self._weight_1 * (self._guess_1 < symbols) + self._weight_2 * (self._guess_2 < symbols)
-        width = self._unit * self._counts.take(at)
+        width = self._unit * self._counts.take(symbols)
         width += self._weight_1 * (self._guess_1 == symbols) + self._weight_2 * (self._guess_2 == symbols)
         return start, width
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``point``: without the weights of orders 1 and 2, it marks a count."""
         if self._symbol_of_count is None:
-            symbols = np.arange(len(self._counts)) - np.repeat(self._base, np.diff(self._bounds))
-            self._symbol_of_count = np.repeat(symbols.astype(np.uint16), self._counts)
+            self._symbol_of_count = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
         one_is_first = self._guess_1 < self._guess_2
-        start_1 = self._unit * self._below.take(self._base + self._guess_1) + self._weight_2 * ~one_is_first
-        start_2 = self._unit * self._below.take(self._base + self._guess_2) + self._weight_1 * one_is_first
+        start_1 = self._unit * self._below.take(self._guess_1) + self._weight_2 * ~one_is_first
+        start_2 = self._unit * self._below.take(self._guess_2) + self._weight_1 * one_is_first
         passed = np.minimum(np.maximum(point, start_1) - start_1, self._weight_1)
         passed += np.minimum(np.maximum(point, start_2) - start_2, self._weight_2)
-        # Only a lane that has run past the end of its block can exceed its total.
-        count = np.minimum((point - passed).view(np.uint32) // self._unit.view(np.uint32), self._last_count)
-        return self._symbol_of_count.take(self._count_base + count)
+        return self._symbol_of_count.take((point - passed) // self._unit).astype(np.int64)
 
     def learn(self, symbols: np.ndarray) -> None:
-        """Credit the highest order that was right, and move on by one symbol."""
+        """Credit the highest order that was right, and move on. Of strands in one context, the last is remembered."""
         right_1, right_2 = (symbols == self._guess_1).view(np.uint8), (symbols == self._guess_2).view(np.uint8)
-        self._outcomes[self._step] = self._situation * 3 + np.maximum(right_1, right_2 + right_2)
+        self._outcomes[self._step] = np.maximum(right_1, right_2 + right_2) * SITUATIONS + self._situation
         self.history[self._step] = symbols
-        self._after_one[self._context] = symbols
-        self._after_two[self._slot] = self._tag | symbols
-        self._streak = (self._streak + self._streak + right_2) & 3
-        self._hash = (self._last * CONTEXT_SPREAD + symbols) * CONTEXT_SPREAD
-        self._context, self._last = self._base + symbols, symbols
+        self._after_one[self._last] = symbols
+        self._after_two[self._slot] = self._context | symbols
+        self._streak = (self._streak + self._streak + right_2) & 7
+        self._last, self._before_last = symbols, self._last
         self._step += 1
-        if len(self.history) > self._step >= self._updated * 3 // 2 + FIRST_UPDATE:
+        if len(self.history) > self._step > self._updated * 3 // 2:
             self._update()
 
     def _update(self) -> None:
         """Bring the order-0 counts and the weights up to date. At growing distances, this costs little per id."""
         fresh, self._updated = slice(self._updated, self._step), self._step
-        np.add.at(self._counts, (self.history[fresh] + self._base).ravel(), np.int16(1))
-        np.add.at(self._wins.reshape(-1), (self._outcomes[fresh] + 3 * self._situation_base).ravel(), np.int32(1))
-
-        running = offsets_of(self._counts)
-        self._count_base, totals = running[self._base], np.diff(running[self._bounds]).astype(np.int32)
-        self._below = (running[:-1] - np.repeat(self._count_base, np.diff(self._bounds))).astype(np.int16)
-        self._last_count, self._symbol_of_count = (totals - 1).view(np.uint32), None
-        wins_0, wins_1, wins_2 = self._wins.reshape(-1, 3).T
-        per_win = (1 << PROBABILITY_BITS) // (wins_0 + wins_1 + wins_2)
-        self._weights = wins_0 * per_win // totals.repeat(SITUATIONS), wins_1 * per_win, wins_2 * per_win
-
-
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Compress runs of 1 to ``BLOCK_IDS`` unsigned 32-bit ids. A thousand at a time are quickest."""
-    if not all(0 < len(ids) <= BLOCK_IDS for ids in blocks):
-        raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids")
-    if not blocks:
-        return []
-    lengths = np.array([len(ids) for ids in blocks])
-    symbols, alphabets = np.zeros((len(blocks), lengths.max()), np.uint16), []
-    for lane, ids in zip(symbols, blocks):
-        lane[: len(ids)], alphabet = pd.factorize(ids.astype(ID_TYPE), sort=True)
-        alphabets.append(alphabet)
-
-    # The code is the sum of all intervals' starts, each at the scale that the range had then.
-    mixer = _Mixer([len(alphabet) for alphabet in alphabets], lengths.max())
-    ends, codes = {length: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}, {}
-    sums, (low, scale) = np.zeros(symbols.T.shape, np.int64), np.zeros((2, len(blocks)), np.int64)
-    span = np.full(len(blocks), FULL_RANGE)
-    for step, column in enumerate(np.ascontiguousarray(symbols.T), 1):
+        self._counts += np.bincount(self.history[fresh].ravel(), minlength=len(self._counts))
+        self._wins += np.bincount(self._outcomes[fresh].ravel(), minlength=len(self._wins))
+        self._below, self._symbol_of_count = offsets_of(self._counts), None
+
+        # Every count keeps one unit, so no symbol is ever impossible.
+        wins, total = self._wins.reshape(3, SITUATIONS), self._below[-1]
+        self._weights = wins * (((1 << PROBABILITY_BITS) - total) // wins.sum(axis=0))
+        self._weights[0] = self._weights[0] // total + 1
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """Compress 1 to ``BLOCK_IDS`` unsigned 32-bit ids."""
+    if not 0 < len(ids) <= BLOCK_IDS:
+        raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids, not {len(ids)}")
+    ids, (strands, steps) = np.ascontiguousarray(ids, ID_TYPE), _shape_of(len(ids))
+    symbols, alphabet = pd.factorize(ids, sort=True)
+    mixer = _Mixer(len(alphabet), strands, steps)
+
+    # A strand's code is the sum of its intervals' starts, each at the word that the range ended in at the time.
+    sums, last_word = np.zeros((steps + 2, strands), np.int64), np.ones(strands, np.int64)
+    low, span = np.zeros(strands, np.int64), np.full(strands, FULL_RANGE)
+    for column in np.pad(symbols, (0, strands * steps - len(ids))).reshape(strands, steps).T.copy():
         mixer.predict()
         start, width = mixer.interval(column)
         mixer.learn(column)
         span >>= PROBABILITY_BITS
         low += span * start
         span *= width
-        if step in ends:
-            codes.update((lane, _carry(sums[: scale[lane], lane], low[lane])) for lane in ends[step])
         (narrow,) = (span < LEAST_RANGE).nonzero()
-        sums[scale[narrow], narrow] = low[narrow]
+        sums[last_word[narrow], narrow] = low[narrow]
         low[narrow] = 0
         span[narrow] <<= WORD_BITS
-        scale[narrow] += 1
-    return [_frame(blocks[lane], alphabets[lane], codes[lane]) for lane in range(len(blocks))]
-
-
-def decode_blocks(frames: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of blocks from ``encode_blocks``, in any grouping. Raises ``CorruptBlockError`` for a damaged one."""
-    if not frames:
-        return []
-    blocks = list(map(_parse, frames))
-    steps = max(block.length for block in blocks)
-    mixer = _Mixer([len(block.alphabet) for block in blocks], steps)
-    words = np.concatenate([block.words for block in blocks], dtype=np.uint32)
-    position = offsets_of(np.array([len(block.words) for block in blocks]))[:-1] + 2
-    code = (words[position - 2].astype(np.int64) << WORD_BITS) | words[position - 1]
-    span = np.full(len(blocks), FULL_RANGE)
+        last_word[narrow] += 1
+
+    # Any number in the final range will do. Nearly always one of them ends in a word of zeros, which is left out.
+    to_round = -low % (1 << WORD_BITS)
+    is_rounded = to_round < span
+    sums[last_word, np.arange(strands)] = low + to_round * is_rounded
+    words = _carry(sums.T[np.arange(len(sums)) <= last_word[:, None]])
+    codes = np.delete(words, np.cumsum(last_word + 1)[is_rounded] - 1).tobytes()
+    tables = zlib.compress(np.append(last_word + 1 - is_rounded, np.diff(alphabet, prepend=0)).astype(ID_TYPE))
+    body = HEADER.pack(MAGIC, len(ids), len(tables), zlib.crc32(ids)) + tables + codes
+    return zlib.crc32(body).to_bytes(4, "little") + body
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block from ``encode_block``. Raises ``CorruptBlockError`` for a damaged one."""
+    body = block[4:]
+    if zlib.crc32(body).to_bytes(4, "little") != block[:4] or not body.startswith(MAGIC):
+        raise CorruptBlockError("a block does not match its checksum, or is of another format")
+    _, n_ids, table_bytes, ids_checksum = HEADER.unpack_from(body)
+    strands, steps = _shape_of(n_ids)
+    tables = np.frombuffer(zlib.decompress(body[HEADER.size : HEADER.size + table_bytes]), ID_TYPE)
+    alphabet, offsets = np.cumsum(tables[strands:], dtype=ID_TYPE), offsets_of(tables[:strands])
+    words = np.insert(np.frombuffer(body[HEADER.size + table_bytes :], ">u4").astype(np.int64), offsets[1:], 0)
+    next_word = offsets[:-1] + np.arange(strands) + 2
+
+    mixer = _Mixer(len(alphabet), strands, steps)
+    code, span = (words[next_word - 2] << WORD_BITS) | words[next_word - 1], np.full(strands, FULL_RANGE)
     for _ in range(steps):
         span >>= PROBABILITY_BITS
         mixer.predict()
-        column = mixer.find((code // span).astype(np.int32))
+        column = mixer.find(code // span)
         start, width = mixer.interval(column)
         mixer.learn(column)
         code -= span * start
         span *= width
         (narrow,) = (span < LEAST_RANGE).nonzero()
-        code[narrow] = (code[narrow] << WORD_BITS) | words.take(position[narrow], mode="clip")
+        code[narrow] = (code[narrow] << WORD_BITS) | words.take(next_word[narrow])
         span[narrow] <<= WORD_BITS
-        position[narrow] += 1
+        next_word[narrow] += 1
 
-    lanes = np.ascontiguousarray(mixer.history.T)
-    decoded = [block.alphabet.take(lane[: block.length]) for block, lane in zip(blocks, lanes)]
-    if any(zlib.crc32(ids) != block.ids_checksum for ids, block in zip(decoded, blocks)):
+    ids = alphabet.take(mixer.history.T.ravel()[:n_ids])
+    if zlib.crc32(ids) != ids_checksum:
         raise CorruptBlockError("a block's ids do not match their checksum")
-    return decoded
-
+    return ids
 
-def _carry(earlier: np.ndarray, last: int) -> bytes:
-    """Add up 64-bit numbers of which each stands one word further right than the one before."""
-    sums = np.append(earlier, last)
-    upper, lower = (int.from_bytes(half.astype(">u4").tobytes()) for half in (sums >> WORD_BITS, sums))
-    return ((upper << WORD_BITS) + lower).to_bytes(4 * len(sums) + 4)
 
+def _shape_of(n_ids: int) -> tuple[int, int]:
+    """The number of strands and their length. What they hold beyond the ids is filled with the first symbol."""
+    strands = math.ceil(n_ids / STRAND_IDS)
+    return strands, math.ceil(n_ids / strands)
 
-def _frame(ids: np.ndarray, alphabet: np.ndarray, code: bytes) -> bytes:
-    gaps = np.diff(alphabet, prepend=0).astype(ID_TYPE)
-    deflated = zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
-    body = HEADER.pack(MAGIC, len(ids), len(deflated), zlib.crc32(ids.astype(ID_TYPE))) + deflated + code
-    return zlib.crc32(body).to_bytes(4, "little") + body
 
-
-def _parse(frame: bytes) -> _Block:
-    body = frame[4:]
-    if zlib.crc32(body).to_bytes(4, "little") != frame[:4] or not body.startswith(MAGIC):
-        raise CorruptBlockError("a block does not match its checksum, or is of another format")
-    _, length, alphabet_bytes, ids_checksum = HEADER.unpack_from(body)
-    code_start = HEADER.size + alphabet_bytes
-    planes = np.frombuffer(zlib.decompress(body[HEADER.size : code_start]), np.uint8)
-    gaps = np.frombuffer(planes.reshape(4, -1).T.tobytes(), ID_TYPE)
-    return _Block(length, ids_checksum, np.cumsum(gaps, dtype=ID_TYPE), np.frombuffer(body[code_start:], ">u4"))
+def _carry(sums: np.ndarray) -> np.ndarray:
+    """The words of a sum of 64-bit numbers of which each ends one word further right than the one before."""
+    upper, lower = (int.from_bytes(half.astype(">u4").tobytes()) for half in (sums >> WORD_BITS, sums))
+    return np.frombuffer(((upper << WORD_BITS) + lower).to_bytes(4 * len(sums)), ">u4")

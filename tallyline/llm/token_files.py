@@ -5,9 +5,8 @@ documents and holds their ids as self-contained, checksummed blocks (see ``kerne
 are stored as the rows of uncompressed Parquet files, so Spark commits them safely on any file system.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from tallyline.functions.rows import named
 from tallyline.llm.columns import whole_text
 from tallyline.llm.kernels.arrays import binary_runs, list_runs, offsets_of, slices
 from tallyline.llm.kernels.library_tokenizer import load_tokenizer
-from tallyline.llm.kernels.range_coder import BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
+from tallyline.llm.kernels.range_coder import BLOCK_IDS, CorruptBlockError, decode_block, encode_block
 from tallyline.llm.workers import read_vocabulary, supply_library
 from tallyline.operators.joins import look_up
 from tallyline.sources.workspace import materialize
@@ -26,16 +25,6 @@ from tallyline.sources.workspace import materialize
 SEGMENT_SCHEMA = "shard int, start long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 # Small row groups keep the memory of writers and readers low, and let several tasks read one shard.
 FILE_OPTIONS = {"compression": "none", "parquet.block.size": 12 << 20, "parquet.page.size.row.check.min": 1}
-# The blocks that are coded in step, which take about 100 MB of memory.
-BLOCKS_IN_STEP = 1024
-
-
-class _Segment(NamedTuple):
-    shard: int
-    start: int
-    doc_ids: pa.Array
-    lengths: np.ndarray
-    blocks: list
 
 
 def write_token_files(
@@ -51,18 +40,23 @@ def write_token_files(
     supply_library(spark)
     definition = spark.sparkContext.broadcast(read_vocabulary(spark, tokenizer))
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[_Segment]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = load_tokenizer(definition.value), 0
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             ids, offsets = encoder.encode(rows["text"])
             ids = np.insert(ids.view(np.uint32), offsets[1:], end_id)
-            blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
-            yield _Segment(rows["shard"][0].as_py(), start, rows["doc_id"], np.diff(offsets) + 1, blocks)
+            yield pa.record_batch(
+                {
+                    "shard": rows["shard"][:1],
+                    "start": [start],
+                    "n_ids": [len(ids)],
+                    "doc_ids": list_runs(rows["doc_id"], [0, len(rows)]),
+                    "lengths": [np.diff(offsets) + 1],
+                    "blocks": [list(map(encode_block, np.array_split(ids, math.ceil(len(ids) / BLOCK_IDS))))],
+                }
+            )
             start += len(ids)
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_as_row, _recode(tokenize(batches), encode_blocks))
-
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select(named(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
@@ -78,8 +72,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     supply_library(spark)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = (_from_row(row) for batch in batches for row in batch.to_struct_array())
-        return (_as_documents(segment, packed) for segment in _recode(stored, decode_blocks))
+        return (_documents_of(segment, packed) for batch in batches for segment in batch.to_struct_array())
 
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     sizes = segments.groupBy("shard").agg(F.sum("n_ids").alias("size"))
@@ -89,43 +82,16 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     return placed.withColumn("start", F.col("start") + F.col("ids_before")).mapInArrow(expand, schema)
 
 
-def _recode(segments: Iterable[_Segment], code_blocks) -> Iterator[_Segment]:
-    """Pass the blocks of the segments through an encoder or a decoder, many segments at a time."""
-    segments = iter(segments)
-    while group := list(_fill_step(segments)):
-        coded = iter(code_blocks([block for segment in group for block in segment.blocks]))
-        yield from [segment._replace(blocks=list(islice(coded, len(segment.blocks)))) for segment in group]
-
-
-def _fill_step(segments: Iterator[_Segment]) -> Iterator[_Segment]:
-    blocks = 0
-    while blocks < BLOCKS_IN_STEP and (segment := next(segments, None)):
-        blocks += len(segment.blocks)
-        yield segment
-
-
-def _as_row(segment: _Segment) -> pa.RecordBatch:
+def _documents_of(segment: pa.StructScalar, packed: bool) -> pa.RecordBatch:
+    ids = np.concatenate(list(map(decode_block, segment["blocks"].as_py())))
+    offsets = offsets_of(segment["lengths"].values.to_numpy())
+    if len(ids) != offsets[-1]:
+        raise CorruptBlockError(f"a segment of shard {segment['shard']} holds {len(ids)} ids and lists {offsets[-1]}")
     return pa.record_batch(
         {
-            "shard": pa.array([segment.shard], pa.int32()),
-            "start": [segment.start],
-            "n_ids": [segment.lengths.sum()],
-            "doc_ids": list_runs(segment.doc_ids, [0, len(segment.doc_ids)]),
-            "lengths": [segment.lengths],
-            "blocks": [segment.blocks],
+            "doc_id": segment["doc_ids"].values,
+            "start": segment["start"].as_py() + offsets[:-1],
+            "n_tokens": np.diff(offsets),
+            "ids": binary_runs(ids, offsets).cast(pa.binary()) if packed else list_runs(ids.astype(np.int64), offsets),
         }
     )
-
-
-def _from_row(row: pa.StructScalar) -> _Segment:
-    lengths = row["lengths"].values.to_numpy()
-    return _Segment(row["shard"].as_py(), row["start"].as_py(), row["doc_ids"].values, lengths, row["blocks"].as_py())
-
-
-def _as_documents(segment: _Segment, packed: bool) -> pa.RecordBatch:
-    ids, offsets = np.concatenate(segment.blocks), offsets_of(segment.lengths)
-    if len(ids) != offsets[-1]:
-        raise CorruptBlockError(f"a segment of shard {segment.shard} holds {len(ids)} ids and lists {offsets[-1]}")
-    values = binary_runs(ids, offsets).cast(pa.binary()) if packed else list_runs(ids.astype(np.int64), offsets)
-    starts = segment.start + offsets[:-1]
-    return pa.record_batch({"doc_id": segment.doc_ids, "start": starts, "n_tokens": segment.lengths, "ids": values})

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tallyline.llm.kernels.arrays import Pieces
 from tallyline.llm.kernels.piece_table import LONGEST_PIECE, IdCache, LengthCache, PieceTable
 from tallyline.llm.kernels.pretokens import SPLIT_PATTERN, PreTokenizer
-from tallyline.llm.kernels.range_coder import BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
+from tallyline.llm.kernels.range_coder import BLOCK_IDS, STRAND_IDS, CorruptBlockError, decode_block, encode_block
 
 TRICKY_TEXT = st.text("'strevmldS 1!\n\t 　é漢٣😀", max_size=20) | st.text(max_size=10)
 
@@ -50,31 +50,27 @@ def test_caches_stay_right_when_they_overflow_and_spare_work_when_they_do_not():
     assert len(asked) == 2 * len(set(asked))
 
 
-def test_blocks_come_back_exactly_and_do_not_depend_on_their_neighbours():
+def test_extreme_blocks_come_back_exactly():
     rng = np.random.default_rng(0)
-    all_different, constant = rng.permutation(BLOCK_IDS) * 2**19, np.zeros(BLOCK_IDS, np.int64)
-    surprising_end = np.append(constant[:6000], all_different[:2192])
-    blocks = [np.array([2**32 - 1]), all_different, constant, surprising_end, rng.zipf(1.3, 5000) % 50_000]
-    frames = encode_blocks(blocks)
-    assert all(map(np.array_equal, decode_blocks(frames), blocks))
-    assert encode_blocks(blocks[-1:]) == frames[-1:]
-    assert np.array_equal(*decode_blocks(frames[:1]), blocks[0])
+    all_different, constant = rng.permutation(BLOCK_IDS) * (2**32 // BLOCK_IDS), np.zeros(BLOCK_IDS, np.int64)
+    late_surprises = np.where(np.arange(BLOCK_IDS) % STRAND_IDS > STRAND_IDS - 3, all_different, 0)
+    for ids in (np.array([2**32 - 1]), all_different, constant, late_surprises, rng.zipf(1.3, 5001) % 50_000):
+        assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 5) | st.integers(0, 2**32 - 1), min_size=1, max_size=120), max_size=4))
-def test_any_ids_come_back_exactly(blocks):
-    assert [ids.tolist() for ids in decode_blocks(encode_blocks(list(map(np.array, blocks))))] == blocks
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**32 - 1), min_size=1, max_size=40), st.integers(1, 30))
+def test_any_ids_come_back_exactly(ids, repeats):
+    assert decode_block(encode_block(np.array(ids * repeats))).tolist() == ids * repeats
 
 
 def test_each_order_of_prediction_shortens_the_code():
-    rng = np.random.default_rng(1)
-    by_two = [0, 1]
-    while len(by_two) < BLOCK_IDS:
+    rng, length, by_two = np.random.default_rng(1), 100_000, [0, 1]
+    while len(by_two) < length:
         by_two.append((by_two[-1] + by_two[-2]) % 25)
-    flat, skewed = rng.integers(0, 25, BLOCK_IDS), np.minimum(rng.geometric(0.6, BLOCK_IDS), 25)
-    blocks = [flat, skewed, np.arange(BLOCK_IDS) % 25, np.array(by_two)]
-    flat_bits, skewed_bits, *predictable_bits = (8 * len(frame) / BLOCK_IDS for frame in encode_blocks(blocks))
+    flat, skewed = rng.integers(0, 25, length), np.minimum(rng.geometric(0.6, length), 25)
+    blocks = map(encode_block, [flat, skewed, np.arange(length) % 25, np.array(by_two)])
+    flat_bits, skewed_bits, *predictable_bits = (8 * len(block) / length for block in blocks)
     assert flat_bits == pytest.approx(np.log2(25), rel=0.05)
     assert skewed_bits < 2.1 and max(predictable_bits) < 0.5
 
@@ -82,9 +78,9 @@ def test_each_order_of_prediction_shortens_the_code():
 @pytest.mark.parametrize("position", [0, 5, 9, 20, -1])
 def test_a_damaged_block_is_refused(position):
     # The damage is made up for the test.
-    (frame,) = encode_blocks([np.arange(100)])
-    flipped = bytearray(frame)
+    block = encode_block(np.arange(100))
+    flipped = bytearray(block)
     flipped[position] ^= 1
-    for damaged in (bytes(flipped), frame[:position]):
+    for damaged in (bytes(flipped), block[:position]):
         with pytest.raises(CorruptBlockError):
-            decode_blocks([damaged])
+            decode_block(damaged)
