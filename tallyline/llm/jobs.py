@@ -84,7 +84,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = toxi
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the turns and the masked text back from the result, and give their digests."""
     text = F.col("formatted")
-    read_back = chat.format_conversations(turns).select(
+    # A digest needs its whole conversation in one place, so one shuffle serves both steps.
+    read_back = chat.format_conversations(turns.repartition("conv_id")).select(
         "conv_id",
         "part",
         chat.read_turns(text).alias("turns"),
