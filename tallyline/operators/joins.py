@@ -49,9 +49,15 @@ def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     ``rows`` must have the columns of ``wanted``, in the same types; null equals null. These are held against
     a blocked Bloom filter of fixed size, so some other rows stay too, and more of them the more are wanted.
     """
+    return sift_apart(rows, wanted)[0]
+
+
+def sift_apart(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sift`` keeps, and all others, of which none matches a ``wanted`` row."""
     key_hash = row_hash(wanted.columns)
     address = F.shiftrightunsigned("_hash", 64 - FILTER_ADDRESS_BITS)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {offset}) & 63))" for offset in (0, 6, 12)))
     words = wanted.select(key_hash.alias("_hash")).groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
     may_match = (address == F.col("_address")) & (F.col("_word").bitwiseAND(bits) == bits)
-    return rows.withColumn("_hash", key_hash).join(F.broadcast(words), may_match, "left_semi").drop("_hash")
+    hashed = rows.withColumn("_hash", key_hash)
+    return tuple(hashed.join(F.broadcast(words), may_match, how).drop("_hash") for how in ("left_semi", "left_anti"))

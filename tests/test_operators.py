@@ -16,6 +16,7 @@ from tallyline.operators.ranking import top_places
 from tallyline.operators.skew import SLICE, HotKeys
 from tallyline.operators.totals import RunningTotals
 from tallyline.sources.outputs import OutputTable
+from tallyline.sources.workspace import materialize
 from tests.support import MANY_PARTITIONS, NO_BROADCAST, bag, frame, plan_of, rows_of, settings, shuffles_in
 
 
@@ -69,6 +70,7 @@ def test_sifting_keeps_every_match_and_shuffles_only_the_filter(spark, skewed):
     wanted = frame(spark, [(None,), (5,), (5,), (7,), (-1,)], "key bigint")
     assert bag(sift(skewed, wanted)) == bag(skewed.where("key IS NULL OR key IN (5, 7)"))
     assert sift(skewed, wanted.limit(0)).count() == 0
+    assert sum(map(bag, joins.sift_apart(skewed, wanted)), Counter()) == bag(skewed)
     assert len(shuffles_in(sift(skewed, wanted))) == 1
 
 
@@ -201,6 +203,6 @@ def test_one_deep_request_does_not_make_the_shallow_ones_meet_its_whole_list(spa
     visits = spark.range(2000).selectExpr("1L AS owner", "id AS item", "DATE '2024-01-01' AS date")
     period = ["CAST(NULL AS date) AS first_date", "CAST(NULL AS date) AS last_date"]
     requests = spark.range(1000).selectExpr("id AS request", "1L AS owner", *period, "if(id = 0, 2147483647, 3) AS n")
-    answers = periods.top_items_per_request(visits, requests)
+    answers = periods.top_items_per_request(visits, materialize(requests))
     assert re.search(r"Join \[owner#\w+, first_day#\w+, last_day#\w+, cut#", plan_of(answers))
     assert answers.count() == 2000 + 999 * 3
