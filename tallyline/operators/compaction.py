@@ -49,9 +49,9 @@ def compact(table: OutputTable, target_file_bytes: int = TARGET_FILE_BYTES, date
         names = [name for sizes in mergeable.values() for name in sizes]
         wanted_files = {date: math.ceil(sum(sizes.values()) / target_file_bytes) for date, sizes in mergeable.items()}
         old_rows = table.read_files(names)
-        staged = table.stage(_one_task_per_file(old_rows, table.partition_by, wanted_files))
-        _confirm_same_content(old_rows, staged.read(), table.partition_by)
-        table.swap(staged, names)
+        with table.staging(_one_task_per_file(old_rows, table.partition_by, wanted_files)) as staged:
+            _confirm_same_content(old_rows, staged.read(), table.partition_by)
+            table.swap(staged, names)
 
 
 def compact_when_due(table: OutputTable, small_files: int, new_files: Collection[str] | None = None) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.compaction import TARGET_FILE_BYTES, undersized
 from tallyline.operators.joins import look_up
-from tallyline.sources.outputs import Dates, OutputTable, date_of
+from tallyline.sources.outputs import Dates, OutputTable, Staged, date_of
 
 
 class RunningTotals:
@@ -35,24 +35,22 @@ class RunningTotals:
         ``changes`` has one row per key. A ``batch`` number that was merged before changes nothing.
         """
         table, changes = self.table, changes.select(*self.keys, *self.combine)
-        staged = table.stage(changes.hint("rebalance", table.partition_by) if table.partition_by else changes)
-        dates = set(map(date_of, staged.names))
-        if not table.has_batch(batch):
-            if outgoing := self._files_to_rewrite(staged.read, dates):
+        with table.staging(changes.hint("rebalance", table.partition_by) if table.partition_by else changes) as staged:
+            dates = set(map(date_of, staged.names))
+            if outgoing := self._files_to_rewrite(staged, dates):
                 both = table.read_files(outgoing).unionByName(staged.read()).repartitionByRange(*self.keys)
                 measures = [combine(name).alias(name) for name, combine in self.combine.items()]
                 table.swap(both.groupBy(*self.keys).agg(*measures), outgoing, batch)
             else:
                 table.append(staged, batch)
-        table.discard(staged)
         return dates
 
-    def _files_to_rewrite(self, read_changes: Callable[[], DataFrame], dates: Dates) -> list[str]:
+    def _files_to_rewrite(self, changes: Staged, dates: Dates) -> list[str]:
         sizes = self.table.file_sizes(dates)
         names = list(undersized(sizes, self.target_file_bytes))
         if large := sizes.keys() - names:
             key = F.struct(*self.keys).alias("key")
             stored = self.table.read_files(large).select(key, self.table.file_name().alias("file"))
-            touched = look_up(stored, read_changes().select(key), ["key"], "left_semi")
+            touched = look_up(stored, changes.read().select(key), ["key"], "left_semi")
             names += [row.file for row in touched.select("file").distinct().collect()]
         return names

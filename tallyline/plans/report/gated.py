@@ -46,12 +46,10 @@ def run_gated_report(events: DataFrame, output_dir: str, n: int = TOP_N, upper_c
         if runs[-1].failures:
             break
         table = OutputTable(events.sparkSession, child(output_dir, task))
-        staged = table.stage(spelled(step(), upper_case))
-        runs.append(_judge(staged.read(), suites[task]))
-        if runs[-1].failures:
-            table.discard(staged)
-        else:
-            table.replace(staged)
+        with table.staging(spelled(step(), upper_case)) as staged:
+            runs.append(_judge(staged.read(), suites[task]))
+            if not runs[-1].failures:
+                table.replace(staged)
     return runs + [TaskRun(task, "skipped") for task in TASKS[len(runs) :]]
 
 

@@ -71,9 +71,9 @@ def recompress_events(
     """
     source = read_table(spark, data_dir, "usage_events")
     copy = OutputTable(spark, job_dir(spark, output_dir, "recompressed"), compression=codec)
-    staged = copy.stage(source)
-    contents = compare_contents(source, staged.read(), codec)
-    copy.replace(staged)
+    with copy.staging(source) as staged:
+        contents = compare_contents(source, staged.read(), codec)
+        copy.replace(staged)
     locations = {"source": table_path(data_dir, "usage_events"), codec: copy.path}
     sizes = stack(
         data_files(spark, location).agg(F.lit(stage).alias("stage"), F.sum("length").alias("file_bytes"))

@@ -10,7 +10,8 @@ Only files that the same run wrote are ever deleted. Older ones are kept in ``<t
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,9 +126,14 @@ class OutputTable:
         """Write ``rows`` without making them part of the table yet."""
         return self._stage(rows, self.partition_by)
 
-    def discard(self, staged: Staged) -> None:
-        """Delete staged files that are not to be swapped in."""
-        self._take_out([staged.folder])
+    @contextmanager
+    def staging(self, rows: DataFrame) -> Iterator[Staged]:
+        """``stage`` the rows, and delete their files again unless they are swapped in meanwhile."""
+        staged = self.stage(rows)
+        try:
+            yield staged
+        finally:
+            self._take_out([staged.folder])
 
     def replace(self, rows: DataFrame | Staged, batch: int | None = None) -> list[str]:
         """Make ``rows`` the whole content of the table."""
@@ -142,8 +148,8 @@ class OutputTable:
         if self.has_batch(batch):
             return []
         self._check_layout(rows.schema, same_columns=outgoing is not None)
+        outgoing = self._replaceable_files() if outgoing is None else list(outgoing)
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        outgoing = list(self.file_sizes() if outgoing is None else outgoing)
         note = {"incoming": staged.names, "outgoing": outgoing, "batch": batch, "schema": staged.schema.jsonValue()}
         files.write_text(self.spark, child(self.path, staged.folder, SWAP_NOTE), json.dumps(note))
         self._begin_swap(staged)
@@ -207,7 +213,13 @@ class OutputTable:
         empty = self._stage(no_rows(self.spark, self._schema).drop(self.partition_by), None)
         self._folder.move(child(empty.folder, "files", empty.names[0]), child(self.path, self._empty_file))
         self._own.add(self._empty_file)
-        self.discard(empty)
+        self._take_out([empty.folder])
+
+    def _replaceable_files(self) -> list[str]:
+        names = list(self.file_sizes())
+        if foreign := [name for name in names if not name.rpartition("/")[2].startswith("part-")]:
+            raise ValueError(f"{self.path} is not replaced, since it holds more than a job's output: {foreign[0]}")
+        return names
 
     def _check_layout(self, schema: StructType, same_columns: bool) -> None:
         if not self.exists():

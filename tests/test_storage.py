@@ -102,6 +102,13 @@ def test_rows_of_another_shape_are_not_appended(spark, out):
         OutputTable(spark, out, "day").append(dated(spark, (MONDAY, 1)))
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="notes.txt"):
+        OutputTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_an_open_table_follows_the_writes_of_another_job(spark, out):
     writer = OutputTable(spark, out, "day")
     writer.append(dated(spark, (MONDAY, 1)))
