@@ -14,8 +14,10 @@ HLL_PRECISION = 14
 MERGE_TASKS = 256
 # Beyond this many groups with a sketch in one task, 128 by default, Spark sorts the task's rows instead.
 MANY_SKETCHES_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
-# A frequent-items sketch errs by at most this many rows per tracked item, and may withhold twice that.
+# A frequent-items sketch errs by at most this times the rows per tracked item, and may withhold twice as much.
 SKETCH_ERROR = 2.625
+# Spark makes no larger sketch. An error that would need one is met by exact counts.
+MAX_TRACKED = 1_000_000
 
 
 def estimate_frequent(df: DataFrame, key: str, n: int, relative_error: float, count_as: str) -> DataFrame:
@@ -26,6 +28,8 @@ def estimate_frequent(df: DataFrame, key: str, n: int, relative_error: float, co
     """
     tracked = max(math.ceil(2 * SKETCH_ERROR / relative_error), n)
     values = df.select(named(key).alias("item")).where(F.col("item").isNotNull())
+    if tracked > MAX_TRACKED:
+        return values.groupBy("item").count().toDF(key, count_as)
     by_merger = values.withColumn("merger", F.spark_partition_id() % MERGE_TASKS).groupBy("merger")
     sketches = by_merger.agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
     # With a grouping key, an empty table gives no sketch rather than one without a type.
