@@ -101,7 +101,7 @@ def report_on(
     steps = {
         INPUT_TASK: lambda: events,
         TOP_LOCATIONS_TASK: lambda: spelled(checkpoint(questions.busiest_locations(events, n)), upper_case),
-        FIRST_WEEK_TASK: lambda: spelled(materialize(questions.session_zone_flags(events)), upper_case),
+        FIRST_WEEK_TASK: lambda: spelled(materialize(questions.first_week_flags(events)), upper_case),
         LOCATION_DEVICE_TASK: lambda: spelled(materialize(questions.location_device_counts(events)), upper_case),
     }
 
