@@ -27,16 +27,14 @@ from tallyline.llm.kernels.arrays import slices
 from tallyline.llm.kernels.incidence import assemble_slab, cut_slab, overlap_counts, rank_block
 from tallyline.llm.linking import BLOCK_ROWS, Similarity, link_groups
 from tallyline.llm.workers import supply_library
-from tallyline.operators.skew import shuffle_partitions
 from tallyline.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # The bytes of text behind one slab of rows and one block of columns. A task takes about 15 times as much memory.
 SLAB_BYTES = 4 << 20
-COLUMN_BLOCK_BYTES = 16 << 20
-# Blocks are dealt to partitions by hash, which is even only if each gets several.
-COLUMN_BLOCKS_PER_PARTITION = 8
+COLUMN_BLOCK_BYTES = 8 << 20
+MIN_COLUMN_BLOCKS = 8
 
 
 def similar_documents(
@@ -101,10 +99,10 @@ def _incidence_rows(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     spark = texts.sparkSession
     supply_library(spark)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(text_bytes // COLUMN_BLOCK_BYTES + 1, COLUMN_BLOCKS_PER_PARTITION * shuffle_partitions(spark))
+    n_blocks = max(text_bytes // COLUMN_BLOCK_BYTES + 1, spark.sparkContext.defaultParallelism, MIN_COLUMN_BLOCKS)
     document = texts.schema["document"].dataType.simpleString()
     piece_schema = StructType.fromDDL(
-        f"slab long, block long, shingles binary, counts binary, cells binary, documents array<{document}>"
+        f"slab long, block int, shingles binary, counts binary, cells binary, documents array<{document}>"
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +111,8 @@ def _incidence_rows(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
 
     # Sorted rows make the same slabs when a lost task is run again, so pieces of both attempts fit together.
     numbered = texts.sortWithinPartitions("document").withColumn("row", F.monotonically_increasing_id())
-    answered = numbered.mapInArrow(cut, piece_schema).groupBy("block").applyInArrow(rank_block, piece_schema)
+    by_block = numbered.mapInArrow(cut, piece_schema).repartitionById(n_blocks, "block")
+    answered = by_block.groupBy("block").applyInArrow(rank_block, piece_schema)
     return answered.groupBy("slab").applyInArrow(
         lambda pieces: assemble_slab(pieces, threshold),
         f"row long, document {document}, n_shingles long, fingerprint binary, columns array<long>, prefix_length long",
