@@ -22,11 +22,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.functions.rows import named
-from tallyline.llm.columns import unused_name, whole_text
+from tallyline.llm.columns import whole_text
 from tallyline.llm.kernels.arrays import slices
 from tallyline.llm.kernels.incidence import assemble_slab, cut_slab, overlap_counts, rank_block
 from tallyline.llm.linking import BLOCK_ROWS, Similarity, link_groups
 from tallyline.llm.workers import supply_library
+from tallyline.operators.grouping import stack
+from tallyline.operators.joins import sift_apart
 from tallyline.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -65,13 +67,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each component of ``similar_documents``: the one with the least id.
 
-    Rows that are equal in id and text count as one, even if they have no words.
+    Rows that are equal in id and text count as one, even if they have no words. A Bloom filter of fixed size lets
+    most rows that simply stay pass without a shuffle.
     """
-    key = unused_name(docs, "document")
-    groups = _groups(docs, n, threshold, id_column, text_column, BLOCK_ROWS)
-    staying = groups.where("is_first").select(F.col("document").alias(key))
-    distinct = docs.withColumn(key, _identity(id_column, text_column)).dropDuplicates([key])
-    return distinct.join(staying.distinct(), key, "left_semi").drop(key)
+    by_identity = _groups(docs, n, threshold, id_column, text_column, BLOCK_ROWS).groupBy("document")
+    verdicts = by_identity.agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("repeats"))
+    affected = materialize(verdicts.where("NOT stays OR repeats > 1"))
+    whole_row = F.struct(*map(named, docs.columns)).alias("row")
+    keyed = docs.select(_identity(id_column, text_column).alias("document"), whole_row)
+    suspects, others = sift_apart(keyed, affected.select("document"))
+    judged = stack([suspects, affected]).groupBy("document").agg(
+        F.first("row", ignorenulls=True).alias("row"), F.bool_and("stays").alias("stays")
+    )
+    return others.select("row.*").union(judged.where("stays IS NOT FALSE").select("row.*"))
 
 
 def _identity(id_column: str, text_column: str) -> Column:
