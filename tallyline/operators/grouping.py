@@ -14,6 +14,8 @@ from tallyline.operators.ranking import top_rows
 
 # Each key set of a pass is shuffled with the columns of all the others, so wide tables get several passes.
 MAX_SHARED_COLUMNS = 8
+# While passes are few, a key set does not share one that would make it more than this many times as wide.
+MAX_WIDENING = 2
 # Every pass opens every file, so beyond this many columns they begin to share passes.
 MAX_COLUMN_PASSES = 10
 
@@ -57,7 +59,9 @@ def count_key_sets(
     """
     if len(set(map(frozenset, key_sets))) < len(key_sets):
         raise ValueError(f"the key sets must differ: {key_sets}")
-    return stack(_count_together(df, sharing, by, also) for sharing in _share_passes(key_sets, MAX_SHARED_COLUMNS))
+    max_widening = MAX_WIDENING if len(key_sets) <= MAX_COLUMN_PASSES else MAX_SHARED_COLUMNS
+    passes = _share_passes(key_sets, MAX_SHARED_COLUMNS, max_widening)
+    return stack(_count_together(df, sharing, by, also) for sharing in passes)
 
 
 def count_column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,13 +99,20 @@ def _columns_of(key_sets: Iterable[Sequence[str]]) -> list[str]:
     return list(dict.fromkeys(column for keys in key_sets for column in keys))
 
 
-def _share_passes(key_sets: Sequence[Sequence[str]], max_columns: int) -> list[dict[int, Sequence[str]]]:
+def _share_passes(
+    key_sets: Sequence[Sequence[str]], max_columns: int, max_widening: int = MAX_SHARED_COLUMNS
+) -> list[dict[int, Sequence[str]]]:
     """Deal the key sets, by their positions, into passes. One that is too wide to share gets its own."""
+
+    def fit_together(sets: list[Sequence[str]]) -> bool:
+        return len(_columns_of(sets)) <= min(max_columns, max_widening * min(map(len, sets)))
+
     passes = []
     for at, keys in enumerate(key_sets):
-        if not passes or len(_columns_of([*passes[-1].values(), keys])) > max_columns:
-            passes.append({})
-        passes[-1][at] = keys
+        if shared := next((sets for sets in passes if fit_together([*sets.values(), keys])), None):
+            shared[at] = keys
+        else:
+            passes.append({at: keys})
     return passes
 
 
