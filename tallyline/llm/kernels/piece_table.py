@@ -27,7 +27,7 @@ class PieceTable:
 
     def __init__(self, capacity: int, value_type: type):
         self.room = capacity
-        self._slot_bits = capacity.bit_length() + 1
+        self._slot_bits = (capacity - 1).bit_length() + 1
         self._slots = np.zeros(1 << self._slot_bits, np.int32)
         # Entries are filled from the last one down. Entry 0 stays unused and stands for an empty slot.
         self._keys = np.zeros((capacity + 1, KEY_BYTES // 8), np.uint64)

@@ -54,7 +54,14 @@ def text_function(spark: SparkSession, kernel: Callable[[pa.Array], dict], field
         parts = [pa.record_batch(kernel(texts[part])).select(schema.names).cast(schema) for part in slices(texts)]
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
-    return F.arrow_udf(apply, struct)
+    def apply_and_release(texts: pa.Array) -> pa.Array:
+        # Arrow's allocator would otherwise hold on to several batches' worth of freed memory in every worker.
+        pa.default_memory_pool().release_unused()
+        results = apply(texts)
+        pa.default_memory_pool().release_unused()
+        return results
+
+    return F.arrow_udf(apply_and_release, struct)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> str:
