@@ -9,7 +9,7 @@ follows the number of different words that w continues. A word that is too rare
 longest listed beginning.
 
 Estimated apart, the two models would differ mostly by the chance of what each has seen. So each count is the
-count over both classes, split by the expression's *lean* towards one of them. An expression inherits the lean of
+count over both classes, split by the expression's *lean* towards the toxic. An expression inherits the lean of
 what it backs off to (bigram to word, word to ever shorter beginnings) and departs from it only as far as its own
 counts prove. A rare expression is thus equally likely in both models, unless it is a form of a telling stem.
 """
@@ -130,8 +130,11 @@ class ClassModels:
         return np.clip(inherited, np.log(least_odds / usual_odds), np.log(most_odds / usual_odds))
 
     def _split(self, shared_counts: np.ndarray, leans: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-        """Each class's part of the shared counts, scaled as if both classes had all the text."""
-        excess = np.sign(leans) * np.maximum(np.abs(leans) - np.log(self._smoothing.topic_ratio), 0)
+        """Each class's part of the shared counts, scaled as if both classes had all the text.
+
+        Only toxic leans count. Otherwise a text would look toxic merely for lacking some ordinary expressions.
+        """
+        excess = np.maximum(leans - np.log(self._smoothing.topic_ratio), 0)
         rates = np.stack([np.ones(len(leans)), np.exp(excess)], axis=1)
         return rates * (shared_counts * class_sizes.sum() / (rates @ class_sizes))[:, None]
 
