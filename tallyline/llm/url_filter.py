@@ -5,9 +5,10 @@ FP-growth finds the combinations of tokens that are frequent among blocked URLs.
 enough confidence become rules, and an inverted index finds the few rules that a URL could match.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import combinations
+from collections.abc import Container, Iterable, Sequence
+from itertools import combinations, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,9 +26,9 @@ from tallyline.sources.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 # A URL's host, path and query.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-BLOCKED_ITEM = "verdict:block"
-# FP-growth lists every subset of a frequent basket, so each further token doubles its worst case.
-BASKET_TOKENS = 8
+RULE_TOKENS = 3
+# FP-growth lists every subset of a frequent basket, so it is given long ones in blocks of this many items.
+BLOCK_ITEMS = 3
 
 
 class ListedRule(NamedTuple):
@@ -82,34 +83,40 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule], url_column: str =
     return with_fields(parsed, F.get(F.transform(F.filter(rules, fits), described), 0))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.95) -> list[MinedRule]:
-    """The rules that the rows (url, verdict) support, without those that contain a shorter rule.
+def mine_rules(
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.95, rule_tokens: int = RULE_TOKENS
+) -> list[MinedRule]:
+    """Every rule of up to ``rule_tokens`` tokens that the rows (url, verdict) support and that contains no shorter one.
 
-    Each distinct URL counts once, as blocked if any of its rows says so; rows without a verdict are passed over.
-    A rule needs two URLs at least. A URL enters the mining with the ``BASKET_TOKENS`` of its frequent tokens that
-    are most often blocked, so there are at most ``2 ** BASKET_TOKENS / min_support`` rules.
+    Each distinct URL counts once, with all its tokens, and as blocked if any of its rows says so. Rows without a
+    verdict are passed over. A rule needs two URLs at least, so an empty table gives none.
     """
+    if rule_tokens < 1:
+        raise ValueError("rule_tokens must be at least 1")
     by_url = labelled.where(F.col("verdict").isNotNull()).groupBy("url")
     urls = materialize(by_url.agg(F.max(F.col("verdict") == BLOCK).alias("blocked")))
     total = urls.count()
-    least = max(min_support * total, 2)
+    least = max(math.ceil(min_support * total), 2)
+    is_frequent, is_confident = F.col("hits") >= least, F.col("hits") / F.col("uses") >= min_confidence
+
     postings = urls.select("url", "blocked", F.explode(url_tokens("url")).alias("token"))
-    shares = postings.groupBy("token").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
-    telling = materialize(shares.where(F.col("hits") >= least))
-    if telling.isEmpty():
-        return []
-
-    ranked = F.sort_array(F.collect_list(F.struct(F.col("hits") / F.col("uses"), "hits", "token")), asc=False)
-    label = F.when(F.col("blocked"), BLOCKED_ITEM)
-    items = F.array_compact(F.array_append(F.slice(ranked.token, 1, BASKET_TOKENS), label))
-    baskets = materialize(look_up(postings, telling, ["token"]).groupBy("url", "blocked").agg(items.alias("items")))
-    mined = baskets.count()
-    miner = FPGrowth(
-        minSupport=least / mined, minConfidence=min_confidence, numPartitions=shuffle_partitions(urls.sparkSession)
+    # Tokens that occur in exactly the same URLs are interchangeable, and are mined as one item.
+    tokens = postings.groupBy("token").agg(*_hits_and_uses(), F.bit_xor(F.xxhash64("url")).alias("item"))
+    frequent = materialize(tokens.where(is_frequent))
+    counted = frequent.select(F.array("item").alias("combination"), "hits", "uses").distinct()
+    # A token that is a rule by itself is in no longer rule.
+    undecided = frequent.where(~is_confident).select("token", "item")
+    if not undecided.isEmpty():
+        counted = counted.union(_count_combinations(look_up(postings, undecided, ["token"]), least, rule_tokens))
+
+    found = {frozenset(row.combination): row for row in counted.where(is_frequent & is_confident).collect()}
+    tokens_of = dict(frequent.groupBy("item").agg(F.collect_list("token")).collect())
+    return sorted(
+        MinedRule(tuple(sorted(choice)), row.hits / row.uses, row.hits / total)
+        for items, row in found.items()
+        if not _contains_another(items, found)
+        for choice in product(*map(tokens_of.get, items))
     )
-    blocking = miner.fit(baskets).associationRules.where(F.array_contains("consequent", BLOCKED_ITEM)).collect()
-    rules = [MinedRule(tuple(sorted(row.antecedent)), row.confidence, row.support * mined / total) for row in blocking]
-    return _shortest(rules)
 
 
 def filter_urls(
@@ -149,10 +156,41 @@ def _parts(url_column: str) -> tuple[Column, Column, Column]:
     return ascii_lower(host), path, query
 
 
-def _shortest(rules: Sequence[MinedRule]) -> list[MinedRule]:
-    known = {rule.tokens for rule in rules}
+def _hits_and_uses() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("hits"), F.count("*").alias("uses")
+
+
+def _count_combinations(postings: DataFrame, least: int, rule_tokens: int) -> DataFrame:
+    """The exact ``hits`` and ``uses`` of each ``combination`` of several items that ``least`` blocked URLs may have.
+
+    FP-growth names the candidates. It can count a long URL more than once, so an inverted index recounts them.
+    """
+    by_url = postings.groupBy("url", "blocked").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    baskets = materialize(by_url.drop("url"))
+    short = materialize(_short_baskets(baskets.where("blocked"), rule_tokens))
+    # FP-growth rounds its least count up.
+    miner = FPGrowth(minSupport=(least - 0.5) / short.count(), numPartitions=shuffle_partitions(short.sparkSession))
+    candidates = miner.fit(short).freqItemsets.where(F.size("items").between(2, rule_tokens))
+    index = materialize(candidates.select(F.col("items")[0].alias("item"), F.col("items").alias("combination")))
+
+    alike = baskets.groupBy("items").agg(*_hits_and_uses()).withColumn("item", F.explode("items"))
+    holding = look_up(alike, index, ["item"]).where(F.size(F.array_except("combination", "items")) == 0)
+    return holding.groupBy("combination").agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
+
+
+def _short_baskets(baskets: DataFrame, rule_tokens: int) -> DataFrame:
+    """Cut each basket into blocks, and make a basket of every choice of ``rule_tokens`` blocks.
+
+    Any ``rule_tokens`` items of a basket thus meet in one at least, and a short basket stays as it is.
+    """
+    n_blocks = F.greatest(F.ceil(F.size("items") / BLOCK_ITEMS).cast("int"), F.lit(rule_tokens))
+    names, lowest = [f"block{at}" for at in range(rule_tokens)], F.lit(0)
+    for at, name in enumerate(names):
+        baskets = baskets.withColumn(name, F.explode(F.sequence(lowest, n_blocks - rule_tokens + at)))
+        lowest = F.col(name) + 1
+    blocks = [F.slice("items", F.col(name) * BLOCK_ITEMS + 1, BLOCK_ITEMS) for name in names]
+    return baskets.select(F.concat(*blocks).alias("items"))
 
-    def has_shorter(tokens: tuple[str, ...]) -> bool:
-        return any(subset in known for size in range(1, len(tokens)) for subset in combinations(tokens, size))
 
-    return sorted(rule for rule in rules if not has_shorter(rule.tokens))
+def _contains_another(items: frozenset[int], others: Container[frozenset[int]]) -> bool:
+    return any(frozenset(subset) in others for size in range(1, len(items)) for subset in combinations(items, size))

@@ -70,7 +70,34 @@ def test_many_tokens_that_always_occur_together_do_not_blow_up_the_mining(spark)
     path = "/".join(f"folder{number}" for number in range(60))
     labelled = [(f"http://a.test/{path}?{at}", BLOCK) for at in range(20)] + [("http://a.test/", ALLOW), (None, BLOCK)]
     rules = mine_rules(frame(spark, labelled, LABELLED), min_confidence=1.0)
-    assert [len(rule.tokens) for rule in rules] == [1] * 8
+    assert {rule.tokens for rule in rules} == {(f"path:folder{number}",) for number in range(60)}
+
+
+def test_each_of_many_interchangeable_tokens_gets_its_combined_rule(spark):
+    path = "/".join(f"folder{number}" for number in range(2000))
+    kinds = [("a", path, BLOCK), ("b", path, ALLOW), ("a", "", ALLOW)]
+    labelled = [(f"http://{host}.test/{folders}?{at}", verdict) for host, folders, verdict in kinds for at in range(5)]
+    rules = mine_rules(frame(spark, labelled, LABELLED))
+    assert rules == sorted(MinedRule(("host:a", f"path:folder{number}"), 1.0, 1 / 3) for number in range(2000))
+
+
+@pytest.mark.parametrize("rule_tokens", [2, 3])
+def test_urls_with_many_frequent_tokens_lose_no_rule(spark, rule_tokens):
+    rng, words = random.Random(1), [f"w{number:02}" for number in range(24)]
+    baskets = [set(rng.sample(words, rng.randint(1, 20))) for _ in range(300)]
+    blocked = [{"w03", "w11", "w20"} <= basket or {"w00", "w23"} <= basket or rng.random() < 0.1 for basket in baskets]
+    expected = {}
+    for size in range(1, rule_tokens + 1):
+        for chosen in combinations(words, size):
+            labels = [label for basket, label in zip(baskets, blocked) if basket.issuperset(chosen)]
+            tokens = tuple(f"path:{word}" for word in chosen)
+            is_shortest = not any(set(rule) < set(tokens) for rule in expected)
+            if sum(labels) >= 30 and sum(labels) / len(labels) >= 0.9 and is_shortest:
+                expected[tokens] = sum(labels) / len(labels), sum(labels) / len(baskets)
+    urls = [f"http:///{'/'.join(sorted(basket))}#{at}" for at, basket in enumerate(baskets)]
+    labelled = frame(spark, [(url, BLOCK if label else ALLOW) for url, label in zip(urls, blocked)], LABELLED)
+    assert max(map(len, expected)) == rule_tokens
+    assert {rule.tokens: rule[1:] for rule in mine_rules(labelled, 0.1, 0.9, rule_tokens)} == expected
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):
