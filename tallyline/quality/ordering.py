@@ -4,10 +4,14 @@ The sequence is cut into consecutive blocks. Each block is compared inside on it
 first and last value travel on to be compared with the neighbouring blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from tallyline.functions.rows import named
 from tallyline.operators.skew import shuffle_partitions
@@ -22,23 +26,14 @@ def count_rises(df: DataFrame, column: str, order_by: Sequence[SortKey] = (), by
     """
     sort_columns = [named(key.column).alias(f"_order{at}") for at, key in enumerate(order_by)]
     rows = df.select(*by, named(column).alias("_value"), *sort_columns).where(F.col("_value").isNotNull())
-    if order_by:
-        rows = _sort_in_ranges(rows, order_by, by)
-    placed = rows.select(
-        *by, "_value", F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_position")
-    )
-    if order_by:
+    if not order_by:
+        blocks = _compare_in_windows(_with_places(rows, by), by)
+    elif by or not _arrow_orders_alike(rows.schema["_value"].dataType):
+        placed = _with_places(_sort_in_ranges(rows, order_by, by), by)
         # Left to the window's hash, several of these evenly sized blocks would land in one task.
-        placed = placed.repartitionById(shuffle_partitions(df.sparkSession), "_block")
-    in_block = Window.partitionBy("_block", *by).orderBy("_position")
-    value = F.col("_value")
-    neighbours = placed.withColumns({"_before": F.lag(value).over(in_block), "_after": F.lead(value).over(in_block)})
-    blocks = neighbours.groupBy("_block", *by).agg(
-        F.count("*").alias("values"),
-        F.count_if(value > F.col("_before")).alias("rises"),
-        F.max(F.when(F.col("_before").isNull(), value)).alias("first"),
-        F.max(F.when(F.col("_after").isNull(), value)).alias("last"),
-    )
+        blocks = _compare_in_windows(placed.repartitionById(shuffle_partitions(df.sparkSession), "_block"), by)
+    else:
+        blocks = _compare_in_place(_sort_in_ranges(rows, order_by, by))
     slices = blocks.groupBy(*by).agg(
         F.coalesce(F.sum("values"), F.lit(0)).alias("values"),
         F.coalesce(F.sum("rises"), F.lit(0)).alias("rises"),
@@ -56,5 +51,48 @@ def _sort_in_ranges(rows: DataFrame, order_by: Sequence[SortKey], by: Sequence[s
     return ranges.sortWithinPartitions(*order)
 
 
+def _arrow_orders_alike(kind: DataType) -> bool:
+    """Spark has an order of its own for NaN, collated strings and nested values."""
+    is_exact = isinstance(kind, (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType))
+    return is_exact or kind == StringType()
+
+
+def _compare_in_place(rows: DataFrame) -> DataFrame:
+    """The figures of each partition as a block, from one pass that needs no further shuffle or sort."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, rises, first, last = 0, 0, None, []
+        for column in (batch["_value"] for batch in batches if len(batch)):
+            run = pa.concat_arrays([*last, column])
+            values, rises = values + len(column), rises + pc.greater(run[1:], run[:-1]).true_count
+            first, last = first or column[:1], [column[-1:]]
+        if values:
+            figures = [[TaskContext.get().partitionId()], [values], [rises], first, *last]
+            yield pa.record_batch(figures, ["_block", "values", "rises", "first", "last"])
+
+    kind = rows.schema["_value"].dataType.simpleString()
+    schema = f"_block long, values long, rises long, first {kind}, last {kind}"
+    return rows.select("_value").mapInArrow(describe, schema)
+
+
+def _with_places(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.select(
+        *by, "_value", F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_position")
+    )
+
+
+def _compare_in_windows(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The figures of each block and slice, for values of any type."""
+    in_block = Window.partitionBy("_block", *by).orderBy("_position")
+    value = F.col("_value")
+    neighbours = placed.withColumns({"_before": F.lag(value).over(in_block), "_after": F.lead(value).over(in_block)})
+    return neighbours.groupBy("_block", *by).agg(
+        F.count("*").alias("values"),
+        F.count_if(value > F.col("_before")).alias("rises"),
+        F.max(F.when(F.col("_before").isNull(), value)).alias("first"),
+        F.max(F.when(F.col("_after").isNull(), value)).alias("last"),
+    )
+
+
 def _rises_between_blocks(ends: Column) -> Column:
     return F.size(F.filter(ends, lambda block, at: block["first"] > F.get(ends, at - 1)["last"]))

@@ -96,6 +96,30 @@ def test_rises_are_found_across_partition_borders(spark):
         assert counts_of(rising.orderBy(F.desc("id")), checks.decreasing("id"), ordered=True) == [(1000, 0)]
 
 
+def test_an_order_check_shuffles_its_rows_once_and_sees_across_batches(spark):
+    df = spark.range(1000, numPartitions=7).select("id", (F.col("id") % 10).alias("value"))
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        outcomes = validate(df, Suite("t", [checks.decreasing("value", "id")]))
+        assert [kind for kind in shuffles_in(outcomes) if kind != "SinglePartition"] == ["rangepartitioning"]
+        assert rows_of(outcomes.select("element_count", "unexpected_count")) == [(1000, 900)]
+
+
+@pytest.mark.parametrize(
+    ("values", "rises"),
+    [
+        ("'', 'Z', 'a', 'é', '\uff5e', '\U0001f600', 'a'", 5),
+        ("'a' COLLATE UTF8_LCASE, 'B', 'b', 'A'", 1),
+        ("1D, double('NaN'), double('NaN'), -0D, 0D", 1),
+        ("1.50BD, 1.5BD, 1.51BD, -2BD", 1),
+        ("DATE'0001-01-01', DATE'9999-12-31', DATE'2024-01-01'", 1),
+        ("TIMESTAMP_NTZ'2024-01-01 00:00:00', TIMESTAMP_NTZ'2024-01-01 00:00:00.000001'", 1),
+    ],
+)
+def test_an_order_check_follows_the_order_of_each_type(spark, values, rises):
+    df = spark.sql(f"SELECT posexplode(array({values})) AS (position, value)")
+    assert counts_of(df, checks.decreasing("value", "position")) == [(df.count(), rises)]
+
+
 def test_copies_of_one_row_may_span_partitions(spark):
     position = F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id"))
     df = spark.range(1000, numPartitions=16).select(position.alias("position"), (-position).alias("value"))
