@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from tallyline.functions.rows import row_hash
+from tallyline.functions.rows import named, row_hash
 from tallyline.operators.skew import SLICE, HotKeys
 
 SHORT_LIST_ROWS = 500
+MAX_EXPANSION = 8
+TINY_SHARE = 0.01
 MIN_SLICE_ROWS = 100_000
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # The filter of ``sift`` has at most 2 ** 21 words of 64 bits, which take about 100 MB when broadcast.
@@ -18,12 +21,18 @@ FILTER_CAPACITY = 10_000_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a limit proves that ``df`` is short, or its size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a limit proves that ``df`` is short, or its size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark estimates a Parquet table by its compressed size. So unless that is tiny, the rows are also measured,
+    and may take ``MAX_EXPANSION`` times the threshold at most.
+    """
     plan = df._jdf.queryExecution().optimizedPlan()
     if plan.maxRows().isDefined() and plan.maxRows().get() <= SHORT_LIST_ROWS:
         return True
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(plan.stats().sizeInBytes())) <= threshold
+    estimate, threshold = _estimated_bytes(df), _broadcast_threshold(df)
+    if estimate > threshold:
+        return False
+    return estimate <= threshold * TINY_SHARE or _measured_bytes(df) <= threshold * MAX_EXPANSION
 
 
 def look_up(
@@ -40,7 +49,11 @@ def look_up(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     hot_keys = HotKeys(rows, on, min_slice_rows)
-    return hot_keys.sliced_rows().join(hot_keys.copy_per_slice(lookup), [*on, SLICE], how).drop(SLICE)
+    copies = hot_keys.copy_per_slice(lookup)
+    if _estimated_bytes(lookup) <= _broadcast_threshold(lookup):
+        # Spark would go by the compressed size and broadcast the lookup after all.
+        copies = copies.hint("merge")
+    return hot_keys.sliced_rows().join(copies, [*on, SLICE], how).drop(SLICE)
 
 
 def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -61,3 +74,19 @@ def sift_apart(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame
     may_match = (address == F.col("_address")) & (F.col("_word").bitwiseAND(bits) == bits)
     hashed = rows.withColumn("_hash", key_hash)
     return tuple(hashed.join(F.broadcast(words), may_match, how).drop("_hash") for how in ("left_semi", "left_anti"))
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured_bytes(df: DataFrame) -> int:
+    """About what the rows take in memory: a word for each row and field, and the length of what has no fixed width."""
+    fixed_width = (BooleanType, DateType, NumericType, TimestampType)
+    varying = [named(field.name) for field in df.schema if not isinstance(field.dataType, fixed_width)]
+    rows, *totals = df.agg(F.count("*"), *[F.sum(F.octet_length(column.cast("string"))) for column in varying]).first()
+    return rows * 8 * (len(df.columns) + 1) + sum(filter(None, totals))

@@ -112,6 +112,15 @@ def test_times_lead_the_grouping_keys_without_changing_the_result(spark):
     assert rows_of(distinct_rows(df)) == [(1, "a", None)]
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (2000, False)])
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, skewed, width, is_broadcast):
+    notes = spark.range(10_000, numPartitions=1).select(F.col("id").alias("key"), F.lit("x" * width).alias("note"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = look_up(skewed, materialize(notes), ["key"], "left")
+        assert re.search(r"\w+Join", plan_of(joined))[0] == ("BroadcastHashJoin" if is_broadcast else "SortMergeJoin")
+        assert joined.agg(F.count("*"), F.count("note")).first() == (6000, 5000)
+
+
 def test_a_fingerprint_ignores_order_but_nothing_else(spark):
     def fingerprint(*rows):
         return frame(spark, rows, "a int, b int").agg(content_fingerprint(["a", "b"])).first()[0]
