@@ -30,6 +30,7 @@ def format_conversations(
     ``loss_spans`` lists the ``start``, from 0, and the ``length`` in characters of each text of ``loss_roles``;
     no marker lies under the mask. So that no task holds a conversation of unbounded length, each
     ``turns_per_part`` turn numbers form a ``part``. The parts, put together in order, are the conversation.
+    Each part can be read by itself, so turns of one role are not merged across two parts.
 
     A null text or role is empty. Turns without a number come last, in the part null. Equal numbers are
     ordered by role and text, and repeated rows are all kept. Rows without a conv_id form one conversation.
