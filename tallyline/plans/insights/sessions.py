@@ -1,5 +1,7 @@
 """Cutting each user's events into visits."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,25 +9,71 @@ from tallyline.functions.time import MICROS_PER_SECOND, epoch_micros, floor_divi
 from tallyline.functions.usage import is_timesheets
 from tallyline.sources.tables import read_table
 
+# A larger table gets more tasks, not larger ones.
+EVENTS_PER_TASK = 500_000
+# A flood of events in one slot of one user is shared by up to this many tasks.
+SLICES_PER_SLOT = 32
+COUNTS = ("total_events", "timesheet_events")
+
 
 def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
     """Cut each user's events into sessions, which end at a pause of more than the gap.
 
-    Events within one time slot of the gap's length cannot be parted, so they are merged before the shuffle. However
-    many events a user has, the task that puts them in order sees at most one row per slot.
+    Events within one time slot of the gap's length cannot be parted, so they are merged first. However many events
+    a user has, the task that puts them in order sees at most ``SLICES_PER_SLOT`` rows per slot. There may be as many
+    sessions as events, so both steps take their number of tasks from the table's row count.
     """
     if gap_minutes < 0:
         raise ValueError(f"gap_minutes must not be negative, not {gap_minutes}")
     gap = round(gap_minutes * 60 * MICROS_PER_SECOND)
-    events = read_table(spark, data_dir, "usage_events").where("user_id > 0 AND created_at IS NOT NULL")
-    slots = events.groupBy("user_id", floor_divide(epoch_micros("created_at"), max(gap, 1))).agg(
-        F.min("created_at").alias("started_at"),
-        F.max("created_at").alias("ended_at"),
+    events = read_table(spark, data_dir, "usage_events")
+    tasks = max(math.ceil(events.count() / EVENTS_PER_TASK), spark.sparkContext.defaultParallelism)
+    spans = _merge_slots(events.where("user_id > 0 AND created_at IS NOT NULL"), gap, tasks)
+    return _chain_spans(spans.repartition(tasks, "user_id"), gap)
+
+
+def _merge_slots(events: DataFrame, gap: int, tasks: int) -> DataFrame:
+    """The time span and the counts of each slice of each user's slots."""
+    slotted = events.select(
+        "user_id",
+        "created_at",
+        is_timesheets().alias("is_timesheets"),
+        floor_divide(epoch_micros("created_at"), max(gap, 1)).alias("slot"),
+        # The source partition separates even identical rows, and is the same when a task is retried.
+        (F.spark_partition_id() % SLICES_PER_SLOT).alias("slice"),
+    )
+    keys = ["user_id", "slot", "slice"]
+    # Merging ahead of the shuffle would hold all slots of a whole file split in memory.
+    by_slice = slotted.repartition(tasks, *keys).groupBy(*keys)
+    return by_slice.agg(
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
         F.count("*").alias("total_events"),
-        F.count_if(is_timesheets()).alias("timesheet_events"),
+        F.count_if("is_timesheets").alias("timesheet_events"),
+    )
+
+
+def _chain_spans(spans: DataFrame, gap: int) -> DataFrame:
+    """Chain each user's spans, which may overlap, into sessions.
+
+    A session's counts are the rise of the user's running totals since the session before. That takes one sort,
+    where grouping would also hold all of a task's sessions in memory.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("first_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = spans.select(
+        "user_id",
+        "first_at",
+        F.min("first_at").over(so_far).alias("first_start"),
+        F.lead("first_at").over(in_order).alias("next_start"),
+        F.max("last_at").over(so_far).alias("ended_at"),
+        *[F.sum(name).over(so_far).alias(name) for name in COUNTS],
+    )
+    ends = running.where(F.col("next_start").isNull() | (micros_between("ended_at", "next_start") > gap))
+    return ends.select(
+        "user_id",
+        F.row_number().over(in_order).alias("session_no"),
+        F.coalesce(F.lag("next_start").over(in_order), "first_start").alias("started_at"),
+        "ended_at",
+        *[(F.col(name) - F.lag(name, default=0).over(in_order)).alias(name) for name in COUNTS],
     )
-    in_order = Window.partitionBy("user_id").orderBy("started_at")
-    paused = slots.withColumn("pause", micros_between(F.lag("ended_at").over(in_order), "started_at"))
-    numbered = paused.withColumn("session_no", (F.count_if(F.col("pause") > gap).over(in_order) + 1).cast("int"))
-    combine = {"started_at": F.min, "ended_at": F.max, "total_events": F.sum, "timesheet_events": F.sum}
-    return numbered.groupBy("user_id", "session_no").agg(*[how(name).alias(name) for name, how in combine.items()])
