@@ -20,13 +20,14 @@ class HotKeys:
     """The keys that have more than ``min_slice_rows`` rows, found by an exact count of the key columns.
 
     Slices grow beyond that size once there are enough of them to fill the shuffle partitions evenly.
-    Null is a key like any other.
+    Null is a key like any other. ``counts``, the keys followed by their number of rows, spares the count.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], min_slice_rows: int):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_slice_rows: int, counts: DataFrame | None = None):
         self._rows = rows
         self._key = F.struct(*keys)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > min_slice_rows)
+        counts = rows.groupBy(*keys).count() if counts is None else counts
+        sizes = counts.toDF(*keys, "_rows").where(F.col("_rows") > min_slice_rows)
         hottest = sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
         even_share = F.sum("_rows") / (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         with_slice_size = hottest.agg(

@@ -6,12 +6,13 @@ applied to one table after the other under its number. So a stopped run is finis
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.time import on_utc_dates
-from tallyline.functions.usage import arrival_date, event_date, is_bad_event, is_local_first_week_timesheets
+from tallyline.functions.usage import arrival_date, event_date, is_local_first_week_timesheets
 from tallyline.operators.grouping import group_counts, stack, times_first
 from tallyline.operators.ranking import top_places
 from tallyline.operators.totals import RunningTotals
@@ -23,14 +24,21 @@ from tallyline.plans.report.validation import validate_tasks
 from tallyline.plans.storage.history import append_events, history_table, possible_copies, store_events
 from tallyline.quality.verdicts import validate_and_announce
 from tallyline.sources.files import child
-from tallyline.sources.outputs import OutputTable
+from tallyline.sources.outputs import OutputTable, Staged
 from tallyline.sources.schemas import EVENT_COLUMNS
 from tallyline.sources.tables import read_table
-from tallyline.sources.workspace import job_dir, side_by_side
+from tallyline.sources.workspace import job_dir, materialize, side_by_side
 
 PAIR = ["location_id", "device_os"]
 
 
+class _Changes(NamedTuple):
+    """What a load brings to the stored flags and counts, with one row per key."""
+
+    flags: DataFrame
+    counts: DataFrame
+
+
 class NightlyLoad:
     """The tables below ``output_dir``: the ``history``, the ``quarantine``, the three results and the ``log``."""
 
@@ -51,48 +59,74 @@ class NightlyLoad:
             validate_and_announce(given, self.suites[INPUT_TASK], raise_on_failure=True)
         side_by_side(
             self.spark,
-            lambda: self.history.exists() or store_events(self.history, events.select(*EVENT_COLUMNS)),
-            lambda: self.flags.table.exists() or self.flags.merge(questions.first_week_flags(events)),
+            lambda: self._start_history_and_flags(events.select(*EVENT_COLUMNS)),
             lambda: self.counts.table.exists() or self.counts.merge(questions.location_device_counts(events)),
         )
         number = self._prepared_log.last_batch() or 0
         if number and not self.log.has_batch(number):
-            self._apply(feed, number)
+            self._finish_stopped_load(feed, number)
         logged = _dates_in(self.log.read()) if number else []
-        dates = sorted(set(_dates_in(feed.select(arrival_date()))) - set(logged))
+        # One row per calendar date.
+        received = self.spark.createDataFrame(group_counts(feed, [arrival_date()], "received_rows").toArrow())
+        dates = sorted(set(_dates_in(received)) - set(logged))
         if dates or not number:
-            self._prepare(_arrivals_on(feed, dates), dates, number + 1)
-            self._apply(feed, number + 1)
+            arrivals = _arrivals_on(feed, dates)
+            with self.quarantine.staging(bad_rows(arrivals).hint("rebalance")) as bad:
+                screened = stack([received, group_counts(bad.read(), ["arrival_date"], "bad_rows")])
+                changes = self._prepare(arrivals, screened, dates, number + 1)
+                self._apply(bad, changes, number + 1)
         results = (self.top_locations.read(), self.flags.table.read(), self.counts.table.read())
         validate_tasks(dict(zip(RESULT_TASKS, results, strict=True)), self.suites)
 
-    def _prepare(self, arrivals: DataFrame, dates: list[date], number: int) -> None:
+    def _start_history_and_flags(self, events: DataFrame) -> None:
+        if self.history.exists() and self.flags.table.exists():
+            return
+        per_date, uses = _dates_and_uses(events.select("*", event_date()), "event_date")
+        flags = questions.first_week_flags(uses, used=F.col("used"))
+        side_by_side(
+            self.spark,
+            lambda: self.history.exists() or store_events(self.history, events, per_date),
+            lambda: self.flags.table.exists() or self.flags.merge(flags),
+        )
+
+    def _finish_stopped_load(self, feed: DataFrame, number: int) -> None:
+        new, arrivals = self._prepared_events.read(), _arrivals_on(feed, _dates_in(self._prepared_log.read()))
+        changes = _Changes(questions.first_week_flags(new), questions.location_device_counts(new))
+        self._apply(bad_rows(arrivals).hint("rebalance"), changes, number)
+
+    def _prepare(self, arrivals: DataFrame, screened: DataFrame, dates: list[date], number: int) -> _Changes:
+        """Store the load's new events and log entries. The same aggregates give the entries and the changes."""
         incoming = good_rows(arrivals).select(*EVENT_COLUMNS, event_date(), "arrival_date")
         stored = possible_copies(self.history, incoming.drop("arrival_date"))
-        self._prepared_events.replace(_first_arrivals(incoming, stored))
+        self._prepared_events.replace(_first_arrivals(incoming, stored).where("arrival_date IS NOT NULL"))
         new, counts = self._prepared_events.read(), self.counts.table.read()
         flagged = self.flags.table.read().where(FIRST_WEEK_FLAG).select("company_id")
-        received = arrivals.groupBy("arrival_date").agg(
-            F.count("*").alias("received_rows"), F.count_if(is_bad_event()).alias("bad_rows")
+        first_date = F.min("arrival_date").alias("arrival_date")
+        (added, uses), pairs = side_by_side(
+            self.spark,
+            lambda: _dates_and_uses(new, "arrival_date"),
+            lambda: materialize(questions.location_device_counts(new, also=[first_date])),
         )
         gains = {
-            "added_rows": new,
-            "new_flags": _first_arrivals(new.where(is_local_first_week_timesheets()), flagged),
-            "new_pairs": _first_arrivals(new, counts.select(*PAIR)),
+            "new_flags": _first_arrivals(uses.where("used"), flagged),
+            "new_pairs": _first_arrivals(pairs, counts.select(*PAIR)),
         }
-        gained = [group_counts(rows, ["arrival_date"], name) for name, rows in gains.items()]
-        figures = stack([received, *gained, self._top_lists(new, counts, dates)])
+        # The flags and pairs that are stored already count from the load's first date on.
+        counted_from = F.coalesce("arrival_date", F.lit(min(dates, default=None))).alias("arrival_date")
+        gained = [group_counts(rows, [counted_from], name) for name, rows in gains.items()]
+        figures = stack([screened, added, *gained, self._top_lists(new, counts, dates)])
         days = figures.groupBy("arrival_date").agg(*[F.max(name).alias(name) for name in figures.columns[1:]])
 
         so_far = Window.orderBy("arrival_date")
-        entries = days.fillna(0).fillna("").select(
-            *received.columns,
+        entries = days.where(F.col("arrival_date").isin(dates)).fillna(0).fillna("").select(
+            *screened.columns,
             "added_rows",
             "top_locations",
-            (F.sum("new_flags").over(so_far) + flagged.count()).alias("flagged_companies"),
-            (F.sum("new_pairs").over(so_far) + counts.count()).alias("location_device_pairs"),
+            F.sum("new_flags").over(so_far).alias("flagged_companies"),
+            F.sum("new_pairs").over(so_far).alias("location_device_pairs"),
         )
         self._prepared_log.replace(entries, number)
+        return _Changes(questions.first_week_flags(uses, used=F.col("used")), pairs)
 
     def _top_lists(self, new: DataFrame, counts: DataFrame, dates: list[date]) -> DataFrame:
         """The top list after each date. Counts only grow, so only locations that reach today's list can be on one."""
@@ -112,14 +146,14 @@ class NightlyLoad:
         in_order = F.sort_array(F.collect_list(F.struct("place", "location_id"))).location_id.cast("array<string>")
         return top.groupBy("arrival_date").agg(F.array_join(in_order, ",").alias("top_locations"))
 
-    def _apply(self, feed: DataFrame, number: int) -> None:
+    def _apply(self, bad: DataFrame | Staged, changes: _Changes, number: int) -> None:
         new, entries = self._prepared_events.read().drop("arrival_date"), self._prepared_log.read()
         side_by_side(
             self.spark,
-            lambda: self.quarantine.append(bad_rows(_arrivals_on(feed, _dates_in(entries))).hint("rebalance"), number),
+            lambda: self.quarantine.append(bad, number),
             lambda: append_events(self.history, new, number),
-            lambda: self.flags.merge(questions.first_week_flags(new), number),
-            lambda: self.counts.merge(questions.location_device_counts(new), number),
+            lambda: self.flags.merge(changes.flags, number),
+            lambda: self.counts.merge(changes.counts, number),
         )
         self.top_locations.replace(questions.busiest_locations_from_counts(self.counts.table.read(), self.n), number)
         self.log.append(entries, number)
@@ -138,8 +172,24 @@ def nightly_report_job(
     return load.log.read()
 
 
-def _dates_in(rows: DataFrame) -> list[date]:
-    return sorted(row.arrival_date for row in rows.select("arrival_date").distinct().collect())
+def _dates_in(days: DataFrame) -> list[date]:
+    """The dates of a table that has one row per date."""
+    return sorted(row.arrival_date for row in days.select("arrival_date").collect())
+
+
+def _dates_and_uses(events: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
+    """Two small tables from one scan of events that are being added; ``day`` names their date column.
+
+    The first counts each date's ``added_rows``. The second has a row per company and ``used``, which tells whether
+    an event is a first-week use of Timesheets, with the first date of such an event.
+    """
+    marked = events.withColumn("used", F.coalesce(is_local_first_week_timesheets(), F.lit(False)))
+    grouped = marked.groupingSets([[day], ["company_id", "used"]], day, "company_id", "used")
+    both = materialize(grouped.agg(F.count("*").alias("added_rows"), F.min(day).alias("first")))
+    return (
+        both.where("used IS NULL").select(day, "added_rows"),
+        both.where("used IS NOT NULL").select("company_id", "used", F.col("first").alias(day)),
+    )
 
 
 def _arrivals_on(feed: DataFrame, dates: list[date]) -> DataFrame:
@@ -149,9 +199,9 @@ def _arrivals_on(feed: DataFrame, dates: list[date]) -> DataFrame:
 
 
 def _first_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that ``arrivals`` has, in the columns of ``known``, and ``known`` lacks, with their first date."""
+    """Each row of either table once, in the columns of ``known``, with its first date, or null if it is known."""
     both = stack([arrivals.select(*known.columns, "arrival_date"), known])
     grouped = both.groupBy(*times_first(known, known.columns)).agg(
         F.min("arrival_date").alias("first"), F.bool_and(F.col("arrival_date").isNotNull()).alias("is_new")
     )
-    return grouped.where("is_new").select(*known.columns, F.col("first").alias("arrival_date"))
+    return grouped.select(*known.columns, F.when(F.col("is_new"), F.col("first")).alias("arrival_date"))

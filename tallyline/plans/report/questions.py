@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.usage import is_local_first_week_timesheets
@@ -56,14 +56,21 @@ def busiest_locations_from_counts(counts: DataFrame, n: int = TOP_N, by: Sequenc
     return top_n_groups(counts, "location_id", n, "total_count", weight="total_events", by=by)
 
 
-def first_week_flags(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Whether each company, null included, used Timesheets on day 1 to 7 of a month in the session's zone."""
-    return group_flag(events, [*by, "company_id"], is_local_first_week_timesheets(), FIRST_WEEK_FLAG)
+def first_week_flags(events: DataFrame, by: Sequence[str] = (), used: Column | None = None) -> DataFrame:
+    """Whether each company, null included, used Timesheets on day 1 to 7 of a month in the session's zone.
+
+    If the events are aggregated already, ``used`` tells which rows hold such a use.
+    """
+    used = is_local_first_week_timesheets() if used is None else used
+    return group_flag(events, [*by, "company_id"], used, FIRST_WEEK_FLAG)
 
 
-def location_device_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of events of every pair of location and device, exactly as stored; null is a value."""
-    return group_counts(events, [*by, "location_id", "device_os"], "total_events")
+def location_device_counts(events: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """The number of events of every pair of location and device, exactly as stored; null is a value.
+
+    The aggregates in ``also`` are computed in the same pass.
+    """
+    return group_counts(events, [*by, "location_id", "device_os"], "total_events", also=also)
 
 
 def answer_all(events: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> Answers:

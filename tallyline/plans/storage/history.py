@@ -42,12 +42,13 @@ def in_time_order(events: DataFrame) -> DataFrame:
     return events.sortWithinPartitions("event_date", "created_at")
 
 
-def store_events(history: OutputTable, events: DataFrame) -> None:
+def store_events(history: OutputTable, events: DataFrame, per_date: DataFrame | None = None) -> None:
     """Make ``events``, repeats and all, the whole content of the history.
 
     Hot dates are sliced by their rows. A rebalance alone goes by bytes, of which a flood of copies has few.
+    ``per_date``, each UTC date with its number of events, spares the scan that finds them.
     """
-    sliced = HotKeys(events.select("*", event_date()), ["event_date"], MIN_FILE_ROWS).sliced_rows()
+    sliced = HotKeys(events.select("*", event_date()), ["event_date"], MIN_FILE_ROWS, per_date).sliced_rows()
     history.replace(in_time_order(sliced.hint("rebalance", "event_date", SLICE).drop(SLICE)))
 
 

@@ -11,11 +11,23 @@ from tallyline.portable_sql import sql_of
 from tallyline.quality.verdicts import ValidationError
 from tallyline.sources.tables import read_table
 from tallyline.streaming.ingest import stream_validated_ingest
-from tests.support import Stopped, bag, run_sql, stopping_at_commit
+from tests.awkward import write_tables
+from tests.support import Stopped, bag, rows_of, run_sql, stopping_at_commit, utc
 
 RESULTS = ("top_locations", "first_week_flags", "location_device_counts")
 
 
+def counting_reads(rows, counter):
+    """The same rows, which add their number to ``counter`` whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 @pytest.mark.parametrize(("commit", "after"), [(5, False), (7, True), (11, True)])
 def test_a_stopped_night_and_later_arrivals_end_like_one_whole_run(spark, awkward_dir, out, monkeypatch, commit, after):
     with stopping_at_commit(monkeypatch, commit, after), pytest.raises(Stopped):
@@ -37,3 +49,44 @@ def test_nothing_is_stored_if_the_feed_s_types_have_drifted(spark, awkward_dir,
     with pytest.raises(ValidationError, match="expected IntegerType, found LongType"):
         NightlyLoad(spark, out).run(read_table(spark, awkward_dir, "usage_events"), feed)
     assert not Path(out).exists()
+
+
+def test_the_steps_of_a_load_share_their_scans(spark, tiny_dir, out, monkeypatch):
+    events, feed = (read_table(spark, tiny_dir, name) for name in ("usage_events", "usage_feed"))
+    of_events, of_feed, of_new = (spark.sparkContext.accumulator(0) for _ in range(3))
+    load = NightlyLoad(spark, out)
+    read_new = load._prepared_events.read
+    monkeypatch.setattr(load._prepared_events, "read", lambda: counting_reads(read_new(), of_new))
+    load.run(counting_reads(events, of_events), counting_reads(feed, of_feed))
+    assert 0 < of_events.value <= 3 * events.count()
+    assert 0 < of_feed.value <= 5 * feed.count()
+    assert 0 < of_new.value <= 4 * read_new().count()
+
+
+@pytest.mark.parametrize("last_days", [[4], [1, 3, 3, 4]])
+def test_the_log_of_null_keys_repeats_and_dates_that_add_nothing(spark, tmp_path, out, last_days):
+    def event(company, location, day, area, device):
+        return company, location, None, day and utc(f"2024-{day}"), area, None, device
+
+    stored, fresh = event(1, 10, "06-20", "Schedule", "iOS"), event(1, None, "07-01", "Timesheets", "iOS")
+    events = [stored, stored, event(None, None, "06-03", "timesheets", None), event(2, 20, None, "Timesheets", None)]
+    arrivals = [
+        (2, event(None, 30, "07-02", "Timesheets", "iOS")),
+        (3, stored),
+        (3, fresh),
+        (3, fresh),
+        (3, event(2, None, "07-03", None, None)),
+        (4, fresh),
+        (4, event(1, 20, "07-04", "Timesheets", None)),
+        (4, event(2, 20, "07-04", "Timesheets", "Android")),
+        (4, event(3, 20, None, "Timesheets", "macOS")),
+    ]
+    feed = [(record, 1, utc(f"2024-07-0{day}"), *row) for record, (day, row) in enumerate(arrivals)]
+    data_dir = write_tables(tmp_path, usage_events=events, usage_feed=feed)
+    for day in last_days:
+        log = nightly_report_job(spark, data_dir, out, last_date=date(2024, 7, day))
+    assert sorted(rows_of(log)) == [
+        (date(2024, 7, 2), 1, 1, 0, "10,20", 1, 3),
+        (date(2024, 7, 3), 4, 0, 2, "10,20", 2, 4),
+        (date(2024, 7, 4), 4, 1, 2, "20,10", 3, 5),
+    ]
