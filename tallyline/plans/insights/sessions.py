Shuffle most events of user_sessions only once

Symptom: user_sessions shuffled 139 MB for an input of 0.06 GB.
Evidence: all 3,980,417 events were shuffled by time slot (59 MB), which merged only 4% of them, and the other 3,838,017 rows again by user (80 MB).
Fix: the pass that counts the rows also finds busy users with a sketch of fixed size; only their events are merged per slot first, which takes one more scan if there are any, and all others go straight to their user's task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 396 -> 326 s, shuffle 1.42 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.63 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 50 MB; at 6 GB of input CPU 1556 -> 1220 s, shuffle 8.99 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 6.47 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 364 -> 295 s, shuffle 1.26 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 50 MB.

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.time import MICROS_PER_SECOND, epoch_micros, floor_divide, micros_between
 from tallyline.functions.usage import is_timesheets
+from tallyline.operators.grouping import stack
+from tallyline.operators.sketches import MERGE_TASKS
+from tallyline.operators.skew import MAX_HOT_KEYS
 from tallyline.sources.tables import read_table
 
 # A larger table gets more tasks, not larger ones.
 EVENTS_PER_TASK = 500_000
+# A user whose events would fill more than this share of a task is busy.
+BUSY_SHARE = 0.5
 # A flood of events in one slot of one user is shared by up to this many tasks.
 SLICES_PER_SLOT = 32
 COUNTS = ("total_events", "timesheet_events")
@@ -19,19 +24,48 @@ COUNTS = ("total_events", "timesheet_events")
 def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
     """Cut each user's events into sessions, which end at a pause of more than the gap.
 
-    Events within one time slot of the gap's length cannot be parted, so they are merged first. However many events
-    a user has, the task that puts them in order sees at most ``SLICES_PER_SLOT`` rows per slot. There may be as many
-    sessions as events, so both steps take their number of tasks from the table's row count.
+    Most events are shuffled once, to the task that puts their user's events in order. Those of busy users are merged
+    first: events within one time slot of the gap's length cannot be parted, so that task sees at most
+    ``SLICES_PER_SLOT`` rows per slot. There may be as many sessions as events, so both steps take their number of
+    tasks from the row count.
     """
     if gap_minutes < 0:
         raise ValueError(f"gap_minutes must not be negative, not {gap_minutes}")
     gap = round(gap_minutes * 60 * MICROS_PER_SECOND)
     events = read_table(spark, data_dir, "usage_events")
-    tasks = max(math.ceil(events.count() / EVENTS_PER_TASK), spark.sparkContext.defaultParallelism)
-    spans = _merge_slots(events.where("user_id > 0 AND created_at IS NOT NULL"), gap, tasks)
+    rows, busy_users = _rows_and_busy_users(events.where("user_id > 0"))
+    tasks = max(math.ceil(rows / EVENTS_PER_TASK), spark.sparkContext.defaultParallelism)
+    used, is_busy = events.where("user_id > 0 AND created_at IS NOT NULL"), F.col("user_id").isin(busy_users)
+    spans = stack([_merge_slots(used.where(is_busy), gap, tasks), _single_spans(used.where(~is_busy))])
     return _chain_spans(spans.repartition(tasks, "user_id"), gap)
 
 
+def _rows_and_busy_users(events: DataFrame) -> tuple[int, list[int]]:
+    """The number of events, and up to ``MAX_HOT_KEYS`` busy users, from sketches that are merged in two levels.
+
+    The list only picks the route that a user's events take; their sessions are the same on either.
+    """
+    sketches = events.withColumn("merger", F.spark_partition_id() % MERGE_TASKS).groupBy("merger").agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(user_id, {MAX_HOT_KEYS}) AS sketch")
+    )
+    # With a grouping key, an empty table gives no sketch rather than one without a type.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {MAX_HOT_KEYS}) AS sketch")
+    )
+    [(rows, top)] = merged.selectExpr("rows", f"approx_top_k_estimate(sketch, {MAX_HOT_KEYS})").collect() or [(0, [])]
+    return rows, [user for user, count in top if count > BUSY_SHARE * EVENTS_PER_TASK]
+
+
+def _single_spans(events: DataFrame) -> DataFrame:
+    """Each event as a span of its own, which needs no ``last_at``."""
+    return events.select(
+        "user_id",
+        F.col("created_at").alias("first_at"),
+        F.lit(1).alias("total_events"),
+        F.when(is_timesheets(), 1).otherwise(0).alias("timesheet_events"),
+    )
+
+
 def _merge_slots(events: DataFrame, gap: int, tasks: int) -> DataFrame:
     """The time span and the counts of each slice of each user's slots."""
     slotted = events.select(
@@ -66,7 +100,7 @@ def _chain_spans(spans: DataFrame, gap: int) -> DataFrame:
         "first_at",
         F.min("first_at").over(so_far).alias("first_start"),
         F.lead("first_at").over(in_order).alias("next_start"),
-        F.max("last_at").over(so_far).alias("ended_at"),
+        F.max(F.coalesce("last_at", "first_at")).over(so_far).alias("ended_at"),
         *[F.sum(name).over(so_far).alias(name) for name in COUNTS],
     )
     ends = running.where(F.col("next_start").isNull() | (micros_between("ended_at", "next_start") > gap))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.plans.insights import sessions
 from tallyline.sources.tables import table_path
 from tests.awkward import write_tables
-from tests.support import metric_of, rows_of, utc
+from tests.support import metric_of, rows_of, shuffles_in, utc
 
 
 def write_events(spark, data_dir, count, user, second):
@@ -60,3 +60,35 @@ def test_sessions_of_events_that_interleave_across_files(spark, tmp_path, gap_mi
     data_dir = write_tables(tmp_path, usage_events=[(1, 1, *event, None, None) for event in events])
     expected = sessions_one_by_one(events, timedelta(minutes=gap_minutes))
     assert Counter(rows_of(sessions.user_sessions(spark, data_dir, gap_minutes))) == expected
+
+
+def test_the_events_of_ordinary_users_are_shuffled_once(spark, out):
+    write_events(spark, out, 5_000, user="id % 100 + 1", second="id * 3600")
+    found = sessions.user_sessions(spark, out)
+    assert len(shuffles_in(found)) == 1
+    assert metric_of(found, "Exchange", "shuffleRecordsWritten") == 5_000
+
+
+def test_only_a_busy_user_s_events_are_merged_first(spark, out, monkeypatch):
+    monkeypatch.setattr(sessions, "EVENTS_PER_TASK", 1000)
+    write_events(spark, out, 20_000, user="if(id % 5 = 0, 1, id + 1)", second="0")
+    found, stuck = sessions.user_sessions(spark, out), utc("1970-01-01")
+    assert 20_000 < metric_of(found, "Exchange", "shuffleRecordsWritten") <= 20_000 + 4
+    assert rows_of(found.where("user_id = 1")) == [(1, 1, stuck, stuck, 4_000, 0)]
+
+
+@pytest.mark.parametrize("events_per_task", [10_000, 200], ids=["nobody busy", "some busy"])
+@pytest.mark.parametrize("gap_minutes", [0, 30])
+def test_nulls_placeholders_and_repeats_on_either_route(spark, tmp_path, monkeypatch, events_per_task, gap_minutes):
+    monkeypatch.setattr(sessions, "EVENTS_PER_TASK", events_per_task)
+    rng, areas = random.Random(7), ["Timesheets", "Schedule", None]
+    times = [None] * 20 + [utc("1970-01-01") + timedelta(minutes=10 * step) for step in range(-150, 150)]
+    events = 2 * [
+        (user, rng.choice(times), rng.choice(areas))
+        for user, count in [(None, 100), (0, 100), (-1, 5), (1, 1), (2, 30), (3, 150), (2**31 - 1, 100)]
+        for _ in range(count)
+    ]
+    data_dir = write_tables(tmp_path, usage_events=[(1, 1, *event, None, None) for event in events])
+    used = [(user, time, area) for user, time, area in events if user and user > 0 and time]
+    expected = sessions_one_by_one(used, timedelta(minutes=gap_minutes))
+    assert Counter(rows_of(sessions.user_sessions(spark, data_dir, gap_minutes))) == expected
