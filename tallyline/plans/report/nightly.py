@@ -97,7 +97,8 @@ class NightlyLoad:
     def _prepare(self, arrivals: DataFrame, screened: DataFrame, dates: list[date], number: int) -> _Changes:
         """Store the load's new events and log entries. The same aggregates give the entries and the changes."""
         incoming = good_rows(arrivals).select(*EVENT_COLUMNS, event_date(), "arrival_date")
-        stored = possible_copies(self.history, incoming.drop("arrival_date"))
+        on_stored_dates = incoming.where(F.col("event_date").cast("string").isin(*self.history.dates()))
+        stored = possible_copies(self.history, on_stored_dates.drop("arrival_date"))
         self._prepared_events.replace(_first_arrivals(incoming, stored).where("arrival_date IS NOT NULL"))
         new, counts = self._prepared_events.read(), self.counts.table.read()
         flagged = self.flags.table.read().where(FIRST_WEEK_FLAG).select("company_id")

@@ -99,6 +99,11 @@ class OutputTable:
         self._finish_swap()
         return batch is not None and (last := self.last_batch()) is not None and batch <= last
 
+    def dates(self) -> Dates:
+        """The dates that have a folder in a partitioned table. Their files are not listed."""
+        self._finish_swap()
+        return [date_of(name) for name in self._folder.sizes(f"{self.partition_by}=*")]
+
     def file_sizes(self, dates: Dates | None = None) -> dict[str, int]:
         """The bytes of each data file of these dates, or of all, by its name within the table."""
         self._finish_swap()

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.plans.intake.cleaning import quarantine_bad_events
-from tallyline.plans.report import questions
+from tallyline.plans.report import nightly, questions
 from tallyline.plans.report.nightly import NightlyLoad, nightly_report_job
+from tallyline.plans.storage.history import possible_copies
 from tallyline.portable_sql import sql_of
 from tallyline.quality.verdicts import ValidationError
 from tallyline.sources.tables import read_table
@@ -90,3 +91,20 @@ def test_the_log_of_null_keys_repeats_and_dates_that_add_nothing(spark, tmp_path
         (date(2024, 7, 3), 4, 0, 2, "10,20", 2, 4),
         (date(2024, 7, 4), 4, 1, 2, "20,10", 3, 5),
     ]
+
+
+def test_the_history_is_searched_only_for_events_of_its_own_dates(spark, tmp_path, out, monkeypatch):
+    def event(time):
+        return 1, None, None, time and utc(time), None, None, None
+
+    def search(history, incoming):
+        wanted.extend(rows_of(incoming.drop("event_date")))
+        return possible_copies(history, incoming)
+
+    wanted, resent = [], [event("0001-01-03"), event("2024-06-30 23:59:59.999999")]
+    late, fresh = event("2024-06-30"), event("2024-07-01")
+    feed = [(record, 1, utc("2024-07-01"), *row) for record, row in enumerate([*resent, late, fresh, event(None)])]
+    data_dir = write_tables(tmp_path, usage_events=[*resent, event(None)], usage_feed=feed)
+    monkeypatch.setattr(nightly, "possible_copies", search)
+    assert rows_of(nightly_report_job(spark, data_dir, out)) == [(date(2024, 7, 1), 5, 1, 2, "", 0, 1)]
+    assert sorted(wanted) == sorted([*resent, late])
